@@ -47,44 +47,51 @@ def _bands(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr("*", "explode(sequence(floor(y1 / grid.height), floor(y2 / grid.height))) AS band")
     )
     gathered = in_bands.groupBy(*keys, "part", "grid", "band").agg(
-        F.expr("collect_list((ring, x1, y1, x2, y2)) AS edges")
+        F.expr("min(least(x1, x2)) FILTER (WHERE ring = 0) AS west"),
+        F.expr("max(greatest(x1, x2)) FILTER (WHERE ring = 0) AS east"),
+        F.expr("collect_list((ring, x1, y1, x2, y2)) AS edges"),
     )
     return gathered.selectExpr(
         *keys,
         "grid",
         "band",
+        "west",
+        "east",
         "filter(edges, edge -> edge.ring = 0) AS outer",
         """transform(array_except(edges.ring, array(0)),
             hole -> filter(edges, edge -> edge.ring = hole)) AS holes""",
     )
 
 
-def covering_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Each point with every shape that covers it, borders included and holes excluded.
+class ShapeIndex:
+    """Shapes cut into bands once, to be joined with any number of point sets.
 
-    ``points`` has ``x`` and ``y`` and ``shapes`` has ``polygons``. The result has all their other
-    columns, and repeats a pair if overlapping polygons of one shape both cover the point.
+    ``shapes`` has a column ``polygons``; its other columns identify the shape.
     """
-    shape_keys = [name for name in shapes.columns if name != "polygons"]
-    point_keys = [name for name in points.columns if name not in ("x", "y")]
-    bands = materialize(_bands(shapes, shape_keys))
-    # Sides are powers of GRID_STEP, so there are only a few grids, however many polygons.
-    grids = [row.grid.asDict() for row in bands.select("grid").distinct().collect()]
-
-    listed = bands.selectExpr(
-        "*",
-        "array_min(outer.x1 || outer.x2) AS west",
-        "array_max(outer.x1 || outer.x2) AS east",
-    ).selectExpr("*", "explode(sequence(floor(west / grid.width), floor(east / grid.width))) AS column")
-    looked_up = points.withColumn(
-        "grid", F.explode(constant_array(grids, "struct<width: double, height: double>"))
-    ).selectExpr("*", "floor(y / grid.height) AS band", "floor(x / grid.width) AS column")
-
-    x, y = F.col("x"), F.col("y")
-    in_hole = F.exists("holes", lambda hole: side_of_ring(x, y, hole) == INSIDE)
-    covered = (side_of_ring(x, y, F.col("outer")) != OUTSIDE) & ~in_hole
-    return (
-        looked_up.join(listed, ["grid", "band", "column"])
-        .where(x.between(F.col("west"), F.col("east")) & covered)
-        .select(*point_keys, *shape_keys)
-    )
+
+    def __init__(self, shapes: DataFrame):
+        self._keys = [name for name in shapes.columns if name != "polygons"]
+        self._bands = materialize(_bands(shapes, self._keys))
+        # Sides are powers of GRID_STEP, so there are only a few grids, however many polygons.
+        self._grids = [row.grid.asDict() for row in self._bands.select("grid").distinct().collect()]
+
+    def covering(self, points: DataFrame) -> DataFrame:
+        """Each point with every shape that covers it, borders included and holes excluded.
+
+        ``points`` has ``x`` and ``y``, which the result replaces by the shape's columns. A pair is
+        repeated if overlapping polygons of one shape both cover the point.
+        """
+        columns = "sequence(floor(west / grid.width), floor(east / grid.width))"
+        listed = self._bands.selectExpr("*", f"explode({columns}) AS column")
+        grids = constant_array(self._grids, "struct<width: double, height: double>")
+        placed = points.withColumn("grid", F.explode(grids)).selectExpr(
+            "*", "floor(y / grid.height) AS band", "floor(x / grid.width) AS column"
+        )
+        x, y = F.col("x"), F.col("y")
+        in_hole = F.exists("holes", lambda hole: side_of_ring(x, y, hole) == INSIDE)
+        covered = (side_of_ring(x, y, F.col("outer")) != OUTSIDE) & ~in_hole
+        return (
+            placed.join(listed, ["grid", "band", "column"])
+            .where(x.between(F.col("west"), F.col("east")) & covered)
+            .select(*points.drop("x", "y").columns, *self._keys)
+        )

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sproutline.plans.dedup.matching import (
     MATCH_SCORE,
@@ -84,7 +83,7 @@ def mapping_update(
     """
     people = prepare(identities(Tables(spark, data_dir), "entered_at"))
     folder = Outputs(spark, out_dir).personal.path(MAPPING_TABLE)
-    table = KeyedTable(spark, folder, StructType.fromDDL(MAPPING_SCHEMA), ["child_id"])
+    table = KeyedTable(spark, folder, MAPPING_SCHEMA, ["child_id"])
 
     def store_first_mapping() -> None:
         if not table.exists():

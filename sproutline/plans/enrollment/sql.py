@@ -1,7 +1,7 @@
 """The enrollment results in DuckDB's SQL, which the tests compare Spark's with."""
 
 from sproutline.plans.enrollment.jobs import TEXT_LIMITS
-from sproutline.plans.sql_fragments import INCOME_LIMITS
+from sproutline.plans.sql_fragments import INCOME_LIMITS, is_nan
 
 
 def _live(table: str, as_of: str | None) -> str:
@@ -183,7 +183,7 @@ FROM (
 
 INCOME_BANDS = f"""
 SELECT reporting_period, funding_source,
-    CASE WHEN family_income IS NULL OR isnan(family_income) OR g.size IS NULL THEN 'unknown'
+    CASE WHEN family_income IS NULL OR {is_nan('family_income')} OR g.size IS NULL THEN 'unknown'
         WHEN family_income <= fpl_200 THEN 'within_fpl_200'
         WHEN family_income <= smi_75 THEN 'within_smi_75' ELSE 'above' END AS band,
     count(DISTINCT source_child_id) AS children

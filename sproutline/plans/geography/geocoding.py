@@ -12,7 +12,7 @@ from sproutline.functions.text import join_pieces, to_number
 from sproutline.operators.columns import with_evaluated
 from sproutline.operators.joins import look_up
 from sproutline.operators.latest import undeleted
-from sproutline.operators.spatial import covering_shapes
+from sproutline.operators.spatial import ShapeIndex
 from sproutline.plans.geography.boundaries import (
     BLOCK,
     BOUNDARY_KEY,
@@ -108,11 +108,16 @@ def needing_geocode(tables: Tables) -> DataFrame:
     )
 
 
-def covers(replies: DataFrame, boundaries: DataFrame) -> DataFrame:
+def boundary_index(tables: Tables, levels: Sequence[str] | None = None) -> ShapeIndex:
+    """The boundaries of some levels, or of all, ready for ``covers``."""
+    boundaries = tables.spread("boundaries").select(*BOUNDARY_KEY, "polygons")
+    return ShapeIndex(boundaries.where(F.col("geo_level").isin(*levels)) if levels else boundaries)
+
+
+def covers(replies: DataFrame, boundaries: ShapeIndex) -> DataFrame:
     """``(child_id, geo_level, geo_id)`` for each boundary that covers a matched reply's point."""
     matched = replies.where(F.col("indicator") == MATCH)
-    points = matched.selectExpr("child_id", "longitude AS x", "latitude AS y")
-    return covering_shapes(points, boundaries.select(*BOUNDARY_KEY, "polygons"))
+    return boundaries.covering(matched.selectExpr("child_id", "longitude AS x", "latitude AS y"))
 
 
 def child_areas(
@@ -124,7 +129,7 @@ def child_areas(
     found is placed in the town that its family named.
     """
     level = F.col("geo_level")
-    covered = covers(replies, tables.spread("boundaries").where(level.isin(*levels)))
+    covered = covers(replies, boundary_index(tables, levels))
     by_child = covered.groupBy("child_id").agg(
         *[F.collect_set(F.when(level == one, F.col("geo_id"))).alias(GEOID_COLUMNS[one]) for one in levels]
     )

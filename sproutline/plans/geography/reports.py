@@ -65,7 +65,7 @@ def points_in_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every geocoded point to all the boundaries that cover it, or to nulls."""
     tables = Tables(spark, data_dir)
     replies = geocoding.saved_replies(tables)
-    covered = geocoding.covers(replies, tables.spread("boundaries"))
+    covered = geocoding.covers(replies, geocoding.boundary_index(tables))
     points = replies.where(F.col("indicator") == geocoding.MATCH).select("child_id")
     return points.join(covered, "child_id", "left").distinct()
 

@@ -25,6 +25,9 @@ from sproutline.operators.joins import look_up
 SHEET = ["file_name", "sheet_no"]
 CELL = [*SHEET, "row_no", "col_no"]
 HISTORY_COLUMNS = ["year", "month", "town", "age", "regulation", "setting", "enrollments"]
+HISTORY_SCHEMA = """
+    file_name string, sheet_no int, row_no int, col_no int, year int, month string, town string,
+    age string, regulation string, setting string, enrollments bigint"""
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 # The age groups of sheets 1, 2 and 3.

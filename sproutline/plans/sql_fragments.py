@@ -36,8 +36,13 @@ def zero_padded(text: str, width: int) -> str:
     return f"(repeat('0', {width} - length({text})) || {text})"
 
 
+def is_nan(value: str) -> str:
+    """DuckDB folds ``isnan`` away on the strength of Parquet statistics, which leave NaN out."""
+    return f"({value}::VARCHAR LIKE '%nan')"
+
+
 def known(estimate: str) -> str:
-    return f"CASE WHEN {estimate} >= 0 AND NOT isnan({estimate}) THEN {estimate} END"
+    return f"CASE WHEN {estimate} >= 0 AND NOT {is_nan(estimate)} THEN {estimate} END"
 
 
 def edit_distance(left: str, right: str) -> str:

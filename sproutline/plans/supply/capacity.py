@@ -51,7 +51,8 @@ def reported_preschool(records: DataFrame) -> DataFrame:
 def _with_statewide(rows: DataFrame, *aggregates: str) -> DataFrame:
     """Add aggregates over all towns. What is broadcast is one row for each age group."""
     statewide = rows.groupBy("age_group").agg(*map(F.expr, aggregates))
-    return rows.join(F.broadcast(statewide), "age_group")
+    joined = rows.join(F.broadcast(statewide), "age_group")
+    return joined.select(*rows.columns, *statewide.columns[1:])
 
 
 def repair(reported: DataFrame, seed: int) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sproutline.operators.latest import latest_per_key
 from sproutline.sources.outputs import replace_partitions
-from sproutline.sources.storage import exists, materialize, read_marker, write_marker
+from sproutline.sources.storage import exists, materialize, read_if_any, read_marker, write_marker
+from sproutline.sources.tables import as_struct
 
 
 class KeyedTable:
@@ -28,13 +29,13 @@ class KeyedTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType,
+        schema: StructType | str,
         keys: Sequence[str],
         buckets: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
+        self.schema = as_struct(schema)
         self.keys = list(keys)
         fixed = read_marker(spark, f"{folder}/buckets")
         self.buckets = int(fixed or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,18 +101,18 @@ class KeyedTable:
     def _in_buckets(self, buckets: list[int]) -> DataFrame:
         return self._stored().where(F.col("bucket").isin(buckets)).drop("bucket")
 
-    def _scan(self, *paths: str) -> DataFrame:
+    def _scan(self, part: str) -> DataFrame:
         schema = StructType([*self.schema, StructField("bucket", IntegerType())])
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_if_any(self.spark, f"{self.folder}/{part}", schema)
 
     def _stored(self) -> DataFrame:
         self._finish_swap()
-        return self._scan(f"{self.folder}/rows") if self.exists() else self._scan().limit(0)
+        return self._scan("rows")
 
     def _finish_swap(self) -> None:
         pending = read_marker(self.spark, f"{self.folder}/pending")
         # A list without its end was cut off while being written, before any bucket changed.
         if pending.endswith("]"):
-            staged = self._scan(f"{self.folder}/staged")
+            staged = self._scan("staged")
             replace_partitions(staged, f"{self.folder}/rows", "bucket", json.loads(pending))
             write_marker(self.spark, f"{self.folder}/pending", "")

@@ -8,6 +8,7 @@ import uuid
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def read_if_any(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table that is empty until it has been written for the first time."""
+    return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is no such file."""
     system, location = _locate(spark, path)

@@ -5,7 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SURVEY_TEXT_COLUMNS = (
     "subsidy_region", "submitted_by", "first_name", "middle_name", "last_name", "birth_date",
@@ -62,6 +66,11 @@ class SchemaError(ValueError):
     """An input lacks a column that a job needs, or holds it in another type."""
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], source: str) -> None:
     """Fail with the names of all needed columns that are absent."""
     missing = sorted(set(needed) - set(present))
@@ -69,6 +78,20 @@ def require_columns(present: Iterable[str], needed: Iterable[str], source: str)
         raise SchemaError(f"{source} lacks these columns: {', '.join(missing)}")
 
 
+def conform(rows: DataFrame, schema: str, source: str) -> DataFrame:
+    """Just the declared columns in their declared types, whatever the case of their names."""
+    declared = as_struct(schema)
+    require_columns(map(str.lower, rows.columns), declared.names, source)
+    return rows.select(*[F.col(one.name).cast(one.dataType).alias(one.name) for one in declared])
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A frame of a few figures that are already at hand, such as a model's weights."""
+    struct = as_struct(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables in a folder, each a Parquet file or directory called ``<name>.parquet``."""
