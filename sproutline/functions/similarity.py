@@ -39,6 +39,10 @@ class Threshold:
         """The least length at which so many edits are allowed."""
         return math.ceil(100 * edits / (100 - self.percent))
 
+    def allows_typo(self, text: Column) -> Column:
+        """Whether the text is long enough to agree with any text but itself."""
+        return F.length(text) >= self.shortest_with(1) - 1
+
     def agree(self, left: Column, right: Column) -> Column:
         """Whether two texts are similar enough. An empty text agrees with nothing."""
         allowed = self.edits(_longer_length(left, right))

@@ -54,11 +54,12 @@ def title_case(text: Column) -> Column:
     """
 
     def capitalise(word: Column) -> Column:
-        initial = F.substring(word, 1, 1)
-        rest = F.substr(F.lower(word), F.length(F.lower(initial)) + 1)
-        return F.concat(F.upper(initial), rest)
+        return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
 
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}++\P{L}*+|\P{L}++"), 0)
+    # The one letter whose lower case depends on its neighbours has to be lowered among them.
+    has_sigma = text.contains("\N{GREEK CAPITAL LETTER SIGMA}")
+    in_context = F.when(has_sigma, F.lower(text)).otherwise(text)
+    words = F.regexp_extract_all(in_context, F.lit(r"\p{L}++\P{L}*+|\P{L}++"), 0)
     return F.array_join(F.transform(words, capitalise), "")
 
 

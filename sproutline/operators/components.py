@@ -36,7 +36,7 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     roles = edges.selectExpr("stack(2, node, 1, parent, 0) AS (node, has_parent)")
     degrees = roles.groupBy("node").agg(F.max("has_parent").alias("up"), F.count("*").alias("all"))
-    return degrees.where("up = 1 AND all > 1").count() == 0
+    return degrees.where("up = 1 AND all > 1").isEmpty()
 
 
 def _with_least_parent(edges: DataFrame, of: str) -> DataFrame:

@@ -6,7 +6,7 @@ The question is which records agree on some number of fields. It is answered in
    it agrees with, which it is said to *borrow*. Two values agree if and only if they have a
    spelling in common that at most one of them borrows, and then there is exactly one.
 2. ``memberships`` files each record under one *key* per subset of its fields and choice of
-   spellings. Records with the same key, block and borrowed fields form a *cell*.
+   spellings. Records with the same key, traits and borrowed fields form a *cell*.
 3. ``link_cells`` *links* two cells of a key if no field is borrowed in both. Then every record
    of the one agrees with every record of the other on the whole subset.
 
@@ -17,12 +17,11 @@ only ever listed, by ``linked_pairs``, where they are the result.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.functions.numbers import constant_array, total
 from sproutline.functions.similarity import Threshold
 from sproutline.operators.joins import ROWS_PER_SLICE, every_slice, look_up, own_slice, slice_count
 from sproutline.operators.similarity_join import similar_texts
@@ -30,82 +29,83 @@ from sproutline.sources.storage import materialize
 
 
 def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
-    """Add ``borrowed``, a map from field to the more frequent values that the record's agrees with.
+    """Add ``<field>_spellings`` for each field, and save the records for the passes that follow.
 
-    Records have a unique ``id``. Borrowing only upwards keeps the lists short: a typo borrows
-    its name, but a common name does not borrow its many typos.
+    Such an array holds empty text, for leaving the field out, then the value if there is one, then
+    what it borrows. Borrowing only upwards keeps it short: a typo borrows its name, but a common
+    name does not borrow its many typos. Records have a unique ``id``.
     """
-    values = records.unpivot("id", list(fields), "field", "text").where(F.col("text") != "")
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    uses = values.groupBy("field", "text").agg(F.count("*").alias("uses"))
-    uses = materialize(uses.repartition(cores))
+    records = materialize(records)
+    fuzzy = [F.when(rule.allows_typo(F.col(name)), F.col(name)).alias(name) for name, rule in fields.items()]
+    values = records.select("id", *fuzzy).unpivot("id", None, "field", "text").dropna()
+    uses = materialize(values.groupBy("field", "text").agg(F.count("*").alias("uses")))
     upwards = (
         similar_texts(uses, uses, fields)
-        .join(uses, ["field", "text"])
-        .join(uses.toDF("field", "other", "other_uses"), ["field", "other"])
-        .where("other_uses > uses OR (other_uses = uses AND other > text)")
+        .where("(other.uses, other.text) > (uses, text)")
         .groupBy("field", "text")
-        .agg(F.collect_list("other").alias("others"))
+        .agg(F.collect_list("other.text").alias("others"))
     )
     borrowed = (
         look_up(values, upwards, ["field", "text"], "inner")
         .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("field", "others"))).alias("borrowed"))
+        .agg(F.expr("map_from_entries(collect_list((field, others))) AS borrowed"))
     )
-    return records.join(borrowed, "id", "left")
+    spellings = [
+        f"array_distinct(array('', {name})) || coalesce(borrowed['{name}'], array()) AS {name}_spellings"
+        for name in fields
+    ]
+    return materialize(records.join(borrowed, "id", "left").selectExpr(*records.columns, *spellings))
 
 
-def memberships(
-    records: DataFrame, fields: Sequence[str], widths: Collection[int], block: Sequence[str]
-) -> DataFrame:
-    """File records from ``with_spellings`` as ``(id, key, width, cell)``.
-
-    ``widths`` are the sizes of the subsets of ``fields`` to use; subsets with an empty value are
-    skipped. ``cell`` is a struct of the ``block`` columns and a bit mask of the borrowed fields.
-    """
-    subset = F.col("_subset")
-    masks = [mask for mask in range(2 ** len(fields)) if mask.bit_count() in widths]
-    filled = total((F.col(name) != "").cast("int") * 2**bit for bit, name in enumerate(fields))
-    rows = records.withColumn("_subset", F.explode(constant_array(masks, "int")))
-    rows = rows.where(subset.bitwiseAND(filled) == subset)
-
-    key_parts, borrowed_bits = [], []
+def _all_memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:
+    rows = records.selectExpr("*", "0 AS width", "0 AS borrowed")
     for bit, name in enumerate(fields):
-        spellings = F.concat(F.array(name), F.coalesce(F.col("borrowed")[name], F.array()))
-        choices = F.when(subset.bitwiseAND(2**bit) != 0, spellings).otherwise(F.array(F.lit("")))
-        place, spelling = f"_place_{bit}", f"_spelling_{bit}"
-        rows = rows.select("*", F.posexplode(choices).alias(place, spelling))
-        key_parts += [F.length(spelling).cast("string"), F.col(spelling)]
-        borrowed_bits.append((F.col(place) > 0).cast("int") * 2**bit)
-    return rows.select(
+        chosen = rows.selectExpr("*", f"posexplode({name}_spellings) AS (choice, {name}_as)")
+        rows = chosen.selectExpr(
+            "* EXCEPT (choice, width, borrowed)",
+            "width + least(choice, 1) AS width",
+            f"borrowed + if(choice > 1, {2**bit}, 0) AS borrowed",
+        ).where("width <= array_max(widths)")
+    parts = ["place", *[f"{name}_as" for name in fields]]
+    return rows.where("array_contains(widths, width)").selectExpr(
         "id",
-        F.concat_ws(":", *key_parts).alias("key"),
-        F.bit_count(subset).alias("width"),
-        F.struct(*block, total(borrowed_bits).alias("borrowed")).alias("cell"),
+        f"xxhash64({', '.join(parts)}) AS hash",
+        " || ".join(f"octet_length({part}) || ':' || {part}" for part in parts) + " AS key",
+        "width",
+        f"struct({', '.join(traits)}, borrowed) AS cell",
     )
 
 
-def cells_of(members: DataFrame) -> DataFrame:
-    """Each cell with its ``size`` and its smallest record id, ``first``."""
-    cells = members.groupBy("key", "width", "cell")
-    return cells.agg(F.count("*").alias("size"), F.min("id").alias("first"))
+def memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:
+    """File records as ``(id, key, width, cell)``, under the keys that they share with another.
 
+    Beside their spellings, records have a ``place``, and meet only those of the same place, and
+    ``widths``, the sizes of the subsets of ``fields`` to be filed under. A subset with an empty
+    value is skipped. ``cell`` is a struct of the ``traits`` and a bit mask of the borrowed fields.
 
-def link_cells(cells: DataFrame, visits: Column, hosts: Column) -> DataFrame:
+    Nearly all keys have one record. They are weeded out by counting hashes, which shuffles a
+    fraction of the bytes.
+    """
+    filed = _all_memberships(records, fields, traits)
+    shared = materialize(filed.groupBy("hash").count().where("count > 1").select("hash"))
+    return materialize(filed.join(shared, "hash", "left_semi").drop("hash"))
+
+
+def link_cells(members: DataFrame) -> DataFrame:
     """The links ``(key, width, a, b)``, whose ends are structs of ``cell``, ``size`` and ``first``.
 
-    ``visits`` and ``hosts`` are arrays of meeting places that say which blocks are compared: the
-    lesser cell ``a`` must visit a place that ``b`` hosts. A cell that borrows nothing is also
-    linked to itself.
+    ``first`` is the cell's smallest record id, and ``a`` is the lesser cell. A cell that borrows
+    nothing is also linked to itself.
     """
+    cells = members.groupBy("key", "width", "cell").agg(
+        F.count("*").alias("size"), F.min("id").alias("first")
+    )
     end = F.struct("cell", "size", "first")
-    visitors = cells.select("key", "width", end.alias("a"), F.explode(visits).alias("place"))
-    hosting = cells.select("key", end.alias("b"), F.explode(hosts).alias("place"))
     return (
-        visitors.join(hosting, ["key", "place"])
+        cells.select("key", "width", end.alias("a"))
+        .join(cells.select("key", end.alias("b")), "key")
         .where("a.cell.borrowed & b.cell.borrowed = 0")
         .where("a.cell < b.cell OR (a.cell = b.cell AND a.size > 1)")
-        .drop("place")
     )
 
 
@@ -123,8 +123,7 @@ def _ends(links: DataFrame) -> DataFrame:
 def first_partners(members: DataFrame, links: DataFrame, *by: str) -> DataFrame:
     """Give each linked membership ``partner``, the smallest id in the cells linked to its own.
 
-    These edges, together with those from ``near`` to ``far``, connect exactly the records that
-    all pairs would connect. ``by`` names link columns to keep apart.
+    ``by`` names link columns whose values are kept apart.
     """
     partners = _ends(links).groupBy("key", "cell", *by).agg(F.min("far.first").alias("partner"))
     return look_up(members, partners, ["key", "cell"], "inner")

@@ -2,48 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.similarity import Threshold
+from sproutline.operators.columns import with_evaluated
 from sproutline.operators.joins import salted_join
 
 
 def similar_texts(
     left: DataFrame, right: DataFrame, thresholds: Mapping[str, Threshold]
 ) -> DataFrame:
-    """All pairs of different texts that agree, as ``(field, text, other)``.
+    """Each left row with every right row, as struct ``other``, whose text differs but agrees.
 
-    Both sides hold distinct ``(field, text)`` rows. Texts are compared within their field, by its
-    threshold. They meet through an equi-join on signatures and are then verified, so none is
+    Both sides hold one row per ``field`` and ``text``. Texts are compared within their field, by
+    its threshold. They meet through an equi-join on signatures and are then verified, so none is
     missed and the work follows the number of near pairs, not the number of all pairs.
     """
-    field = F.col("field")
+    field, text = F.col("field"), F.col("text")
 
-    def by_field(make) -> Column:
+    def by_field(make: Callable[[Threshold], Column]) -> Column:
         cases = []
         for threshold in dict.fromkeys(thresholds.values()):
             names = [name for name, own in thresholds.items() if own == threshold]
             cases.append(F.when(field.isin(names), make(threshold)))
         return F.coalesce(*cases)
 
-    def signed(texts: DataFrame, side: bool) -> DataFrame:
-        text = F.col("text")
-        may_differ = by_field(lambda threshold: F.length(text) >= threshold.shortest_with(1) - 1)
-        signatures = by_field(lambda threshold: threshold.signatures(text, side))
-        exploded = texts.where(may_differ).select(field, text, F.explode(signatures).alias("hash"))
-        return exploded.withColumn("hash", F.xxhash64(field, "hash"))
-
-    others = signed(right, False).toDF("other_field", "other", "hash")
-    met = salted_join(signed(left, True), others, "hash")
-    # Long texts meet on many signatures. Naming ``other`` through an aggregate keeps Catalyst
-    # from moving the costly comparison in front of the step that removes those repeats.
-    candidates = (
-        met.where("field = other_field AND text != other")
-        .groupBy(field, "text", F.col("other").alias("key"))
-        .agg(F.first("other").alias("other"))
-        .drop("key")
-    )
-    return candidates.where(by_field(lambda rule: rule.agree(F.col("text"), F.col("other"))))
+    def signed(texts: DataFrame, side: bool, *kept: Column | str) -> DataFrame:
+        may_differ = by_field(lambda rule: rule.allows_typo(text))
+        signature = F.explode(by_field(lambda rule: rule.signatures(text, side)))
+        exploded = texts.where(may_differ).withColumn("_signature", signature)
+        return exploded.select(*kept, F.xxhash64(field, "_signature").alias("_signature"))
+
+    lefts = signed(left, True, *left.columns)
+    rights = signed(right, False, F.struct(*right.columns).alias("other"))
+    met = salted_join(lefts, rights, "_signature").where("field = other.field AND text != other.text")
+    agrees = by_field(lambda rule: rule.agree(text, F.col("other.text")))
+    verified = with_evaluated(met.drop("_signature").distinct(), _agrees=agrees)
+    return verified.where("_agrees").drop("_agrees")

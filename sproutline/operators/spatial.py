@@ -87,11 +87,12 @@ class ShapeIndex:
         placed = points.withColumn("grid", F.explode(grids)).selectExpr(
             "*", "floor(y / grid.height) AS band", "floor(x / grid.width) AS column"
         )
-        x, y = F.col("x"), F.col("y")
+        x, y, cell = F.col("x"), F.col("y"), F.xxhash64("grid", "band", "column")
         in_hole = F.exists("holes", lambda hole: side_of_ring(x, y, hole) == INSIDE)
         covered = (side_of_ring(x, y, F.col("outer")) != OUTSIDE) & ~in_hole
         return (
-            placed.join(listed, ["grid", "band", "column"])
+            placed.withColumn("cell", cell)
+            .join(listed.withColumn("cell", cell).hint("merge"), ["cell", "band"])
             .where(x.between(F.col("west"), F.col("east")) & covered)
             .select(*points.drop("x", "y").columns, *self._keys)
         )

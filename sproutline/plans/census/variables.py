@@ -111,9 +111,10 @@ def field_mappings(records: DataFrame, areas: DataFrame) -> DataFrame:
     parsed = _single_lines(lines(SINGLE_FIELDS)).union(_combination_lines(lines(COMBINATION_FIELDS)))
     available = constant_array([name for name in areas.columns if name != "geo_name"], "string")
     all_known = F.forall("entry.codes", lambda code: F.array_contains(available, F.lower(code)))
-    return parsed.selectExpr(
+    entries = parsed.selectExpr(
         "record_id", "fault", "posexplode_outer(if(fault IS NULL, fields, NULL)) AS (place, entry)"
-    ).select(
+    )
+    return entries.dropna("all", subset=["fault", "place"]).select(
         "record_id",
         F.expr("coalesce(place + 1, 0) AS field_no"),
         "entry.field",

@@ -43,7 +43,8 @@ def child_dedup(
     The records are the active children, or all rows of ``children_csv`` if that is given.
     """
     if children_csv:
-        people = normalise(read_csv(spark, children_csv, CHILD_CSV_SCHEMA).hint("rebalance"))
+        records = read_csv(spark, children_csv, CHILD_CSV_SCHEMA, lineSep=None)
+        people = normalise(records.hint("rebalance"))
     else:
         people = identities(Tables(spark, data_dir))
     mapping = number_groups(originals(prepare(people), threshold))

@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sproutline.functions.numbers import constant_array
 from sproutline.functions.similarity import Threshold
 from sproutline.functions.text import or_empty, title_case
 from sproutline.operators import linkage
@@ -30,7 +31,7 @@ TEXT_FIELDS = {
     "last_name": WORDING,
 }
 IDENTITY_FIELDS = TEXT_FIELDS | {"birthdate": WORDING}
-MATCH_SCORE = 3
+MATCH_SCORE, TOP_SCORE = 3, len(IDENTITY_FIELDS)
 
 
 def comparable(name: str) -> Column:
@@ -59,8 +60,7 @@ def identities(tables: Tables, *carried: str) -> DataFrame:
 
 def prepare(people: DataFrame) -> DataFrame:
     """Normalised records with their ``id`` and spellings, saved for the passes that follow."""
-    people = materialize(people.withColumnRenamed("child_id", "id"))
-    return materialize(linkage.with_spellings(people, TEXT_FIELDS))
+    return linkage.with_spellings(people.withColumnRenamed("child_id", "id"), TEXT_FIELDS)
 
 
 def birthdate_blocks(people: DataFrame) -> DataFrame:
@@ -68,17 +68,21 @@ def birthdate_blocks(people: DataFrame) -> DataFrame:
 
     The calendar bounds the result, whatever the number of children, so it may be broadcast.
     """
-    year = F.substring("birthdate", 1, 4)
     block = F.struct("birthdate", "record_count")
-    born = people.where(F.col("birthdate") != "")
-    blocks = born.groupBy("birthdate").agg(F.count("*").alias("record_count"))
-    year_starts = blocks.groupBy(year).agg(F.min(block).alias("start"))
+    blocks = (
+        people.where(F.col("birthdate") != "")
+        .groupBy("birthdate")
+        .agg(F.count("*").alias("record_count"))
+        .withColumn("year", F.substring("birthdate", 1, 4))
+    )
+    year_starts = blocks.groupBy("year").agg(F.min(block).alias("start"))
     blocks = blocks.withColumn("year_starts", year_starts.agg(F.collect_list("start")).scalar())
     following = F.coalesce(
-        F.lead(block).over(Window.partitionBy(year).orderBy("birthdate")),
+        F.lead(block).over(Window.partitionBy("year").orderBy("birthdate")),
         F.array_min(F.filter("year_starts", lambda start: start > block)),
     )
     return blocks.withColumn("next", following).selectExpr(
+        "year",
         "birthdate",
         "record_count",
         "next.birthdate AS next_birthdate",
@@ -86,9 +90,9 @@ def birthdate_blocks(people: DataFrame) -> DataFrame:
     )
 
 
-def filed(people: DataFrame, widths: Collection[int], *also_by: str) -> DataFrame:
-    """The memberships of prepared records, in cells of one birthdate."""
-    return linkage.memberships(people, list(TEXT_FIELDS), widths, ["birthdate", *also_by])
+def filed(people: DataFrame, *traits: str) -> DataFrame:
+    """The memberships of prepared records that have a place and widths, in cells of one birthdate."""
+    return linkage.memberships(people, list(TEXT_FIELDS), ["birthdate", *traits])
 
 
 def with_score(links: DataFrame) -> DataFrame:
@@ -97,29 +101,41 @@ def with_score(links: DataFrame) -> DataFrame:
     return links.withColumn("score", F.col("width") + same_day.cast("int"))
 
 
-def candidate_links(people: DataFrame, members: DataFrame) -> DataFrame:
-    """The scored links between records of equal or neighbouring birthdates."""
-    blocks = birthdate_blocks(people).select("birthdate", "next_birthdate")
-    cells = linkage.cells_of(members).join(F.broadcast(blocks), F.expr("cell.birthdate = birthdate"))
-    visits = F.array("birthdate", "next_birthdate")
-    return with_score(linkage.link_cells(cells, visits, hosts=F.array("birthdate")))
+def candidate_links(people: DataFrame, scores: Collection[int]) -> tuple[DataFrame, DataFrame]:
+    """The memberships of candidates, and their links with exactly one of the given scores.
 
+    Records meet by ten-day stretch. Those born on a stretch's last date also visit the stretch of
+    the next date. Dates within a stretch differ in one digit and so agree; only where two
+    stretches touch can a pair need all of its score from the text fields.
+    """
+    birthdate = F.col("birthdate")
+    home, following = (F.substring(name, 1, 9) for name in ("birthdate", "next_birthdate"))
+    narrow = {score - 1 for score in scores}
+    widths = F.when(F.col("is_first") | F.col("is_visiting"), constant_array(narrow | {*scores}, "int"))
+    places = materialize(
+        birthdate_blocks(people)
+        .withColumn("is_first", birthdate == F.min(birthdate).over(Window.partitionBy("year", home)))
+        .withColumn("place", F.explode(F.array_distinct(F.array_compact(F.array(home, following)))))
+        .withColumn("is_visiting", F.col("place") != home)
+        .withColumn("widths", widths.otherwise(constant_array(narrow, "int")))
+    )
+    members = filed(people.join(F.broadcast(places), "birthdate"), "next_birthdate", "is_visiting")
+    links = linkage.link_cells(members).where(
+        "b.cell.birthdate IN (a.cell.birthdate, a.cell.next_birthdate) AND NOT b.cell.is_visiting"
+    )
+    return members, with_score(links).where(F.col("score").isin(*scores))
 
-def matches(people: DataFrame, scores: Collection[int]) -> tuple[DataFrame, DataFrame]:
-    """Memberships and links that cover the candidate pairs reaching any of the given scores.
 
-    A pair reaches a score with that many text fields, or with one fewer and the birthdate.
-    """
-    widths = {width for score in scores for width in (score - 1, score)}
-    members = filed(people.where(F.col("birthdate") != ""), widths)
-    links = candidate_links(people, members).where(F.col("score") >= min(scores))
+def matches(people: DataFrame, *scores: int) -> tuple[DataFrame, DataFrame]:
+    """The ``candidate_links``, saved. Those of one score cover all pairs that reach it."""
+    members, links = candidate_links(people, scores)
     return members, materialize(links)
 
 
-def compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
+def compare(pairs: DataFrame, people: DataFrame, *carried: str) -> DataFrame:
     """Add both records, as structs ``a`` and ``b``, a flag for each field and the ``score``."""
     for side in "ab":
-        record = people.drop("borrowed").select(F.struct("*").alias(side))
+        record = people.select(F.struct("id", *IDENTITY_FIELDS, *carried).alias(side))
         pairs = pairs.join(record, F.expr(f"id_{side} = {side}.id"))
     flags = {
         f"{name}_agrees": threshold.agree(F.col(f"a.{name}"), F.col(f"b.{name}"))
@@ -137,7 +153,7 @@ def by_birthdate(edges: DataFrame) -> DataFrame:
 
 def originals(people: DataFrame, threshold: int = MATCH_SCORE) -> DataFrame:
     """``(child_id, original_id)``: the smallest id that each record is chained to by matches."""
-    edges = linkage.spanning_edges(*matches(people, [threshold]))
+    edges = linkage.spanning_edges(*matches(people, threshold))
     roots = connected_components(by_birthdate(edges).select("id", "partner"))
     return people.join(roots, F.expr("id = node"), "left").selectExpr(
         "id AS child_id", "coalesce(root, id) AS original_id"

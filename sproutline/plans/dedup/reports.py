@@ -11,7 +11,7 @@ from sproutline.functions.numbers import constant_array
 from sproutline.operators import linkage
 from sproutline.operators.components import connected_components
 from sproutline.plans.dedup import matching
-from sproutline.plans.dedup.matching import MATCH_SCORE, TEXT_FIELDS, identities, prepare
+from sproutline.plans.dedup.matching import MATCH_SCORE, TOP_SCORE, identities, prepare
 from sproutline.plans.enrollment.students import student_months
 from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables
@@ -38,7 +38,7 @@ def candidate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_pairs(spark: SparkSession, data_dir: str, threshold: int = MATCH_SCORE) -> DataFrame:
     """List the candidate pairs that reach the threshold, with the fields they agree on."""
     people = prepare(identities(Tables(spark, data_dir)))
-    pairs = linkage.linked_pairs(*matching.matches(people, [threshold]))
+    pairs = linkage.linked_pairs(*matching.matches(people, threshold))
     return matching.compare(pairs, people).drop("a", "b")
 
 
@@ -50,12 +50,9 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     number of pairs that agree on exactly ``k``.
     """
     people = prepare(identities(Tables(spark, data_dir)))
-    members = matching.filed(people.where(F.col("birthdate") != ""), range(len(TEXT_FIELDS) + 1))
-    at_least = (
-        matching.candidate_links(people, members)
-        .groupBy("width", "score")
-        .agg(F.sum(linkage.pair_count().cast("decimal(28)")).alias("pairs"))
-    )
+    _, links = matching.candidate_links(people, range(TOP_SCORE + 1))
+    pairs = F.sum(linkage.pair_count().cast("decimal(20)")).alias("pairs")
+    at_least = links.groupBy("width", "score").agg(pairs)
     weight = "int(pow(-1, width - k) * factorial(width) / factorial(k) / factorial(width - k))"
     exactly = at_least.withColumn("k", F.expr("explode(sequence(0, width))")).selectExpr(
         "score - width + k AS reached", f"{weight} * pairs AS pairs"
@@ -77,7 +74,7 @@ def threshold_sweep(
     """Show how the number of children and the largest merged group depend on the threshold."""
     people = prepare(identities(Tables(spark, data_dir)))
     each_threshold = F.explode(constant_array(thresholds, "int")).alias("threshold")
-    members, links = matching.matches(people, range(min(thresholds), len(TEXT_FIELDS) + 2))
+    members, links = matching.matches(people, *range(min(thresholds), TOP_SCORE + 1))
     links = links.select("*", each_threshold).where("score >= threshold")
 
     # By inclusion and exclusion again: of pairs that need n text fields, one counted at width w
@@ -118,21 +115,20 @@ def missed_duplicates(spark: SparkSession, data_dir: str, score: int = MISSED_SC
     """Find the likely duplicates that a wrong or missing birthdate keeps from being candidates.
 
     The search is exact. A pair that needs its birthdate to reach the score differs there in one
-    digit, so such cells meet on the date with its year, its month or its day blanked out.
+    digit, so such records meet on the date with its year, its month or its day blanked out.
     """
     people = prepare(identities(Tables(spark, data_dir)))
-    members = matching.filed(people, [score - 1, score])
-    birthdate = F.col("cell.birthdate")
     parts = (("YYYY", 1), ("MM", 6), ("DD", 9))
-    blanked = F.array(*[F.overlay(birthdate, F.lit(blank), start) for blank, start in parts])
-    places = F.when(F.col("width") < score, blanked).otherwise(F.array(F.lit("any day")))
-    neighbours = F.broadcast(matching.birthdate_blocks(people).select("birthdate", "next_birthdate"))
-    are_neighbours = F.expr("a.cell.birthdate = birthdate AND b.cell.birthdate = next_birthdate")
+    blanked = [f"(overlay(birthdate, '{blank}', {at}), array({score - 1}))" for blank, at in parts]
+    places = f"inline(array({', '.join(blanked)}, ('any day', array({score})))) AS (place, widths)"
+    neighbours = materialize(matching.birthdate_blocks(people).select("birthdate", "next_birthdate"))
+    placed = people.join(F.broadcast(neighbours), "birthdate", "left").selectExpr("*", places)
+    members = matching.filed(placed, "next_birthdate")
     links = (
-        matching.with_score(linkage.link_cells(linkage.cells_of(members), places, places))
+        matching.with_score(linkage.link_cells(members))
         .where(F.col("score") >= score)
         .where("a.cell.birthdate != b.cell.birthdate OR a.cell.birthdate = ''")
-        .join(neighbours, are_neighbours, "left_anti")
+        .where("NOT a.cell.next_birthdate <=> b.cell.birthdate")
     )
     pairs = linkage.linked_pairs(members, materialize(links))
     return matching.compare(pairs, people).select("child_id_a", "child_id_b", "score")

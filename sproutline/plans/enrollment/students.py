@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sproutline.operators.joins import look_up
 from sproutline.operators.latest import latest_per_key, undeleted
+from sproutline.operators.partitions import spread
 from sproutline.sources.tables import Tables
 
 FIRST_MONTH = date(2020, 7, 1)
@@ -131,7 +132,7 @@ def funded_months(
     def in_force(start: Column | date, end: Column | date) -> Column:
         return (first_period <= end) & (last_period.isNull() | (last_period >= start))
 
-    fundings = undeleted(tables.spread("fundings")).where(in_force(first_month, last_month))
+    fundings = undeleted(tables["fundings"]).where(in_force(first_month, last_month))
     children = undeleted(tables["children"]).drop("organization_id", "entered_at")
     stays = (
         undeleted(tables["enrollments"])
@@ -148,7 +149,7 @@ def funded_months(
     )
     month, exit_date = F.col("reporting_period"), F.col("exit_date")
     return (
-        fundings.join(stays, "enrollment_id")
+        spread(fundings.join(stays, "enrollment_id"), scan=fundings)
         .join(spaces, "funding_space_id")
         .select("*", F.inline("periods"))
         .where(in_force(month, month) & (exit_date.isNull() | (exit_date > F.col("period_start"))))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.projection import STATE_PLANE
 from sproutline.functions.similarity import Threshold, similarity
-from sproutline.operators.joins import look_up
 from sproutline.operators.latest import latest_per_key, undeleted
+from sproutline.operators.partitions import spread
 from sproutline.operators.similarity_join import similar_texts
 from sproutline.plans.enrollment.students import student_months
 from sproutline.plans.geography import boundaries, geocoding
@@ -103,14 +103,14 @@ def town_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(official.withColumnRenamed("geo_id", "exact_id"), "town", "left")
     )
 
-    def names(towns: DataFrame) -> DataFrame:
-        return towns.selectExpr("'town' AS field", "town AS text")
+    def names(towns: DataFrame, *kept: str) -> DataFrame:
+        return spread(towns.selectExpr("'town' AS field", "town AS text", *kept))
 
-    near = similar_texts(names(written.where("exact_id IS NULL")), names(official), {"town": TOWN_SIMILARITY})
-    scored = look_up(near, official.withColumnRenamed("town", "other"), "other", "inner").select(
+    misspelt = names(written.where("exact_id IS NULL"))
+    scored = similar_texts(misspelt, names(official, "geo_id"), {"town": TOWN_SIMILARITY}).select(
         F.col("text").alias("town"),
-        "geo_id",
-        similarity(F.col("text"), F.col("other")).alias("similarity"),
+        "other.geo_id",
+        similarity(F.col("text"), F.col("other.text")).alias("similarity"),
     )
     nearest = latest_per_key(scored, ["town"], ["similarity", "geo_id"])
     return written.join(nearest, "town", "left").selectExpr(

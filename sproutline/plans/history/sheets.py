@@ -124,7 +124,8 @@ def readings(cells: DataFrame) -> DataFrame:
     dated = periods(cells).where(F.col("year").isNotNull()).drop("layout")
     columns = data_columns(cells).join(dated, "file_name")
     grid = look_up(_town_rows(cells), columns, SHEET, "inner").where("row_no > settings_row")
-    values = cells.where(_is_age_sheet() & (F.col("col_no") > 0)).distinct()
+    # Cells compress so well that their file size would pass millions of them for a broadcast.
+    values = cells.where(_is_age_sheet() & (F.col("col_no") > 0)).dropDuplicates(CELL).hint("merge")
     figure = trim(remove(or_empty("cell_text"), "*"))
     enrollments = F.when(figure.isin("", "-"), 0).otherwise(to_whole_number(figure))
     return (

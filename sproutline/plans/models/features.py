@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.functions.numbers import constant_array, random_key, total
+from sproutline.functions.numbers import random_key, total
 from sproutline.operators.columns import column_labels
 from sproutline.operators.numbering import number_rows
 from sproutline.plans.census.variables import Variables, field_mappings, town_variables
@@ -79,12 +79,11 @@ def standardise(features: Variables) -> Variables:
         )
         .where("varies")
     )
-    scales = constant_array(
-        [row.asDict() for row in moments], "struct<place: int, mean: double, deviation: double>"
-    )
-    scores = F.transform(
-        scales, lambda scale: F.try_divide(F.col("values")[scale.place] - scale.mean, scale.deviation)
-    )
+    terms = [
+        f"try_divide(values[{row.place}] - double('{row.mean}'), double('{row.deviation}'))"
+        for row in moments
+    ]
+    scores = F.expr(f"array({', '.join(terms)})").cast("array<double>")
     names = [features.names[row.place] for row in moments]
     return Variables(features.rows.withColumn("values", scores), names)
 

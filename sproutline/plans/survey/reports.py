@@ -11,7 +11,6 @@ from sproutline.operators.joins import look_up
 from sproutline.plans.dedup.matching import MATCH_SCORE, TEXT_FIELDS, comparable, identities
 from sproutline.plans.survey import cleaning, lookups
 from sproutline.plans.survey.cleaning import is_site_row, with_clean_code
-from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables
 
 # The survey did not ask for the organizations' own ids.
@@ -166,19 +165,13 @@ def child_links(spark: SparkSession, data_dir: str) -> DataFrame:
     enrolled = identities(tables).selectExpr(
         "'child ' || child_id AS id", "false AS is_surveyed", "birthdate", *SURVEYED_FIELDS
     )
-    everyone = materialize(surveyed.unionByName(enrolled).where("birthdate != ''"))
-    members = linkage.memberships(
-        materialize(linkage.with_spellings(everyone, SURVEYED_FIELDS)),
-        list(SURVEYED_FIELDS),
-        widths=range(MATCH_SCORE - 1, len(SURVEYED_FIELDS) + 1),
-        block=["birthdate", "is_surveyed"],
-    )
-    same_day, is_surveyed = F.array("cell.birthdate"), F.col("cell.is_surveyed")
-    links = linkage.link_cells(
-        linkage.cells_of(members), F.when(~is_surveyed, same_day), F.when(is_surveyed, same_day)
-    )
+    widths = f"sequence({MATCH_SCORE - 1}, {len(SURVEYED_FIELDS)}) AS widths"
+    everyone = linkage.with_spellings(surveyed.unionByName(enrolled).where("birthdate != ''"), SURVEYED_FIELDS)
+    placed = everyone.selectExpr("*", "birthdate AS place", widths)
+    members = linkage.memberships(placed, list(SURVEYED_FIELDS), ["is_surveyed"])
+    links = linkage.link_cells(members).where("b.cell.is_surveyed AND NOT a.cell.is_surveyed")
     best = (
-        linkage.first_partners(members.where(is_surveyed), links)
+        linkage.first_partners(members.where("cell.is_surveyed"), links)
         .groupBy(F.substring_index("id", " ", -1).cast("bigint").alias("row_id"))
         .agg(
             F.expr("substr(min_by(partner, (-width, partner)), length('child ') + 1) AS child_id"),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sproutline.operators.partitions import spread
+
 SURVEY_TEXT_COLUMNS = (
     "subsidy_region", "submitted_by", "first_name", "middle_name", "last_name", "birth_date",
     "sasid", "street_address", "family_town", "race", "ethnicity", "gender", "household_income",
@@ -114,12 +116,8 @@ class Tables:
         return Tables(self.spark, self.folder, {**self.replaced, **frames})
 
     def spread(self, name: str) -> DataFrame:
-        """A table for steps that are costly per row: shuffled only if its scan would idle cores."""
-        table = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in self.replaced or table.rdd.getNumPartitions() > cores:
-            return table
-        return table.repartition(cores)
+        """A table for steps that are costly per row."""
+        return spread(self[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""

@@ -83,11 +83,10 @@ def latest_income(
 def _new_matches(people: DataFrame) -> DataFrame:
     """The matches between records of one birthdate of which at least one ``is_new``."""
     people = matching.prepare(people)
-    members = matching.filed(people, [matching.MATCH_SCORE - 1], "is_new")
-    same_day = F.array("cell.birthdate")
-    hosted_by_new = F.when(F.col("cell.is_new"), same_day)
-    links = materialize(linkage.link_cells(linkage.cells_of(members), same_day, hosted_by_new))
-    return matching.compare(linkage.linked_pairs(members, links), people).selectExpr(
+    placed = people.selectExpr("*", "birthdate AS place", f"array({matching.MATCH_SCORE - 1}) AS widths")
+    members = matching.filed(placed, "is_new")
+    links = materialize(linkage.link_cells(members).where("a.cell.is_new OR b.cell.is_new"))
+    return matching.compare(linkage.linked_pairs(members, links), people, "entered_at").selectExpr(
         "if(a.entered_at > b.entered_at, a.id, b.id) AS child_id",
         "if(a.entered_at > b.entered_at, b.id, a.id) AS earlier_child_id",
         "score",

@@ -62,7 +62,8 @@ def write_odd_tables(folder: Path, seed: int = 7, scale: str = "sf0.001") -> str
     chance = random.Random(seed)
     tables = {}
     for name in SCHEMAS:
-        rows = read_rows(given_tables(scale), name)
+        # Repeats are put back after spoiling, since they must stay exact copies.
+        rows = list({repr(row): row for row in read_rows(given_tables(scale), name)}.values())
         model = dict(rows[len(rows) // 2])
         for row in rows:
             for column in HOT.get(name, ()):

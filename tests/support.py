@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.sources.tables import SCHEMAS
 
 LONG_AGO = datetime(2019, 1, 1, tzinfo=UTC)
 
 
+class Stopped(Exception):
+    """Stands for a run being killed at a chosen point."""
+
+
 def given_tables(scale: str) -> str:
     """The folder of the shared test tables at a scale, such as ``sf0.001``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -59,6 +65,34 @@ def landed(*records: tuple[str, str | None, str | None], first_id: int = 1) -> l
     ]
 
 
+def read_csv_output(folder: Path) -> list[list[str]]:
+    """The header and then the sorted records of a CSV output, as another program would read it."""
+    parts = []
+    for path in folder.glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            parts.append(list(csv.reader(file)))
+    assert len({tuple(part[0]) for part in parts}) == 1
+    return [parts[0][0], *sorted(record for part in parts for record in part[1:])]
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it ended up after adaptive execution."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     return _ordered(map(tuple, result.select(*columns or "*").collect()))
@@ -85,18 +119,20 @@ def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [rank(value) for value in row])
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return type(left) is type(right) and left == right
+def assert_same_rows(
+    actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
+    """Equal rows in any order, allowing only for rounding in doubles."""
 
+    def same(left, right) -> bool:
+        if isinstance(left, float) and isinstance(right, float):
+            both_nan = math.isnan(left) and math.isnan(right)
+            return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        return type(left) is type(right) and left == right
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """Equal rows in any order, allowing only for rounding in doubles."""
     actual, expected = _ordered(map(tuple, actual)), _ordered(map(tuple, expected))
     for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
+        assert len(found) == len(wanted) and all(map(same, found, wanted)), (found, wanted)
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
