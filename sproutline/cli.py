@@ -112,19 +112,30 @@ def _describe(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         # Without an output folder a job would write to scratch space that ends with the command.
         needed = parameter.default is parameter.empty or name == "out_dir"
-        presence = {"required": True} if needed else {"default": parameter.default, "help": "%(default)s"}
+        presence = {"required": True} if needed else {
+            "default": parameter.default,
+            "help": "%(default)s",
+        }
         parser.add_argument(f"--{name.replace('_', '-')}", **presence, **_option(kinds[name]))
     parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet table")
-    parser.add_argument("--show", metavar="ROWS", type=int, help="print the first rows of the result")
+    parser.add_argument(
+        "--show", metavar="ROWS", type=int, help="print the first rows of the result"
+    )
     parser.set_defaults(function=function)
 
 
 def make_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sproutline", description="Child-care analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="sproutline", description="Child-care analytics on Spark."
+    )
     groups = parser.add_subparsers(required=True, metavar="group")
     for group, modules in GROUPS.items():
-        functions = {name: function for module in modules for name, function in commands(module).items()}
-        choices = groups.add_parser(group, help=", ".join(functions)).add_subparsers(required=True, metavar="command")
+        functions = {
+            name: function for module in modules for name, function in commands(module).items()
+        }
+        choices = groups.add_parser(group, help=", ".join(functions)).add_subparsers(
+            required=True, metavar="command"
+        )
         for name, function in functions.items():
             purpose = inspect.getdoc(function)
             summary = purpose.splitlines()[0].replace("%", "%%")

@@ -15,7 +15,7 @@ _INVERSE_STEPS = 8
 
 @dataclass(frozen=True)
 class LambertConic:
-    """A cone through two standard parallels of an ellipsoid. Angles in degrees, lengths in metres."""
+    """A cone through two standard parallels of an ellipsoid, in degrees and metres."""
 
     semi_major_axis: float
     inverse_flattening: float

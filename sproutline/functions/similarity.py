@@ -83,13 +83,15 @@ class Threshold:
 
         def variants(first: Column) -> Column:
             shortened = without(text, first)
-            return F.transform(places(first, 2), lambda second: F.xxhash64(without(shortened, second)))
+            return F.transform(
+                places(first, 2), lambda second: F.xxhash64(without(shortened, second))
+            )
 
         listed = F.flatten(F.transform(places(F.lit(1), 1), variants))
         return F.when(length < self._chunked_from, listed).otherwise(F.array())
 
     def _pieces(self, text: Column, step: int, longer: Column, side: bool) -> Column:
-        """Hashes of pieces of the text, tagged with the side and rough length of the longer text."""
+        """Hashes of pieces of the text, tagged with the longer text's side and rough length."""
         width, tag = self._chunk_width, (F.lit(side), F.floor(F.log2(longer)))
         starts = F.sequence(F.lit(1), F.length(text) - width + 1, F.lit(step))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, width), *tag))

@@ -18,7 +18,7 @@ _BATCHES_AT_ONCE = 100
 
 
 def _merge_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace a task's edges by stars, the way a partial aggregate shrinks rows before a shuffle."""
+    """Replace a task's edges by stars, as a partial aggregate shrinks rows before a shuffle."""
     for some in batched(batches, _BATCHES_AT_ONCE):
         edges = pd.concat(some)
         codes, nodes = pd.factorize(pd.concat([edges["node"], edges["parent"]]), sort=True)

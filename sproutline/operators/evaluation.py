@@ -42,7 +42,7 @@ def shuffles(places: DataFrame, count: int, times: int, seed: int) -> DataFrame:
 
 
 def permutation_importance(scored: DataFrame, key: str, times: int, seed: int) -> DataFrame:
-    """By how much each measure of a linear classifier falls, on average, when a feature is shuffled.
+    """The mean fall in each measure of a linear classifier when a feature is shuffled.
 
     ``scored`` has a unique ``key``, the true ``label``, the ``score``, and ``terms``: the array of
     each feature's part in the score. Shuffling a feature only swaps its term.
@@ -63,5 +63,8 @@ def permutation_importance(scored: DataFrame, key: str, times: int, seed: int) -
     lost_hits = F.sum(hits - F.col("true_positives") - F.col("true_negatives"))
     return after.groupBy("feature").agg(
         (lost_hits / (count * times)).alias("accuracy_change"),
-        *[F.avg(before[name] - F.col(name)).alias(f"{name}_change") for name in ("precision", "recall")],
+        *[
+            F.avg(before[name] - F.col(name)).alias(f"{name}_change")
+            for name in ("precision", "recall")
+        ],
     )

@@ -23,6 +23,14 @@ def look_up(
     return rows.join(entries.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def detached(key: str) -> Column:
+    """A join key as a value that Catalyst no longer ties to the join's partitioning.
+
+    A hot partition is not split if a later step could reuse it, as grouping by the key would.
+    """
+    return F.greatest(key, key)
+
+
 def slice_count(rows: Column, rows_per_slice: int = ROWS_PER_SLICE) -> Column:
     """Into how many slices a group of so many rows is cut."""
     return F.ceil(rows / rows_per_slice)
@@ -50,7 +58,9 @@ def salted_join(
     """
     sizes = left.groupBy(key).count().where(F.col("count") > rows_per_slice)
     hottest = sizes.orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot = F.broadcast(hottest.select(key, slice_count(F.col("count"), rows_per_slice).alias("_cut")))
+    hot = F.broadcast(
+        hottest.select(key, slice_count(F.col("count"), rows_per_slice).alias("_cut"))
+    )
     slices = F.coalesce("_cut", F.lit(1))
     cut = left.join(hot, key, "left").withColumn("_slice", own_slice(slices, *left.columns))
     copied = right.join(hot, key, "left").withColumn("_slice", every_slice(slices))

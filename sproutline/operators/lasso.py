@@ -23,7 +23,7 @@ _MOST_STEPS = 100_000
 
 
 class Regression(NamedTuple):
-    """The coefficients, of which the dropped ones are exactly zero, and the fit through the origin."""
+    """The coefficients, exactly zero for dropped features, and the fit through the origin."""
 
     coefficients: list[float]
     r_squared: float

@@ -36,7 +36,10 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
     name does not borrow its many typos. Records have a unique ``id``.
     """
     records = materialize(records)
-    fuzzy = [F.when(rule.allows_typo(F.col(name)), F.col(name)).alias(name) for name, rule in fields.items()]
+    fuzzy = [
+        F.when(rule.allows_typo(F.col(name)), F.col(name)).alias(name)
+        for name, rule in fields.items()
+    ]
     values = records.select("id", *fuzzy).unpivot("id", None, "field", "text").dropna()
     uses = materialize(values.groupBy("field", "text").agg(F.count("*").alias("uses")))
     upwards = (
@@ -51,10 +54,12 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
         .agg(F.expr("map_from_entries(collect_list((field, others))) AS borrowed"))
     )
     spellings = [
-        f"array_distinct(array('', {name})) || coalesce(borrowed['{name}'], array()) AS {name}_spellings"
+        f"array_union(array('', {name}), ifnull(borrowed['{name}'], array())) AS {name}_spellings"
         for name in fields
     ]
-    return materialize(records.join(borrowed, "id", "left").selectExpr(*records.columns, *spellings))
+    return materialize(
+        records.join(borrowed, "id", "left").selectExpr(*records.columns, *spellings)
+    )
 
 
 def _all_memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:
@@ -116,7 +121,7 @@ def pair_count() -> Column:
 
 def _ends(links: DataFrame) -> DataFrame:
     """Each link once from either end, with the columns that a membership is joined on."""
-    both = "inline(array((true AS is_a, a AS near, b AS far), (false AS is_a, b AS near, a AS far)))"
+    both = "stack(2, true, a, b, false, b, a) AS (is_a, near, far)"
     return links.selectExpr("*", both).withColumn("cell", F.col("near.cell"))
 
 
@@ -130,7 +135,7 @@ def first_partners(members: DataFrame, links: DataFrame, *by: str) -> DataFrame:
 
 
 def spanning_edges(members: DataFrame, links: DataFrame, *by: str) -> DataFrame:
-    """Edges ``(id, partner)`` that connect the same records as all linked pairs, in linear number."""
+    """Edges ``(id, partner)``, about one per membership, that connect what all pairs would."""
     spokes = first_partners(members, links, *by).select("id", "partner", "cell", *by)
     bridges = links.selectExpr("a.first AS id", "b.first AS partner", "a.cell AS cell", *by)
     return spokes.unionByName(bridges).where("id != partner")

@@ -38,7 +38,9 @@ def similar_texts(
 
     lefts = signed(left, True, *left.columns)
     rights = signed(right, False, F.struct(*right.columns).alias("other"))
-    met = salted_join(lefts, rights, "_signature").where("field = other.field AND text != other.text")
+    met = salted_join(lefts, rights, "_signature").where(
+        "field = other.field AND text != other.text"
+    )
     agrees = by_field(lambda rule: rule.agree(text, F.col("other.text")))
     verified = with_evaluated(met.drop("_signature").distinct(), _agrees=agrees)
     return verified.where("_agrees").drop("_agrees")

@@ -44,7 +44,9 @@ def _bands(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
         with_evaluated(polygons, grid=grid)
         .selectExpr(*keys, "part", "grid", "posexplode(rings) AS (ring, ring_edges)")
         .selectExpr(*keys, "part", "grid", "ring", "inline(ring_edges)")
-        .selectExpr("*", "explode(sequence(floor(y1 / grid.height), floor(y2 / grid.height))) AS band")
+        .selectExpr(
+            "*", "explode(sequence(floor(y1 / grid.height), floor(y2 / grid.height))) AS band"
+        )
     )
     gathered = in_bands.groupBy(*keys, "part", "grid", "band").agg(
         F.expr("min(least(x1, x2)) FILTER (WHERE ring = 0) AS west"),

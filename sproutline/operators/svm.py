@@ -97,7 +97,9 @@ class _Fit:
         self.trials = self.point + np.outer(_STEP_SHARES, step)
 
         still_to_gain, rounding_error = -gradient @ step[self.free] / 2, self.c * gap
-        self.is_done = still_to_gain + rounding_error <= TOLERANCE * (penalties[best] + self.c * hinge)
+        self.is_done = still_to_gain + rounding_error <= TOLERANCE * (
+            penalties[best] + self.c * hinge
+        )
         if still_to_gain <= rounding_error / 2:
             self.rounding /= _SHARPENING
         if self.steps == MOST_STEPS and not self.is_done:

@@ -42,7 +42,7 @@ STEPS = {
 
 
 def build_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build every dashboard output that ``out_dir`` does not hold finished, and count their records.
+    """Build each dashboard output that is not finished in ``out_dir``, and count the records.
 
     The jobs are independent and run side by side; one that fails does not stop the others. Run it
     again with the same folder to resume, or with a new folder to rebuild from new data.

@@ -18,7 +18,7 @@ def codes(table: str, numbers: Iterable[int]) -> list[str]:
 
 
 def known_estimates(areas: DataFrame, wanted: Iterable[str]) -> Column:
-    """The wanted variables as an array, with null for missing ones. Fails if one is not a column."""
+    """The wanted variables as an array, with null for missing ones. Fails if a column is absent."""
     wanted = list(wanted)
     require_columns(areas.columns, wanted, "Table census_areas")
     return F.transform(F.array(*wanted).cast("array<double>"), known_estimate)
@@ -32,5 +32,5 @@ def towns(areas: DataFrame) -> DataFrame:
 
 
 def last_segment(label: Column | str) -> Column:
-    """The most specific part of a variable's label: "Estimate!!Total!!Under 5" gives ``Under 5``."""
+    """The most specific part of a label: "Estimate!!Total!!Under 5" gives ``Under 5``."""
     return F.substring_index(label, "!!", -1)

@@ -42,7 +42,9 @@ def merge_chunks(parsed: DataFrame) -> Variables:
     It is done by stacking cells and grouping once, so the number of chunks does not matter. Of
     several cells for one area and code, the last of the newest reply wins.
     """
-    chunks = materialize(newest(accepted(parsed).select("record_key", "matrix", *ARRIVAL), "record_key"))
+    chunks = materialize(
+        newest(accepted(parsed).select("record_key", "matrix", *ARRIVAL), "record_key")
+    )
     is_code = ~F.col("code").isin(*PLACE_ENTRIES)
     headed = chunks.selectExpr("explode(matrix[0]) AS code").where(is_code).distinct()
     codes = [row.code for row in column_labels(headed)]

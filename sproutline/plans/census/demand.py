@@ -38,9 +38,14 @@ COUNTY_WIDTH, TOWN_WIDTH = 3, 5
 
 def _with_inputs(areas: DataFrame, names=tuple(DEMAND_INPUTS)) -> DataFrame:
     """Add the named quantities; each is null if one of its variables is missing."""
-    listed = with_evaluated(areas, **{name: known_estimates(areas, DEMAND_INPUTS[name]) for name in names})
+    listed = with_evaluated(
+        areas, **{name: known_estimates(areas, DEMAND_INPUTS[name]) for name in names}
+    )
     return listed.withColumns(
-        {name: total(F.col(name)[place] for place in range(len(DEMAND_INPUTS[name]))) for name in names}
+        {
+            name: total(F.col(name)[place] for place in range(len(DEMAND_INPUTS[name])))
+            for name in names
+        }
     )
 
 
@@ -66,7 +71,9 @@ def demand_formulas(areas: DataFrame) -> DataFrame:
 def town_demand(tables: Tables) -> DataFrame:
     """Each town's ``demand`` and ``eligible`` children, once for each boundary of its name."""
     areas = tables["census_areas"]
-    below = F.aggregate(F.array_compact(known_estimates(areas, BELOW_CUTOFF)), F.lit(0.0), lambda a, b: a + b)
+    below = F.aggregate(
+        F.array_compact(known_estimates(areas, BELOW_CUTOFF)), F.lit(0.0), lambda a, b: a + b
+    )
     estimates = _with_inputs(towns(areas), WORKING_PARENT_INPUTS).select(
         "geo_name",
         "town",
@@ -88,7 +95,9 @@ def income_buckets(areas: DataFrame, records: DataFrame) -> DataFrame:
     """Each area's young children by income bucket, labelled from the variable catalog."""
     bucket_codes = [code.upper() for code in POVERTY_BUCKETS]
     label = last_segment("label")
-    lower_bound = F.when(label.contains("Under"), 0.0).otherwise(to_number(F.substring_index(label, " ", 1)))
+    lower_bound = F.when(label.contains("Under"), 0.0).otherwise(
+        to_number(F.substring_index(label, " ", 1))
+    )
     # At most one row for each of the twelve codes.
     labels = F.broadcast(
         VARIABLE_CATALOG.current(records)
@@ -97,11 +106,20 @@ def income_buckets(areas: DataFrame, records: DataFrame) -> DataFrame:
     )
     return (
         with_evaluated(areas, counts=known_estimates(areas, POVERTY_BUCKETS))
-        .selectExpr("geo_name", "counts", "reduce(array_compact(counts), 0D, (a, b) -> a + b) AS everyone")
+        .selectExpr(
+            "geo_name", "counts", "reduce(array_compact(counts), 0D, (a, b) -> a + b) AS everyone"
+        )
         .selectExpr("geo_name", "everyone", "posexplode(counts) AS (place, children)")
         .withColumn("code", constant_array(bucket_codes, "string")[F.col("place")])
         .join(labels, "code", "left")
-        .selectExpr("geo_name", "code", "label", "lower_bound", "children", "try_divide(children, everyone) AS share")
+        .selectExpr(
+            "geo_name",
+            "code",
+            "label",
+            "lower_bound",
+            "children",
+            "try_divide(children, everyone) AS share",
+        )
     )
 
 

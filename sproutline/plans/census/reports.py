@@ -56,7 +56,9 @@ def eligible_children(
 ) -> DataFrame:
     """Give low, middle and high estimates of each town's young children under the income limit."""
     estimates = demand.interpolate(poverty_buckets(spark, data_dir), cutoff, share)
-    return towns(estimates).select("geo_name", "town", "min_estimate", "mid_estimate", "max_estimate")
+    return towns(estimates).select(
+        "geo_name", "town", "min_estimate", "mid_estimate", "max_estimate"
+    )
 
 
 def demand_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +66,23 @@ def demand_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_formulas(Tables(spark, data_dir)["census_areas"])
 
 
+def _households_by_size(areas: DataFrame, records: DataFrame) -> DataFrame:
+    """Each area's ``households`` of each size, with their income limits and the ``ratio``."""
+    # At most one row for each of the six sizes.
+    limits = F.broadcast(
+        SMI_GUIDELINE.current(records)
+        .where(F.col("household_size").isin(*HOUSEHOLD_SIZES))
+        .withColumn("smi_75", 1.5 * F.col("smi_50"))
+        .withColumn("ratio", F.try_divide("smi_75", "poverty_line"))
+    )
+    counts = F.posexplode(known_estimates(areas, HOUSEHOLD_COUNTS)).alias("place", "households")
+    return (
+        areas.select("geo_name", counts)
+        .withColumn("household_size", F.col("place") + HOUSEHOLD_SIZES.start)
+        .join(limits, "household_size", "left")
+    )
+
+
 def income_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express 75% of state median income as a multiple of the poverty line, in every area.
 
@@ -71,18 +90,8 @@ def income_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     households of each size.
     """
     tables = Tables(spark, data_dir)
-    areas = tables["census_areas"]
-    # At most one row for each of the six sizes.
-    ratios = F.broadcast(
-        SMI_GUIDELINE.current(tables["feed_records"])
-        .where(F.col("household_size").isin(*HOUSEHOLD_SIZES))
-        .selectExpr("household_size", "try_divide(1.5D * smi_50, poverty_line) AS ratio")
-    )
-    counts = F.posexplode(known_estimates(areas, HOUSEHOLD_COUNTS)).alias("place", "households")
     return (
-        areas.select("geo_name", counts)
-        .withColumn("household_size", F.col("place") + HOUSEHOLD_SIZES.start)
-        .join(ratios, "household_size", "left")
+        _households_by_size(tables["census_areas"], tables["feed_records"])
         .withColumn("weight", F.expr("if(ratio IS NULL, NULL, household_size * households)"))
         .groupBy("geo_name")
         .agg(
@@ -90,3 +99,14 @@ def income_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("try_divide(sum(weight * ratio), sum(weight)) AS income_ratio"),
         )
     )
+
+
+def income_ratio_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the income ratio of each household size, and how many townspeople it applies to."""
+    tables = Tables(spark, data_dir)
+    return (
+        _households_by_size(towns(tables["census_areas"]), tables["feed_records"])
+        .groupBy("household_size", "poverty_line", "smi_75", "ratio")
+        .agg(F.sum("households").alias("households"))
+        .withColumn("people", F.expr("household_size * households"))
+    )

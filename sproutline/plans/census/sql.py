@@ -35,7 +35,8 @@ def _pieces(text: str, separator: str) -> str:
 
 
 _WORKING_PARENTS = f"""ceil(
-    {_sum('b17024', range(3, 11))} * ({_sum('b23008', (4, 10, 13))} / nullif({_sum('b23008', [2])}, 0))
+    {_sum('b17024', range(3, 11))}
+    * ({_sum('b23008', (4, 10, 13))} / nullif({_sum('b23008', [2])}, 0))
 )"""
 
 DEMAND_ESTIMATES = f"""
@@ -80,6 +81,16 @@ LEFT JOIN {guideline('smi_guideline', 'poverty_line', 'smi_50')}
 GROUP BY geo_name
 """
 
+INCOME_RATIO_BY_SIZE = f"""
+SELECT size AS household_size, poverty_line, 1.5 * smi_50 AS smi_75,
+    smi_75 / nullif(poverty_line, 0) AS ratio, households, size * households AS people
+FROM (
+    SELECT code[10]::INTEGER - 1 AS size, sum(estimate) AS households
+    FROM {_ESTIMATES} SEMI JOIN {_TOWNS} USING (geo_name)
+    WHERE code BETWEEN 'b11016_003e' AND 'b11016_008e' GROUP BY code
+) LEFT JOIN {guideline('smi_guideline', 'poverty_line', 'smi_50')} USING (size)
+"""
+
 CATALOG_SEARCH = f"""
 SELECT term, concept, count(*) AS variables, min(code) AS first_code,
     first(label ORDER BY code) AS first_label
@@ -134,7 +145,7 @@ FROM (
         SELECT field, unnest(string_split(lower(codes), ',')) AS code
         FROM (
             SELECT * FROM ({FIELD_MAPPINGS}) WHERE status = 'ok'
-            QUALIFY row_number() OVER (PARTITION BY field ORDER BY record_id DESC, field_no DESC) = 1
+            QUALIFY rank() OVER (PARTITION BY field ORDER BY record_id DESC, field_no DESC) = 1
         )
     ) JOIN {_ESTIMATES} USING (code)
     GROUP BY geo_name, field

@@ -70,7 +70,10 @@ def _combination_lines(lines: DataFrame) -> DataFrame:
         return F.concat("table", F.lit("_"), zero_pad(number, 3), F.lit("E"))
 
     def field(name: Column, numbers: Column) -> Column:
-        return F.struct(F.concat_ws(" - ", "root", name).alias("field"), F.transform(numbers, code).alias("codes"))
+        return F.struct(
+            F.concat_ws(" - ", "root", name).alias("field"),
+            F.transform(numbers, code).alias("codes"),
+        )
 
     solos = F.transform(_split("solos", ","), lambda number: F.array(number))
     groups = F.transform(_split("groups", "+"), lambda group: _split(group, ","))
@@ -108,7 +111,9 @@ def field_mappings(records: DataFrame, areas: DataFrame) -> DataFrame:
         meant = (trim(payload) != "") & ~payload.startswith("#")
         return feed(records, name).where(meant).select("record_id", payload).distinct()
 
-    parsed = _single_lines(lines(SINGLE_FIELDS)).union(_combination_lines(lines(COMBINATION_FIELDS)))
+    parsed = _single_lines(lines(SINGLE_FIELDS)).union(
+        _combination_lines(lines(COMBINATION_FIELDS))
+    )
     available = constant_array([name for name in areas.columns if name != "geo_name"], "string")
     all_known = F.forall("entry.codes", lambda code: F.array_contains(available, F.lower(code)))
     entries = parsed.selectExpr(
@@ -136,8 +141,12 @@ def town_variables(areas: DataFrame, mappings: DataFrame) -> Variables:
     estimated = with_evaluated(areas, estimates=known_estimates(areas, needed))
 
     def summed(names: list[str]) -> DataFrame:
-        sums = [" + ".join(f"estimates[{needed.index(code)}]" for code in terms[name]) for name in names]
-        return estimated.selectExpr("geo_name", f"CAST(array({', '.join(sums)}) AS array<double>) AS values")
+        sums = [
+            " + ".join(f"estimates[{needed.index(code)}]" for code in terms[name]) for name in names
+        ]
+        return estimated.selectExpr(
+            "geo_name", f"CAST(array({', '.join(sums)}) AS array<double>) AS values"
+        )
 
     everywhere = Variables(summed(list(terms)), list(terms)).long([], "field", "value")
     filled = [row.field for row in column_labels(everywhere.dropna().select("field").distinct())]

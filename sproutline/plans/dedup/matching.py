@@ -91,12 +91,12 @@ def birthdate_blocks(people: DataFrame) -> DataFrame:
 
 
 def filed(people: DataFrame, *traits: str) -> DataFrame:
-    """The memberships of prepared records that have a place and widths, in cells of one birthdate."""
+    """The memberships of prepared records with a place and widths, in cells of one birthdate."""
     return linkage.memberships(people, list(TEXT_FIELDS), ["birthdate", *traits])
 
 
 def with_score(links: DataFrame) -> DataFrame:
-    """Add ``score``: the fields that all pairs of a link are known to agree on, birthdate included."""
+    """Add ``score``: on how many fields, birthdate included, a link's pairs are known to agree."""
     same_day = WORDING.agree(F.col("a.cell.birthdate"), F.col("b.cell.birthdate"))
     return links.withColumn("score", F.col("width") + same_day.cast("int"))
 
@@ -111,10 +111,14 @@ def candidate_links(people: DataFrame, scores: Collection[int]) -> tuple[DataFra
     birthdate = F.col("birthdate")
     home, following = (F.substring(name, 1, 9) for name in ("birthdate", "next_birthdate"))
     narrow = {score - 1 for score in scores}
-    widths = F.when(F.col("is_first") | F.col("is_visiting"), constant_array(narrow | {*scores}, "int"))
+    widths = F.when(
+        F.col("is_first") | F.col("is_visiting"), constant_array(narrow | {*scores}, "int")
+    )
     places = materialize(
         birthdate_blocks(people)
-        .withColumn("is_first", birthdate == F.min(birthdate).over(Window.partitionBy("year", home)))
+        .withColumn(
+            "is_first", birthdate == F.min(birthdate).over(Window.partitionBy("year", home))
+        )
         .withColumn("place", F.explode(F.array_distinct(F.array_compact(F.array(home, following)))))
         .withColumn("is_visiting", F.col("place") != home)
         .withColumn("widths", widths.otherwise(constant_array(narrow, "int")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import constant_array
@@ -121,7 +121,9 @@ def missed_duplicates(spark: SparkSession, data_dir: str, score: int = MISSED_SC
     parts = (("YYYY", 1), ("MM", 6), ("DD", 9))
     blanked = [f"(overlay(birthdate, '{blank}', {at}), array({score - 1}))" for blank, at in parts]
     places = f"inline(array({', '.join(blanked)}, ('any day', array({score})))) AS (place, widths)"
-    neighbours = materialize(matching.birthdate_blocks(people).select("birthdate", "next_birthdate"))
+    neighbours = materialize(
+        matching.birthdate_blocks(people).select("birthdate", "next_birthdate")
+    )
     placed = people.join(F.broadcast(neighbours), "birthdate", "left").selectExpr("*", places)
     members = matching.filed(placed, "next_birthdate")
     links = (
@@ -134,6 +136,29 @@ def missed_duplicates(spark: SparkSession, data_dir: str, score: int = MISSED_SC
     return matching.compare(pairs, people).select("child_id_a", "child_id_b", "score")
 
 
+def doubtful_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the merged groups that may really be twins or siblings, for a person to look at.
+
+    False matches nearly always differ in the first name. A group is doubtful if a record's first
+    name disagrees with its original's; two pupil numbers that disagree make the case stronger.
+    """
+    people = prepare(identities(Tables(spark, data_dir)))
+    duplicates = matching.originals(people).where("child_id != original_id")
+    compared = matching.compare(
+        duplicates.selectExpr("original_id AS id_a", "child_id AS id_b"), people
+    )
+
+    def conflicts(name: str) -> Column:
+        return F.expr(f"count_if(a.{name} != '' AND b.{name} != '' AND NOT {name}_agrees)")
+
+    groups = compared.groupBy(F.col("a.id").alias("original_id")).agg(
+        (F.count("*") + 1).alias("records"),
+        conflicts("first_name").alias("other_first_names"),
+        conflicts("sasid").alias("other_sasids"),
+    )
+    return groups.where("other_first_names > 0")
+
+
 def unduplicated_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the real children served each month, after merging duplicate records."""
     tables = Tables(spark, data_dir)

@@ -135,3 +135,18 @@ FROM (
 )
 GROUP BY ALL
 """
+
+_CONFLICTS = {
+    name: f"a.{name} <> '' AND b.{name} <> '' AND NOT {similar(f'a.{name}', f'b.{name}', percent)}"
+    for name, percent in _PERCENTS.items()
+}
+
+DOUBTFUL_GROUPS = f"""
+SELECT original_id, count(*) AS records,
+    count(*) FILTER ({_CONFLICTS['first_name']}) AS other_first_names,
+    count(*) FILTER ({_CONFLICTS['sasid']}) AS other_sasids
+FROM ({_originals()}) m
+JOIN ({NORMALISED_CHILDREN}) a ON a.child_id = m.original_id
+JOIN ({NORMALISED_CHILDREN}) b ON b.child_id = m.child_id
+GROUP BY original_id HAVING other_first_names > 0
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import look_up
@@ -58,7 +58,9 @@ def income_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("income_not_disclosed")
     )
     steps = latest_per_key(dated, ["stated_by", "since"], DETERMINATION_ORDER)
-    known = months.join(steps, F.expr("family_id = stated_by AND since <= reporting_period"), "left")
+    known = months.join(
+        steps, F.expr("family_id = stated_by AND since <= reporting_period"), "left"
+    )
     return latest_per_key(known, month_keys, ["since"]).selectExpr(
         *month_keys,
         "determination_id",
@@ -224,6 +226,33 @@ def income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enrollment_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's children whom their source did not fund the month before, or after.
+
+    Before the first month and after the last nothing is known, so those counts are null.
+    """
+    by_child = (
+        student_months(Tables(spark, data_dir))
+        .groupBy("funding_source", "source_child_id")
+        .agg(F.collect_set("reporting_period").alias("months"))
+    )
+    month = F.col("reporting_period")
+
+    def absent_in(offset: int, edge: date) -> Column:
+        is_absent = ~F.array_contains("months", F.add_months(month, offset))
+        return F.when(month != edge, F.count_if(is_absent))
+
+    return (
+        by_child.withColumn("reporting_period", F.explode("months"))
+        .groupBy(month, "funding_source")
+        .agg(
+            F.count("*").alias("children"),
+            absent_in(-1, FIRST_MONTH).alias("joined"),
+            absent_in(1, LAST_MONTH).alias("leaving"),
+        )
+    )
+
+
 def approx_children_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct children served by each organization, each source, and overall.
 

@@ -190,3 +190,16 @@ SELECT reporting_period, funding_source,
 FROM ({STUDENT_MONTHS}) s LEFT JOIN {INCOME_LIMITS} g ON g.size = s.family_size
 GROUP BY ALL
 """
+
+ENROLLMENT_TURNOVER = f"""
+SELECT reporting_period, funding_source, count(*) AS children,
+    if(reporting_period > DATE '2020-07-01', count(*) - count(*) FILTER (stayed), NULL) AS joined,
+    if(reporting_period < DATE '2021-03-01', count(*) - count(*) FILTER (stays), NULL) AS leaving
+FROM (
+    SELECT *, lag(reporting_period) OVER w = reporting_period - INTERVAL 1 MONTH AS stayed,
+        lead(reporting_period) OVER w = reporting_period + INTERVAL 1 MONTH AS stays
+    FROM (SELECT DISTINCT reporting_period, funding_source, source_child_id FROM ({STUDENT_MONTHS}))
+    WINDOW w AS (PARTITION BY funding_source, source_child_id ORDER BY reporting_period)
+)
+GROUP BY reporting_period, funding_source
+"""

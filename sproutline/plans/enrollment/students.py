@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.operators.joins import look_up
+from sproutline.operators.joins import detached, look_up
 from sproutline.operators.latest import latest_per_key, undeleted
 from sproutline.operators.partitions import spread
 from sproutline.sources.tables import Tables
@@ -153,6 +153,7 @@ def funded_months(
         .join(spaces, "funding_space_id")
         .select("*", F.inline("periods"))
         .where(in_force(month, month) & (exit_date.isNull() | (exit_date > F.col("period_start"))))
+        .withColumns({key: detached(key) for key in ("funding_space_id", "enrollment_id")})
         .drop("periods")
     )
 

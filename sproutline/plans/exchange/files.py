@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sproutline.plans.exchange.services import download_workbooks
 from sproutline.sources.binary_files import Decoded, list_files
 from sproutline.sources.outputs import Outputs
+from sproutline.sources.services import Service
 from sproutline.sources.shapefiles import read_shapefiles
 from sproutline.sources.survey_sheet import read_sheet
+from sproutline.sources.tables import Tables
 from sproutline.sources.workbooks import read_workbooks
 
 
@@ -18,12 +21,25 @@ def _store(outputs: Outputs, table: str, decoded: Decoded) -> DataFrame:
 
 def import_workbooks(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode a folder of .xlsx workbooks into ``report_cells``, setting unreadable files aside."""
-    return _store(Outputs(spark, out_dir), "report_cells", read_workbooks(list_files(spark, files_dir)))
+    return _store(
+        Outputs(spark, out_dir), "report_cells", read_workbooks(list_files(spark, files_dir))
+    )
+
+
+def fetch_workbooks(
+    spark: SparkSession, data_dir: str, site: Service, out_dir: str | None = None
+) -> DataFrame:
+    """Download the linked workbooks that are not loaded yet, and decode them into new cells."""
+    outputs = Outputs(spark, out_dir)
+    fetched = download_workbooks(Tables(spark, data_dir), site, outputs.path("downloads"))
+    return _store(outputs, "new_report_cells", read_workbooks(fetched))
 
 
 def import_shapefiles(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode a folder of zipped shapefiles into ``boundaries``, setting unreadable files aside."""
-    return _store(Outputs(spark, out_dir), "boundaries", read_shapefiles(list_files(spark, files_dir)))
+    return _store(
+        Outputs(spark, out_dir), "boundaries", read_shapefiles(list_files(spark, files_dir))
+    )
 
 
 def import_survey(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from urllib.parse import quote, urljoin
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from sproutline.functions.numbers import constant_array
 from sproutline.functions.payloads import is_json_object, parse_json
@@ -52,7 +51,9 @@ def address_requests(tables: Tables, url: str) -> DataFrame:
     """One request for each site address that is not cached."""
     waiting = lookups.unasked_addresses(tables["survey_rows"], tables["feed_records"])
     address = F.col("address")
-    return waiting.select(address.alias("key"), _url(url, {"address": address, **ADDRESS_PARAMETERS}))
+    return waiting.select(
+        address.alias("key"), _url(url, {"address": address, **ADDRESS_PARAMETERS})
+    )
 
 
 def legislator_requests(tables: Tables, url: str) -> DataFrame:
@@ -91,7 +92,7 @@ def upload_requests(tables: Tables, url: str, batch_size: int = UPLOAD_LIMIT) ->
 
 
 def census_requests(tables: Tables, url: str, codes: Sequence[str] | None = None) -> DataFrame:
-    """One request for each county and chunk of variables; by default, those that the mappings name."""
+    """One request per county and chunk of variables; by default, those that the mappings name."""
     if codes is None:
         mappings = field_mappings(tables["feed_records"], tables["census_areas"])
         named = mappings.selectExpr("explode(split(upper(codes), ',')) AS code").distinct()
@@ -113,7 +114,9 @@ def census_requests(tables: Tables, url: str, codes: Sequence[str] | None = None
 
 def _best_address(reply: Column) -> Column:
     """The first match, or ``null`` for none. A reply of another form lands as no payload."""
-    matches = parse_json(reply, "result struct<addressMatches: array<string>>").result.addressMatches
+    matches = parse_json(
+        reply, "result struct<addressMatches: array<string>>"
+    ).result.addressMatches
     return F.array(F.get(F.array_append(matches, "null"), 0))
 
 
@@ -160,13 +163,15 @@ def call_services(
         outcomes = service.ask(errand.requests(tables, service.url), personal.path(f"asked/{feed}"))
         payloads = F.when(F.col("is_answered"), errand.payloads(F.col("reply").cast("string")))
         return outcomes.select(
-            F.lit(feed).alias("feed"), "key", "is_answered", "attempts", "received_at", payloads.alias("payloads")
+            F.lit(feed).alias(
+                "feed"
+            ), "key", "is_answered", "attempts", "received_at", payloads.alias("payloads")
         )
 
     errands = [partial(run, feed, service) for feed, service in services.items()]
     outcomes = reduce(DataFrame.unionByName, run_together(spark, *errands))
     replies = outcomes.selectExpr(
-        "feed", "key AS record_key", "key AS source", "received_at", "posexplode(payloads) AS (place, payload)"
+        "*", "key AS record_key", "key AS source", "posexplode(payloads) AS (place, payload)"
     )
     personal.table(NEW_RECORDS, as_feed_records(replies, next_record_id(tables["feed_records"])))
     return outcomes.groupBy("feed").agg(
@@ -177,7 +182,6 @@ def call_services(
     )
 
 
-@F.pandas_udf(StringType())
 def _absolute(pages: pd.Series, links: pd.Series) -> pd.Series:
     def resolve(page: str | None, link: str) -> str:
         try:
@@ -189,7 +193,7 @@ def _absolute(pages: pd.Series, links: pd.Series) -> pd.Series:
 
 
 def download(urls: DataFrame, service: Service, ledger: str) -> DataFrame:
-    """The ``path`` and ``content`` of each ``url`` that could be fetched, as the file readers take them."""
+    """The ``path`` and ``content`` of each ``url`` that could be fetched, for the file readers."""
     outcomes = service.ask(urls.selectExpr("url AS key", "url").distinct(), ledger)
     return outcomes.where("is_answered").selectExpr(
         "coalesce(try_url_decode(replace(key, '+', '%2B')), key) AS path", "reply AS content"
@@ -198,5 +202,8 @@ def download(urls: DataFrame, service: Service, ledger: str) -> DataFrame:
 
 def download_workbooks(tables: Tables, service: Service, ledger: str) -> DataFrame:
     """Fetch the linked workbooks whose cells are not loaded yet."""
-    missing = workbook_links(tables["feed_records"], tables["report_cells"]).where("NOT is_downloaded")
-    return download(missing.select(_absolute("page", "href").alias("url")), service, ledger)
+    missing = workbook_links(
+        tables["feed_records"], tables["report_cells"]
+    ).where("NOT is_downloaded")
+    url = F.pandas_udf(_absolute, "string")("page", "href")
+    return download(missing.select(url.alias("url")), service, ledger)

@@ -23,7 +23,9 @@ DISTRICT_WIDTH = 3
 def with_centres(boundaries: DataFrame, plane: LambertConic = STATE_PLANE) -> DataFrame:
     """Add ``area_m2``, and the ``latitude`` and ``longitude`` of the centre of mass in a plane."""
     projected = F.transform(
-        "polygons", lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, plane.project))
+        "polygons", lambda polygon: F.transform(
+            polygon, lambda ring: F.transform(ring, plane.project)
+        )
     )
     centre = plane.unproject(F.col("mass"))
     return with_evaluated(boundaries, mass=centre_of_mass(projected)).select(

@@ -22,7 +22,7 @@ from sproutline.plans.geography.boundaries import (
     official_towns,
     town_spelling,
 )
-from sproutline.sources.feeds import ARRIVAL, RECORD_COLUMNS, accepted, feed, newest
+from sproutline.sources.feeds import ARRIVAL, RECORD_COLUMNS, accepted, feed, newest, rejected
 from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables
 
@@ -76,6 +76,21 @@ def current_replies(parsed: DataFrame) -> DataFrame:
     return newest(accepted(parsed).select(*dict.fromkeys(REPLY_COLUMNS + ARRIVAL)), "child_id")
 
 
+def vet_replies(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``current_replies`` and the invalid records, from one pass over the feed."""
+    is_invalid = F.col("reject_reason").isNotNull()
+    # An invalid record is a group of its own, so it hides no reply and loses only its repeats.
+    kept_if_invalid = {"invalid_id": "record_id", "payload": "payload"}
+    parsed = parse_replies(records).select(
+        *dict.fromkeys(REPLY_COLUMNS + RECORD_COLUMNS), "reject_reason"
+    )
+    marked = parsed.withColumns(
+        {new: F.when(is_invalid, F.col(old)) for new, old in kept_if_invalid.items()}
+    )
+    vetted = materialize(newest(marked, "child_id", "invalid_id"))
+    return accepted(vetted).select(*REPLY_COLUMNS, "received_at"), rejected(vetted)
+
+
 def saved_replies(tables: Tables) -> DataFrame:
     """The outcome of each child's current reply, parsed once for the several steps that need it."""
     replies = current_replies(parse_replies(tables.spread("feed_records")))
@@ -131,7 +146,10 @@ def child_areas(
     level = F.col("geo_level")
     covered = covers(replies, boundary_index(tables, levels))
     by_child = covered.groupBy("child_id").agg(
-        *[F.collect_set(F.when(level == one, F.col("geo_id"))).alias(GEOID_COLUMNS[one]) for one in levels]
+        *[
+            F.collect_set(F.when(level == one, F.col("geo_id"))).alias(GEOID_COLUMNS[one])
+            for one in levels
+        ]
     )
     children = (
         child_addresses(tables)

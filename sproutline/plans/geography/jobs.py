@@ -21,7 +21,6 @@ from sproutline.plans.geography.boundaries import (
 )
 from sproutline.plans.geography.geocoding import ADDRESS_FIELDS, GEOID_COLUMNS
 from sproutline.session import run_together
-from sproutline.sources.feeds import rejected
 from sproutline.sources.outputs import CSV_DIALECT, Outputs, read_csv
 from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables
@@ -49,13 +48,8 @@ class UploadError(ValueError):
 
 
 def _vetted_replies(tables: Tables, personal: Outputs) -> DataFrame:
-    """Store each child's current reply and quarantine the invalid records."""
-    parsed = geocoding.parse_replies(tables.spread("feed_records"))
-    replies, _ = run_together(
-        tables.spark,
-        partial(personal.table, REPLY_TABLE, geocoding.current_replies(parsed)),
-        partial(personal.quarantine, REPLY_TABLE, rejected(parsed)),
-    )
+    replies, invalid = geocoding.vet_replies(tables.spread("feed_records"))
+    personal.quarantine(REPLY_TABLE, invalid)
     return replies
 
 
@@ -81,7 +75,7 @@ def geocode_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def with_batch_numbers(addresses: DataFrame, batch_size: int) -> DataFrame:
-    """Add ``batch_no``, filling each batch in the order of ``child_id`` before starting the next."""
+    """Add ``batch_no``, filling one batch after another in the order of ``child_id``."""
     numbered = number_rows(addresses, ["child_id"], "batch_no")
     return numbered.withColumn("batch_no", F.expr(f"int(batch_no DIV {batch_size:d})"))
 
@@ -134,7 +128,9 @@ def geography_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .select(*BOUNDARY_KEY, *ids, *MEMBER_COLUMNS, *PLACE_COLUMNS)
     )
     writes = [
-        partial(outputs.table, name, mapped.where(level == one).select("geo_id", *own, *PLACE_COLUMNS))
+        partial(
+            outputs.table, name, mapped.where(level == one).select("geo_id", *own, *PLACE_COLUMNS)
+        )
         for one, (name, own) in MAP_TABLES.items()
     ]
     run_together(spark, *writes)

@@ -87,7 +87,10 @@ def children_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("geo_id", F.explode_outer("geo_ids"))
         .withColumn("reporting_period", F.explode("months"))
         .groupBy(*BOUNDARY_KEY, "reporting_period")
-        .agg(F.count_distinct("child_id").alias("children"), F.count_distinct("site_id").alias("sites"))
+        .agg(
+            F.count_distinct("child_id").alias("children"),
+            F.count_distinct("site_id").alias("sites"),
+        )
     )
 
 

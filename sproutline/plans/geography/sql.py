@@ -60,7 +60,8 @@ _RINGS = """(
 
 POINTS_IN_BOUNDARIES = f"""
 WITH points AS MATERIALIZED (
-    SELECT child_id, longitude AS x, latitude AS y FROM ({CURRENT_REPLIES}) WHERE indicator = 'Match'
+    SELECT child_id, longitude AS x, latitude AS y
+    FROM ({CURRENT_REPLIES}) WHERE indicator = 'Match'
 ),
 rings AS MATERIALIZED (
     SELECT *, row_number() OVER () AS ring_id,
@@ -156,7 +157,8 @@ def _m(latitude: str) -> str:
 
 def _t(latitude: str) -> str:
     sine = f"{_E} * sin(radians({latitude}))"
-    return f"(tan(pi() / 4 - radians({latitude}) / 2) / ((1 - {sine}) / (1 + {sine})) ** ({_E} / 2))"
+    flattening = f"((1 - {sine}) / (1 + {sine})) ** ({_E} / 2)"
+    return f"(tan(pi() / 4 - radians({latitude}) / 2) / {flattening})"
 
 
 _NORTH, _SOUTH, _ORIGIN = "41 + 52 / 60", "41 + 12 / 60", "40 + 50 / 60"

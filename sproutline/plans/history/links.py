@@ -8,7 +8,6 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from sproutline.functions.text import trim
 from sproutline.operators.joins import look_up
@@ -37,7 +36,6 @@ class _Anchors(HTMLParser):
             self.targets.add(target)
 
 
-@F.pandas_udf(ArrayType(StringType()))
 def _link_targets(pages: pd.Series) -> pd.Series:
     return pages.map(lambda page: sorted(_Anchors(page).targets))
 
@@ -49,8 +47,9 @@ def _is_workbook(href: Column) -> Column:
 def workbook_links(records: DataFrame, cells: DataFrame) -> DataFrame:
     """The workbook links on the newest copy of each page, and whether their cells are loaded."""
     pages = newest(feed(records, PAGE_FEED).where(F.col("payload").isNotNull()), "record_key")
+    targets = F.pandas_udf(_link_targets, "array<string>")("payload")
     links = (
-        pages.select(F.col("record_key").alias("page"), F.explode_outer(_link_targets("payload")).alias("href"))
+        pages.select(F.col("record_key").alias("page"), F.explode_outer(targets).alias("href"))
         .where(_is_workbook(F.col("href")))
         .withColumn("file_name", trim(F.substring_index("href", "/", -1)))
     )

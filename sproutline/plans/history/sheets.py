@@ -52,9 +52,13 @@ def periods(cells: DataFrame) -> DataFrame:
     """
 
     def summary_line(row: int) -> Column:
-        return F.expr(f"max(cell_text) FILTER (WHERE sheet_no = 0 AND col_no = 0 AND row_no = {row})")
+        return F.expr(
+            f"max(cell_text) FILTER (WHERE sheet_no = 0 AND col_no = 0 AND row_no = {row})"
+        )
 
-    files = cells.groupBy("file_name").agg(summary_line(0).alias("top"), summary_line(1).alias("next"))
+    files = cells.groupBy("file_name").agg(
+        summary_line(0).alias("top"), summary_line(1).alias("next")
+    )
     is_old = F.col("file_name").rlike(OLD_LAYOUT_YEARS)
     name_pieces = F.split("file_name", "-")
     line = F.when(F.col("next").rlike("(?i)period"), F.col("next")).otherwise(F.col("top"))
@@ -75,7 +79,9 @@ def periods(cells: DataFrame) -> DataFrame:
 def headers(cells: DataFrame) -> DataFrame:
     """The ``settings_row`` of each age sheet that has a header."""
     marked = _is_age_sheet() & (F.col("col_no") == 0) & F.col("cell_text").rlike(HEADER_MARKS)
-    return cells.where(marked).groupBy(*SHEET).agg(F.expr("try_add(min(row_no), 1) AS settings_row"))
+    return cells.where(marked).groupBy(*SHEET).agg(
+        F.expr("try_add(min(row_no), 1) AS settings_row")
+    )
 
 
 def data_columns(cells: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ FROM (
             ELSE regexp_extract(line, {_DATE}, 2) END AS y,
         m IN {MONTHS} AND regexp_full_match(y, '\d{{4}}') AS is_dated
     FROM (SELECT DISTINCT file_name FROM report_cells) f
-    LEFT JOIN {_CELLS} a ON a.file_name = f.file_name AND (a.sheet_no, a.row_no, a.col_no) = (0, 0, 0)
-    LEFT JOIN {_CELLS} b ON b.file_name = f.file_name AND (b.sheet_no, b.row_no, b.col_no) = (0, 1, 0)
+    LEFT JOIN {_CELLS} a
+        ON a.file_name = f.file_name AND (a.sheet_no, a.row_no, a.col_no) = (0, 0, 0)
+    LEFT JOIN {_CELLS} b
+        ON b.file_name = f.file_name AND (b.sheet_no, b.row_no, b.col_no) = (0, 1, 0)
 )
 """
 
@@ -43,17 +45,18 @@ LEFT JOIN {_CELLS} r ON r.file_name = h.file_name AND r.sheet_no = h.sheet_no
     AND r.row_no = settings_row - 1 AND r.col_no BETWEEN 1 AND s.col_no
     AND {trimmed('r.cell_text')} <> ''
 WHERE s.col_no > 0 AND {trimmed('s.cell_text')} <> '' AND NOT regexp_matches(s.cell_text, '\.\d')
-QUALIFY row_number() OVER (PARTITION BY s.file_name, s.sheet_no, s.col_no ORDER BY r.col_no DESC) = 1
+QUALIFY rank() OVER (PARTITION BY s.file_name, s.sheet_no, s.col_no ORDER BY r.col_no DESC) = 1
 """
 
 _FIGURE = trimmed("replace(coalesce(v.cell_text, ''), '*', '')")
 
 _READINGS = f"""(
     SELECT file_name, sheet_no, row_no, col_no, year, month,
-        CASE WHEN label LIKE '%Terryville%' THEN 'Plymouth' WHEN label LIKE '%Pomfret%' THEN 'Pomfret'
+        CASE WHEN label LIKE '%Terryville%' THEN 'Plymouth'
+            WHEN label LIKE '%Pomfret%' THEN 'Pomfret'
             WHEN label LIKE '%Windham%' THEN 'Windham' ELSE label END AS town,
         {list(AGE_GROUPS)}[sheet_no] AS age, regulation, setting,
-        CASE WHEN {_FIGURE} IN ('', '-') THEN 0 ELSE {whole_number(_FIGURE)} END::BIGINT AS enrollments,
+        if({_FIGURE} IN ('', '-'), 0, {whole_number(_FIGURE)})::BIGINT AS enrollments,
         v.cell_text
     FROM ({REPORT_COLUMNS}) JOIN ({REPORT_PERIODS}) USING (file_name)
     JOIN (
@@ -72,7 +75,7 @@ SELECT file_name, sheet_no, row_no, col_no, 'bad_number' AS reason, cell_text
 FROM {_READINGS} WHERE enrollments IS NULL
 UNION ALL
 SELECT file_name, sheet_no, NULL, NULL, 'no_header', NULL
-FROM (SELECT file_name, unnest([1, 2, 3]) AS sheet_no FROM ({REPORT_PERIODS}) WHERE year IS NOT NULL)
+FROM (SELECT *, unnest([1, 2, 3]) AS sheet_no FROM ({REPORT_PERIODS}) WHERE year IS NOT NULL)
 ANTI JOIN {_HEADERS} USING (file_name, sheet_no)
 UNION ALL
 SELECT file_name, NULL, NULL, NULL, 'no_period', NULL FROM ({REPORT_PERIODS}) WHERE year IS NULL

@@ -26,7 +26,8 @@ WHERE NOT regexp_matches(field, '^(quintile|supplement|costly homes|race) - ')
     AND field NOT IN {('quintile gap', *BUNDLES)}
 UNION ALL
 SELECT geo_name, 'quintile gap',
-    max(value) FILTER (field = 'quintile - fourth') - max(value) FILTER (field = 'quintile - second')
+    max(value) FILTER (field = 'quintile - fourth')
+    - max(value) FILTER (field = 'quintile - second')
 FROM towns LEFT JOIN fields USING (geo_name) GROUP BY geo_name
 UNION ALL {_SUMS}
 """

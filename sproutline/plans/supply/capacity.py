@@ -45,7 +45,9 @@ def reported_by_age(records: DataFrame) -> DataFrame:
 def reported_preschool(records: DataFrame) -> DataFrame:
     """``(city, age_group, demand, supply)`` from the report on public school preschools."""
     lines = _town_lines(PRESCHOOL_REPORT, records)
-    return _with_numbers(lines.selectExpr("city", "'public preschool' AS age_group", "demand", "supply"))
+    return _with_numbers(
+        lines.selectExpr("city", "'public preschool' AS age_group", "demand", "supply")
+    )
 
 
 def _with_statewide(rows: DataFrame, *aggregates: str) -> DataFrame:
@@ -75,7 +77,9 @@ def repair(reported: DataFrame, seed: int) -> DataFrame:
     )
     draw = truncate(F.col("centre") + F.col("spread") * normal_draw(seed, "age_group", "city"))
     guess = F.when(F.col("is_imputed"), F.greatest(draw, F.lit(PLACEHOLDER_DEMAND)))
-    return shaped.select("city", "age_group", guess.otherwise(demand).alias("demand"), "supply", "is_imputed")
+    return shaped.select(
+        "city", "age_group", guess.otherwise(demand).alias("demand"), "supply", "is_imputed"
+    )
 
 
 def _with_expectation(rows: DataFrame) -> DataFrame:
@@ -83,7 +87,9 @@ def _with_expectation(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("expected_slots", F.expr("try_divide(demand * total_supply, total_demand)"))
         .withColumn("delta_slots", F.expr("supply - expected_slots"))
-        .withColumn("capacity_above_expectation", F.expr("try_divide(100 * delta_slots, expected_slots)"))
+        .withColumn(
+            "capacity_above_expectation", F.expr("try_divide(100 * delta_slots, expected_slots)")
+        )
         .drop("total_supply", "total_demand")
     )
 

@@ -33,4 +33,6 @@ def preschool_needs(
     """Repair the public preschool report and measure each town's capacity above expectation."""
     records, outputs = Tables(spark, data_dir)["feed_records"], Outputs(spark, out_dir)
     outputs.quarantine(PRESCHOOL_EXPORT, rejected(PRESCHOOL_REPORT.parse(records)))
-    return outputs.csv(PRESCHOOL_EXPORT, measure(reported_preschool(records), seed).drop("age_group"))
+    return outputs.csv(
+        PRESCHOOL_EXPORT, measure(reported_preschool(records), seed).drop("age_group")
+    )

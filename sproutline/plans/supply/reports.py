@@ -41,15 +41,27 @@ def worst_best_towns(
         "*", "stack(2, 'worst', supply / demand, 'best', -supply / demand) AS (side, standing)"
     )
     # Given the filter on position, each task passes on only its own first rows of each list.
-    position = F.row_number().over(Window.partitionBy("age_group", "side").orderBy("standing", "city"))
+    position = F.row_number().over(
+        Window.partitionBy("age_group", "side").orderBy("standing", "city")
+    )
     return (
         sides.withColumn("position", position)
         .where(F.col("position") <= length)
-        .select("age_group", "side", "position", "city", "demand", "supply", "capacity_above_expectation")
+        .select(
+            "age_group",
+            "side",
+            "position",
+            "city",
+            "demand",
+            "supply",
+            "capacity_above_expectation",
+        )
     )
 
 
-def town_service_coverage(spark: SparkSession, data_dir: str, month: date = LAST_MONTH) -> DataFrame:
+def town_service_coverage(
+    spark: SparkSession, data_dir: str, month: date = LAST_MONTH
+) -> DataFrame:
     """Tell what share of each town's demand and of its eligible children was served in a month."""
     tables = Tables(spark, data_dir)
     originals, homes = run_together(

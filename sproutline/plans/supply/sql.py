@@ -1,4 +1,4 @@
-"""The supply results that hold no random draw, in DuckDB's SQL, to compare Spark's with in tests."""
+"""The supply results without random draws in DuckDB's SQL, which the tests compare Spark's with."""
 
 from sproutline.plans.census.sql import TOWN_DEMAND
 from sproutline.plans.dedup.sql import DEDUPLICATED_CHILDREN

@@ -108,5 +108,7 @@ def legislator_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
         .select(*landed.columns)
     )
     pending = locations.where("status = 'pending'").select(*lookups.LOCATION, "facility_code")
-    run_together(spark, lambda: table.upsert(changed), lambda: outputs.csv(LOCATION_WORKLIST, pending))
+    run_together(
+        spark, lambda: table.upsert(changed), lambda: outputs.csv(LOCATION_WORKLIST, pending)
+    )
     return locations

@@ -44,7 +44,9 @@ def cached_addresses(records: DataFrame) -> DataFrame:
     """Each ``address`` that was asked, with its ``hit``: null if the service found nothing."""
     payload = F.col("payload")
     replies = feed(records, ADDRESS_CACHE).where(F.col("record_key").isNotNull() & is_json(payload))
-    entries = with_evaluated(newest(replies, "record_key"), reply=parse_json(payload, ADDRESS_SCHEMA))
+    entries = with_evaluated(
+        newest(replies, "record_key"), reply=parse_json(payload, ADDRESS_SCHEMA)
+    )
     latitude, longitude = (to_number(F.col(f"reply.coordinates.{axis}")) for axis in "yx")
     hit = F.struct(
         latitude.alias("latitude"),
@@ -123,7 +125,9 @@ def legislators(entries: DataFrame) -> DataFrame:
     people = parse_json(F.col("payload"), LEGISLATOR_SCHEMA).raw_result.results
     chosen = {kind: last_titled(word) for kind, word in TITLES.items()}
     chosen["person_id"] = last_titled(*TITLES.values()).id
-    details = [f"{kind}.{path} AS {kind}_{name}" for kind in TITLES for name, path in DETAILS.items()]
+    details = [
+        f"{kind}.{path} AS {kind}_{name}" for kind in TITLES for name, path in DETAILS.items()
+    ]
     return (
         with_evaluated(entries, people=people)
         .withColumns(chosen)

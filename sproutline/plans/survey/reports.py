@@ -105,7 +105,9 @@ def town_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = (
         cleaning.with_clean_labels(_child_rows(Tables(spark, data_dir)))
         .groupBy("family_town", "site_town", "attends_in_hometown")
-        .agg(F.count("*").alias("row_count"), F.count_distinct(cleaning.identity()).alias("children"))
+        .agg(
+            F.count("*").alias("row_count"), F.count_distinct(cleaning.identity()).alias("children")
+        )
         # Wrapped in a struct, a null town joins with itself.
         .withColumn("home", F.struct("family_town"))
     )
@@ -166,7 +168,9 @@ def child_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "'child ' || child_id AS id", "false AS is_surveyed", "birthdate", *SURVEYED_FIELDS
     )
     widths = f"sequence({MATCH_SCORE - 1}, {len(SURVEYED_FIELDS)}) AS widths"
-    everyone = linkage.with_spellings(surveyed.unionByName(enrolled).where("birthdate != ''"), SURVEYED_FIELDS)
+    everyone = linkage.with_spellings(
+        surveyed.unionByName(enrolled).where("birthdate != ''"), SURVEYED_FIELDS
+    )
     placed = everyone.selectExpr("*", "birthdate AS place", widths)
     members = linkage.memberships(placed, list(SURVEYED_FIELDS), ["is_surveyed"])
     links = linkage.link_cells(members).where("b.cell.is_surveyed AND NOT a.cell.is_surveyed")

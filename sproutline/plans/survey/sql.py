@@ -88,7 +88,7 @@ SELECT s.*, CASE WHEN a.hit THEN 'address' WHEN t.hit THEN 'town' ELSE 'none' EN
     CASE WHEN a.hit THEN a.city WHEN t.hit THEN t.city ELSE '' END AS census_town
 FROM (
     SELECT row_id,
-        concat(coalesce(site_address, '1 Main'), ' ', site_town, ' CT ', site_zip) AS lookup_address,
+        concat(ifnull(site_address, '1 Main'), ' ', site_town, ' CT ', site_zip) AS lookup_address,
         concat('1 Main ', site_town, ' CT') AS fallback_address
     FROM {_SITES}
 ) s

@@ -36,11 +36,15 @@ class Decoded(NamedTuple):
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The ``path`` and ``content`` of the files in and below a folder."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=pattern
+    )
     return reader.load(folder).select("path", "content")
 
 
-def decode_files(files: DataFrame, decode: Callable[[bytes], Iterable[dict]], schema: str) -> Decoded:
+def decode_files(
+    files: DataFrame, decode: Callable[[bytes], Iterable[dict]], schema: str
+) -> Decoded:
     """Decode each file into rows of ``schema``, beside its ``path`` and ``file_name``.
 
     Rows leave the task as they are read. A file that breaks halfway contributes none of them.

@@ -22,7 +22,7 @@ class KeyedTable:
     full first, and a swap that was cut short is finished by whoever uses the table next. There
     may be one writer at a time.
 
-    ``buckets`` is fixed by the first write; it defaults to the session's shuffle partitions.
+    ``buckets`` is fixed by the first write; it defaults to the number of the cluster's cores.
     """
 
     def __init__(
@@ -38,7 +38,7 @@ class KeyedTable:
         self.schema = as_struct(schema)
         self.keys = list(keys)
         fixed = read_marker(spark, f"{folder}/buckets")
-        self.buckets = int(fixed or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = int(fixed or buckets or spark.sparkContext.defaultParallelism)
 
     def exists(self) -> bool:
         return exists(self.spark, f"{self.folder}/rows")
@@ -47,10 +47,6 @@ class KeyedTable:
         """The stored rows. The frame is good until the next change."""
         return self._stored().drop("bucket")
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with the given keys, read from their buckets alone."""
-        return self._in_buckets(self._buckets_of(keys)).join(keys, self.keys, "left_semi")
-
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:

@@ -47,7 +47,9 @@ def land_json_lookup(spark: SparkSession, path: str, feed: str, first_id: int =
     records = (
         spark.read.text(path, wholetext=True)
         .selectExpr("value", *_FILE_FACTS)
-        .select("received_at", "source", F.posexplode(entries).alias("place", "record_key", "payload"))
+        .select(
+            "received_at", "source", F.posexplode(entries).alias("place", "record_key", "payload")
+        )
         .fillna({"payload": "null"})
         .withColumn("feed", F.lit(feed))
     )

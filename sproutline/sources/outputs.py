@@ -73,7 +73,7 @@ class Outputs:
         return exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write CSV with a header and return what was written, so that nothing is computed twice."""
+        """Write CSV with a header and return what was written, so nothing is computed twice."""
         writer = rows.write.options(**CSV_DIALECT, **_MARK_SUCCESS)
         writer.csv(self.path(name), mode="overwrite", header=True)
         return read_csv(self.spark, self.path(name), rows.schema)

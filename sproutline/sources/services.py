@@ -1,4 +1,4 @@
-"""Asking outside web services from the executors, within their rate limits and with saved progress."""
+"""Asking web services from the executors, within their rate limits and with saved progress."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ _REPLY_BYTES_PER_BATCH = 2**24
 
 
 def send_over_http(request: Request) -> tuple[int, bytes]:
-    """The status and body of the answer. Links come from crawled pages, so only HTTP is followed."""
+    """The status and body of the answer. Links may be crawled, so only HTTP is followed."""
     if request.type not in ("http", "https"):
         return HTTPStatus.BAD_REQUEST, b"not an HTTP address"
     try:
@@ -65,7 +65,9 @@ class Service:
             "minutes_between_saves": float,
         }
         given = {name: read(settings[name]) for name, read in readers.items() if name in settings}
-        return cls(**given, headers={"X-API-Key": settings["api_key"]} if "api_key" in settings else {})
+        return cls(
+            **given, headers={"X-API-Key": settings["api_key"]} if "api_key" in settings else {}
+        )
 
     def ask(self, requests: DataFrame, ledger: str) -> DataFrame:
         """Send the requests that have no answer yet, and return each with its last outcome.
@@ -81,12 +83,16 @@ class Service:
             return outcomes.withColumn("is_answered", F.col("status") == HTTPStatus.OK.value)
 
         waiting = materialize(requests.join(recorded().where("is_answered"), "key", "left_anti"))
-        waves = math.ceil(waiting.count() / max(self.requests_per_minute * self.minutes_between_saves, 1))
+        waves = math.ceil(
+            waiting.count() / max(self.requests_per_minute * self.minutes_between_saves, 1)
+        )
         for wave in range(waves):
             (
                 waiting.where(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)
                 .repartition(self.connections)
-                .mapInPandas(self._send_all, "key string, status int, attempts int, reply binary, at double")
+                .mapInPandas(
+                    self._send_all, "key string, status int, attempts int, reply binary, at double"
+                )
                 .selectExpr("* EXCEPT (at)", "timestamp_seconds(at) AS received_at")
                 .write.parquet(ledger, mode="append")
             )
@@ -111,8 +117,8 @@ class Service:
         for attempt in range(1, self.attempts + 1):
             status, reply = self._send_once(wanted)
             is_throttled = status in (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
-            may_pass = is_throttled or status == NO_CONNECTION or status >= HTTPStatus.INTERNAL_SERVER_ERROR
-            if not may_pass or attempt == self.attempts:
+            is_down = status == NO_CONNECTION or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+            if not (is_throttled or is_down) or attempt == self.attempts:
                 break
             if is_throttled:
                 time.sleep(self.back_off_seconds)

@@ -46,7 +46,7 @@ def _is_counter_clockwise(ring: np.ndarray) -> bool:
 
 
 def _shapes(stream: IO[bytes]) -> Iterator[list | None]:
-    """The records of a .shp file. A clockwise ring starts a polygon; the rings after it are holes."""
+    """The records of a .shp file. A clockwise ring starts a polygon; the others are its holes."""
     if struct.unpack(">i96x", stream.read(100)) != (_FILE_CODE,):
         raise ValueError("not a shapefile")
     while heading := stream.read(8):
@@ -69,7 +69,7 @@ def _shapes(stream: IO[bytes]) -> Iterator[list | None]:
 
 
 def _attributes(stream: IO[bytes], encoding: str) -> Iterator[dict | None]:
-    """The records of a .dbf file, None for a deleted one. Names lose their year: GEOID20 is GEOID."""
+    """The records of a .dbf file, None for a deleted one. GEOID20 and the like lose their year."""
     count, header_size, record_size = struct.unpack("<4xIHH20x", stream.read(32))
     described = stream.read(header_size - 32)
     fields = list(struct.iter_unpack("<11s5xB15x", described[: len(described) // 32 * 32]))
@@ -94,8 +94,12 @@ def _features(content: bytes) -> Iterator[dict]:
         for layer in layers:
             declared = members.get(f"{layer}.cpg")
             encoding = archive.read(declared).decode().strip() if declared else "utf-8"
-            with archive.open(members[f"{layer}.shp"]) as shp, archive.open(members[f"{layer}.dbf"]) as dbf:
-                for polygons, attributes in zip(_shapes(shp), _attributes(dbf, encoding), strict=True):
+            with archive.open(
+                members[f"{layer}.shp"]
+            ) as shp, archive.open(members[f"{layer}.dbf"]) as dbf:
+                for polygons, attributes in zip(
+                    _shapes(shp), _attributes(dbf, encoding), strict=True
+                ):
                     if attributes is not None:
                         yield {"attributes": attributes, "polygons": polygons}
 
@@ -107,11 +111,16 @@ def read_shapefiles(files: DataFrame) -> Decoded:
     """
     rows, unreadable = decode_files(files, _features, SHAPE_SCHEMA)
     attribute = F.col("attributes")
-    named_levels = [F.when(F.col("file_name").contains(mark), level) for mark, level in LEVELS.items()]
+    named_levels = [
+        F.when(F.col("file_name").contains(mark), level) for mark, level in LEVELS.items()
+    ]
     boundaries = rows.select(
         attribute["GEOID"].alias("geo_id"),
         F.coalesce(attribute["GEOLEVEL"], *named_levels).alias("geo_level"),
-        *[F.coalesce(*[attribute[name] for name in names]).alias(column) for column, names in ATTRIBUTES.items()],
+        *[
+            F.coalesce(*[attribute[name] for name in names]).alias(column)
+            for column, names in ATTRIBUTES.items()
+        ],
         "polygons",
     )
     return Decoded(boundaries, unreadable)

@@ -39,5 +39,7 @@ def read_sheet(
     require_columns(names, declared.names, f"The sheet at {path}")
 
     types = {field.name: field.dataType for field in declared}
-    stored = [StructField(header, types.get(name, StringType())) for header, name in zip(headers, names)]
+    stored = [
+        StructField(header, types.get(name, StringType())) for header, name in zip(headers, names)
+    ]
     return read_csv(spark, path, StructType(stored), **dialect).toDF(*names).select(*declared.names)

@@ -34,7 +34,9 @@ ALERT_SCHEMA = "child_id string, earlier_child_id string, score int"
 
 def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Add a batch's counts to the stored ones, except to those that already include that batch."""
-    both = stored.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    both = stored.selectExpr("*", "false AS is_new").unionByName(
+        new.selectExpr("*", "true AS is_new")
+    )
     is_repeat = F.expr("count(*) = 2 AND min(last_batch) = max(last_batch)")
 
     def added(name: str):
@@ -46,7 +48,10 @@ def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def funded_month_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep monthly counts of funded places current, and of those keyed in after their month."""
     tables = Tables(spark, data_dir)
@@ -67,7 +72,10 @@ def funded_month_counts(
 
 
 def latest_income(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each family's latest income determination current, in whatever order they arrive."""
     landing = Tables(spark, data_dir).stream("income_determinations", files_per_batch)
@@ -83,7 +91,9 @@ def latest_income(
 def _new_matches(people: DataFrame) -> DataFrame:
     """The matches between records of one birthdate of which at least one ``is_new``."""
     people = matching.prepare(people)
-    placed = people.selectExpr("*", "birthdate AS place", f"array({matching.MATCH_SCORE - 1}) AS widths")
+    placed = people.selectExpr(
+        "*", "birthdate AS place", f"array({matching.MATCH_SCORE - 1}) AS widths"
+    )
     members = matching.filed(placed, "is_new")
     links = materialize(linkage.link_cells(members).where("a.cell.is_new OR b.cell.is_new"))
     return matching.compare(linkage.linked_pairs(members, links), people, "entered_at").selectExpr(
@@ -94,7 +104,10 @@ def _new_matches(people: DataFrame) -> DataFrame:
 
 
 def duplicate_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Raise an alert when a newly keyed child matches one on file with the same birthdate.
 
@@ -103,7 +116,9 @@ def duplicate_alerts(
     """
     tables = Tables(spark, data_dir)
     folder = Outputs(spark, out_dir).personal.path("duplicate_alerts")
-    on_file = BatchLog(spark, f"{folder}/children", matching.identities(tables, "entered_at").schema)
+    on_file = BatchLog(
+        spark, f"{folder}/children", matching.identities(tables, "entered_at").schema
+    )
     alerts = BatchLog(spark, f"{folder}/rows", ALERT_SCHEMA)
 
     def handle(children: DataFrame, batch: int) -> None:

@@ -7,45 +7,54 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import utc_date
 from sproutline.functions.payloads import is_json
+from sproutline.operators.partitions import spread
 from sproutline.plans.geography import geocoding
 from sproutline.plans.geography.boundaries import TOWN
 from sproutline.plans.survey.lookups import ADDRESS_CACHE, LEGISLATOR_CACHE
 from sproutline.sources.feeds import ARRIVAL, accepted, feed, rejected
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
-from sproutline.sources.storage import materialize
-from sproutline.sources.tables import Tables
+from sproutline.sources.tables import SCHEMAS, Tables
 from sproutline.streaming.runner import BatchLog, catch_up
 
+REJECT_SCHEMA = f"{SCHEMAS['feed_records']}, reject_reason string"
 CHILD_TOWN_SCHEMA = """
     child_id string, record_id bigint, indicator string, county_subdivision_geoid string,
     received_at timestamp"""
 
 
 def child_towns(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each child's town current as geocoder replies arrive, storing no address or point."""
     tables = Tables(spark, data_dir)
     folder = Outputs(spark, out_dir).personal.path("child_towns")
-    parsed = geocoding.parse_replies(tables.stream("feed_records", files_per_batch))
     table = KeyedTable(spark, folder, CHILD_TOWN_SCHEMA, ["child_id"])
-    quarantine = BatchLog(spark, f"{folder}/quarantine", rejected(parsed).schema)
+    quarantine = BatchLog(spark, f"{folder}/quarantine", REJECT_SCHEMA)
     towns = geocoding.boundary_index(tables, [TOWN])
 
     def handle(records: DataFrame, batch: int) -> None:
-        quarantine.put(rejected(records), batch)
-        replies = materialize(geocoding.current_replies(records).drop("input_address"))
+        replies, invalid = geocoding.vet_replies(spread(records))
+        quarantine.put(invalid, batch)
         town = F.max("geo_id").alias(geocoding.GEOID_COLUMNS[TOWN])
         homes = geocoding.covers(replies, towns).groupBy("child_id").agg(town)
-        table.keep_latest(replies.join(homes, "child_id", "left").select(*table.schema.names), ARRIVAL)
+        table.keep_latest(
+            replies.join(homes, "child_id", "left").select(*table.schema.names), ARRIVAL
+        )
 
-    catch_up(parsed, folder, handle)
+    landing = tables.stream("feed_records", files_per_batch)
+    catch_up(feed(landing, geocoding.GEOCODE_FEED), folder, handle)
     return table.read().drop("received_at")
 
 
 def geocode_match_rate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch the geocoder's daily match rate, counting each record once however late it repeats.
 
@@ -77,15 +86,20 @@ def geocode_match_rate(
 
 
 def lookup_caches(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Merge new service replies into the stored address and legislator caches as they land."""
     landing = Tables(spark, data_dir).stream("feed_records", files_per_batch)
-    reason = F.when(F.col("record_key").isNull(), "no_key").when(~is_json(F.col("payload")), "not_json")
+    reason = F.when(F.col("record_key").isNull(), "no_key").when(
+        ~is_json(F.col("payload")), "not_json"
+    )
     checked = feed(landing, ADDRESS_CACHE, LEGISLATOR_CACHE).withColumn("reject_reason", reason)
     folder = Outputs(spark, out_dir).path("lookup_caches")
     table = KeyedTable(spark, folder, landing.schema, ["feed", "record_key"])
-    quarantine = BatchLog(spark, f"{folder}/quarantine", rejected(checked).schema)
+    quarantine = BatchLog(spark, f"{folder}/quarantine", REJECT_SCHEMA)
 
     def handle(records: DataFrame, batch: int) -> None:
         quarantine.put(rejected(records), batch)

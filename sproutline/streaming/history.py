@@ -15,7 +15,10 @@ from sproutline.streaming.runner import BatchLog, catch_up
 
 
 def report_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Add workbooks to the stored enrollment history as their cells arrive, and summarise it.
 
@@ -31,7 +34,9 @@ def report_history(
     def handle(cells: DataFrame, batch: int) -> None:
         received.put(cells, batch)
         touched = received.read_batch(batch).select("file_name").distinct()
-        whole = materialize(look_up(received.read().drop("batch"), touched, "file_name", "left_semi"))
+        whole = materialize(
+            look_up(received.read().drop("batch"), touched, "file_name", "left_semi")
+        )
         table.upsert(sheets.history(sheets.readings(whole)), cleared=touched)
 
     catch_up(landing, folder, handle)

@@ -53,7 +53,8 @@ GROUP BY received_day
 
 LOOKUP_CACHES = f"""
 SELECT feed, record_key, record_id, payload FROM feed_records
-WHERE feed IN ('address_cache', 'legislator_cache') AND record_key IS NOT NULL AND json_valid(payload)
+WHERE feed IN ('address_cache', 'legislator_cache')
+    AND record_key IS NOT NULL AND json_valid(payload)
 QUALIFY row_number() OVER (PARTITION BY feed, record_key ORDER BY {NEWEST_FIRST}) = 1
 """
 

@@ -13,7 +13,9 @@ from sproutline.sources.tables import SchemaError
 from tests.support import Stopped, assert_matches_sql, read_csv_output, run_sql, write_tables
 
 
-def test_a_stopped_build_resumes_with_only_the_unfinished_output(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_build_resumes_with_only_the_unfinished_output(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     step = build.STEPS["job_student_backfill"]
     export = tmp_path / "pii" / step.export
 
@@ -50,20 +52,32 @@ def test_options_are_read_as_the_types_of_the_parameters(tmp_path):
     def parsed(line):
         return cli.make_parser().parse_args(line.split())
 
-    pull = parsed("enrollment monthly-pull --data-dir d --out-dir o --months 2021-07-01 --no-backfill")
+    pull = parsed(
+        "enrollment monthly-pull --data-dir d --out-dir o --months 2021-07-01 --no-backfill"
+    )
     assert (pull.months, pull.backfill) == ([date(2021, 7, 1)], False)
-    assert parsed("enrollment students-as-known --data-dir d --as-of 2021-03-09").as_of == datetime(2021, 3, 9, tzinfo=UTC)
-    (tmp_path / "db.ini").write_text("[live]\nurl = jdbc:x:live\n[board]\nurl = jdbc:x:board\nconnections = 2\n")
-    transfer = parsed(f"exchange database-transfer --source {tmp_path}/db.ini:live --target {tmp_path}/db.ini:board --out-dir o")
+    assert parsed(
+        "enrollment students-as-known --data-dir d --as-of 2021-03-09"
+    ).as_of == datetime(2021, 3, 9, tzinfo=UTC)
+    (tmp_path / "db.ini").write_text(
+        "[live]\nurl = jdbc:x:live\n[board]\nurl = jdbc:x:board\nconnections = 2\n"
+    )
+    transfer = parsed(
+        "exchange database-transfer --out-dir o "
+        f"--source {tmp_path}/db.ini:live --target {tmp_path}/db.ini:board"
+    )
     assert (transfer.source.url, transfer.target.connections) == ("jdbc:x:live", 2)
     with pytest.raises(SystemExit):
         parsed("dedup child-dedup --data-dir d")
 
 
-def test_a_command_runs_its_job_and_prints_no_rows_unasked(spark, small_dir, tmp_path, monkeypatch, capsys):
+def test_a_command_runs_its_job_and_prints_no_rows_unasked(
+    spark, small_dir, tmp_path, monkeypatch, capsys
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     command = ["enrollment", "funding-spaces", "--data-dir", small_dir, "--out-dir", str(tmp_path)]
     cli.main(command)
-    assert capsys.readouterr().out == f"{len(read_csv_output(tmp_path / 'funding_spaces')) - 1} rows\n"
+    _, *records = read_csv_output(tmp_path / "funding_spaces")
+    assert capsys.readouterr().out == f"{len(records)} rows\n"
     cli.main([*command, "--save", str(tmp_path / "saved")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "saved")), small_dir, TRUSTED_SPACES)

@@ -18,7 +18,14 @@ def test_mapping_lines_become_columns_and_bad_ones_are_reported(spark, tmp_path)
         {"geo_name": ASH, "b01001_003e": 3.0, "b01001_027e": 4.0, "b25001_001e": -666666666.0},
         {"geo_name": "Bay city, Newtown County, State", "b25001_001e": 1.0},
     ]
-    singles = ("# comment", " ", "homes: B01001_003E", "homes: b25001_001e", "Town: B01001_003E", "gone: B01003_001E")
+    singles = (
+        "# comment",
+        " ",
+        "homes: B01001_003E",
+        "homes: b25001_001e",
+        "Town: B01001_003E",
+        "gone: B01003_001E",
+    )
     records = landed(
         *[("single_fields", None, line) for line in (*singles, "a: b: c", "who: geo_name")],
         ("combination_fields", None, "u. 5; B01001; x; 27; girls; 3, 27 + 3,3; all, `twice`"),
@@ -32,7 +39,11 @@ def test_mapping_lines_become_columns_and_bad_ones_are_reported(spark, tmp_path)
         [ASH, "Ash", "3.0", "", "6.0", "7.0", "4.0"],
     ]
     bad = spark.read.parquet(f"{tmp_path}/quarantine/{jobs.VARIABLE_EXPORT}")
-    assert rows_of(bad, "record_id", "status") == [(7, "malformed"), (8, "unknown_code"), (10, "count_mismatch")]
+    assert rows_of(bad, "record_id", "status") == [
+        (7, "malformed"),
+        (8, "unknown_code"),
+        (10, "count_mismatch"),
+    ]
 
 
 def test_chunks_are_merged_whatever_their_column_order(spark, tmp_path):
@@ -44,7 +55,9 @@ def test_chunks_are_merged_whatever_their_column_order(spark, tmp_path):
         ("4", {"error": "busy"}),
     ]
     records = landed(*[("census_chunk", key, json.dumps(reply)) for key, reply in replies])
-    jobs.census_chunk_merge(spark, write_tables(tmp_path / "in", feed_records=records), str(tmp_path))
+    jobs.census_chunk_merge(
+        spark, write_tables(tmp_path / "in", feed_records=records), str(tmp_path)
+    )
     assert read_csv_output(tmp_path / jobs.CHUNK_EXPORT) == [
         ["geo_name", "A", "B", "C"],
         ["Ash", "", "3.0", ""],
@@ -56,14 +69,22 @@ def test_chunks_are_merged_whatever_their_column_order(spark, tmp_path):
 
 def test_demand_is_exported_with_padded_codes(spark, tmp_path):
     working = {"b23008_002e": 7.0, "b23008_004e": 1.0, "b23008_010e": 1.0, "b23008_013e": 1.0}
-    town = {"geo_id": "1", "geo_level": "county subdivision", "geo_name": "Ash", "county_id": "3", "town_id": "123456"}
+    town = {
+        "geo_id": "1",
+        "geo_level": "county subdivision",
+        "geo_name": "Ash",
+        "county_id": "3",
+        "town_id": "123456",
+    }
     folder = write_tables(
         tmp_path / "in",
         census_areas=[{"geo_name": ASH, **dict.fromkeys(POVERTY_BUCKETS, 25.0), **working}],
         boundaries=[town],
     )
     jobs.town_demand(spark, folder, str(tmp_path))
-    assert read_csv_output(tmp_path / jobs.DEMAND_EXPORT)[1:] == [["003", "123456", "Ash", "86.0", "236.0"]]
+    assert read_csv_output(tmp_path / jobs.DEMAND_EXPORT)[1:] == [
+        ["003", "123456", "Ash", "86.0", "236.0"]
+    ]
 
     areas = f"{folder}/census_areas.parquet"
     pq.write_table(pq.read_table(areas).drop_columns("b23008_010e"), areas)
@@ -76,7 +97,14 @@ def test_the_income_limit_can_be_moved(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         census_areas=[{"geo_name": ASH, **dict.fromkeys(POVERTY_BUCKETS, 8.0)}],
-        feed_records=landed(*[("variable_catalog", None, f"{code},c,All!!{label}") for code, label in labels.items()]),
+        feed_records=landed(
+            *[
+                ("variable_catalog", None, f"{code},c,All!!{label}")
+                for code, label in labels.items()
+            ]
+        ),
     )
-    assert rows_of(reports.eligible_children(spark, folder, cutoff=0.5, share=0.25)) == [(ASH, "Ash", 8.0, 10.0, 16.0)]
+    assert rows_of(reports.eligible_children(spark, folder, cutoff=0.5, share=0.25)) == [
+        (ASH, "Ash", 8.0, 10.0, 16.0)
+    ]
     assert rows_of(reports.eligible_children(spark, folder)) == [(ASH, "Ash", 24.0, None, 24.0)]

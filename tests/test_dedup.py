@@ -61,22 +61,32 @@ def all_pairs(spark, crowd_dir):
 
 
 def matched(all_pairs, threshold):
-    return [pair for pair, (score, is_candidate) in all_pairs.items() if is_candidate and score >= threshold]
+    return [
+        pair
+        for pair, (score, is_candidate) in all_pairs.items()
+        if is_candidate and score >= threshold
+    ]
 
 
 def groups(all_pairs, threshold):
-    return brute_force.smallest_reachable({one for pair in all_pairs for one in pair}, matched(all_pairs, threshold))
+    return brute_force.smallest_reachable(
+        {one for pair in all_pairs for one in pair}, matched(all_pairs, threshold)
+    )
 
 
 def test_match_pairs_are_all_found(spark, crowd_dir, all_pairs):
     expected = [(*pair, all_pairs[pair][0]) for pair in matched(all_pairs, 3)]
     assert len(expected) > 200
-    assert rows_of(reports.match_pairs(spark, crowd_dir), "child_id_a", "child_id_b", "score") == expected
+    assert rows_of(
+        reports.match_pairs(spark, crowd_dir), "child_id_a", "child_id_b", "score"
+    ) == expected
 
 
 def test_pairs_are_whole_when_links_are_cut_into_tiles(spark, crowd_dir, all_pairs):
     people = matching.prepare(matching.identities(Tables(spark, crowd_dir)))
-    assert rows_of(linkage.linked_pairs(*matching.matches(people, 2), rows_per_slice=2)) == matched(all_pairs, 2)
+    assert rows_of(
+        linkage.linked_pairs(*matching.matches(people, 2), rows_per_slice=2)
+    ) == matched(all_pairs, 2)
 
 
 def test_scores_are_counted_exactly_without_listing_pairs(spark, crowd_dir, all_pairs):
@@ -95,15 +105,25 @@ def test_sweep_agrees_with_brute_force_at_every_threshold(spark, crowd_dir, all_
 
 
 @pytest.mark.parametrize("threshold", [3, 4])
-def test_groups_are_numbered_in_the_order_of_their_originals(spark, crowd_dir, all_pairs, threshold):
+def test_groups_are_numbered_in_the_order_of_their_originals(
+    spark, crowd_dir, all_pairs, threshold
+):
     originals = groups(all_pairs, threshold)
     numbers = {original: n for n, original in enumerate(sorted(set(originals.values())), 1)}
-    expected = sorted((child, numbers[original], child != original) for child, original in originals.items())
+    expected = sorted(
+        (child, numbers[original], child != original) for child, original in originals.items()
+    )
     assert rows_of(jobs.child_dedup(spark, crowd_dir, threshold=threshold)) == expected
 
 
-def test_missed_duplicates_are_exactly_the_high_scores_among_non_candidates(spark, crowd_dir, all_pairs):
-    expected = [(*pair, score) for pair, (score, is_candidate) in all_pairs.items() if score >= 3 and not is_candidate]
+def test_missed_duplicates_are_exactly_the_high_scores_among_non_candidates(
+    spark, crowd_dir, all_pairs
+):
+    expected = [
+        (*pair, score)
+        for pair, (score, is_candidate) in all_pairs.items()
+        if score >= 3 and not is_candidate
+    ]
     assert len(expected) > 100
     assert rows_of(reports.missed_duplicates(spark, crowd_dir, score=3)) == expected
 
@@ -121,18 +141,27 @@ def test_a_third_of_all_records_being_one_child_costs_no_pairs(spark, tmp_path):
         for n in range(3 * copies)
     ]
     surveyed = [
-        {"row_id": n, "birth_date": "1/1/1900", "first_name": "placeholder", "last_name": "PLACEHOLDR"}
+        {
+            "row_id": n,
+            "birth_date": "1/1/1900",
+            "first_name": "placeholder",
+            "last_name": "PLACEHOLDR",
+        }
         for n in range(copies)
     ]
     folder = write_tables(tmp_path, children=children, survey_rows=surveyed)
     mapping = jobs.child_dedup(spark, folder)
-    assert rows_of(mapping.agg(F.max("deduplicated_id"), F.count_if("is_duplicate"))) == [(2 * copies + 1, copies - 1)]
+    assert rows_of(mapping.agg(F.max("deduplicated_id"), F.count_if("is_duplicate"))) == [
+        (2 * copies + 1, copies - 1)
+    ]
     among_copies, everyone = copies * (copies - 1) // 2, 3 * copies * (3 * copies - 1) // 2
     assert rows_of(reports.score_distribution(spark, folder)) == [
         (2, everyone - among_copies, everyone),
         (3, among_copies, among_copies),
     ]
-    assert rows_of(child_links(spark, folder).groupBy("child_id", "score").count()) == [("c000000", 3, copies)]
+    assert rows_of(
+        child_links(spark, folder).groupBy("child_id", "score").count()
+    ) == [("c000000", 3, copies)]
 
 
 def test_records_can_come_from_a_csv_file(spark, empty_dir, tmp_path):
@@ -154,7 +183,13 @@ def test_an_update_joins_and_parts_groups_and_can_be_repeated(spark, tmp_path):
     later = {"entered_at": datetime(2021, 1, 1, tzinfo=UTC)}
 
     def child(child_id, day, first_name, **more):
-        return {"child_id": child_id, "birthdate": day, "first_name": first_name, "last_name": "Roe", **more}
+        return {
+            "child_id": child_id,
+            "birthdate": day,
+            "first_name": first_name,
+            "last_name": "Roe",
+            **more,
+        }
 
     children = [
         child("a", date(2010, 1, 1), "Zed"),
@@ -179,4 +214,6 @@ def test_an_update_joins_and_parts_groups_and_can_be_repeated(spark, tmp_path):
     assert sorted(stored.rglob("*.parquet")) == files
 
     jobs.mapping_update(spark, write_tables(tmp_path / "fewer", children=children[:2]), out)
-    assert rows_of(spark.read.parquet(str(stored)), "child_id", "original_id") == [("a", "a"), ("b", "a")]
+    assert rows_of(
+        spark.read.parquet(str(stored)), "child_id", "original_id"
+    ) == [("a", "a"), ("b", "a")]

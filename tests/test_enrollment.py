@@ -24,15 +24,38 @@ def one_funded_child(folder, **changes):
         {"reporting_period": MAR, "period_start": MAR},
     ]
     base = {
-        "fundings": {"funding_id": 1, "enrollment_id": 1, "funding_space_id": 1, "first_period": JAN},
-        "funding_spaces": {"funding_space_id": 1, "funding_source": "CDC", "capacity": 1, "periods": periods},
+        "fundings": {
+            "funding_id": 1,
+            "enrollment_id": 1,
+            "funding_space_id": 1,
+            "first_period": JAN,
+        },
+        "funding_spaces": {
+            "funding_space_id": 1,
+            "funding_source": "CDC",
+            "capacity": 1,
+            "periods": periods,
+        },
         "enrollments": {"enrollment_id": 1, "child_id": "c", "site_id": 1},
         "sites": {"site_id": 1, "organization_id": 7, "site_name": 'The "Nest", Inc.\nAnnex'},
-        "children": {"child_id": "c", "family_id": 1, "first_name": "Secret", "birthdate": date(2017, 5, 23)},
+        "children": {
+            "child_id": "c",
+            "family_id": 1,
+            "first_name": "Secret",
+            "birthdate": date(2017, 5, 23),
+        },
         "families": {"family_id": 1, "street_address": "1 Secret St", "zip_code": "06001"},
-        "income_determinations": {"determination_id": 1, "family_id": 1, "income": 9.0, "number_of_people": 4},
+        "income_determinations": {
+            "determination_id": 1,
+            "family_id": 1,
+            "income": 9.0,
+            "number_of_people": 4,
+        },
     }
-    return write_tables(folder, **{name: [row | new for new in changes.get(name, [{}])] for name, row in base.items()})
+    return write_tables(
+        folder,
+        **{name: [row | new for new in changes.get(name, [{}])] for name, row in base.items()},
+    )
 
 
 @pytest.mark.parametrize(
@@ -53,7 +76,9 @@ def test_the_months_in_which_a_funding_is_in_force(spark, tmp_path, changes, mon
 
 
 def test_a_foster_child_is_a_family_of_one_without_income(spark, tmp_path):
-    rows = students.student_months(Tables(spark, one_funded_child(tmp_path, children=[{"foster": "Yes"}])), MAR, MAR)
+    rows = students.student_months(
+        Tables(spark, one_funded_child(tmp_path, children=[{"foster": "Yes"}])), MAR, MAR
+    )
     assert rows_of(rows, "family_size", "family_income", "family_determination_id") == [(1, 0.0, 1)]
 
 
@@ -77,10 +102,14 @@ def test_nothing_is_published_if_a_funding_appears_twice(spark, tmp_path):
 def test_a_pull_replaces_its_month_alone_even_with_nothing(spark, tmp_path):
     out = str(tmp_path / "out")
     jobs.monthly_pull(spark, one_funded_child(tmp_path / "before"), out, months=[])
-    later = one_funded_child(tmp_path / "later", fundings=[{"funding_id": n, "first_period": MAR} for n in (1, 2)])
+    later = one_funded_child(
+        tmp_path / "later", fundings=[{"funding_id": n, "first_period": MAR} for n in (1, 2)]
+    )
     pulled = jobs.monthly_pull(spark, later, out, months=[FEB, MAR, MAR], backfill=False)
     assert rows_of(pulled, "reporting_period", "row_count") == [(JAN, 1), (MAR, 2)]
-    assert set(spark.read.parquet(f"{out}/pii/{jobs.MONTHLY_TABLE}").columns) == set(students.STUDENT_COLUMNS)
+    assert set(spark.read.parquet(f"{out}/pii/{jobs.MONTHLY_TABLE}").columns) == set(
+        students.STUDENT_COLUMNS
+    )
 
 
 def test_a_load_keeps_values_whole_and_holds_back_overlong_rows(spark, tmp_path):
@@ -88,13 +117,24 @@ def test_a_load_keeps_values_whole_and_holds_back_overlong_rows(spark, tmp_path)
         tmp_path / "in",
         fundings=[{}, {"funding_id": 2, "enrollment_id": 2, "first_period": MAR}],
         enrollments=[{}, {"enrollment_id": 2, "child_id": "d"}],
-        children=[{"gender": "é" * 20, "foster": ""}, {"child_id": "d", "gender": "x" * 30, "foster": "No" + " " * 19}],
+        children=[
+            {"gender": "é" * 20, "foster": ""},
+            {"child_id": "d", "gender": "x" * 30, "foster": "No" + " " * 19},
+        ],
     )
     for _ in range(2):
         outcomes = rows_of(jobs.load_student_table(spark, folder, str(tmp_path)))
-    assert outcomes == [(JAN, "loaded", 1), (FEB, "loaded", 1), (MAR, "foster", 1), (MAR, "loaded", 1)]
+    assert outcomes == [
+        (JAN, "loaded", 1),
+        (FEB, "loaded", 1),
+        (MAR, "foster", 1),
+        (MAR, "loaded", 1),
+    ]
     loaded = spark.read.parquet(f"{tmp_path}/pii/{jobs.DASHBOARD_TABLE}")
-    assert_same_rows(loaded.collect(), students.student_months(Tables(spark, folder)).where("funding_id = 1").collect())
+    assert_same_rows(
+        loaded.collect(),
+        students.student_months(Tables(spark, folder)).where("funding_id = 1").collect(),
+    )
     held_back = spark.read.parquet(f"{tmp_path}/pii/quarantine/{jobs.DASHBOARD_TABLE}")
     assert rows_of(held_back, "gender", "overlong_column") == [("x" * 30, "foster")]
 
@@ -102,12 +142,16 @@ def test_a_load_keeps_values_whole_and_holds_back_overlong_rows(spark, tmp_path)
 def test_late_entries_and_deletions_show_as_changes(spark, tmp_path):
     folder = one_funded_child(
         tmp_path,
-        fundings=[{}, {"funding_id": 2, "entered_at": APRIL}, {"funding_id": 3, "deleted_at": APRIL}],
+        fundings=[
+            {}, {"funding_id": 2, "entered_at": APRIL}, {"funding_id": 3, "deleted_at": APRIL}
+        ],
         income_determinations=[{}, {"determination_id": 2, "entered_at": APRIL}],
     )
     changed = [(1, "redetermined", 1, 2), (2, "added", None, 2), (3, "removed", 1, None)]
     assert rows_of(reports.students_as_known(spark, folder)) == changed
-    assert rows_of(reports.students_as_known(spark, folder, FEB, APRIL), "change") == [("same",)] * 2
+    assert rows_of(
+        reports.students_as_known(spark, folder, FEB, APRIL), "change"
+    ) == [("same",)] * 2
 
 
 @pytest.mark.parametrize("kind", ["medium", "odd"])
@@ -138,4 +182,6 @@ def test_income_quantiles_stand_near_their_ranks(spark, request, kind):
         assert count == len(incomes)
         for share, value in zip(reports.INCOME_QUANTILES.values(), quantiles):
             slack = 0.002 * count + 1
-            assert bisect_left(incomes, value) + 1 - slack <= share * count <= bisect_right(incomes, value) + slack
+            assert bisect_left(
+                incomes, value
+            ) + 1 - slack <= share * count <= bisect_right(incomes, value) + slack

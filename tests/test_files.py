@@ -8,12 +8,13 @@ import pytest
 
 from sproutline.plans.exchange import files
 from sproutline.sources import landing
+from sproutline.sources.services import Service
 from sproutline.sources.survey_sheet import read_sheet
 from sproutline.sources.tables import SURVEY_TEXT_COLUMNS, SchemaError, Tables
 from tests.brute_force import square
-from tests.support import rows_of, settings
+from tests.support import landed, rows_of, settings, write_tables
 
-SPREADSHEET = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="urn:links"'
+SPREADSHEET = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="urn:r"'
 
 
 def write_zip(path, members):
@@ -24,13 +25,23 @@ def write_zip(path, members):
 
 
 def write_workbook(path, rows):
-    links = (("z", "worksheet", "/xl/z.xml"), ("a", "worksheet", "tabs/a.xml"), ("s", "sharedStrings", "s.xml"))
+    links = (
+        ("z", "worksheet", "/xl/z.xml"),
+        ("a", "worksheet", "tabs/a.xml"),
+        ("s", "sharedStrings", "s.xml"),
+    )
     write_zip(
         path,
         {
-            "xl/workbook.xml": f'<workbook {SPREADSHEET}><sheets><sheet r:id="z"/><sheet r:id="a"/></sheets></workbook>',
+            "xl/workbook.xml": (
+                f'<workbook {SPREADSHEET}><sheets><sheet r:id="z"/><sheet r:id="a"/></sheets>'
+                "</workbook>"
+            ),
             "xl/_rels/workbook.xml.rels": "<Relationships>{}</Relationships>".format(
-                "".join('<Relationship Id="{}" Type="urn:x/{}" Target="{}"/>'.format(*link) for link in links)
+                "".join(
+                    '<Relationship Id="{}" Type="urn:x/{}" Target="{}"/>'.format(*link)
+                    for link in links
+                )
             ),
             "xl/s.xml": (
                 f"<sst {SPREADSHEET}><si><t> Café_x000D_\n_x005F_x0041_</t></si>"
@@ -45,18 +56,42 @@ def write_workbook(path, rows):
 def test_workbooks_are_decoded_and_damaged_ones_set_aside_whole(spark, tmp_path):
     write_workbook(
         tmp_path / "in" / "May 2016.xlsx",
-        '<row r="3"><c r="A3" t="s"><v>0</v></c><c r="AB3" t="s"><v>1</v></c><c><v>12.0</v></c></row>'
-        '<row><c t="inlineStr"><is><t>007</t></is></c><c/><c><f>1/4</f><v>0.25</v></c><c t="b"><v>1</v></c></row>',
+        '<row r="3"><c r="A3" t="s"><v>0</v></c><c r="AB3" t="s"><v>1</v></c><c><v>12.0</v></c>'
+        '</row><row><c t="inlineStr"><is><t>007</t></is></c><c/>'
+        '<c><f>1/4</f><v>0.25</v></c><c t="b"><v>1</v></c></row>',
+    )
+    write_workbook(
+        tmp_path / "in" / "late-fault.xlsx", "<row><c><v>1</v></c></row>" * 5_000 + "<row><c"
     )
-    write_workbook(tmp_path / "in" / "late-fault.xlsx", "<row><c><v>1</v></c></row>" * 5_000 + "<row><c")
     (tmp_path / "in" / "error-page.xlsx").write_text("<html>Not found</html>")
     files.import_workbooks(spark, str(tmp_path / "in"), str(tmp_path))
     assert rows_of(Tables(spark, str(tmp_path))["report_cells"]) == [
         ("May 2016.xlsx", 1, *cell)
-        for cell in [(2, 0, " Café\r\n_x0041_"), (2, 27, "rich text"), (2, 28, "12"), (3, 0, "007"), (3, 2, "0.25"), (3, 3, "TRUE")]
+        for cell in [
+            (2, 0, " Café\r\n_x0041_"),
+            (2, 27, "rich text"),
+            (2, 28, "12"),
+            (3, 0, "007"),
+            (3, 2, "0.25"),
+            (3, 3, "TRUE"),
+        ]
     ]
     unreadable = rows_of(spark.read.parquet(f"{tmp_path}/quarantine/report_cells"), "path")
-    assert [path.rsplit("/", 1)[1] for (path,) in unreadable] == ["error-page.xlsx", "late-fault.xlsx"]
+    assert [path.rsplit("/", 1)[1] for (path,) in unreadable] == [
+        "error-page.xlsx",
+        "late-fault.xlsx",
+    ]
+
+
+def test_linked_workbooks_are_fetched_and_decoded(spark, tmp_path):
+    write_workbook(tmp_path / "served.xlsx", "<row><c><v>7</v></c></row>")
+    content = (tmp_path / "served.xlsx").read_bytes()
+    page = ("report_index", "https://site.invalid/", '<a href="files/May-2016.xlsx">')
+    site = Service(requests_per_minute=6e6, send=lambda request: (200, content))
+    cells = files.fetch_workbooks(
+        spark, write_tables(tmp_path / "in", feed_records=landed(page)), site
+    )
+    assert rows_of(cells, "file_name", "cell_text") == [("May-2016.xlsx", "7")]
 
 
 def shapefile_members(shapes, attributes):
@@ -66,26 +101,45 @@ def shapefile_members(shapes, attributes):
         if rings:
             numbers = [vertex[axis] for one in rings for vertex in one for axis in "xy"]
             starts = range(0, 5 * len(rings), 5)
-            body = struct.pack(f"<i32x2i{len(rings)}i{len(numbers)}d", 5, len(rings), 5 * len(rings), *starts, *numbers)
+            body = struct.pack(
+                f"<i32x2i{len(rings)}i{len(numbers)}d",
+                5,
+                len(rings),
+                5 * len(rings),
+                *starts,
+                *numbers,
+            )
         shp += struct.pack(">2i", 1, len(body) // 2) + body
     dbf = struct.pack("<4xIHH20x", len(attributes), 97, 17)
-    dbf += b"".join(struct.pack("<11sc4xB15x", name, b"C", 8) for name in (b"GEOID20", b"NAME")) + b"\r"
-    dbf += "".join(f"{mark}{geo_id:8}{name:8}" for mark, geo_id, name in attributes).encode("latin-1")
+    dbf += b"".join(
+        struct.pack("<11sc4xB15x", name, b"C", 8) for name in (b"GEOID20", b"NAME")
+    ) + b"\r"
+    dbf += "".join(
+        f"{mark}{geo_id:8}{name:8}" for mark, geo_id, name in attributes
+    ).encode("latin-1")
     return {"layer.SHP": shp, "layer.dbf": dbf, "layer.cpg": "ISO-8859-1"}
 
 
 def test_shapefile_rings_are_grouped_by_their_direction(spark, tmp_path):
     outer, hole, island = square(0, 0, 4)[::-1], square(1, 1, 1), square(9, 9, 1)[::-1]
     members = shapefile_members(
-        [[outer, hole, island], [island], None], [(" ", "007", "Café"), ("*", "008", "Gone"), (" ", "009", "")]
+        [[outer, hole, island], [island], None], [
+            (" ", "007", "Café"),
+            ("*", "008", "Gone"),
+            (" ", "009", ""),
+        ]
     )
     write_zip(tmp_path / "in" / "tl_2020_09_cousub.zip", members)
-    write_zip(tmp_path / "in" / "tl_2020_09_sldu.zip", members | {"layer.SHP": members["layer.SHP"][:-40]})
+    write_zip(
+        tmp_path / "in" / "tl_2020_09_sldu.zip", members | {"layer.SHP": members["layer.SHP"][:-40]}
+    )
     files.import_shapefiles(spark, str(tmp_path / "in"), str(tmp_path))
     tables = Tables(spark, str(tmp_path))
     tables.check_schemas(["boundaries"])
     found = [row.asDict(recursive=True) for row in tables["boundaries"].orderBy("geo_id").collect()]
-    assert [(row["geo_id"], row["geo_level"], row["geo_name"], row["polygons"]) for row in found] == [
+    assert [
+        (row["geo_id"], row["geo_level"], row["geo_name"], row["polygons"]) for row in found
+    ] == [
         ("007", "county subdivision", "Café", [[outer, hole], [island]]),
         ("009", "county subdivision", None, None),
     ]
@@ -93,12 +147,23 @@ def test_shapefile_rings_are_grouped_by_their_direction(spark, tmp_path):
 
 
 def test_sheet_columns_are_found_by_their_tidied_headers(spark, tmp_path):
-    values = dict.fromkeys([f"({name}) " for name in SURVEY_TEXT_COLUMNS if name != "site_name"], "")
-    values |= {"Notes. More": "x", '"SITE\n(name)"': '" A ""b""\tc\nd "', "row_id": "4", "(site_zip) ": "06001"}
-    (tmp_path / "sheet.tsv").write_bytes(("\t".join(values) + "\r\n" + "\t".join(values.values()) + "\r\n").encode())
+    values = dict.fromkeys(
+        [f"({name}) " for name in SURVEY_TEXT_COLUMNS if name != "site_name"], ""
+    )
+    values |= {
+        "Notes. More": "x",
+        '"SITE\n(name)"': '" A ""b""\tc\nd "',
+        "row_id": "4",
+        "(site_zip) ": "06001",
+    }
+    (tmp_path / "sheet.tsv").write_bytes(
+        ("\t".join(values) + "\r\n" + "\t".join(values.values()) + "\r\n").encode()
+    )
     sheet = read_sheet(spark, str(tmp_path / "sheet.tsv"), line_end="\r\n")
     assert sheet.columns == ["row_id", *SURVEY_TEXT_COLUMNS]
-    assert rows_of(sheet, "row_id", "site_name", "site_zip", "race") == [(4, ' A "b"\tc\nd ', "06001", None)]
+    assert rows_of(sheet, "row_id", "site_name", "site_zip", "race") == [
+        (4, ' A "b"\tc\nd ', "06001", None)
+    ]
 
     (tmp_path / "short.tsv").write_text("row_id\trace\n1\tx\n")
     with pytest.raises(SchemaError, match="site_name"):
@@ -117,5 +182,7 @@ def test_lines_land_in_file_order_however_the_file_is_split(spark, tmp_path):
 def test_a_json_lookup_lands_as_one_record_per_entry(spark, tmp_path):
     lookup = {"1 Main Ash CT ": {"coordinates": {"x": -72.5, "y": 41}}, "nowhere": None}
     (tmp_path / "cache.json").write_text(json.dumps(lookup, indent=2))
-    records = rows_of(landing.land_json_lookup(spark, str(tmp_path), "address_cache"), "record_key", "payload")
+    records = rows_of(
+        landing.land_json_lookup(spark, str(tmp_path), "address_cache"), "record_key", "payload"
+    )
     assert {key: json.loads(payload) for key, payload in records} == lookup

@@ -13,7 +13,14 @@ from sproutline.plans.geography.boundaries import BLOCK, HOUSE, TOWN, UNDEFINED_
 from sproutline.sources.tables import small_table
 from tests import brute_force
 from tests.brute_force import ring, square
-from tests.support import assert_same_rows, landed, read_csv_output, read_rows, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    landed,
+    read_csv_output,
+    read_rows,
+    rows_of,
+    write_tables,
+)
 
 
 def boundary(geo_id, polygons, level=TOWN, **more):
@@ -24,39 +31,69 @@ def test_projection_gives_the_published_example_and_inverts_far_from_the_origin(
     # The worked example for the Clarke 1866 ellipsoid in Snyder's manual.
     example = LambertConic(6378206.4, 294.978698, (33, 45), 23, -96, 0, 0)
     places = [(-75.0, 35.0), (-72.75, 40 + 50 / 60), (100.0, -60.0), (-179.0, 89.0)]
-    points = small_table(spark, places, "x double, y double").select(F.struct("x", "y").alias("point"))
+    points = small_table(spark, places, "x double, y double").select(
+        F.struct("x", "y").alias("point")
+    )
     assert tuple(points.select(example.project(F.col("point"))).first()[0]) == pytest.approx(
         (1894410.9, 1564649.5), abs=0.1
     )
     back = points.select(STATE_PLANE.unproject(STATE_PLANE.project(F.col("point"))))
-    assert [tuple(row[0]) for row in back.collect()] == [pytest.approx(place, abs=1e-11) for place in places]
+    assert [tuple(row[0]) for row in back.collect()] == [
+        pytest.approx(place, abs=1e-11) for place in places
+    ]
 
 
 def test_centroids_equal_exact_arithmetic_in_the_plane(spark, any_dir):
-    shapes = {(row["geo_level"], row["geo_id"]): row["polygons"] or [] for row in read_rows(any_dir, "boundaries")}
-    for level, geo_id, polygon, ring_no, vertex, x, y in reports.boundary_projection(spark, any_dir).collect():
+    shapes = {
+        (row["geo_level"], row["geo_id"]): row["polygons"] or []
+        for row in read_rows(any_dir, "boundaries")
+    }
+    for level, geo_id, polygon, ring_no, vertex, x, y in reports.boundary_projection(
+        spark, any_dir
+    ).collect():
         shapes[level, geo_id][polygon][ring_no][vertex] = {"x": x, "y": y}
     centre = STATE_PLANE.project(F.expr("(longitude AS x, latitude AS y)"))
-    found = reports.boundary_centroids(spark, any_dir).select("geo_level", "geo_id", "area_m2", centre.x, centre.y)
+    found = reports.boundary_centroids(spark, any_dir).select(
+        "geo_level", "geo_id", "area_m2", centre.x, centre.y
+    )
     exact = [(*key, *brute_force.area_and_centre(polygons)) for key, polygons in shapes.items()]
     assert_same_rows(found.collect(), exact, tolerance=1e-11)
 
 
 def test_the_main_polygon_reads_back_from_its_text(spark, any_dir):
-    shapes = {(row["geo_level"], row["geo_id"]): row["polygons"] for row in read_rows(any_dir, "boundaries")}
+    shapes = {
+        (row["geo_level"], row["geo_id"]): row["polygons"]
+        for row in read_rows(any_dir, "boundaries")
+    }
     found = reports.boundary_main_polygons(spark, any_dir).collect()
     assert len(found) == sum(map(bool, shapes.values()))
     for row in found:
         polygons = shapes[row.geo_level, row.geo_id]
         main = max(polygons, key=lambda polygon: brute_force.area_and_centre([polygon])[0])
         rings = [text.split(",") for text in re.findall(r"\(([^()]+)\)", row.wkt)]
-        assert [[dict(zip("xy", map(float, pair.split()))) for pair in one] for one in rings] == main
-        assert row[2:7] == (polygons.index(main), len(main), sum(map(len, main)), len(polygons) - 1, 4269)
+        assert [
+            [dict(zip("xy", map(float, pair.split()))) for pair in one] for one in rings
+        ] == main
+        assert row[2:7] == (
+            polygons.index(main),
+            len(main),
+            sum(map(len, main)),
+            len(polygons) - 1,
+            4269,
+        )
 
 
 def test_shapes_without_area_and_polygons_that_are_mostly_hole(spark, tmp_path):
-    frame, island = [square(-73, 41, 1), square(-72.9375, 41.0625, 0.875)], [square(-71, 41, 0.5)[::-1]]
-    gappy = [*island[0][:2], {"x": None, "y": 41.0}, None, {"x": math.nan, "y": 41.0}, *island[0][2:]]
+    frame, island = [square(-73, 41, 1), square(-72.9375, 41.0625, 0.875)], [
+        square(-71, 41, 0.5)[::-1]
+    ]
+    gappy = [
+        *island[0][:2],
+        {"x": None, "y": 41.0},
+        None,
+        {"x": math.nan, "y": 41.0},
+        *island[0][2:],
+    ]
     folder = write_tables(
         tmp_path,
         boundaries=[
@@ -96,7 +133,14 @@ def test_borders_ties_and_the_fallback_by_name(spark, tmp_path):
     def match(child, location):
         return "geocode_batch", "f", f'{child},"1 Test St",Match,Exact,x,"{location}",1,L'
 
-    towns = {"border": "Elm", "named": " ASH ", "tie": "Ash", "off": "Ash", "lake": UNDEFINED_TOWN, "silent": "Ash"}
+    towns = {
+        "border": "Elm",
+        "named": " ASH ",
+        "tie": "Ash",
+        "off": "Ash",
+        "lake": UNDEFINED_TOWN,
+        "silent": "Ash",
+    }
     folder = write_tables(
         tmp_path / "in",
         children=[{"child_id": child, "family_id": n} for n, child in enumerate(towns)],
@@ -114,7 +158,10 @@ def test_borders_ties_and_the_fallback_by_name(spark, tmp_path):
             match("named", "0.5,0.5"),
             match("off", "-9,-9"),
             match("stranger", "1,1"),
-            *[("geocode_batch", "f", line) for line in ("named,,No_Match", "lake,,No_Match", "tie,,Tie")],
+            *[
+                ("geocode_batch", "f", line)
+                for line in ("named,,No_Match", "lake,,No_Match", "tie,,Tie")
+            ],
         ),
     )
     jobs.child_geocode(spark, folder, str(tmp_path))
@@ -133,13 +180,17 @@ def test_borders_ties_and_the_fallback_by_name(spark, tmp_path):
 
 def test_upload_files_are_full_headerless_and_five_columns_wide(spark, odd_dir, tmp_path):
     summary = rows_of(jobs.upload_batches(spark, odd_dir, str(tmp_path), batch_size=50))
-    assert [row[:2] for row in summary[:-1]] == [(n, 50) for n in range(len(summary) - 1)] and len(summary) > 5
+    assert [row[:2] for row in summary[:-1]] == [
+        (n, 50) for n in range(len(summary) - 1)
+    ] and len(summary) > 5
     seen = set()
     for batch_no, count, first in summary:
         (path,) = (tmp_path / "pii" / jobs.UPLOAD_FOLDER / f"batch_no={batch_no}").glob("*.csv")
         with path.open(newline="", encoding="utf-8") as file:
             records = list(csv.reader(file))
-        assert {len(record) for record in records} == {5} and (len(records), records[0][0]) == (count, first)
+        assert {
+            len(record) for record in records
+        } == {5} and (len(records), records[0][0]) == (count, first)
         seen |= {record[0] for record in records}
     assert len(seen) == sum(row[1] for row in summary)
 

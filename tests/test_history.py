@@ -6,7 +6,13 @@ from tests.support import landed, read_csv_output, rows_of, write_tables
 
 def cells(file_name, *sheets):
     return [
-        {"file_name": file_name, "sheet_no": sheet_no, "row_no": row_no, "col_no": col_no, "cell_text": text}
+        {
+            "file_name": file_name,
+            "sheet_no": sheet_no,
+            "row_no": row_no,
+            "col_no": col_no,
+            "cell_text": text,
+        }
         for sheet_no, sheet in enumerate(sheets)
         for row_no, row in enumerate(sheet)
         for col_no, text in enumerate(row)
@@ -25,8 +31,12 @@ SHEET = [
 
 
 def test_a_messy_sheet_becomes_long_rows_and_the_rest_is_quarantined(spark, tmp_path):
-    workbooks = cells("Enrollment-2020-02.xlsx", [["Run 2/9/2020"], ["PERIOD 12/01/2019-12/31/2019"]], SHEET)
-    folder = write_tables(tmp_path / "in", report_cells=2 * workbooks + cells("Sept-x-2017.xlsx", [], SHEET))
+    workbooks = cells(
+        "Enrollment-2020-02.xlsx", [["Run 2/9/2020"], ["PERIOD 12/01/2019-12/31/2019"]], SHEET
+    )
+    folder = write_tables(
+        tmp_path / "in", report_cells=2 * workbooks + cells("Sept-x-2017.xlsx", [], SHEET)
+    )
     jobs.report_history(spark, folder, str(tmp_path))
     start = ["2019", "Dec", "Plymouth", "Infant/Toddler"]
     assert read_csv_output(tmp_path / jobs.HISTORY_EXPORT) == [
@@ -45,7 +55,13 @@ def test_a_messy_sheet_becomes_long_rows_and_the_rest_is_quarantined(spark, tmp_
 
 
 def test_only_files_with_the_same_cells_in_the_same_places_are_copies(spark, tmp_path):
-    contents = {"b": ["1", "2"], "a-1": ["1", "2"], "swapped": ["2", "1"], "padded": ["1", "2 "], "longer": ["1", "2", ""]}
+    contents = {
+        "b": ["1", "2"],
+        "a-1": ["1", "2"],
+        "swapped": ["2", "1"],
+        "padded": ["1", "2 "],
+        "longer": ["1", "2", ""],
+    }
     rows = [cell for name, row in contents.items() for cell in cells(name, [row])]
     found = reports.report_copies(spark, write_tables(tmp_path, report_cells=rows + rows[:1]))
     assert rows_of(found.where("is_copy")) == [("a-1", 2, "b", True)]
@@ -57,12 +73,21 @@ def test_links_are_read_as_a_browser_would(spark, tmp_path):
         <a href="/uploads/two.xlsx">again</a> <a name="top"></a> <link href="/files/style.xlsx">
         <!-- <a href="/files/draft.xlsx"> --> <a data-href="/files/data.xlsx"></a>
         <a href="/files/2015.xlsx"></a> <a href="/files/Counts-by-Town.xlsx"></a>
-        <a href="/files/loud.XLSX"></a> <a href="/forms/form.xlsx"></a> <![broken <a href="/files/cut
+        <a href="/files/loud.XLSX"></a> <a href="/forms/form.xlsx"></a>
+        <![broken <a href="/files/cut
     """
-    records = landed(("report_index", "p", '<a href="/files/old.xlsx">'), ("report_index", "p", page), ("report_index", "p", None))
-    folder = write_tables(tmp_path / "in", feed_records=records, report_cells=cells("two.xlsx", [["x"]]))
+    records = landed(
+        ("report_index", "p", '<a href="/files/old.xlsx">'),
+        ("report_index", "p", page),
+        ("report_index", "p", None),
+    )
+    folder = write_tables(
+        tmp_path / "in", feed_records=records, report_cells=cells("two.xlsx", [["x"]])
+    )
     assert rows_of(jobs.report_links(spark, folder, str(tmp_path))) == [
         ("p", "/files/Q&A 1.xlsx", "Q&A 1.xlsx", False),
         ("p", "/uploads/two.xlsx", "two.xlsx", True),
     ]
-    assert read_csv_output(tmp_path / jobs.DOWNLOAD_WORKLIST)[1:] == [["p", "/files/Q&A 1.xlsx", "Q&A 1.xlsx"]]
+    assert read_csv_output(tmp_path / jobs.DOWNLOAD_WORKLIST)[1:] == [
+        ["p", "/files/Q&A 1.xlsx", "Q&A 1.xlsx"]
+    ]

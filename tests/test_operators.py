@@ -14,7 +14,7 @@ from sproutline.operators import columns
 from sproutline.operators.array_sums import FAN_IN, array_sum
 from sproutline.operators.components import connected_components
 from sproutline.operators.evaluation import confusion, shuffles
-from sproutline.operators.joins import look_up, salted_join
+from sproutline.operators.joins import detached, look_up, salted_join
 from sproutline.operators.latest import latest_per_key
 from sproutline.operators.numbering import number_rows
 from sproutline.operators.partitions import spread
@@ -30,8 +30,16 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_latest_per_key_takes_one_whole_row_and_ranks_nulls_last(spark):
-    rows = [(1, 5, 1, "old"), (1, 7, 2, "tied"), (1, 7, 3, None), (1, None, 9, "undated"), (None, None, 4, "x")]
-    latest = latest_per_key(small_table(spark, rows, "key int, day int, id int, note string"), ["key"], ["day", "id"])
+    rows = [
+        (1, 5, 1, "old"),
+        (1, 7, 2, "tied"),
+        (1, 7, 3, None),
+        (1, None, 9, "undated"),
+        (None, None, 4, "x"),
+    ]
+    latest = latest_per_key(
+        small_table(spark, rows, "key int, day int, id int, note string"), ["key"], ["day", "id"]
+    )
     assert rows_of(latest) == [(None, None, 4, "x"), (1, 7, 3, None)]
 
 
@@ -47,7 +55,9 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 def test_only_a_narrow_scan_is_spread(spark):
     wide = spark.range(0, 10, 1, 4 * spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
-    assert spread(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(
+        spark.range(0, 10, 1, 1)
+    ).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_too_many_column_labels_fail_instead_of_being_cut(spark, monkeypatch):
@@ -62,13 +72,22 @@ def test_a_hot_key_is_split_when_looked_up_in_grouped_entries(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "40",
     }
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS load")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS load"
+    )
     entries = spark.range(2_000).selectExpr("id % 1000 AS key").groupBy("key").count()
     with settings(spark, as_if_large):
         assert "skew=true" not in final_plan(rows.join(entries, "key", "left"))
-        assert "skew=true" in final_plan(look_up(rows, entries, "key"))
+        joined = look_up(rows, entries, "key")
+        assert "skew=true" in final_plan(joined)
+        assert "skew=true" not in final_plan(
+            joined.groupBy("key").agg(F.max("load"), F.max("count"))
+        )
+        regrouped = joined.withColumn("key", detached("key")).groupBy("key")
+        assert "skew=true" in final_plan(regrouped.agg(F.max("load"), F.max("count")))
 
 
 def test_salted_join_is_whole_and_shares_a_hot_key_among_tasks(spark):
@@ -91,16 +110,31 @@ def test_similar_texts_finds_every_pair_at_every_length(spark, percent):
         texts |= {base, base[edits:], base[: length - edits], "z" * (edits + 1) + base}
         texts |= {brute_force.with_typos(base, edits + extra, chance) for extra in (0, 0, 1)}
         # The hardest case for chunks: edits as evenly spread as they can be.
-        texts.add("".join("z" if at % 5 == 2 and at // 5 < edits else c for at, c in enumerate(base)))
+        texts.add(
+            "".join("z" if at % 5 == 2 and at // 5 < edits else c for at, c in enumerate(base))
+        )
     rows = small_table(spark, [("name", one) for one in texts], "field string, text string")
-    expected = [(a, b) for a, b in product(texts, texts) if a != b and brute_force.agree(*sorted((a, b)), percent)]
+    expected = [
+        (a, b)
+        for a, b in product(texts, texts)
+        if a != b and brute_force.agree(*sorted((a, b)), percent)
+    ]
     assert len(expected) > 400
-    assert rows_of(similar_texts(rows, rows, {"name": rule}), "text", "other.text") == sorted(expected)
+    assert rows_of(
+        similar_texts(rows, rows, {"name": rule}), "text", "other.text"
+    ) == sorted(expected)
 
 
 def test_similarity_is_compared_exactly_at_the_threshold(spark):
-    pairs = [("a" * 20, "a" * 17 + "bbb"), ("a" * 19, "a" * 16 + "bbb"), ("", ""), ("abcdefg", "abcdegf")]
-    rows = small_table(spark, pairs, "a string, b string").select(Threshold(85).agree(F.col("a"), F.col("b")))
+    pairs = [
+        ("a" * 20, "a" * 17 + "bbb"),
+        ("a" * 19, "a" * 16 + "bbb"),
+        ("", ""),
+        ("abcdefg", "abcdegf"),
+    ]
+    rows = small_table(spark, pairs, "a string, b string").select(
+        Threshold(85).agree(F.col("a"), F.col("b"))
+    )
     assert [row[0] for row in rows.collect()] == [True, False, False, False]
 
 
@@ -111,7 +145,9 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph_over_many_tasks(spa
     chain, hub, rest = names[:3_000], names[3_000:6_000], names[6_000:]
     edges = [*pairwise(chain), *[(max(hub), spoke) for spoke in hub]]
     edges += [tuple(chance.choices(rest, k=2)) for _ in range(1_600)]
-    found = connected_components(small_table(spark, edges * 2, "a string, b string").repartition(16))
+    found = connected_components(
+        small_table(spark, edges * 2, "a string, b string").repartition(16)
+    )
     roots = brute_force.smallest_reachable(names, edges)
     assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
@@ -122,7 +158,9 @@ def test_shapes_of_all_sizes_cover_the_same_points_as_in_exact_arithmetic(spark)
     def star(x, y, radius, spikes):
         turns = [2 * math.pi * spike / spikes for spike in range(spikes)]
         lengths = [radius * chance.uniform(0.3, 1) for _ in turns]
-        return ring(*[(x + r * math.cos(turn), y + r * math.sin(turn)) for turn, r in zip(turns, lengths)])
+        return ring(
+            *[(x + r * math.cos(turn), y + r * math.sin(turn)) for turn, r in zip(turns, lengths)]
+        )
 
     shapes = {
         "world": [[square(-180, -90, 360)]],
@@ -138,30 +176,45 @@ def test_shapes_of_all_sizes_cover_the_same_points_as_in_exact_arithmetic(spark)
     }
     points = [(x / 2, y / 2) for x, y in product(range(-10, 11), repeat=2)]
     points += [(chance.uniform(-7, 7), chance.uniform(-7, 7)) for _ in range(100)]
-    points += [(v["x"], v["y"]) for one in shapes["coast"][0] for v in one[::37]] + [(1e300, -1e300)]
+    points += [
+        (v["x"], v["y"]) for one in shapes["coast"][0] for v in one[::37]
+    ] + [(1e300, -1e300)]
     shape_type = "name string, polygons array<array<array<struct<x: double, y: double>>>>"
     index = ShapeIndex(small_table(spark, shapes.items(), shape_type))
-    located = small_table(spark, [(n, *point) for n, point in enumerate(points)], "n int, x double, y double")
+    located = small_table(
+        spark, [(n, *point) for n, point in enumerate(points)], "n int, x double, y double"
+    )
     assert rows_of(index.covering(located)) == sorted(
-        (n, name) for n, point in enumerate(points) for name in shapes if brute_force.covers(shapes[name], *point)
+        (n, name)
+        for n, point in enumerate(points)
+        for name in shapes
+        if brute_force.covers(shapes[name], *point)
     )
 
 
 def test_array_sum_adds_many_partitions_in_a_tree(spark):
     rows = spark.range(0, 50, 1, 2 * FAN_IN + 5)
-    total = array_sum(rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()], float))
+    total = array_sum(
+        rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()], float)
+    )
     assert total.tolist() == [50, 1225]
 
 
 def test_shuffles_are_uniform_permutations(spark):
     with settings(spark, NO_COALESCING):
-        rows = rows_of(shuffles(spark.range(3).toDF("place"), 3, 3_000, seed=1), "shuffle", "place", "donor")
+        rows = rows_of(
+            shuffles(spark.range(3).toDF("place"), 3, 3_000, seed=1), "shuffle", "place", "donor"
+        )
     assert [place for _, place, _ in rows] == [0, 1, 2] * 3_000
-    orders = Counter(tuple(row[2] for row in rows[start : start + 3]) for start in range(0, len(rows), 3))
+    orders = Counter(
+        tuple(row[2] for row in rows[start : start + 3]) for start in range(0, len(rows), 3)
+    )
     assert all(sorted(order) == [0, 1, 2] for order in orders)
     assert len(orders) == 6 and all(420 < count < 580 for count in orders.values())
 
 
 def test_a_measure_with_a_zero_divisor_is_zero(spark):
     rows = small_table(spark, [(False, False)] * 2, "predicted boolean, actual boolean")
-    assert rows_of(confusion(rows, F.col("predicted"), F.col("actual"))) == [(0, 0, 0, 2, 1.0, 0.0, 0.0)]
+    assert rows_of(confusion(rows, F.col("predicted"), F.col("actual"))) == [
+        (0, 0, 0, 2, 1.0, 0.0, 0.0)
+    ]

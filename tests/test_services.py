@@ -1,4 +1,4 @@
-"""Service calls against functions that stand in for the network. All keys and replies are made up."""
+"""Service calls against functions that stand in for the network. Keys and replies are made up."""
 
 import email
 import json
@@ -38,14 +38,21 @@ def calls(log):
 
 
 def requests(spark, keys):
-    return small_table(spark, [(key, f"https://service.invalid/{key}") for key in keys], "key string, url string")
+    return small_table(
+        spark, [(key, f"https://service.invalid/{key}") for key in keys], "key string, url string"
+    )
 
 
 def test_passing_failures_are_retried_and_answers_never_asked_again(spark, tmp_path):
     def answer(key, attempt):
         if key == "offline":
             raise ConnectionError("no route")
-        return {"fine": 200, "busy": 429 if attempt == 1 else 200, "broken": 500, "unknown": 404}[key], b"body"
+        return {
+            "fine": 200,
+            "busy": 429 if attempt == 1 else 200,
+            "broken": 500,
+            "unknown": 404,
+        }[key], b"body"
 
     log, ledger = tmp_path / "log", str(tmp_path / "ledger")
     service = replace(FAST, back_off_seconds=0.3, send=logged(log, answer))
@@ -70,7 +77,9 @@ def test_the_rate_is_kept_and_a_stopped_run_loses_one_wave_at_most(spark, tmp_pa
         assert len(log.read_text().splitlines()) != 18, "stopped"
         return 200, b""
 
-    service = Service(requests_per_minute=1_200, minutes_between_saves=0.004, send=logged(log, answer))
+    service = Service(
+        requests_per_minute=1_200, minutes_between_saves=0.004, send=logged(log, answer)
+    )
     wanted = requests(spark, [f"k{n}" for n in range(20)])
     with pytest.raises(Exception, match="stopped"):
         service.ask(wanted, ledger)
@@ -83,7 +92,9 @@ def test_the_rate_is_kept_and_a_stopped_run_loses_one_wave_at_most(spark, tmp_pa
 
 def test_only_web_addresses_are_followed_and_keys_are_not_shown():
     assert send_over_http(Request("file:///etc/hostname"))[0] == 400
-    service = Service.from_settings({"url": "https://x.invalid", "connections": "2", "api_key": "made-up-key"})
+    service = Service.from_settings(
+        {"url": "https://x.invalid", "connections": "2", "api_key": "made-up-key"}
+    )
     assert (service.connections, service.headers) == (2, {"X-API-Key": "made-up-key"})
     assert "made-up-key" not in repr(service)
 
@@ -91,14 +102,20 @@ def test_only_web_addresses_are_followed_and_keys_are_not_shown():
 def test_landing_the_replies_empties_the_work_lists(spark, tmp_path):
     def address(request):
         assert parse_qs(urlsplit(request.full_url).query)["address"] == ["2 Oak & Elm Ash CT "]
-        return 200, json.dumps({"result": {"addressMatches": [{"coordinates": {"x": -72.5, "y": 41.5}}]}}).encode()
+        return 200, json.dumps(
+            {"result": {"addressMatches": [{"coordinates": {"x": -72.5, "y": 41.5}}]}}
+        ).encode()
 
     def legislators(request):
         assert request.full_url.endswith("?lat=41.5&lng=-72.5")
-        return 200, json.dumps({"results": [{"name": "Pat Doe", "current_role": {"title": "Senator"}}]}).encode()
+        return 200, json.dumps(
+            {"results": [{"name": "Pat Doe", "current_role": {"title": "Senator"}}]}
+        ).encode()
 
     def bulk(request):
-        form = email.message_from_bytes(f"Content-Type: {request.get_header('Content-type')}\n\n".encode() + request.data)
+        form = email.message_from_bytes(
+            f"Content-Type: {request.get_header('Content-type')}\n\n".encode() + request.data
+        )
         assert form.get_payload()[-1].get_payload() == 'c,"5% ""Oak"",\nrear",Ash,,'
         return 200, b'c,"5% ""Oak"",\nrear, Ash, , ",Match,Exact,x,"-72,41",1,L\r\n'
 
@@ -112,22 +129,38 @@ def test_landing_the_replies_empties_the_work_lists(spark, tmp_path):
         "families": [{"family_id": 1, "street_address": '5% "Oak",\nrear', "town": "Ash"}],
         "feed_records": [],
     }
-    for run, asked in (("first", ["address_cache", "geocode_batch"]), ("second", ["legislator_cache"])):
+    for run, asked in (
+        ("first", ["address_cache", "geocode_batch"]),
+        ("second", ["legislator_cache"]),
+    ):
         folder = write_tables(tmp_path / run, **tables)
         offered = {feed: replace(FAST, send=send) for feed, send in stand_ins.items()}
-        assert rows_of(services.call_services(spark, folder, offered, str(tmp_path))) == [(feed, 1, 1, 0, 1) for feed in asked]
-        tables["feed_records"] += spark.read.parquet(f"{tmp_path}/pii/{services.NEW_RECORDS}").toArrow().to_pylist()
+        assert rows_of(services.call_services(spark, folder, offered, str(tmp_path))) == [
+            (feed, 1, 1, 0, 1) for feed in asked
+        ]
+        tables["feed_records"] += spark.read.parquet(
+            f"{tmp_path}/pii/{services.NEW_RECORDS}"
+        ).toArrow().to_pylist()
 
     folder = write_tables(tmp_path / "last", **tables)
     assert sorted(record["record_id"] for record in tables["feed_records"]) == [1, 2, 3]
-    assert geocode_worklist(spark, folder).isEmpty() and survey.address_worklist(spark, folder).isEmpty()
-    assert rows_of(survey.survey_sites(spark, folder), "lookup_key", "senator_full_name") == [("41.5-----72.5", "Pat Doe")]
+    assert geocode_worklist(
+        spark, folder
+    ).isEmpty() and survey.address_worklist(spark, folder).isEmpty()
+    assert rows_of(survey.survey_sites(spark, folder), "lookup_key", "senator_full_name") == [
+        ("41.5-----72.5", "Pat Doe")
+    ]
 
 
 def test_census_variables_are_asked_for_in_chunks_that_the_service_takes(spark, tmp_path):
-    towns = [{"geo_id": str(n), "geo_level": "county subdivision", "state_id": "09", "county_id": "3"} for n in (1, 2)]
+    towns = [
+        {"geo_id": str(n), "geo_level": "county subdivision", "state_id": "09", "county_id": "3"}
+        for n in (1, 2)
+    ]
     codes = [f"B00001_{n:03d}E" for n in range(100)]
-    asked = services.census_requests(Tables(spark, write_tables(tmp_path, boundaries=towns)), FAST.url, codes)
+    asked = services.census_requests(
+        Tables(spark, write_tables(tmp_path, boundaries=towns)), FAST.url, codes
+    )
     queries = [parse_qs(urlsplit(row.url).query) for row in asked.collect()]
     assert sorted(len(query["get"][0].split(",")) for query in queries) == [3, 50, 50]
     assert {query["in"][0] for query in queries} == {"state:09 county:003"}

@@ -23,10 +23,16 @@ ENTRY = "key string, version int"
 def test_csv_gives_back_every_value_exactly(spark, tmp_path):
     chance = random.Random(2)
     alphabet = 'a ,"\\\n\r\t#é\'' + chr(0) + chr(0xFEFF) + chr(0x2028)
-    texts = [None, *ODD_TEXTS, *["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(3_000)]]
+    texts = [
+        None,
+        *ODD_TEXTS,
+        *["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(3_000)],
+    ]
     numbers = [None, 0.1 + 0.2, -1e-300, math.nan, math.inf, -math.inf]
     days = [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
-    rows = [(one, chance.choice(numbers), chance.choice(days), chance.choice(texts)) for one in texts]
+    rows = [
+        (one, chance.choice(numbers), chance.choice(days), chance.choice(texts)) for one in texts
+    ]
     rows.append((None,) * 4)
     outputs = Outputs(spark, str(tmp_path))
     written = outputs.csv("odd", small_table(spark, rows, "a string, b double, c date, d string"))
@@ -65,7 +71,9 @@ def test_schema_check_names_absent_and_mistyped_columns(spark, tmp_path):
 def table(spark, tmp_path):
     filled = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], buckets=4)
     assert filled.read().isEmpty()
-    filled.keep_latest(small_table(spark, [(f"k{n:02d}", 2) for n in range(20)], ENTRY), ["version"])
+    filled.keep_latest(
+        small_table(spark, [(f"k{n:02d}", 2) for n in range(20)], ENTRY), ["version"]
+    )
     return filled
 
 
@@ -78,7 +86,11 @@ def test_an_upsert_keeps_the_latest_and_rewrites_only_its_bucket(spark, table):
     table.keep_latest(small_table(spark, [("k00", 3), ("k00", 1)], ENTRY), ["version"])
     assert len(before) == 4 and len(before & stored_files(table)) == 3
     table.keep_latest(small_table(spark, [("k01", 1), ("new", 1)], ENTRY), ["version"])
-    assert rows_of(table.read()) == [("k00", 3), *[(f"k{n:02d}", 2) for n in range(1, 20)], ("new", 1)]
+    assert rows_of(table.read()) == [
+        ("k00", 3),
+        *[(f"k{n:02d}", 2) for n in range(1, 20)],
+        ("new", 1),
+    ]
 
 
 def test_clearing_keys_can_empty_buckets(spark, table):

@@ -9,7 +9,15 @@ from pyspark.errors import StreamingQueryException
 from sproutline.plans.history.sql import ENROLLMENT_HISTORY
 from sproutline.sources.tables import SCHEMAS
 from sproutline.streaming import enrollment, feeds, history, runner, sql
-from tests.support import Stopped, assert_matches_sql, landed, read_rows, rows_of, write_rows, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    landed,
+    read_rows,
+    rows_of,
+    write_rows,
+    write_tables,
+)
 
 STREAMS = [
     (enrollment.funded_month_counts, "fundings", sql.FUNDED_MONTH_COUNTS),
@@ -84,11 +92,19 @@ def test_bad_replies_are_quarantined_and_no_address_is_stored(spark, tmp_path):
     )
     folder, out = write_tables(tmp_path / "in", feed_records=records * 2), Path(tmp_path, "out")
     assert rows_of(feeds.child_towns(spark, folder, str(out))) == [("c1", 1, "No_Match", None)]
-    assert rows_of(feeds.lookup_caches(spark, folder, str(out))) == [("address_cache", "1 Test St", 3, "null")]
+    assert rows_of(feeds.lookup_caches(spark, folder, str(out))) == [
+        ("address_cache", "1 Test St", 3, "null")
+    ]
 
     def stored(path):
         return spark.read.parquet(str(out / path))
 
-    assert rows_of(stored("pii/child_towns/quarantine"), "record_id", "reject_reason") == [(2, "wrong_field_count")]
-    assert rows_of(stored("lookup_caches/quarantine"), "record_id", "reject_reason") == [(4, "not_json")]
-    assert not {"input_address", "payload", "longitude", "latitude"} & set(stored("pii/child_towns/rows").columns)
+    assert rows_of(stored("pii/child_towns/quarantine"), "record_id", "reject_reason") == [
+        (2, "wrong_field_count")
+    ]
+    assert rows_of(
+        stored("lookup_caches/quarantine"), "record_id", "reject_reason"
+    ) == [(4, "not_json")]
+    assert not {"input_address", "payload", "longitude", "latitude"} & set(
+        stored("pii/child_towns/rows").columns
+    )

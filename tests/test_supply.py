@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, landed, read_csv_output, rows_of, ru
 
 def reported(folder, feed, width, place):
     figures = f"{number(f'f[{place}]')}, {number(f'f[{place + 1}]')}"
-    return run_sql(folder, f"SELECT f[1], {figures} FROM {newest_lines(feed, width)} WHERE f[1] <> 'Total'")[1]
+    return run_sql(
+        folder, f"SELECT f[1], {figures} FROM {newest_lines(feed, width)} WHERE f[1] <> 'Total'"
+    )[1]
 
 
 def assert_repaired_and_measured(found, report):
@@ -21,13 +23,28 @@ def assert_repaired_and_measured(found, report):
     assert all(guess >= 5 and guess.is_integer() for guess in guesses.values())
     known = [supply for *_, supply in report if supply is not None]
     towns = [
-        (city, guesses.get(city, demand), float(int(fmean(known))) if supply is None else supply, demand in (None, 0, 5))
+        (
+            city,
+            guesses.get(city, demand),
+            float(int(fmean(known))) if supply is None else supply,
+            demand in (None, 0, 5),
+        )
         for city, demand, supply in report
     ]
     expected = []
     for city, demand, supply, is_imputed in towns:
         slots = demand * sum(town[2] for town in towns) / sum(town[1] for town in towns)
-        expected.append((city, demand, supply, is_imputed, slots, supply - slots, 100 * (supply - slots) / slots))
+        expected.append(
+            (
+                city,
+                demand,
+                supply,
+                is_imputed,
+                slots,
+                supply - slots,
+                100 * (supply - slots) / slots,
+            )
+        )
     assert_same_rows(found, expected)
 
 
@@ -46,31 +63,56 @@ def test_preschool_needs(spark, any_dir):
 def test_guesses_follow_the_supply_and_depend_only_on_the_seed(spark, tmp_path):
     chance = random.Random(8)
     supplies = [chance.randint(400, 600) for _ in range(2_000)]
-    lines = [f"t{n},5,{supply},,,9,9,," for n, supply in enumerate(supplies)] + ["big,900,90000,,,9,9,,", "cut,1"]
+    lines = [f"t{n},5,{supply},,,9,9,," for n, supply in enumerate(supplies)] + [
+        "big,900,90000,,,9,9,,",
+        "cut,1",
+    ]
     records = landed(*[("supply_report", "09", line) for line in lines])
 
     def guesses(name, rows, **options):
-        needs = jobs.unmet_needs(spark, write_tables(tmp_path / name, feed_records=rows), str(tmp_path), **options)
+        needs = jobs.unmet_needs(
+            spark, write_tables(tmp_path / name, feed_records=rows), str(tmp_path), **options
+        )
         return [demand for _, demand in rows_of(needs.where("is_imputed"), "city", "demand")]
 
     drawn = guesses("a", records)
-    assert fmean(drawn) == pytest.approx(fmean(supplies) - 0.5, abs=4 * pstdev(supplies) / math.sqrt(2_000))
+    assert fmean(drawn) == pytest.approx(
+        fmean(supplies) - 0.5, abs=4 * pstdev(supplies) / math.sqrt(2_000)
+    )
     assert pstdev(drawn) == pytest.approx(pstdev(supplies), rel=0.07)
     assert drawn == guesses("b", records[::-1]) != guesses("c", records, seed=1)
     assert len(read_csv_output(tmp_path / jobs.NEEDS_EXPORT)) == 1 + 2 * 2_001
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine/{jobs.NEEDS_EXPORT}"), "payload") == [("cut,1",)]
+    assert rows_of(
+        spark.read.parquet(f"{tmp_path}/quarantine/{jobs.NEEDS_EXPORT}"), "payload"
+    ) == [("cut,1",)]
 
 
 @pytest.mark.parametrize(("length", "exclude_imputed"), [(40, True), (500, False)])
 def test_worst_and_best_towns(spark, medium_dir, length, exclude_imputed):
-    towns = [row for row in jobs.unmet_needs(spark, medium_dir).collect() if not (exclude_imputed and row.is_imputed)]
+    towns = [
+        row
+        for row in jobs.unmet_needs(spark, medium_dir).collect()
+        if not (exclude_imputed and row.is_imputed)
+    ]
     expected = []
     for age_group in ("infantstoddlers", "preschoolers"):
         group = [row for row in towns if row.age_group == age_group and row.demand > 0]
         for side, sign in (("worst", 1), ("best", -1)):
-            ranked = sorted((sign * row.supply / row.demand, row.city, row) for row in group)[:length]
+            ranked = sorted(
+                (sign * row.supply / row.demand, row.city, row) for row in group
+            )[:length]
             expected += [
-                (age_group, side, position, city, row.demand, row.supply, row.capacity_above_expectation)
+                (
+                    age_group,
+                    side,
+                    position,
+                    city,
+                    row.demand,
+                    row.supply,
+                    row.capacity_above_expectation,
+                )
                 for position, (_, city, row) in enumerate(ranked, 1)
             ]
-    assert_same_rows(reports.worst_best_towns(spark, medium_dir, length, exclude_imputed).collect(), expected)
+    assert_same_rows(
+        reports.worst_best_towns(spark, medium_dir, length, exclude_imputed).collect(), expected
+    )

@@ -1,4 +1,4 @@
-"""Survey cleaning and its lookups on hand-built rows. All people, places and replies are made up."""
+"""Survey cleaning and lookups on hand-built rows. All people, places and replies are made up."""
 
 import json
 
@@ -9,16 +9,29 @@ from tests.support import landed, read_csv_output, rows_of, write_tables
 
 def site(row_id, address, code="1"):
     place = {"site_address": address, "site_town": "Ash", "site_zip": "06001"}
-    return {"row_id": row_id, "subsidy_region": SITE_MARKER, "site_name": "Nest", "facility_code": code, **place}
+    return {
+        "row_id": row_id,
+        "subsidy_region": SITE_MARKER,
+        "site_name": "Nest",
+        "facility_code": code,
+        **place,
+    }
 
 
 def hit(address, x):
-    return "address_cache", address, json.dumps({"coordinates": {"x": x, "y": 41}, "addressComponents": {"city": "ASH"}})
+    return "address_cache", address, json.dumps(
+        {"coordinates": {"x": x, "y": 41}, "addressComponents": {"city": "ASH"}}
+    )
 
 
 def entry(key, x, code, *titles):
-    people = [{"id": str(n), "name": f"P{n}", "current_role": {"title": title, "district": n}} for n, title in enumerate(titles)]
-    return "legislator_cache", key, json.dumps({"facility_code": code, "lat": 41, "lon": x, "raw_result": {"results": people}})
+    people = [
+        {"id": str(n), "name": f"P{n}", "current_role": {"title": title, "district": n}}
+        for n, title in enumerate(titles)
+    ]
+    return "legislator_cache", key, json.dumps(
+        {"facility_code": code, "lat": 41, "lon": x, "raw_result": {"results": people}}
+    )
 
 
 def test_facility_codes(spark, tmp_path):
@@ -30,12 +43,21 @@ def test_facility_codes(spark, tmp_path):
         "?": "FC0000000000",
         None: None,
     }
-    folder = write_tables(tmp_path, survey_rows=[{"row_id": n, "facility_code": code} for n, code in enumerate(cases)])
-    assert dict(rows_of(reports.facility_codes(spark, folder), "raw_code", "facility_code")) == cases
+    folder = write_tables(
+        tmp_path, survey_rows=[{"row_id": n, "facility_code": code} for n, code in enumerate(cases)]
+    )
+    assert dict(
+        rows_of(reports.facility_codes(spark, folder), "raw_code", "facility_code")
+    ) == cases
 
 
 def test_a_site_falls_back_to_main_street_and_nothing_is_asked_twice(spark, tmp_path):
-    sites = [site(1, "2 Oak"), site(2, "3 Elm"), site(3, None), site(4, "3 Elm") | {"site_town": "Bay"}]
+    sites = [
+        site(1, "2 Oak"),
+        site(2, "3 Elm"),
+        site(3, None),
+        site(4, "3 Elm") | {"site_town": "Bay"},
+    ]
     records = landed(
         hit("2 Oak Ash CT 06001", -72),
         ("address_cache", "2 Oak Ash CT 06001", '{"coordinates": {"x": 1'),
@@ -45,19 +67,34 @@ def test_a_site_falls_back_to_main_street_and_nothing_is_asked_twice(spark, tmp_
         hit("1 Main Ash CT", -73),
     )
     folder = write_tables(tmp_path / "in", survey_rows=sites, feed_records=records)
-    assert rows_of(reports.site_geocodes(spark, folder), "row_id", "matched_by", "longitude", "census_town") == [
+    assert rows_of(
+        reports.site_geocodes(spark, folder), "row_id", "matched_by", "longitude", "census_town"
+    ) == [
         (1, "address", -72.0, "ASH"),
         (2, "town", -73.0, "ASH"),
         (3, "town", -73.0, "ASH"),
         (4, "none", None, ""),
     ]
     jobs.address_worklist(spark, folder, str(tmp_path))
-    assert read_csv_output(tmp_path / jobs.ADDRESS_WORKLIST)[1:] == [["1 Main Ash CT 06001", "1"], ["1 Main Bay CT", "1"]]
+    assert read_csv_output(tmp_path / jobs.ADDRESS_WORKLIST)[1:] == [
+        ["1 Main Ash CT 06001", "1"],
+        ["1 Main Bay CT", "1"],
+    ]
 
 
 def test_the_last_person_of_each_title_is_taken(spark, tmp_path):
     records = landed(
-        entry("a", -72, "FC1", "Senator", "Representative", "State Senator", None, "senator", "Governor"),
+        entry(
+            "a",
+            -72,
+            "FC1",
+            "Senator",
+            "Representative",
+            "State Senator",
+            None,
+            "senator",
+            "Governor",
+        ),
         ("legislator_cache", "a", "[]"),
         ("legislator_cache", "b", "{}"),
     )
@@ -74,18 +111,35 @@ def test_a_refreshed_lookup_keeps_its_replies_and_needs_no_second_update(spark,
     without_feed = write_tables(tmp_path / "second", survey_rows=sites, feed_records=records[:4])
 
     def statuses(folder):
-        return [row[1] for row in rows_of(jobs.legislator_lookup(spark, folder, str(tmp_path)), "longitude", "status")]
+        return [
+            row[1]
+            for row in rows_of(
+                jobs.legislator_lookup(spark, folder, str(tmp_path)), "longitude", "status"
+            )
+        ]
 
     assert statuses(first) == ["kept", "updated", "updated", "pending", "unused"]
-    assert statuses(first) == statuses(without_feed) == ["kept", "kept", "kept", "pending", "unused"]
+    assert statuses(first) == statuses(without_feed) == [
+        "kept",
+        "kept",
+        "kept",
+        "pending",
+        "unused",
+    ]
     stored = spark.read.parquet(f"{tmp_path}/{jobs.LEGISLATOR_TABLE}/rows")
     assert rows_of(stored, "lookup_key", "payload") == [one[1:] for one in entries]
-    assert read_csv_output(tmp_path / jobs.LOCATION_WORKLIST)[1:] == [["41.0", "4.0", "FC0000000004"]]
+    assert read_csv_output(tmp_path / jobs.LOCATION_WORKLIST)[1:] == [
+        ["41.0", "4.0", "FC0000000004"]
+    ]
 
 
 def test_the_student_export_holds_nothing_that_names_a_child(spark, tmp_path):
-    named = dict.fromkeys(("first_name", "middle_name", "last_name", "sasid", "street_address"), "Secret")
-    folder = write_tables(tmp_path / "in", survey_rows=[{"row_id": 1, "birth_date": "5/23/2017", **named}])
+    named = dict.fromkeys(
+        ("first_name", "middle_name", "last_name", "sasid", "street_address"), "Secret"
+    )
+    folder = write_tables(
+        tmp_path / "in", survey_rows=[{"row_id": 1, "birth_date": "5/23/2017", **named}]
+    )
     jobs.survey_students(spark, folder, str(tmp_path))
     _, record = read_csv_output(tmp_path / "pii" / jobs.STUDENT_EXPORT)
     assert [value for value in record if value] == ["1", "2017-05-01", "0", "false", "false"]

@@ -48,12 +48,26 @@ def test_title_case_agrees_with_python(spark, texts):
 
 def test_labels_and_codes(spark):
     assert_maps(spark, text.clean_label, {"_new_HAVEN ": "New Haven", "": "", None: None})
-    assert_maps(spark, lambda code: text.zero_pad(code, 3), {"7": "007", "1234": "1234", None: None})
+    assert_maps(
+        spark, lambda code: text.zero_pad(code, 3), {"7": "007", "1234": "1234", None: None}
+    )
 
 
 def test_numbers(either_mode):
     good = {"12": 12.0, f" -1.5e2{NO_BREAK_SPACE}": -150.0, ".5": 0.5, "5.": 5.0, "+0\n": 0.0}
-    bad = ("1,234", "", None, "NaN", "Infinity", "1e999", "12d", "0x10", "1 2", ".", "\N{ARABIC-INDIC DIGIT ONE}")
+    bad = (
+        "1,234",
+        "",
+        None,
+        "NaN",
+        "Infinity",
+        "1e999",
+        "12d",
+        "0x10",
+        "1 2",
+        ".",
+        "\N{ARABIC-INDIC DIGIT ONE}",
+    )
     assert_maps(either_mode, text.to_number, good | dict.fromkeys(bad))
     assert_maps(either_mode, text.to_money, {"$1,234.50": 1234.5, "-$5": -5.0, "$": None})
     wholes = {" +007 ": 7, "-999999999": -999999999, "1000000000": None, "1.0": None, "1e2": None}
@@ -61,7 +75,11 @@ def test_numbers(either_mode):
 
 
 def test_typed_dates(either_mode):
-    good = {"2/29/2016": date(2016, 2, 29), " 03/04/2015 ": date(2015, 3, 4), "2015-12-31": date(2015, 12, 31)}
+    good = {
+        "2/29/2016": date(2016, 2, 29),
+        " 03/04/2015 ": date(2015, 3, 4),
+        "2015-12-31": date(2015, 12, 31),
+    }
     bad = ("2/29/2015", "13/1/2015", "1/1/15", "2015-1-1", "2015", "0", "#VALUE!", "1/1/0000", None)
     assert_maps(either_mode, text.to_typed_date, good | dict.fromkeys(bad))
 
@@ -70,7 +88,9 @@ def test_rounding_and_missing_estimates(either_mode):
     assert_maps(either_mode, numbers.truncate, {2.9: 2.0, -2.9: -2.0, 1e300: 1e300}, "double")
     assert_maps(either_mode, numbers.ceiling, {2.1: 3.0, -2.9: -2.0, 1e300: 1e300}, "double")
     estimates = [0.0, -666666666.0, math.nan, None]
-    assert applied(either_mode, numbers.known_estimate, estimates, "double") == [0.0, None, None, None]
+    assert applied(
+        either_mode, numbers.known_estimate, estimates, "double"
+    ) == [0.0, None, None, None]
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):
@@ -99,7 +119,18 @@ def test_csv_fields_agree_with_python_even_on_broken_quoting(spark):
 def test_json_is_well_formed_exactly_when_python_parses_it(spark):
     whole = '{"a": [1, 2.5e3, null, {"b": "x\\"y"}], "a": true}'
     documents = [whole[:end] for end in range(len(whole) + 1)]
-    documents += ["null", " 12 ", '"text"', "{'a': 1}", '{"a": 1} x', '{"a": 1}]', "1,2", "[1,]", "01", "<p>"]
+    documents += [
+        "null",
+        " 12 ",
+        '"text"',
+        "{'a': 1}",
+        '{"a": 1} x',
+        '{"a": 1}]',
+        "1,2",
+        "[1,]",
+        "01",
+        "<p>",
+    ]
 
     def parses(document):
         try:
@@ -109,7 +140,9 @@ def test_json_is_well_formed_exactly_when_python_parses_it(spark):
         return True
 
     assert applied(spark, payloads.is_json, [*documents, None]) == [*map(parses, documents), False]
-    assert_maps(spark, payloads.is_json_object, {" {}": True, "[]": False, "null": False, '"{"': False})
+    assert_maps(
+        spark, payloads.is_json_object, {" {}": True, "[]": False, "null": False, '"{"': False}
+    )
 
 
 def test_unique_names_differ_in_more_than_case():
