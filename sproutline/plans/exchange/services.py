@@ -27,7 +27,7 @@ from sproutline.plans.survey import lookups
 from sproutline.session import run_together
 from sproutline.sources.landing import as_feed_records, next_record_id
 from sproutline.sources.outputs import CSV_DIALECT, Outputs
-from sproutline.sources.services import Service
+from sproutline.sources.services import Service, ask
 from sproutline.sources.tables import Tables
 
 # The geocoder's reference data for single addresses, and the form fields of a bulk upload.
@@ -160,7 +160,9 @@ def call_services(
 
     def run(feed: str, service: Service) -> DataFrame:
         errand = ERRANDS[feed]
-        outcomes = service.ask(errand.requests(tables, service.url), personal.path(f"asked/{feed}"))
+        outcomes = ask(
+            service, errand.requests(tables, service.url), personal.path(f"asked/{feed}")
+        )
         payloads = F.when(F.col("is_answered"), errand.payloads(F.col("reply").cast("string")))
         return outcomes.select(
             F.lit(feed).alias(
@@ -194,7 +196,7 @@ def _absolute(pages: pd.Series, links: pd.Series) -> pd.Series:
 
 def download(urls: DataFrame, service: Service, ledger: str) -> DataFrame:
     """The ``path`` and ``content`` of each ``url`` that could be fetched, for the file readers."""
-    outcomes = service.ask(urls.selectExpr("url AS key", "url").distinct(), ledger)
+    outcomes = ask(service, urls.selectExpr("url AS key", "url").distinct(), ledger)
     return outcomes.where("is_answered").selectExpr(
         "coalesce(try_url_decode(replace(key, '+', '%2B')), key) AS path", "reply AS content"
     )

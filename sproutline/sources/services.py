@@ -6,6 +6,8 @@ import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -69,70 +71,69 @@ class Service:
             **given, headers={"X-API-Key": settings["api_key"]} if "api_key" in settings else {}
         )
 
-    def ask(self, requests: DataFrame, ledger: str) -> DataFrame:
-        """Send the requests that have no answer yet, and return each with its last outcome.
 
-        ``requests`` has a unique ``key`` and a ``url``; a POST also has ``body`` and
-        ``content_type``. Outcomes are appended to the ``ledger`` table in waves, so a stopped run
-        or a lost task repeats at most one wave, and a later run retries only what failed.
-        """
-        requests = materialize(requests)
+def _send_once(service: Service, wanted: dict) -> tuple[int, bytes]:
+    """One request, which takes up at least this connection's share of the rate."""
+    free_at = time.monotonic() + 60 * service.connections / service.requests_per_minute
+    posted = {"Content-Type": wanted["content_type"]} if "body" in wanted else {}
+    try:
+        request = Request(wanted["url"], wanted.get("body"), {**service.headers, **posted})
+        return service.send(request)
+    except (OSError, HTTPException) as failure:
+        return NO_CONNECTION, str(failure).encode()
+    except ValueError as failure:
+        return HTTPStatus.BAD_REQUEST, str(failure).encode()
+    finally:
+        time.sleep(max(free_at - time.monotonic(), 0))
+
+
+def _send_patiently(service: Service, wanted: dict) -> tuple[int, int, bytes]:
+    """Try again after a failure that may pass, first backing off if told to slow down."""
+    for attempt in range(1, service.attempts + 1):
+        status, reply = _send_once(service, wanted)
+        is_throttled = status in (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
+        is_down = status == NO_CONNECTION or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+        if not (is_throttled or is_down) or attempt == service.attempts:
+            break
+        if is_throttled:
+            time.sleep(service.back_off_seconds)
+    return int(status), attempt, reply
+
+
+def _send_all(service: Service, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        outcomes, held = [], 0
+        for wanted in batch.to_dict("records"):
+            status, attempts, reply = _send_patiently(service, wanted)
+            outcomes.append((wanted["key"], status, attempts, reply, datetime.now(UTC)))
+            held += len(reply)
+            if held > _REPLY_BYTES_PER_BATCH:
+                yield pd.DataFrame(outcomes)
+                outcomes, held = [], 0
+        if outcomes:
+            yield pd.DataFrame(outcomes)
 
-        def recorded() -> DataFrame:
-            outcomes = read_if_any(requests.sparkSession, ledger, LEDGER_SCHEMA)
-            return outcomes.withColumn("is_answered", F.col("status") == HTTPStatus.OK.value)
 
-        waiting = materialize(requests.join(recorded().where("is_answered"), "key", "left_anti"))
-        waves = math.ceil(
-            waiting.count() / max(self.requests_per_minute * self.minutes_between_saves, 1)
-        )
-        for wave in range(waves):
-            (
-                waiting.where(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)
-                .repartition(self.connections)
-                .mapInPandas(
-                    self._send_all, "key string, status int, attempts int, reply binary, at double"
-                )
-                .selectExpr("* EXCEPT (at)", "timestamp_seconds(at) AS received_at")
-                .write.parquet(ledger, mode="append")
-            )
-        outcomes = latest_per_key(recorded(), ["key"], ["received_at"])
-        return requests.drop("url", "body", "content_type").join(outcomes, "key")
-
-    def _send_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            outcomes, held = [], 0
-            for wanted in batch.to_dict("records"):
-                status, attempts, reply = self._send_patiently(wanted)
-                outcomes.append((wanted["key"], status, attempts, reply, time.time()))
-                held += len(reply)
-                if held > _REPLY_BYTES_PER_BATCH:
-                    yield pd.DataFrame(outcomes)
-                    outcomes, held = [], 0
-            if outcomes:
-                yield pd.DataFrame(outcomes)
+def ask(service: Service, requests: DataFrame, ledger: str) -> DataFrame:
+    """Send the requests that have no answer yet, and return each with its last outcome.
+
+    ``requests`` has a unique ``key`` and a ``url``; a POST also has ``body`` and ``content_type``.
+    Outcomes are appended to the ``ledger`` table in waves, so a stopped run or a lost task repeats
+    at most one wave, and a later run retries only what failed.
+    """
 
-    def _send_patiently(self, wanted: dict) -> tuple[int, int, bytes]:
-        """Try again after a failure that may pass, first backing off if told to slow down."""
-        for attempt in range(1, self.attempts + 1):
-            status, reply = self._send_once(wanted)
-            is_throttled = status in (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
-            is_down = status == NO_CONNECTION or status >= HTTPStatus.INTERNAL_SERVER_ERROR
-            if not (is_throttled or is_down) or attempt == self.attempts:
-                break
-            if is_throttled:
-                time.sleep(self.back_off_seconds)
-        return int(status), attempt, reply
-
-    def _send_once(self, wanted: dict) -> tuple[int, bytes]:
-        """One request, which takes up at least this connection's share of the rate."""
-        free_at = time.monotonic() + 60 * self.connections / self.requests_per_minute
-        posted = {"Content-Type": wanted["content_type"]} if "body" in wanted else {}
-        try:
-            return self.send(Request(wanted["url"], wanted.get("body"), {**self.headers, **posted}))
-        except (OSError, HTTPException) as failure:
-            return NO_CONNECTION, str(failure).encode()
-        except ValueError as failure:
-            return HTTPStatus.BAD_REQUEST, str(failure).encode()
-        finally:
-            time.sleep(max(free_at - time.monotonic(), 0))
+    def recorded() -> DataFrame:
+        outcomes = read_if_any(requests.sparkSession, ledger, LEDGER_SCHEMA)
+        return outcomes.withColumn("is_answered", F.col("status") == HTTPStatus.OK.value)
+
+    requests = materialize(requests)
+    waiting = materialize(requests.join(recorded().where("is_answered"), "key", "left_anti"))
+    wave_size = max(service.requests_per_minute * service.minutes_between_saves, 1)
+    waves = math.ceil(waiting.count() / wave_size)
+    for wave in range(waves):
+        some = waiting.where(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)
+        connections = some.repartition(service.connections)
+        outcomes = connections.mapInPandas(partial(_send_all, service), LEDGER_SCHEMA)
+        outcomes.write.parquet(ledger, mode="append")
+    last_outcomes = latest_per_key(recorded(), ["key"], ["is_answered", "received_at"])
+    return requests.drop("url", "body", "content_type").join(last_outcomes, "key")

@@ -26,7 +26,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read_if_any(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet table that is empty until it has been written for the first time."""
-    return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

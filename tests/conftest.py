@@ -1,5 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
+from contextlib import chdir
+
 import pytest
 
 from sproutline.session import build_session
@@ -9,17 +11,16 @@ from tests.support import given_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Far from UTC, to catch any result that depends on the session's time zone.
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Far from UTC, to catch any result that depends on the session's time zone.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

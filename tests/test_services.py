@@ -14,7 +14,7 @@ from sproutline.plans.exchange import services
 from sproutline.plans.geography.jobs import geocode_worklist
 from sproutline.plans.survey import jobs as survey
 from sproutline.plans.survey.cleaning import SITE_MARKER
-from sproutline.sources.services import NO_CONNECTION, Service, send_over_http
+from sproutline.sources.services import NO_CONNECTION, Service, ask, send_over_http
 from sproutline.sources.tables import Tables, small_table
 from tests.support import landed, rows_of, write_tables
 
@@ -57,7 +57,7 @@ def test_passing_failures_are_retried_and_answers_never_asked_again(spark, tmp_p
     log, ledger = tmp_path / "log", str(tmp_path / "ledger")
     service = replace(FAST, back_off_seconds=0.3, send=logged(log, answer))
     wanted = requests(spark, ["broken", "busy", "fine", "offline", "unknown"])
-    assert rows_of(service.ask(wanted, ledger), "key", "status", "attempts") == [
+    assert rows_of(ask(service, wanted, ledger), "key", "status", "attempts") == [
         ("broken", 500, 3),
         ("busy", 200, 2),
         ("fine", 200, 1),
@@ -66,7 +66,7 @@ def test_passing_failures_are_retried_and_answers_never_asked_again(spark, tmp_p
     ]
     refused, accepted = (moment for key, moment in calls(log) if key == "busy")
     assert accepted - refused >= 0.3
-    service.ask(wanted, ledger)
+    ask(service, wanted, ledger)
     assert {key for key, _ in calls(log)[10:]} == {"broken", "offline", "unknown"}
 
 
@@ -82,10 +82,10 @@ def test_the_rate_is_kept_and_a_stopped_run_loses_one_wave_at_most(spark, tmp_pa
     )
     wanted = requests(spark, [f"k{n}" for n in range(20)])
     with pytest.raises(Exception, match="stopped"):
-        service.ask(wanted, ledger)
+        ask(service, wanted, ledger)
     saved = spark.read.parquet(ledger).count()
     assert saved >= 8
-    assert service.ask(wanted, ledger).where("is_answered").count() == 20
+    assert ask(service, wanted, ledger).where("is_answered").count() == 20
     assert len(calls(log)) == 18 + 20 - saved
     assert min(later[1] - earlier[1] for earlier, later in pairwise(calls(log))) > 0.03
 
