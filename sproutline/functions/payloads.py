@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma, an optional quoted part whose closing quote may be cut off, and an unquoted part.
-_CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)'
+# An optional quoted part, whose closing quote may be cut off, and then an unquoted part.
+_CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"?)?([^,]*+)'
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _END_MARK = "end of document"
 
 
+def _unquoted(field: Column) -> Column:
+    quoted, bare = (F.regexp_extract(field, _CSV_FIELD, part) for part in (1, 2))
+    length = F.length(field)
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == length, F.substring(field, 2, length - 2))
+        .otherwise(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare))
+    )
+
+
 def csv_fields(line: Column) -> Column:
     """All fields of a CSV line, unquoted and untrimmed, with empty ones as null.
 
     ``from_csv`` pads or cuts a line to its schema, which hides the field count that tells a
     whole record from a cut-off one.
     """
-    marked = F.concat(F.lit(","), line)
-
-    def unquote(quoted: Column, bare: Column) -> Column:
-        value = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare)
-        return F.when((quoted != "") | (bare != ""), value)
-
-    parts = (F.regexp_extract_all(marked, F.lit(_CSV_FIELD), group) for group in (1, 2))
-    return F.zip_with(*parts, unquote)
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)
+    return F.transform(written, _unquoted)
 
 
 def parse_json(document: Column, schema: str) -> Column:

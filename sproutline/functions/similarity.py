@@ -16,6 +16,15 @@ def _longer_length(left: Column, right: Column) -> Column:
     return F.greatest(F.length(left), F.length(right))
 
 
+def _pieces(text: Column, pattern: str, longer: Column, side: bool) -> Column:
+    """Hashes of pieces of the text, tagged with the longer text's side and rough length."""
+    tag = (F.lit(side), F.floor(F.log2(longer)))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 1)
+    return F.zip_with(
+        pieces, F.array_repeat(F.xxhash64(*tag), F.size(pieces)), lambda a, b: F.xxhash64(a, b)
+    )
+
+
 def similarity(left: Column, right: Column) -> Column:
     """One minus the Levenshtein distance over the longer length, both in code points."""
     return 1 - F.try_divide(F.levenshtein(left, right), _longer_length(left, right))
@@ -90,19 +99,14 @@ class Threshold:
         listed = F.flatten(F.transform(places(F.lit(1), 1), variants))
         return F.when(length < self._chunked_from, listed).otherwise(F.array())
 
-    def _pieces(self, text: Column, step: int, longer: Column, side: bool) -> Column:
-        """Hashes of pieces of the text, tagged with the longer text's side and rough length."""
-        width, tag = self._chunk_width, (F.lit(side), F.floor(F.log2(longer)))
-        starts = F.sequence(F.lit(1), F.length(text) - width + 1, F.lit(step))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, width), *tag))
-
     def _chunks(self, text: Column, side: bool) -> Column:
         length = F.length(text)
-        chunks = self._pieces(text, self._chunk_width, length, side)
+        chunks = _pieces(text, f"(.{{{self._chunk_width}}})", length, side)
         return F.when(length >= self._chunked_from, chunks).otherwise(F.array())
 
     def _grams(self, text: Column, side: bool) -> Column:
         length = F.length(text)
         longest = F.floor(length.cast("bigint") * 100 / self.percent)
-        grams = F.concat(*[self._pieces(text, 1, partner, side) for partner in (length, longest)])
-        return F.when(longest >= self._chunked_from, grams).otherwise(F.array())
+        at_every_place = f"(?=(.{{{self._chunk_width}}}))."
+        grams = [_pieces(text, at_every_place, partner, side) for partner in (length, longest)]
+        return F.when(longest >= self._chunked_from, F.concat(*grams)).otherwise(F.array())

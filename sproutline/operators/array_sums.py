@@ -40,4 +40,7 @@ def array_sum(rows: DataFrame, of: Statistic) -> np.ndarray:
         remaining = math.ceil(remaining / FAN_IN)
         gathered = parts.repartition(remaining)
         parts = gathered.mapInArrow(partial(_sum_within_task, _unpacked), "total binary")
-    return sum(np.frombuffer(row.total) for row in parts.collect())
+    total = sum(np.frombuffer(row.total) for row in parts.collect())
+    if not np.isfinite(total).all():
+        raise ValueError("A model cannot be fitted to rows that hold NaN or infinity.")
+    return total

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 1_000
-ROWS_PER_SLICE = 1_000
+ROWS_PER_SLICE = 500
 
 
 def look_up(
@@ -46,12 +46,23 @@ def every_slice(slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), slices - 1))
 
 
+def join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join sliced rows in a fixed number of tasks.
+
+    Left to adaptive execution, slices with little input would be merged back into one task,
+    however large their output.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), list(keys))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 
-    Adaptive execution judges skew by input bytes and misses a key whose output is the large
+    Adaptive execution measures skew by input bytes and misses a key whose output is the large
     part. Here the hottest keys of ``left`` are cut into slices that join in separate tasks. Only
     ``HOT_KEYS`` of them are listed, which bounds the broadcast; any other key holds less than
     that fraction of the rows and is joined whole.
@@ -64,4 +75,4 @@ def salted_join(
     slices = F.coalesce("_cut", F.lit(1))
     cut = left.join(hot, key, "left").withColumn("_slice", own_slice(slices, *left.columns))
     copied = right.join(hot, key, "left").withColumn("_slice", every_slice(slices))
-    return cut.drop("_cut").join(copied.drop("_cut").hint("merge"), [key, "_slice"]).drop("_slice")
+    return join_slices(cut.drop("_cut"), copied.drop("_cut"), [key, "_slice"]).drop("_slice")

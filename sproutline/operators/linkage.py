@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.similarity import Threshold
-from sproutline.operators.joins import ROWS_PER_SLICE, every_slice, look_up, own_slice, slice_count
+from sproutline.operators.joins import (
+    ROWS_PER_SLICE,
+    every_slice,
+    join_slices,
+    look_up,
+    own_slice,
+    slice_count,
+)
 from sproutline.operators.similarity_join import similar_texts
 from sproutline.sources.storage import materialize
 
@@ -161,7 +168,7 @@ def linked_pairs(
         F.col("id").alias("other"),
     )
     return (
-        left.join(right.hint("merge"), ["key", "cell_a", "cell_b", "row", "column"])
+        join_slices(left, right, ["key", "cell_a", "cell_b", "row", "column"])
         .where("cell_a != cell_b OR id < other")
         .selectExpr("least(id, other) AS id_a", "greatest(id, other) AS id_b")
         .distinct()

@@ -30,17 +30,26 @@ def similar_texts(
             cases.append(F.when(field.isin(names), make(threshold)))
         return F.coalesce(*cases)
 
-    def signed(texts: DataFrame, side: bool, *kept: Column | str) -> DataFrame:
-        may_differ = by_field(lambda rule: rule.allows_typo(text))
-        signature = F.explode(by_field(lambda rule: rule.signatures(text, side)))
-        exploded = texts.where(may_differ).withColumn("_signature", signature)
-        return exploded.select(*kept, F.xxhash64(field, "_signature").alias("_signature"))
+    # A long text has many signatures, so only its hash travels with each of them.
+    text_hash = F.xxhash64(field, text)
 
-    lefts = signed(left, True, *left.columns)
-    rights = signed(right, False, F.struct(*right.columns).alias("other"))
-    met = salted_join(lefts, rights, "_signature").where(
-        "field = other.field AND text != other.text"
+    def signed(texts: DataFrame, side: bool, name: str) -> DataFrame:
+        signature = F.explode(by_field(lambda rule: rule.signatures(text, side)))
+        return (
+            texts.where(by_field(lambda rule: rule.allows_typo(text)))
+            .select(field, text_hash.alias(name), text)
+            .select(field, name, signature.alias("signature"))
+            .select(name, F.xxhash64(field, "signature").alias("signature"))
+        )
+
+    met = salted_join(signed(left, True, "_left"), signed(right, False, "_right"), "signature")
+    others = right.select(text_hash.alias("_right"), F.struct(*right.columns).alias("other"))
+    candidates = (
+        met.where("_left != _right")
+        .select("_left", "_right")
+        .distinct()
+        .join(left.withColumn("_left", text_hash), "_left")
+        .join(others, "_right")
     )
     agrees = by_field(lambda rule: rule.agree(text, F.col("other.text")))
-    verified = with_evaluated(met.drop("_signature").distinct(), _agrees=agrees)
-    return verified.where("_agrees").drop("_agrees")
+    return candidates.where((field == F.col("other.field")) & agrees).select(*left.columns, "other")

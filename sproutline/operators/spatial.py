@@ -34,19 +34,18 @@ def _bands(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     rings = F.transform("polygon", lambda ring: F.filter(ring, is_finite))
     polygons = shapes.select(*keys, F.posexplode("polygons").alias("part", "polygon"))
     polygons = with_evaluated(polygons, rings=F.transform(rings, edges))
-    outline = F.get("rings", 0)
-    climb = F.aggregate(outline, F.lit(0.0), lambda total, edge: total + F.abs(edge.y2 - edge.y1))
+    outline, all_edges = F.get("rings", 0), F.flatten(F.array_compact("rings"))
+    climb = F.aggregate(all_edges, F.lit(0.0), lambda total, edge: total + F.abs(edge.y2 - edge.y1))
     grid = F.struct(
         _cell_side(F.array_max(outline.x1) - F.array_min(outline.x1)).alias("width"),
-        _cell_side(EDGES_PER_BAND * F.try_divide(climb, F.size(outline))).alias("height"),
+        _cell_side(EDGES_PER_BAND * F.try_divide(climb, F.size(all_edges))).alias("height"),
     )
+    reached = "sequence(floor(y1 / grid.height), floor(y2 / grid.height))"
     in_bands = (
         with_evaluated(polygons, grid=grid)
         .selectExpr(*keys, "part", "grid", "posexplode(rings) AS (ring, ring_edges)")
         .selectExpr(*keys, "part", "grid", "ring", "inline(ring_edges)")
-        .selectExpr(
-            "*", "explode(sequence(floor(y1 / grid.height), floor(y2 / grid.height))) AS band"
-        )
+        .selectExpr("*", f"explode({reached}) AS band")
     )
     gathered = in_bands.groupBy(*keys, "part", "grid", "band").agg(
         F.expr("min(least(x1, x2)) FILTER (WHERE ring = 0) AS west"),

@@ -30,7 +30,7 @@ from sproutline.sources.outputs import CSV_DIALECT, Outputs
 from sproutline.sources.services import Service, ask
 from sproutline.sources.tables import Tables
 
-# The geocoder's reference data for single addresses, and the form fields of a bulk upload.
+# The geocoder's street data for single addresses, and the form fields of a bulk upload.
 ADDRESS_PARAMETERS = {"benchmark": "2020", "format": "json"}
 UPLOAD_FIELDS = {"benchmark": "Public_AR_Current", "vintage": "Current_Current"}
 

@@ -14,7 +14,7 @@ from sproutline.sources.feeds import LEGISLATOR_ROSTER, accepted
 TOWN, SENATE, HOUSE, BLOCK = "county subdivision", "sldu", "sldl", "block"
 BOUNDARY_KEY = ("geo_level", "geo_id")
 
-# The name that the census gives to open water, and the reference system of its coordinates.
+# The name that the census gives to open water, and the EPSG code of its coordinates.
 UNDEFINED_TOWN = "County subdivisions not defined"
 DEGREES_SRID = 4269
 DISTRICT_WIDTH = 3

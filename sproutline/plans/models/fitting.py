@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -28,9 +29,11 @@ IMPORTANCE_SCHEMA = """
 
 
 def filled_scores(tables: Tables) -> Variables:
-    """Each town's z-scores, with the mean in place of a missing one."""
+    """Each town's z-scores, with the mean in place of a missing or undefined one."""
     scores = standardise(town_features(tables))
-    filled = scores.rows.withColumn("values", F.expr("transform(values, z -> coalesce(z, 0D))"))
+    filled = scores.rows.withColumn(
+        "values", F.expr("transform(values, z -> coalesce(nanvl(z, 0D), 0D))")
+    )
     return Variables(filled, scores.names)
 
 
@@ -46,7 +49,7 @@ def lasso(towns: Variables, penalty: float = LASSO_PENALTY) -> DataFrame:
     mean, deviation, varies = towns.rows.selectExpr(
         "avg(supply)", "stddev_samp(supply)", "min(supply) < max(supply)"
     ).first()
-    if not (varies and towns.names):
+    if not (varies and math.isfinite(deviation) and towns.names):
         return small_table(spark, [], LASSO_SCHEMA)
     examples = towns.rows.withColumn("label", (F.col("supply") - mean) / deviation)
     coefficients, r_squared = fit_lasso(examples, len(towns.names), penalty)

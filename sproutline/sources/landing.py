@@ -1,6 +1,6 @@
 """Turning delivered files into rows for the ``feed_records`` table.
 
-Nothing is interpreted here: a bad line lands like any other and is judged by whoever reads it.
+Nothing is interpreted here: a bad line lands like any other and is checked by whoever reads it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ _FILE_FACTS = ("_metadata.file_modification_time AS received_at", "_metadata.fil
 def as_feed_records(rows: DataFrame, first_id: int) -> DataFrame:
     """Give new records their ids, in the order of their ``source`` and their ``place`` in it."""
     order = ["received_at", "feed", "source", "place"]
-    return number_rows(rows, order, "record_id", start=first_id).select(*RECORD_COLUMNS)
+    records = rows.select(*order, "record_key", "payload")
+    return number_rows(records, order, "record_id", start=first_id).select(*RECORD_COLUMNS)
 
 
 def next_record_id(records: DataFrame) -> int:

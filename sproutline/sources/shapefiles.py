@@ -9,7 +9,7 @@ from typing import IO
 from zipfile import ZipFile
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.sources.binary_files import Decoded, decode_files
@@ -76,9 +76,9 @@ def _attributes(stream: IO[bytes], encoding: str) -> Iterator[dict | None]:
     names = [name.partition(b"\0")[0].decode().upper().rstrip("0123456789") for name, _ in fields]
     layout = struct.Struct("c" + "".join(f"{width}s" for _, width in fields))
 
-    def text(padded: bytes) -> str | None:
+    def text(padded: bytes) -> str:
         value, terminated, _ = padded.partition(b"\0")
-        return (value if terminated else value.strip(b" ")).decode(encoding) or None
+        return (value if terminated else value.strip(b" ")).decode(encoding)
 
     for _ in range(count):
         mark, *values = layout.unpack_from(stream.read(record_size))
@@ -110,17 +110,16 @@ def read_shapefiles(files: DataFrame) -> Decoded:
     The level comes from an attribute ``GEOLEVEL`` if there is one, else from the file's name.
     """
     rows, unreadable = decode_files(files, _features, SHAPE_SCHEMA)
-    attribute = F.col("attributes")
-    named_levels = [
-        F.when(F.col("file_name").contains(mark), level) for mark, level in LEVELS.items()
-    ]
+    file_name = F.col("file_name")
+    named_levels = [F.when(file_name.contains(mark), level) for mark, level in LEVELS.items()]
+
+    def filled(*names: str) -> Column:
+        return F.coalesce(*[F.nullif(F.col("attributes")[name], F.lit("")) for name in names])
+
     boundaries = rows.select(
-        attribute["GEOID"].alias("geo_id"),
-        F.coalesce(attribute["GEOLEVEL"], *named_levels).alias("geo_level"),
-        *[
-            F.coalesce(*[attribute[name] for name in names]).alias(column)
-            for column, names in ATTRIBUTES.items()
-        ],
+        F.col("attributes")["GEOID"].alias("geo_id"),
+        F.coalesce(filled("GEOLEVEL"), *named_levels).alias("geo_level"),
+        *[filled(*names).alias(column) for column, names in ATTRIBUTES.items()],
         "polygons",
     )
     return Decoded(boundaries, unreadable)

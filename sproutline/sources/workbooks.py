@@ -48,9 +48,9 @@ def _cell_text(cell: Element, shared: list[str]) -> str:
     return repr(float(value)).removesuffix(".0") if kind == "n" else value
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     """The column of a cell such as ``AB12``, counted from 0."""
-    letters = reversed(reference.rstrip("0123456789").upper())
+    letters = reversed(address.rstrip("0123456789").upper())
     return sum((ord(letter) - ord("@")) * 26**place for place, letter in enumerate(letters)) - 1
 
 

@@ -125,6 +125,20 @@ def test_similar_texts_finds_every_pair_at_every_length(spark, percent):
     ) == sorted(expected)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    base = "".join(random.Random(1).choices("abcdefghé \n", k=30_000))
+    texts = {
+        "base": base,
+        "typo at the end": base[:-1] + "z",
+        "same start": base[:20_000] + "z" * 10_000,
+    }
+    rows = small_table(
+        spark, [("f", *pair) for pair in texts.items()], "field string, name string, text string"
+    )
+    found = similar_texts(rows, rows.where("name = 'base'"), {"f": Threshold(85)})
+    assert rows_of(found, "name") == [("typo at the end",)]
+
+
 def test_similarity_is_compared_exactly_at_the_threshold(spark):
     pairs = [
         ("a" * 20, "a" * 17 + "bbb"),
@@ -198,6 +212,8 @@ def test_array_sum_adds_many_partitions_in_a_tree(spark):
         rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()], float)
     )
     assert total.tolist() == [50, 1225]
+    with pytest.raises(ValueError, match="NaN"):
+        array_sum(spark.range(1), lambda batch: np.array([math.nan]))
 
 
 def test_shuffles_are_uniform_permutations(spark):
