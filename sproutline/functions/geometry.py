@@ -102,9 +102,7 @@ def polygon_wkt(polygon: Column) -> Column:
 
     def listed(items: Column, write) -> Column:
         inside = F.array_join(F.transform(items, write), ", ")
-        return F.when(
-            F.size(items) > 0, F.concat(F.lit("("), inside, F.lit(")"))
-        ).otherwise("EMPTY")
+        return F.when(F.size(items) > 0, F.format_string("(%s)", inside)).otherwise("EMPTY")
 
     def ring_text(ring: Column) -> Column:
         return listed(ring, lambda point: F.concat_ws(" ", point.x, point.y))

@@ -1,14 +1,10 @@
-"""Helpers for shaping a frame's columns."""
+"""Adding columns that are too costly to compute more than once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_COLUMNS = 50_000
-
 
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are computed once per row.
@@ -18,26 +14,3 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return rows.select("*", F.inline_outer(F.array(values)))
-
-
-def unique_names(names: Iterable[str]) -> list[str]:
-    """Column names that differ in more than case, as writers demand; repeats get a number."""
-    taken: dict[str, str] = {}
-    for name in names:
-        candidate, copy = name, 1
-        while candidate.lower() in taken:
-            copy += 1
-            candidate = f"{name} ({copy})"
-        taken[candidate.lower()] = candidate
-    return list(taken.values())
-
-
-def column_labels(labels: DataFrame) -> list[Row]:
-    """Fetch the rows that are to become the columns of a wide table, in sorted order.
-
-    Fails, rather than filling memory or leaving some out, if there are more than a table can have.
-    """
-    rows = labels.orderBy(*labels.columns).limit(MOST_COLUMNS + 1).collect()
-    if len(rows) > MOST_COLUMNS:
-        raise ValueError(f"A wide table cannot have more than {MOST_COLUMNS} columns.")
-    return rows

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.similarity import Threshold
-from sproutline.operators.columns import with_evaluated
 from sproutline.operators.joins import salted_join
 
 

@@ -24,6 +24,13 @@ def known_estimates(areas: DataFrame, wanted: Iterable[str]) -> Column:
     return F.transform(F.array(*wanted).cast("array<double>"), known_estimate)
 
 
+def summed(areas: DataFrame, wanted: Iterable[str], skip_missing: bool = False) -> Column:
+    """The sum of some variables; null if one is missing, unless those are to be skipped."""
+    estimates = known_estimates(areas, wanted)
+    terms = F.array_compact(estimates) if skip_missing else estimates
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
 def towns(areas: DataFrame) -> DataFrame:
     """The areas that are towns, with their bare name: "Ash town, Elm County, State" is ``Ash``."""
     subdivision = F.substring_index("geo_name", ",", 1)

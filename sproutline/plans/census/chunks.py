@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sproutline.functions.numbers import constant_array
 from sproutline.functions.payloads import is_json, parse_json
 from sproutline.functions.text import to_number
-from sproutline.operators.columns import column_labels, with_evaluated
+from sproutline.operators.columns import with_evaluated
 from sproutline.operators.latest import latest_per_key
-from sproutline.plans.census.variables import Variables
+from sproutline.operators.wide_tables import Variables, column_labels
 from sproutline.sources.feeds import ARRIVAL, accepted, feed, newest
 from sproutline.sources.storage import materialize
 

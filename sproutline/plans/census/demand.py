@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.functions.numbers import ceiling, constant_array, total
+from sproutline.functions.numbers import ceiling, constant_array
 from sproutline.functions.text import to_number, zero_pad
-from sproutline.operators.columns import with_evaluated
-from sproutline.plans.census.areas import codes, known_estimates, last_segment, towns
+from sproutline.plans.census.areas import codes, known_estimates, last_segment, summed, towns
 from sproutline.plans.geography.boundaries import TOWN
 from sproutline.sources.feeds import VARIABLE_CATALOG
 from sproutline.sources.tables import Tables
@@ -16,17 +15,15 @@ from sproutline.sources.tables import Tables
 # Children under 6 by family income as a multiple of the poverty line, from "under .50" upwards.
 POVERTY_BUCKETS = codes("b17024", range(3, 15))
 
-# The census variables that add up to each quantity in the demand formulas.
-DEMAND_INPUTS = {
-    "under_five": codes("b01001", (3, 27)),
-    "residents": codes("b01003", (1,)),
-    "dwellings": codes("b25001", (1,)),
-    "low_income_families": codes("b17026", range(2, 10)),
-    "low_income_children": codes("b17024", range(3, 11)),
-    "under_six": codes("b23008", (2,)),
-    "all_parents_work": codes("b23008", (4, 10, 13)),
-}
-WORKING_PARENT_INPUTS = ("low_income_children", "under_six", "all_parents_work")
+# The census variables that add up to each quantity in the demand formulas. Low income means
+# under twice the poverty line.
+UNDER_FIVE = codes("b01001", (3, 27))
+RESIDENTS = codes("b01003", (1,))
+DWELLINGS = codes("b25001", (1,))
+LOW_INCOME_FAMILIES = codes("b17026", range(2, 10))
+LOW_INCOME_CHILDREN = codes("b17024", range(3, 11))
+UNDER_SIX = codes("b23008", (2,))
+ALL_PARENTS_WORK = codes("b23008", (4, 10, 13))
 
 # Eligibility ends at 75% of state median income, which is about 3.44 times the poverty line:
 # all buckets below 3.0, and this share of the bucket from 3.00 to 3.99.
@@ -36,51 +33,40 @@ BELOW_CUTOFF, AT_CUTOFF = codes("b17024", range(3, 12)), codes("b17024", (12,))
 COUNTY_WIDTH, TOWN_WIDTH = 3, 5
 
 
-def _with_inputs(areas: DataFrame, names=tuple(DEMAND_INPUTS)) -> DataFrame:
-    """Add the named quantities; each is null if one of its variables is missing."""
-    listed = with_evaluated(
-        areas, **{name: known_estimates(areas, DEMAND_INPUTS[name]) for name in names}
-    )
-    return listed.withColumns(
-        {
-            name: total(F.col(name)[place] for place in range(len(DEMAND_INPUTS[name])))
-            for name in names
-        }
-    )
-
-
-def _working_parents():
-    return ceiling(F.expr("low_income_children * try_divide(all_parents_work, under_six)"))
+def _working_parents(areas: DataFrame) -> Column:
+    """Low-income young children, times the share of young children whose parents all work."""
+    share = F.try_divide(summed(areas, ALL_PARENTS_WORK), summed(areas, UNDER_SIX))
+    return ceiling(summed(areas, LOW_INCOME_CHILDREN) * share)
 
 
 def demand_formulas(areas: DataFrame) -> DataFrame:
     """Four estimates of each town's demand, from the crudest to the one that is published."""
-    formulas = {
-        "lower_quintiles": "0.5D * under_five",
-        "poverty_ratio": "try_divide(low_income_families, residents) * under_five",
-        "income_housing": "try_divide(dwellings, residents) * 0.5D * under_five",
-    }
-    return _with_inputs(towns(areas)).select(
+
+    def per_resident(quantity: list[str]) -> Column:
+        return F.try_divide(summed(areas, quantity), summed(areas, RESIDENTS))
+
+    under_five = summed(areas, UNDER_FIVE)
+    return towns(areas).select(
         "geo_name",
         "town",
-        *[ceiling(F.expr(formula)).alias(name) for name, formula in formulas.items()],
-        _working_parents().alias("working_parents"),
+        ceiling(0.5 * under_five).alias("lower_quintiles"),
+        ceiling(per_resident(LOW_INCOME_FAMILIES) * under_five).alias("poverty_ratio"),
+        ceiling(per_resident(DWELLINGS) * 0.5 * under_five).alias("income_housing"),
+        _working_parents(areas).alias("working_parents"),
     )
 
 
 def town_demand(tables: Tables) -> DataFrame:
     """Each town's ``demand`` and ``eligible`` children, once for each boundary of its name."""
-    areas = tables["census_areas"]
-    below = F.aggregate(
-        F.array_compact(known_estimates(areas, BELOW_CUTOFF)), F.lit(0.0), lambda a, b: a + b
-    )
-    estimates = _with_inputs(towns(areas), WORKING_PARENT_INPUTS).select(
+    areas, boundaries = tables["census_areas"], tables["boundaries"]
+    below_cutoff = summed(areas, BELOW_CUTOFF, skip_missing=True)
+    estimates = towns(areas).select(
         "geo_name",
         "town",
-        _working_parents().alias("demand"),
-        (below + CUTOFF_SHARE * known_estimates(areas, AT_CUTOFF)[0]).alias("eligible"),
+        _working_parents(areas).alias("demand"),
+        (below_cutoff + CUTOFF_SHARE * summed(areas, AT_CUTOFF)).alias("eligible"),
     )
-    mapped = tables["boundaries"].where(F.col("geo_level") == TOWN).select(
+    mapped = boundaries.where(F.col("geo_level") == TOWN).select(
         F.col("geo_name").alias("town"),
         "geo_id",
         zero_pad(F.col("county_id"), COUNTY_WIDTH).alias("county_code"),
@@ -95,31 +81,25 @@ def income_buckets(areas: DataFrame, records: DataFrame) -> DataFrame:
     """Each area's young children by income bucket, labelled from the variable catalog."""
     bucket_codes = [code.upper() for code in POVERTY_BUCKETS]
     label = last_segment("label")
-    lower_bound = F.when(label.contains("Under"), 0.0).otherwise(
-        to_number(F.substring_index(label, " ", 1))
-    )
+    first_number = to_number(F.substring_index(label, " ", 1))
+    lower_bound = F.when(label.contains("Under"), 0.0).otherwise(first_number)
     # At most one row for each of the twelve codes.
     labels = F.broadcast(
         VARIABLE_CATALOG.current(records)
         .where(F.col("code").isin(bucket_codes))
         .select("code", label.alias("label"), lower_bound.alias("lower_bound"))
     )
+    buckets = areas.select(
+        "geo_name",
+        summed(areas, POVERTY_BUCKETS, skip_missing=True).alias("everyone"),
+        known_estimates(areas, POVERTY_BUCKETS).alias("counts"),
+    )
     return (
-        with_evaluated(areas, counts=known_estimates(areas, POVERTY_BUCKETS))
-        .selectExpr(
-            "geo_name", "counts", "reduce(array_compact(counts), 0D, (a, b) -> a + b) AS everyone"
-        )
-        .selectExpr("geo_name", "everyone", "posexplode(counts) AS (place, children)")
+        buckets.selectExpr("geo_name", "everyone", "posexplode(counts) AS (place, children)")
         .withColumn("code", constant_array(bucket_codes, "string")[F.col("place")])
+        .withColumn("share", F.try_divide("children", "everyone"))
         .join(labels, "code", "left")
-        .selectExpr(
-            "geo_name",
-            "code",
-            "label",
-            "lower_bound",
-            "children",
-            "try_divide(children, everyone) AS share",
-        )
+        .select("geo_name", "code", "label", "lower_bound", "children", "share")
     )
 
 
@@ -128,14 +108,11 @@ def interpolate(buckets: DataFrame, cutoff: float, share: float) -> DataFrame:
 
     The low estimate takes none of the bucket starting at ``cutoff``, and the high one all of it.
     """
-    bound = F.col("lower_bound")
-
-    def children(condition):
-        return F.sum(F.when(condition, F.col("children")))
-
-    low, high = (F.coalesce(children(c), F.lit(0.0)) for c in (bound < cutoff, bound <= cutoff))
+    bound, children = F.col("lower_bound"), F.col("children")
+    below = F.zeroifnull(F.sum(F.when(bound < cutoff, children)))
+    within = F.sum(F.when(bound == cutoff, children))
     return buckets.groupBy("geo_name").agg(
-        low.alias("min_estimate"),
-        (low + share * children(bound == cutoff)).alias("mid_estimate"),
-        high.alias("max_estimate"),
+        below.alias("min_estimate"),
+        (below + share * within).alias("mid_estimate"),
+        (below + F.zeroifnull(within)).alias("max_estimate"),
     )

@@ -7,14 +7,13 @@ each group is a list of numbers to add up and groups are joined by ``+``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import constant_array
 from sproutline.functions.text import trim, zero_pad
-from sproutline.operators.columns import column_labels, unique_names, with_evaluated
+from sproutline.operators.columns import with_evaluated
+from sproutline.operators.wide_tables import Variables, column_labels
 from sproutline.plans.census.areas import known_estimates, towns
 from sproutline.sources.feeds import feed
 
@@ -22,34 +21,6 @@ SINGLE_FIELDS, COMBINATION_FIELDS = "single_fields", "combination_fields"
 COMBINATION_PIECES = ("root", "table", "top", "solos", "solo_names", "groups", "group_names")
 
 
-@dataclass(frozen=True)
-class Variables:
-    """Rows with an array ``values`` of doubles, and the name of each of its places.
-
-    This is a wide table that keeps a small plan however many variables it has.
-    """
-
-    rows: DataFrame
-    names: list[str]
-
-    def __getitem__(self, name: str) -> Column:
-        """The variable of that name, or null if there is none."""
-        if name not in self.names:
-            return F.lit(None).cast("double")
-        return F.expr(f"values[{self.names.index(name)}]")
-
-    def long(self, keys: list[str], name: str, value: str) -> DataFrame:
-        """One row for each row and variable."""
-        exploded = self.rows.select(*keys, F.posexplode("values").alias("place", value))
-        label = constant_array(self.names, "string")[F.col("place")]
-        return exploded.select(*keys, label.alias(name), value)
-
-    def wide(self, keys: list[str]) -> DataFrame:
-        """One column for each variable."""
-        columns = [f"values[{place}]" for place in range(len(self.names))]
-        return self.rows.selectExpr(*keys, *columns).toDF(*unique_names([*keys, *self.names]))
-
-
 def _split(text: Column | str, separator: str) -> Column:
     return F.transform(F.split(text, f"[{separator}]"), trim)
 
@@ -111,9 +82,8 @@ def field_mappings(records: DataFrame, areas: DataFrame) -> DataFrame:
         meant = (trim(payload) != "") & ~payload.startswith("#")
         return feed(records, name).where(meant).select("record_id", payload).distinct()
 
-    parsed = _single_lines(lines(SINGLE_FIELDS)).union(
-        _combination_lines(lines(COMBINATION_FIELDS))
-    )
+    singles = _single_lines(lines(SINGLE_FIELDS))
+    parsed = singles.unionByName(_combination_lines(lines(COMBINATION_FIELDS)))
     available = constant_array([name for name in areas.columns if name != "geo_name"], "string")
     all_known = F.forall("entry.codes", lambda code: F.array_contains(available, F.lower(code)))
     entries = parsed.selectExpr(

@@ -111,17 +111,14 @@ def candidate_links(people: DataFrame, scores: Collection[int]) -> tuple[DataFra
     birthdate = F.col("birthdate")
     home, following = (F.substring(name, 1, 9) for name in ("birthdate", "next_birthdate"))
     narrow = {score - 1 for score in scores}
-    widths = F.when(
-        F.col("is_first") | F.col("is_visiting"), constant_array(narrow | {*scores}, "int")
-    )
+    is_first = birthdate == F.min(birthdate).over(Window.partitionBy("year", home))
+    at_edge = F.when(F.expr("is_first OR is_visiting"), constant_array(narrow | {*scores}, "int"))
     places = materialize(
         birthdate_blocks(people)
-        .withColumn(
-            "is_first", birthdate == F.min(birthdate).over(Window.partitionBy("year", home))
-        )
+        .withColumn("is_first", is_first)
         .withColumn("place", F.explode(F.array_distinct(F.array_compact(F.array(home, following)))))
         .withColumn("is_visiting", F.col("place") != home)
-        .withColumn("widths", widths.otherwise(constant_array(narrow, "int")))
+        .withColumn("widths", at_edge.otherwise(constant_array(narrow, "int")))
     )
     members = filed(people.join(F.broadcast(places), "birthdate"), "next_birthdate", "is_visiting")
     links = linkage.link_cells(members).where(

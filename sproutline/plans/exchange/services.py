@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sproutline.functions.numbers import constant_array
 from sproutline.functions.payloads import is_json_object, parse_json
 from sproutline.functions.text import zero_pad
-from sproutline.operators.columns import column_labels
+from sproutline.operators.wide_tables import column_labels
 from sproutline.plans.census.chunks import CHUNK_FEED, NAME
 from sproutline.plans.census.demand import COUNTY_WIDTH
 from sproutline.plans.census.variables import field_mappings
@@ -114,9 +114,8 @@ def census_requests(tables: Tables, url: str, codes: Sequence[str] | None = None
 
 def _best_address(reply: Column) -> Column:
     """The first match, or ``null`` for none. A reply of another form lands as no payload."""
-    matches = parse_json(
-        reply, "result struct<addressMatches: array<string>>"
-    ).result.addressMatches
+    parsed = parse_json(reply, "result struct<addressMatches: array<string>>")
+    matches = parsed.result.addressMatches
     return F.array(F.get(F.array_append(matches, "null"), 0))
 
 
@@ -165,9 +164,12 @@ def call_services(
         )
         payloads = F.when(F.col("is_answered"), errand.payloads(F.col("reply").cast("string")))
         return outcomes.select(
-            F.lit(feed).alias(
-                "feed"
-            ), "key", "is_answered", "attempts", "received_at", payloads.alias("payloads")
+            F.lit(feed).alias("feed"),
+            "key",
+            "is_answered",
+            "attempts",
+            "received_at",
+            payloads.alias("payloads"),
         )
 
     errands = [partial(run, feed, service) for feed, service in services.items()]
@@ -204,8 +206,7 @@ def download(urls: DataFrame, service: Service, ledger: str) -> DataFrame:
 
 def download_workbooks(tables: Tables, service: Service, ledger: str) -> DataFrame:
     """Fetch the linked workbooks whose cells are not loaded yet."""
-    missing = workbook_links(
-        tables["feed_records"], tables["report_cells"]
-    ).where("NOT is_downloaded")
+    links = workbook_links(tables["feed_records"], tables["report_cells"])
+    missing = links.where("NOT is_downloaded")
     url = F.pandas_udf(_absolute, "string")("page", "href")
     return download(missing.select(url.alias("url")), service, ledger)

@@ -79,14 +79,16 @@ def current_replies(parsed: DataFrame) -> DataFrame:
 def vet_replies(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``current_replies`` and the invalid records, from one pass over the feed."""
     is_invalid = F.col("reject_reason").isNotNull()
-    # An invalid record is a group of its own, so it hides no reply and loses only its repeats.
-    kept_if_invalid = {"invalid_id": "record_id", "payload": "payload"}
-    parsed = parse_replies(records).select(
-        *dict.fromkeys(REPLY_COLUMNS + RECORD_COLUMNS), "reject_reason"
-    )
-    marked = parsed.withColumns(
-        {new: F.when(is_invalid, F.col(old)) for new, old in kept_if_invalid.items()}
+    marked = parse_replies(records).select(
+        *REPLY_COLUMNS,
+        "feed",
+        "record_key",
+        "received_at",
+        "reject_reason",
+        F.when(is_invalid, F.col("payload")).alias("payload"),
+        F.when(is_invalid, F.col("record_id")).alias("invalid_id"),
     )
+    # An invalid record is a group of its own, so it hides no reply and loses only its repeats.
     vetted = materialize(newest(marked, "child_id", "invalid_id"))
     return accepted(vetted).select(*REPLY_COLUMNS, "received_at"), rejected(vetted)
 

@@ -45,6 +45,10 @@ def _is_age_sheet() -> Column:
     return F.col("sheet_no").between(1, len(AGE_GROUPS))
 
 
+def _right_of_towns(cells: DataFrame) -> DataFrame:
+    return cells.where(_is_age_sheet() & (F.col("col_no") > 0))
+
+
 def periods(cells: DataFrame) -> DataFrame:
     """Each file's ``layout`` and the ``year`` and ``month`` it reports on, or nulls.
 
@@ -91,9 +95,8 @@ def data_columns(cells: DataFrame) -> DataFrame:
     """
     text, row, settings_row = F.col("cell_text"), F.col("row_no"), F.col("settings_row")
     is_setting = row == settings_row
-    header_cells = look_up(
-        cells.where(_is_age_sheet() & (F.col("col_no") > 0)), headers(cells), SHEET, "inner"
-    ).where(row.between(settings_row - 1, settings_row) & (trim(text) != ""))
+    in_header = row.between(settings_row - 1, settings_row) & (trim(text) != "")
+    header_cells = look_up(_right_of_towns(cells), headers(cells), SHEET, "inner").where(in_header)
     leftwards = Window.partitionBy(*SHEET).orderBy("col_no")
     regulation = F.last(F.when(~is_setting, text), ignorenulls=True).over(leftwards)
     if_total = F.when(text.contains(TOTAL), TOTAL)
@@ -131,7 +134,7 @@ def readings(cells: DataFrame) -> DataFrame:
     columns = data_columns(cells).join(dated, "file_name")
     grid = look_up(_town_rows(cells), columns, SHEET, "inner").where("row_no > settings_row")
     # Cells compress so well that their file size would pass millions of them for a broadcast.
-    values = cells.where(_is_age_sheet() & (F.col("col_no") > 0)).dropDuplicates(CELL).hint("merge")
+    values = _right_of_towns(cells).dropDuplicates(CELL).hint("merge")
     figure = trim(remove(or_empty("cell_text"), "*"))
     enrollments = F.when(figure.isin("", "-"), 0).otherwise(to_whole_number(figure))
     return (

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import random_key, total
-from sproutline.operators.columns import column_labels
 from sproutline.operators.numbering import number_rows
-from sproutline.plans.census.variables import Variables, field_mappings, town_variables
+from sproutline.operators.wide_tables import Variables, column_labels
+from sproutline.plans.census.variables import field_mappings, town_variables
 from sproutline.plans.supply.capacity import supply_gaps
 from sproutline.session import run_together
 from sproutline.sources.storage import materialize

@@ -13,7 +13,7 @@ from sproutline.functions.numbers import constant_array
 from sproutline.operators.evaluation import permutation_importance
 from sproutline.operators.lasso import fit_lasso
 from sproutline.operators.svm import Classifier, Trainer
-from sproutline.plans.census.variables import Variables
+from sproutline.operators.wide_tables import Variables
 from sproutline.plans.models.features import standardise, town_features, with_labels, with_split
 from sproutline.sources.tables import Tables, small_table
 

@@ -84,13 +84,11 @@ def repair(reported: DataFrame, seed: int) -> DataFrame:
 
 def _with_expectation(rows: DataFrame) -> DataFrame:
     """Add the measures to rows that have the ``total_supply`` and ``total_demand``."""
-    return (
-        rows.withColumn("expected_slots", F.expr("try_divide(demand * total_supply, total_demand)"))
-        .withColumn("delta_slots", F.expr("supply - expected_slots"))
-        .withColumn(
-            "capacity_above_expectation", F.expr("try_divide(100 * delta_slots, expected_slots)")
-        )
-        .drop("total_supply", "total_demand")
+    return rows.selectExpr(
+        "* EXCEPT (total_supply, total_demand)",
+        "try_divide(demand * total_supply, total_demand) AS expected_slots",
+        "supply - expected_slots AS delta_slots",
+        "try_divide(100 * delta_slots, expected_slots) AS capacity_above_expectation",
     )
 
 

@@ -88,6 +88,5 @@ def with_duplicate_flags(children: DataFrame) -> DataFrame:
     """Add ``name_id``, the rank of the row's identity, and whether that identity is repeated."""
     children = children.withColumn("identity", identity())
     distinct = children.groupBy("identity").agg((F.count("*") > 1).alias("is_duplicate"))
-    return children.join(
-        number_rows(distinct, ["identity"], "name_id"), "identity"
-    ).drop("identity")
+    numbered = number_rows(distinct, ["identity"], "name_id")
+    return children.join(numbered, "identity").drop("identity")

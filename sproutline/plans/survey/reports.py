@@ -53,7 +53,7 @@ def site_legislators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile children with sites: who matches no site, and how full each site is."""
-    is_site = is_site_row()
+    is_site, spaces = is_site_row(), to_whole_number(F.col("total_spaces"))
     rows = with_clean_code(Tables(spark, data_dir)["survey_rows"])
     by_code = (
         rows.where(~is_site | F.col("raw_code").isNotNull())
@@ -61,9 +61,7 @@ def site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count_if(is_site).alias("site_rows"),
             F.count_if(~is_site).alias("child_rows"),
-            F.min_by(
-                to_whole_number(F.col("total_spaces")), F.when(is_site, F.col("row_id"))
-            ).alias("total_spaces"),
+            F.min_by(spaces, F.when(is_site, F.col("row_id"))).alias("total_spaces"),
         )
     )
     return by_code.selectExpr(

@@ -94,9 +94,10 @@ def _features(content: bytes) -> Iterator[dict]:
         for layer in layers:
             declared = members.get(f"{layer}.cpg")
             encoding = archive.read(declared).decode().strip() if declared else "utf-8"
-            with archive.open(
-                members[f"{layer}.shp"]
-            ) as shp, archive.open(members[f"{layer}.dbf"]) as dbf:
+            with (
+                archive.open(members[f"{layer}.shp"]) as shp,
+                archive.open(members[f"{layer}.dbf"]) as dbf,
+            ):
                 for polygons, attributes in zip(
                     _shapes(shp), _attributes(dbf, encoding), strict=True
                 ):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sproutline.functions.text import WHITE_SPACE
-from sproutline.operators.columns import unique_names
+from sproutline.operators.wide_tables import unique_names
 from sproutline.sources.outputs import read_csv
 from sproutline.sources.tables import SCHEMAS, require_columns
 

@@ -77,11 +77,9 @@ def area_and_centre(polygons: list) -> tuple[float, float | None, float | None]:
             area += sign * sum(cross for *_, cross in strips) / 2
             moment_x += sign * sum((a[0] + b[0]) * cross for a, b, cross in strips) / 6
             moment_y += sign * sum((a[1] + b[1]) * cross for a, b, cross in strips) / 6
-    return (
-        float(area),
-        float(moment_x / area),
-        float(moment_y / area),
-    ) if area else (0.0, None, None)
+    if not area:
+        return 0.0, None, None
+    return float(area), float(moment_x / area), float(moment_y / area)
 
 
 def ring(*corners: tuple[float, float]) -> list[dict]:

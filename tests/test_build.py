@@ -56,9 +56,8 @@ def test_options_are_read_as_the_types_of_the_parameters(tmp_path):
         "enrollment monthly-pull --data-dir d --out-dir o --months 2021-07-01 --no-backfill"
     )
     assert (pull.months, pull.backfill) == ([date(2021, 7, 1)], False)
-    assert parsed(
-        "enrollment students-as-known --data-dir d --as-of 2021-03-09"
-    ).as_of == datetime(2021, 3, 9, tzinfo=UTC)
+    known = parsed("enrollment students-as-known --data-dir d --as-of 2021-03-09")
+    assert known.as_of == datetime(2021, 3, 9, tzinfo=UTC)
     (tmp_path / "db.ini").write_text(
         "[live]\nurl = jdbc:x:live\n[board]\nurl = jdbc:x:board\nconnections = 2\n"
     )

@@ -77,16 +77,14 @@ def groups(all_pairs, threshold):
 def test_match_pairs_are_all_found(spark, crowd_dir, all_pairs):
     expected = [(*pair, all_pairs[pair][0]) for pair in matched(all_pairs, 3)]
     assert len(expected) > 200
-    assert rows_of(
-        reports.match_pairs(spark, crowd_dir), "child_id_a", "child_id_b", "score"
-    ) == expected
+    found = reports.match_pairs(spark, crowd_dir)
+    assert rows_of(found, "child_id_a", "child_id_b", "score") == expected
 
 
 def test_pairs_are_whole_when_links_are_cut_into_tiles(spark, crowd_dir, all_pairs):
     people = matching.prepare(matching.identities(Tables(spark, crowd_dir)))
-    assert rows_of(
-        linkage.linked_pairs(*matching.matches(people, 2), rows_per_slice=2)
-    ) == matched(all_pairs, 2)
+    pairs = linkage.linked_pairs(*matching.matches(people, 2), rows_per_slice=2)
+    assert rows_of(pairs) == matched(all_pairs, 2)
 
 
 def test_scores_are_counted_exactly_without_listing_pairs(spark, crowd_dir, all_pairs):
@@ -159,9 +157,8 @@ def test_a_third_of_all_records_being_one_child_costs_no_pairs(spark, tmp_path):
         (2, everyone - among_copies, everyone),
         (3, among_copies, among_copies),
     ]
-    assert rows_of(
-        child_links(spark, folder).groupBy("child_id", "score").count()
-    ) == [("c000000", 3, copies)]
+    linked = child_links(spark, folder).groupBy("child_id", "score").count()
+    assert rows_of(linked) == [("c000000", 3, copies)]
 
 
 def test_records_can_come_from_a_csv_file(spark, empty_dir, tmp_path):
@@ -214,6 +211,5 @@ def test_an_update_joins_and_parts_groups_and_can_be_repeated(spark, tmp_path):
     assert sorted(stored.rglob("*.parquet")) == files
 
     jobs.mapping_update(spark, write_tables(tmp_path / "fewer", children=children[:2]), out)
-    assert rows_of(
-        spark.read.parquet(str(stored)), "child_id", "original_id"
-    ) == [("a", "a"), ("b", "a")]
+    remaining = spark.read.parquet(str(stored))
+    assert rows_of(remaining, "child_id", "original_id") == [("a", "a"), ("b", "a")]

@@ -149,9 +149,8 @@ def test_late_entries_and_deletions_show_as_changes(spark, tmp_path):
     )
     changed = [(1, "redetermined", 1, 2), (2, "added", None, 2), (3, "removed", 1, None)]
     assert rows_of(reports.students_as_known(spark, folder)) == changed
-    assert rows_of(
-        reports.students_as_known(spark, folder, FEB, APRIL), "change"
-    ) == [("same",)] * 2
+    pulled_late = reports.students_as_known(spark, folder, FEB, APRIL)
+    assert rows_of(pulled_late, "change") == [("same",)] * 2
 
 
 @pytest.mark.parametrize("kind", ["medium", "odd"])
@@ -182,6 +181,5 @@ def test_income_quantiles_stand_near_their_ranks(spark, request, kind):
         assert count == len(incomes)
         for share, value in zip(reports.INCOME_QUANTILES.values(), quantiles):
             slack = 0.002 * count + 1
-            assert bisect_left(
-                incomes, value
-            ) + 1 - slack <= share * count <= bisect_right(incomes, value) + slack
+            first, last = bisect_left(incomes, value) + 1, bisect_right(incomes, value)
+            assert first - slack <= share * count <= last + slack

@@ -111,12 +111,9 @@ def shapefile_members(shapes, attributes):
             )
         shp += struct.pack(">2i", 1, len(body) // 2) + body
     dbf = struct.pack("<4xIHH20x", len(attributes), 97, 17)
-    dbf += b"".join(
-        struct.pack("<11sc4xB15x", name, b"C", 8) for name in (b"GEOID20", b"NAME")
-    ) + b"\r"
-    dbf += "".join(
-        f"{mark}{geo_id:8}{name:8}" for mark, geo_id, name in attributes
-    ).encode("latin-1")
+    fields = b"".join(struct.pack("<11sc4xB15x", name, b"C", 8) for name in (b"GEOID20", b"NAME"))
+    records = "".join(f"{mark}{geo_id:8}{name:8}" for mark, geo_id, name in attributes)
+    dbf += fields + b"\r" + records.encode("latin-1")
     return {"layer.SHP": shp, "layer.dbf": dbf, "layer.cpg": "ISO-8859-1"}
 
 
@@ -137,9 +134,8 @@ def test_shapefile_rings_are_grouped_by_their_direction(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     tables.check_schemas(["boundaries"])
     found = [row.asDict(recursive=True) for row in tables["boundaries"].orderBy("geo_id").collect()]
-    assert [
-        (row["geo_id"], row["geo_level"], row["geo_name"], row["polygons"]) for row in found
-    ] == [
+    columns = ("geo_id", "geo_level", "geo_name", "polygons")
+    assert [tuple(map(row.get, columns)) for row in found] == [
         ("007", "county subdivision", "Café", [[outer, hole], [island]]),
         ("009", "county subdivision", None, None),
     ]

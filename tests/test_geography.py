@@ -48,9 +48,8 @@ def test_centroids_equal_exact_arithmetic_in_the_plane(spark, any_dir):
         (row["geo_level"], row["geo_id"]): row["polygons"] or []
         for row in read_rows(any_dir, "boundaries")
     }
-    for level, geo_id, polygon, ring_no, vertex, x, y in reports.boundary_projection(
-        spark, any_dir
-    ).collect():
+    projected = reports.boundary_projection(spark, any_dir).collect()
+    for level, geo_id, polygon, ring_no, vertex, x, y in projected:
         shapes[level, geo_id][polygon][ring_no][vertex] = {"x": x, "y": y}
     centre = STATE_PLANE.project(F.expr("(longitude AS x, latitude AS y)"))
     found = reports.boundary_centroids(spark, any_dir).select(
@@ -71,9 +70,8 @@ def test_the_main_polygon_reads_back_from_its_text(spark, any_dir):
         polygons = shapes[row.geo_level, row.geo_id]
         main = max(polygons, key=lambda polygon: brute_force.area_and_centre([polygon])[0])
         rings = [text.split(",") for text in re.findall(r"\(([^()]+)\)", row.wkt)]
-        assert [
-            [dict(zip("xy", map(float, pair.split()))) for pair in one] for one in rings
-        ] == main
+        read = [[dict(zip("xy", map(float, pair.split()))) for pair in one] for one in rings]
+        assert read == main
         assert row[2:7] == (
             polygons.index(main),
             len(main),
@@ -180,17 +178,15 @@ def test_borders_ties_and_the_fallback_by_name(spark, tmp_path):
 
 def test_upload_files_are_full_headerless_and_five_columns_wide(spark, odd_dir, tmp_path):
     summary = rows_of(jobs.upload_batches(spark, odd_dir, str(tmp_path), batch_size=50))
-    assert [row[:2] for row in summary[:-1]] == [
-        (n, 50) for n in range(len(summary) - 1)
-    ] and len(summary) > 5
+    assert len(summary) > 5
+    assert [row[:2] for row in summary[:-1]] == [(n, 50) for n in range(len(summary) - 1)]
     seen = set()
     for batch_no, count, first in summary:
         (path,) = (tmp_path / "pii" / jobs.UPLOAD_FOLDER / f"batch_no={batch_no}").glob("*.csv")
         with path.open(newline="", encoding="utf-8") as file:
             records = list(csv.reader(file))
-        assert {
-            len(record) for record in records
-        } == {5} and (len(records), records[0][0]) == (count, first)
+        assert {len(record) for record in records} == {5}
+        assert (len(records), records[0][0]) == (count, first)
         seen |= {record[0] for record in records}
     assert len(seen) == sum(row[1] for row in summary)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sproutline.functions.similarity import Threshold
-from sproutline.operators import columns
+from sproutline.operators import wide_tables
 from sproutline.operators.array_sums import FAN_IN, array_sum
 from sproutline.operators.components import connected_components
 from sproutline.operators.evaluation import confusion, shuffles
@@ -55,16 +55,15 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 def test_only_a_narrow_scan_is_spread(spark):
     wide = spark.range(0, 10, 1, 4 * spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
-    assert spread(
-        spark.range(0, 10, 1, 1)
-    ).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 10, 1, 1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_too_many_column_labels_fail_instead_of_being_cut(spark, monkeypatch):
-    monkeypatch.setattr(columns, "MOST_COLUMNS", 3)
-    assert [row.id for row in columns.column_labels(spark.range(3))] == [0, 1, 2]
+    monkeypatch.setattr(wide_tables, "MOST_COLUMNS", 3)
+    assert [row.id for row in wide_tables.column_labels(spark.range(3))] == [0, 1, 2]
     with pytest.raises(ValueError, match="more than 3"):
-        columns.column_labels(spark.range(4))
+        wide_tables.column_labels(spark.range(4))
 
 
 def test_a_hot_key_is_split_when_looked_up_in_grouped_entries(spark):
@@ -120,9 +119,8 @@ def test_similar_texts_finds_every_pair_at_every_length(spark, percent):
         if a != b and brute_force.agree(*sorted((a, b)), percent)
     ]
     assert len(expected) > 400
-    assert rows_of(
-        similar_texts(rows, rows, {"name": rule}), "text", "other.text"
-    ) == sorted(expected)
+    found = similar_texts(rows, rows, {"name": rule})
+    assert rows_of(found, "text", "other.text") == sorted(expected)
 
 
 def test_very_long_texts_are_compared_whole(spark):
@@ -190,9 +188,8 @@ def test_shapes_of_all_sizes_cover_the_same_points_as_in_exact_arithmetic(spark)
     }
     points = [(x / 2, y / 2) for x, y in product(range(-10, 11), repeat=2)]
     points += [(chance.uniform(-7, 7), chance.uniform(-7, 7)) for _ in range(100)]
-    points += [
-        (v["x"], v["y"]) for one in shapes["coast"][0] for v in one[::37]
-    ] + [(1e300, -1e300)]
+    points += [(v["x"], v["y"]) for one in shapes["coast"][0] for v in one[::37]]
+    points.append((1e300, -1e300))
     shape_type = "name string, polygons array<array<array<struct<x: double, y: double>>>>"
     index = ShapeIndex(small_table(spark, shapes.items(), shape_type))
     located = small_table(

@@ -102,15 +102,13 @@ def test_only_web_addresses_are_followed_and_keys_are_not_shown():
 def test_landing_the_replies_empties_the_work_lists(spark, tmp_path):
     def address(request):
         assert parse_qs(urlsplit(request.full_url).query)["address"] == ["2 Oak & Elm Ash CT "]
-        return 200, json.dumps(
-            {"result": {"addressMatches": [{"coordinates": {"x": -72.5, "y": 41.5}}]}}
-        ).encode()
+        match = {"coordinates": {"x": -72.5, "y": 41.5}}
+        return 200, json.dumps({"result": {"addressMatches": [match]}}).encode()
 
     def legislators(request):
         assert request.full_url.endswith("?lat=41.5&lng=-72.5")
-        return 200, json.dumps(
-            {"results": [{"name": "Pat Doe", "current_role": {"title": "Senator"}}]}
-        ).encode()
+        senator = {"name": "Pat Doe", "current_role": {"title": "Senator"}}
+        return 200, json.dumps({"results": [senator]}).encode()
 
     def bulk(request):
         form = email.message_from_bytes(
@@ -138,15 +136,13 @@ def test_landing_the_replies_empties_the_work_lists(spark, tmp_path):
         assert rows_of(services.call_services(spark, folder, offered, str(tmp_path))) == [
             (feed, 1, 1, 0, 1) for feed in asked
         ]
-        tables["feed_records"] += spark.read.parquet(
-            f"{tmp_path}/pii/{services.NEW_RECORDS}"
-        ).toArrow().to_pylist()
+        new_records = spark.read.parquet(f"{tmp_path}/pii/{services.NEW_RECORDS}")
+        tables["feed_records"] += new_records.toArrow().to_pylist()
 
     folder = write_tables(tmp_path / "last", **tables)
     assert sorted(record["record_id"] for record in tables["feed_records"]) == [1, 2, 3]
-    assert geocode_worklist(
-        spark, folder
-    ).isEmpty() and survey.address_worklist(spark, folder).isEmpty()
+    assert geocode_worklist(spark, folder).isEmpty()
+    assert survey.address_worklist(spark, folder).isEmpty()
     assert rows_of(survey.survey_sites(spark, folder), "lookup_key", "senator_full_name") == [
         ("41.5-----72.5", "Pat Doe")
     ]

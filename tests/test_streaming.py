@@ -102,9 +102,8 @@ def test_bad_replies_are_quarantined_and_no_address_is_stored(spark, tmp_path):
     assert rows_of(stored("pii/child_towns/quarantine"), "record_id", "reject_reason") == [
         (2, "wrong_field_count")
     ]
-    assert rows_of(
-        stored("lookup_caches/quarantine"), "record_id", "reject_reason"
-    ) == [(4, "not_json")]
+    set_aside = stored("lookup_caches/quarantine")
+    assert rows_of(set_aside, "record_id", "reject_reason") == [(4, "not_json")]
     assert not {"input_address", "payload", "longitude", "latitude"} & set(
         stored("pii/child_towns/rows").columns
     )

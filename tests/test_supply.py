@@ -13,9 +13,8 @@ from tests.support import assert_same_rows, landed, read_csv_output, rows_of, ru
 
 def reported(folder, feed, width, place):
     figures = f"{number(f'f[{place}]')}, {number(f'f[{place + 1}]')}"
-    return run_sql(
-        folder, f"SELECT f[1], {figures} FROM {newest_lines(feed, width)} WHERE f[1] <> 'Total'"
-    )[1]
+    towns = f"SELECT f[1], {figures} FROM {newest_lines(feed, width)} WHERE f[1] <> 'Total'"
+    return run_sql(folder, towns)[1]
 
 
 def assert_repaired_and_measured(found, report):
@@ -82,9 +81,8 @@ def test_guesses_follow_the_supply_and_depend_only_on_the_seed(spark, tmp_path):
     assert pstdev(drawn) == pytest.approx(pstdev(supplies), rel=0.07)
     assert drawn == guesses("b", records[::-1]) != guesses("c", records, seed=1)
     assert len(read_csv_output(tmp_path / jobs.NEEDS_EXPORT)) == 1 + 2 * 2_001
-    assert rows_of(
-        spark.read.parquet(f"{tmp_path}/quarantine/{jobs.NEEDS_EXPORT}"), "payload"
-    ) == [("cut,1",)]
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine/{jobs.NEEDS_EXPORT}")
+    assert rows_of(set_aside, "payload") == [("cut,1",)]
 
 
 @pytest.mark.parametrize(("length", "exclude_imputed"), [(40, True), (500, False)])
@@ -98,9 +96,8 @@ def test_worst_and_best_towns(spark, medium_dir, length, exclude_imputed):
     for age_group in ("infantstoddlers", "preschoolers"):
         group = [row for row in towns if row.age_group == age_group and row.demand > 0]
         for side, sign in (("worst", 1), ("best", -1)):
-            ranked = sorted(
-                (sign * row.supply / row.demand, row.city, row) for row in group
-            )[:length]
+            standings = [(sign * row.supply / row.demand, row.city, row) for row in group]
+            ranked = sorted(standings)[:length]
             expected += [
                 (
                     age_group,

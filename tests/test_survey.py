@@ -46,9 +46,8 @@ def test_facility_codes(spark, tmp_path):
     folder = write_tables(
         tmp_path, survey_rows=[{"row_id": n, "facility_code": code} for n, code in enumerate(cases)]
     )
-    assert dict(
-        rows_of(reports.facility_codes(spark, folder), "raw_code", "facility_code")
-    ) == cases
+    codes = reports.facility_codes(spark, folder)
+    assert dict(rows_of(codes, "raw_code", "facility_code")) == cases
 
 
 def test_a_site_falls_back_to_main_street_and_nothing_is_asked_twice(spark, tmp_path):
@@ -67,9 +66,8 @@ def test_a_site_falls_back_to_main_street_and_nothing_is_asked_twice(spark, tmp_
         hit("1 Main Ash CT", -73),
     )
     folder = write_tables(tmp_path / "in", survey_rows=sites, feed_records=records)
-    assert rows_of(
-        reports.site_geocodes(spark, folder), "row_id", "matched_by", "longitude", "census_town"
-    ) == [
+    located = reports.site_geocodes(spark, folder)
+    assert rows_of(located, "row_id", "matched_by", "longitude", "census_town") == [
         (1, "address", -72.0, "ASH"),
         (2, "town", -73.0, "ASH"),
         (3, "town", -73.0, "ASH"),

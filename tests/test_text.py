@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sproutline.functions import numbers, payloads, text
-from sproutline.operators.columns import unique_names
+from sproutline.operators.wide_tables import unique_names
 from sproutline.sources.tables import small_table
 from tests.odd_tables import NO_BREAK_SPACE, SMILE, WIDE_SPACE
 
@@ -88,9 +88,8 @@ def test_rounding_and_missing_estimates(either_mode):
     assert_maps(either_mode, numbers.truncate, {2.9: 2.0, -2.9: -2.0, 1e300: 1e300}, "double")
     assert_maps(either_mode, numbers.ceiling, {2.1: 3.0, -2.9: -2.0, 1e300: 1e300}, "double")
     estimates = [0.0, -666666666.0, math.nan, None]
-    assert applied(
-        either_mode, numbers.known_estimate, estimates, "double"
-    ) == [0.0, None, None, None]
+    known = applied(either_mode, numbers.known_estimate, estimates, "double")
+    assert known == [0.0, None, None, None]
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):
