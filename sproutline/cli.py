@@ -107,15 +107,17 @@ def _option(kind) -> dict:
     return {"type": _READERS.get(kind, kind)}
 
 
+def _default(value) -> dict:
+    shown = " ".join(map(str, value)) if isinstance(value, tuple) else value
+    return {"default": value, "help": None if value is None else f"default: {shown}"}
+
+
 def _describe(parser: argparse.ArgumentParser, function: Callable) -> None:
     kinds = typing.get_type_hints(function)
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         # Without an output folder a job would write to scratch space that ends with the command.
         needed = parameter.default is parameter.empty or name == "out_dir"
-        presence = {"required": True} if needed else {
-            "default": parameter.default,
-            "help": "%(default)s",
-        }
+        presence = {"required": True} if needed else _default(parameter.default)
         parser.add_argument(f"--{name.replace('_', '-')}", **presence, **_option(kinds[name]))
     parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet table")
     parser.add_argument(

@@ -70,51 +70,54 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
 
 
 def _all_memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:
-    rows = records.selectExpr("*", "0 AS width", "0 AS borrowed")
+    rows = records.selectExpr("*", "0 AS subset", "0 AS borrowed")
     for bit, name in enumerate(fields):
         chosen = rows.selectExpr("*", f"posexplode({name}_spellings) AS (choice, {name}_as)")
         rows = chosen.selectExpr(
-            "* EXCEPT (choice, width, borrowed)",
-            "width + least(choice, 1) AS width",
+            "* EXCEPT (choice, subset, borrowed)",
+            f"subset + if(choice > 0, {2**bit}, 0) AS subset",
             f"borrowed + if(choice > 1, {2**bit}, 0) AS borrowed",
-        ).where("width <= array_max(widths)")
+        ).where("bit_count(subset) <= array_max(widths)")
     parts = ["place", *[f"{name}_as" for name in fields]]
-    return rows.where("array_contains(widths, width)").selectExpr(
+    return rows.where("array_contains(widths, bit_count(subset))").selectExpr(
         "id",
         f"xxhash64({', '.join(parts)}) AS hash",
         " || ".join(f"octet_length({part}) || ':' || {part}" for part in parts) + " AS key",
-        "width",
+        "subset",
+        "bit_count(subset) AS width",
         f"struct({', '.join(traits)}, borrowed) AS cell",
     )
 
 
 def memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:
-    """File records as ``(id, key, width, cell)``, under the keys that they share with another.
+    """File records as ``(id, key, subset, width, cell)`` under the keys that they share.
 
     Beside their spellings, records have a ``place``, and meet only those of the same place, and
     ``widths``, the sizes of the subsets of ``fields`` to be filed under. A subset with an empty
-    value is skipped. ``cell`` is a struct of the ``traits`` and a bit mask of the borrowed fields.
+    value is skipped. ``subset`` is a bit mask of the fields, and ``cell`` a struct of the
+    ``traits`` and a bit mask of the borrowed ones.
 
-    Nearly all keys have one record. They are weeded out by counting hashes, which shuffles a
-    fraction of the bytes.
+    Nearly all keys have one record, or a field that all their records borrow. They are weeded
+    out by their hashes first, which shuffles a fraction of the bytes.
     """
     filed = _all_memberships(records, fields, traits)
-    shared = materialize(filed.groupBy("hash").count().where("count > 1").select("hash"))
+    may_link = F.expr("count(*) > 1 AND bit_and(cell.borrowed) = 0 AS may_link")
+    shared = materialize(filed.groupBy("hash").agg(may_link).where("may_link").select("hash"))
     return materialize(filed.join(shared, "hash", "left_semi").drop("hash"))
 
 
 def link_cells(members: DataFrame) -> DataFrame:
-    """The links ``(key, width, a, b)``, whose ends are structs of ``cell``, ``size`` and ``first``.
+    """The links ``(key, subset, width, a, b)``, of which ``a`` is the end with the lesser cell.
 
-    ``first`` is the cell's smallest record id, and ``a`` is the lesser cell. A cell that borrows
-    nothing is also linked to itself.
+    An end is a struct of the ``cell``, its ``size`` and its ``first`` record id. A cell that
+    borrows nothing is also linked to itself.
     """
-    cells = members.groupBy("key", "width", "cell").agg(
+    cells = members.groupBy("key", "subset", "width", "cell").agg(
         F.count("*").alias("size"), F.min("id").alias("first")
     )
     end = F.struct("cell", "size", "first")
     return (
-        cells.select("key", "width", end.alias("a"))
+        cells.select("key", "subset", "width", end.alias("a"))
         .join(cells.select("key", end.alias("b")), "key")
         .where("a.cell.borrowed & b.cell.borrowed = 0")
         .where("a.cell < b.cell OR (a.cell = b.cell AND a.size > 1)")
@@ -149,27 +152,47 @@ def spanning_edges(members: DataFrame, links: DataFrame, *by: str) -> DataFrame:
 
 
 def linked_pairs(
-    members: DataFrame, links: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
+    records: DataFrame,
+    members: DataFrame,
+    links: DataFrame,
+    fields: Mapping[str, Threshold],
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """The distinct pairs ``(id_a, id_b)`` that the links stand for, the smaller id first.
+    """Each pair that the links stand for, once, as records ``a`` and ``b``, smaller id first.
 
-    A large link is cut into a grid of tiles, so no task lists more than a bounded share of it.
+    A large link is cut into a grid of tiles, so no task lists more than a bounded share of it. A
+    pair may be linked on several subsets, which must be of one width; only the subset of its first
+    agreeing fields reports it. So the pairs, which can far outnumber the records, are not shuffled.
     """
     rows, columns = (slice_count(F.col(size), rows_per_slice) for size in ("a.size", "b.size"))
-    linked = members.drop("width").join(_ends(links), ["key", "cell"])
-    link = ["key", F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b")]
+    linked = (
+        members.select("id", "key", "cell")
+        .join(_ends(links), ["key", "cell"])
+        .join(records.select("id", F.struct("*").alias("record")), "id")
+        .selectExpr("*", "(a.cell AS a, b.cell AS b) AS cells", "a.cell = b.cell AS is_loop")
+    )
     left = linked.where("is_a").select(
-        *link, own_slice(rows, "id").alias("row"), every_slice(columns).alias("column"), "id"
+        "key",
+        "cells",
+        own_slice(rows, "id").alias("row"),
+        every_slice(columns).alias("column"),
+        "record",
+        "subset",
+        "is_loop",
     )
     right = linked.where("NOT is_a").select(
-        *link,
+        "key",
+        "cells",
         every_slice(rows).alias("row"),
         own_slice(columns, "id").alias("column"),
-        F.col("id").alias("other"),
+        F.col("record").alias("other"),
     )
-    return (
-        join_slices(left, right, ["key", "cell_a", "cell_b", "row", "column"])
-        .where("cell_a != cell_b OR id < other")
-        .selectExpr("least(id, other) AS id_a", "greatest(id, other) AS id_b")
-        .distinct()
+    pairs = join_slices(left, right, ["key", "cells", "row", "column"])
+    for bit, (name, rule) in enumerate(fields.items()):
+        is_passed_over = F.expr(f"subset > {2**bit} AND subset & {2**bit} = 0")
+        agrees = rule.agree(F.col(f"record.{name}"), F.col(f"other.{name}"))
+        pairs = pairs.where(~(is_passed_over & agrees))
+    return pairs.where("NOT is_loop OR record.id < other.id").selectExpr(
+        "if(record.id < other.id, record, other) AS a",
+        "if(record.id < other.id, other, record) AS b",
     )

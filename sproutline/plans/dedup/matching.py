@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sproutline.functions.numbers import constant_array
+from sproutline.functions.numbers import constant_array, total
 from sproutline.functions.similarity import Threshold
 from sproutline.functions.text import or_empty, title_case
 from sproutline.operators import linkage
@@ -133,18 +133,23 @@ def matches(people: DataFrame, *scores: int) -> tuple[DataFrame, DataFrame]:
     return members, materialize(links)
 
 
-def compare(pairs: DataFrame, people: DataFrame, *carried: str) -> DataFrame:
-    """Add both records, as structs ``a`` and ``b``, a flag for each field and the ``score``."""
-    for side in "ab":
-        record = people.select(F.struct("id", *IDENTITY_FIELDS, *carried).alias(side))
-        pairs = pairs.join(record, F.expr(f"id_{side} = {side}.id"))
-    flags = {
-        f"{name}_agrees": threshold.agree(F.col(f"a.{name}"), F.col(f"b.{name}"))
-        for name, threshold in IDENTITY_FIELDS.items()
-    }
-    score = F.expr(" + ".join(f"int({flag})" for flag in flags))
-    named = pairs.withColumnsRenamed({"id_a": "child_id_a", "id_b": "child_id_b"})
-    return named.withColumns(flags).withColumn("score", score)
+def agrees(name: str) -> Column:
+    """Whether the records ``a`` and ``b`` agree on an identity field."""
+    return IDENTITY_FIELDS[name].agree(F.col(f"a.{name}"), F.col(f"b.{name}"))
+
+
+def scored_pairs(
+    people: DataFrame, members: DataFrame, links: DataFrame, *carried: str
+) -> DataFrame:
+    """The pairs of links with one score: records ``a`` and ``b``, ids, flags and full score."""
+    records = people.select("id", *IDENTITY_FIELDS, *carried)
+    flags = [f"{name}_agrees" for name in IDENTITY_FIELDS]
+    return (
+        linkage.linked_pairs(records, members, links, TEXT_FIELDS)
+        .selectExpr("*", "a.id AS child_id_a", "b.id AS child_id_b")
+        .withColumns(dict(zip(flags, map(agrees, IDENTITY_FIELDS))))
+        .withColumn("score", total(F.col(flag).cast("int") for flag in flags))
+    )
 
 
 def by_birthdate(edges: DataFrame) -> DataFrame:

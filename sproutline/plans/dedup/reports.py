@@ -38,8 +38,7 @@ def candidate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_pairs(spark: SparkSession, data_dir: str, threshold: int = MATCH_SCORE) -> DataFrame:
     """List the candidate pairs that reach the threshold, with the fields they agree on."""
     people = prepare(identities(Tables(spark, data_dir)))
-    pairs = linkage.linked_pairs(*matching.matches(people, threshold))
-    return matching.compare(pairs, people).drop("a", "b")
+    return matching.scored_pairs(people, *matching.matches(people, threshold)).drop("a", "b")
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +127,12 @@ def missed_duplicates(spark: SparkSession, data_dir: str, score: int = MISSED_SC
     members = matching.filed(placed, "next_birthdate")
     links = (
         matching.with_score(linkage.link_cells(members))
-        .where(F.col("score") >= score)
+        .where(F.col("score") == score)
         .where("a.cell.birthdate != b.cell.birthdate OR a.cell.birthdate = ''")
         .where("NOT a.cell.next_birthdate <=> b.cell.birthdate")
     )
-    pairs = linkage.linked_pairs(members, materialize(links))
-    return matching.compare(pairs, people).select("child_id_a", "child_id_b", "score")
+    pairs = matching.scored_pairs(people, members, materialize(links))
+    return pairs.select("child_id_a", "child_id_b", "score")
 
 
 def doubtful_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +142,15 @@ def doubtful_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     name disagrees with its original's; two pupil numbers that disagree make the case stronger.
     """
     people = prepare(identities(Tables(spark, data_dir)))
-    duplicates = matching.originals(people).where("child_id != original_id")
-    compared = matching.compare(
-        duplicates.selectExpr("original_id AS id_a", "child_id AS id_b"), people
-    )
+    compared = matching.originals(people).where("child_id != original_id")
+    for side, key in (("a", "original_id"), ("b", "child_id")):
+        record = people.select(F.col("id").alias(key), F.struct("first_name", "sasid").alias(side))
+        compared = compared.join(record, key)
 
     def conflicts(name: str) -> Column:
-        return F.expr(f"count_if(a.{name} != '' AND b.{name} != '' AND NOT {name}_agrees)")
+        return F.count_if(F.expr(f"a.{name} != '' AND b.{name} != ''") & ~matching.agrees(name))
 
-    groups = compared.groupBy(F.col("a.id").alias("original_id")).agg(
+    groups = compared.groupBy("original_id").agg(
         (F.count("*") + 1).alias("records"),
         conflicts("first_name").alias("other_first_names"),
         conflicts("sasid").alias("other_sasids"),

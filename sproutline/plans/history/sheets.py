@@ -130,7 +130,7 @@ def readings(cells: DataFrame) -> DataFrame:
 
     A blank or a dash means none. ``enrollments`` is null where ``cell_text`` cannot be read.
     """
-    dated = periods(cells).where(F.col("year").isNotNull()).drop("layout")
+    dated = periods(cells.where("col_no = 0")).where(F.col("year").isNotNull()).drop("layout")
     columns = data_columns(cells).join(dated, "file_name")
     grid = look_up(_town_rows(cells), columns, SHEET, "inner").where("row_no > settings_row")
     # Cells compress so well that their file size would pass millions of them for a broadcast.

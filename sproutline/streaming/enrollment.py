@@ -96,7 +96,7 @@ def _new_matches(people: DataFrame) -> DataFrame:
     )
     members = matching.filed(placed, "is_new")
     links = materialize(linkage.link_cells(members).where("a.cell.is_new OR b.cell.is_new"))
-    return matching.compare(linkage.linked_pairs(members, links), people, "entered_at").selectExpr(
+    return matching.scored_pairs(people, members, links, "entered_at").selectExpr(
         "if(a.entered_at > b.entered_at, a.id, b.id) AS child_id",
         "if(a.entered_at > b.entered_at, b.id, a.id) AS earlier_child_id",
         "score",

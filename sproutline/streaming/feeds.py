@@ -58,7 +58,7 @@ def geocode_match_rate(
 ) -> DataFrame:
     """Watch the geocoder's daily match rate, counting each record once however late it repeats.
 
-    That takes one entry of state per record, so a cluster should use the RocksDB state store.
+    That takes one entry of state per record, which ``build_session`` keeps on disk in RocksDB.
     """
     records = Tables(spark, data_dir).stream("feed_records", files_per_batch)
     outcome = F.col("outcome")

@@ -83,8 +83,9 @@ def test_match_pairs_are_all_found(spark, crowd_dir, all_pairs):
 
 def test_pairs_are_whole_when_links_are_cut_into_tiles(spark, crowd_dir, all_pairs):
     people = matching.prepare(matching.identities(Tables(spark, crowd_dir)))
-    pairs = linkage.linked_pairs(*matching.matches(people, 2), rows_per_slice=2)
-    assert rows_of(pairs) == matched(all_pairs, 2)
+    members, links = matching.matches(people, 2)
+    pairs = linkage.linked_pairs(people, members, links, matching.TEXT_FIELDS, rows_per_slice=2)
+    assert rows_of(pairs, "a.id", "b.id") == matched(all_pairs, 2)
 
 
 def test_scores_are_counted_exactly_without_listing_pairs(spark, crowd_dir, all_pairs):
