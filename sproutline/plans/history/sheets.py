@@ -95,8 +95,10 @@ def data_columns(cells: DataFrame) -> DataFrame:
     """
     text, row, settings_row = F.col("cell_text"), F.col("row_no"), F.col("settings_row")
     is_setting = row == settings_row
-    in_header = row.between(settings_row - 1, settings_row) & (trim(text) != "")
-    header_cells = look_up(_right_of_towns(cells), headers(cells), SHEET, "inner").where(in_header)
+    both_rows = F.explode(F.array(settings_row - 1, settings_row))
+    header_rows = headers(cells).withColumn("row_no", both_rows)
+    written = _right_of_towns(cells).where(trim(text) != "")
+    header_cells = written.join(header_rows, [*SHEET, "row_no"])
     leftwards = Window.partitionBy(*SHEET).orderBy("col_no")
     regulation = F.last(F.when(~is_setting, text), ignorenulls=True).over(leftwards)
     if_total = F.when(text.contains(TOTAL), TOTAL)
