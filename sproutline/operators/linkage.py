@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions.similarity import Threshold
@@ -35,12 +35,31 @@ from sproutline.operators.similarity_join import similar_texts
 from sproutline.sources.storage import materialize
 
 
+def _value_spellings(values: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
+    """The ``spellings`` of each value that is not just spelled as itself.
+
+    Borrowing only upwards keeps the lists short: a typo borrows its name, but a common name does
+    not borrow its many typos. And values that agree with exactly the same values, as the typos of
+    a long name do, cannot be told apart: they all take the spellings of the most frequent one.
+    """
+    uses = materialize(values.groupBy("field", "text").agg(F.count("*").alias("uses")))
+    above = "if((other.uses, other.text) > (uses, text), other.text, NULL)"
+    circles = similar_texts(uses, uses, fields).groupBy("field", "text", "uses").agg(
+        F.expr(f"array(text) || collect_list({above}) AS spellings"),
+        F.expr("greatest(text, max(other.text)) AS last_of_circle"),
+        F.expr("xxhash64(text) ^ bit_xor(xxhash64(other.text)) AS hash_of_circle"),
+    )
+    alike = Window.partitionBy("field", "last_of_circle", "hash_of_circle")
+    shared = F.first("spellings").over(alike.orderBy(F.desc("uses"), F.desc("text")))
+    respelled = circles.select("field", "text", shared.alias("spellings"))
+    return respelled.where("spellings != array(text)")
+
+
 def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
     """Add ``<field>_spellings`` for each field, and save the records for the passes that follow.
 
-    Such an array holds empty text, for leaving the field out, then the value if there is one, then
-    what it borrows. Borrowing only upwards keeps it short: a typo borrows its name, but a common
-    name does not borrow its many typos. Records have a unique ``id``.
+    Such an array holds empty text, for leaving the field out, then the value's own spelling if
+    there is a value, then those it borrows. Records have a unique ``id``.
     """
     records = materialize(records)
     fuzzy = [
@@ -48,25 +67,19 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
         for name, rule in fields.items()
     ]
     values = records.select("id", *fuzzy).unpivot("id", None, "field", "text").dropna()
-    uses = materialize(values.groupBy("field", "text").agg(F.count("*").alias("uses")))
-    upwards = (
-        similar_texts(uses, uses, fields)
-        .where("(other.uses, other.text) > (uses, text)")
-        .groupBy("field", "text")
-        .agg(F.collect_list("other.text").alias("others"))
-    )
-    borrowed = (
-        look_up(values, upwards, ["field", "text"], "inner")
+    respelled = (
+        look_up(values, _value_spellings(values, fields), ["field", "text"], "inner")
         .groupBy("id")
-        .agg(F.expr("map_from_entries(collect_list((field, others))) AS borrowed"))
+        .agg(F.expr("map_from_entries(collect_list((field, spellings))) AS respelled"))
     )
     spellings = [
-        f"array_union(array('', {name}), ifnull(borrowed['{name}'], array())) AS {name}_spellings"
+        f"array_union(array(''), ifnull(respelled['{name}'], array({name}))) AS {name}_spellings"
         for name in fields
     ]
-    return materialize(
-        records.join(borrowed, "id", "left").selectExpr(*records.columns, *spellings)
-    )
+    # Dealt out by id, so that records with many spellings do not end up in the same task.
+    dealt = records.repartition(max(records.rdd.getNumPartitions(), 1), "id")
+    joined = dealt.join(respelled, "id", "left")
+    return materialize(joined.selectExpr(*records.columns, *spellings))
 
 
 def _all_memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:

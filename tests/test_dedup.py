@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sproutline.operators import linkage
 from sproutline.plans.dedup import jobs, matching, reports
 from sproutline.plans.survey.reports import child_links
-from sproutline.sources.tables import Tables
+from sproutline.sources.tables import Tables, small_table
 from tests import brute_force
 from tests.support import read_csv_output, rows_of, write_tables
 
@@ -162,6 +162,14 @@ def test_a_third_of_all_records_being_one_child_costs_no_pairs(spark, tmp_path):
     assert rows_of(linked) == [("c000000", 3, copies)]
 
 
+def test_the_many_typos_of_a_long_name_share_one_spelling(spark):
+    name = "Abercrombie-Smith"
+    typos = {name[:at] + letter + name[at + 1 :] for at in range(len(name)) for letter in "uvwxyz"}
+    records = small_table(spark, enumerate([name, name, *typos]), "id int, name string")
+    spelled = linkage.with_spellings(records, {"name": matching.WORDING})
+    assert rows_of(spelled.select("name_spellings").distinct()) == [(["", name],)]
+
+
 def test_records_can_come_from_a_csv_file(spark, empty_dir, tmp_path):
     source = tmp_path / "children.csv"
     source.write_bytes(
