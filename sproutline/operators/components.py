@@ -17,19 +17,25 @@ from sproutline.sources.storage import materialize
 _BATCHES_AT_ONCE = 100
 
 
+def star_edges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect the same nodes: each node to the smallest that it reaches."""
+    codes, nodes = pd.factorize(np.concatenate([left, right]), sort=True)
+    ends = codes.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while ((roots := root[ends])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[moved], nodes[root[moved]]
+
+
 def _merge_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace a task's edges by stars, as a partial aggregate shrinks rows before a shuffle."""
     for some in batched(batches, _BATCHES_AT_ONCE):
         edges = pd.concat(some)
-        codes, nodes = pd.factorize(pd.concat([edges["node"], edges["parent"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ((roots := root[ends])[0] != roots[1]).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        moved = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pd.DataFrame({"node": nodes[moved], "parent": nodes[root[moved]]})
+        nodes, parents = star_edges(edges["node"].to_numpy(), edges["parent"].to_numpy())
+        yield pd.DataFrame({"node": nodes, "parent": parents})
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEYS = 1_000
 ROWS_PER_SLICE = 500
 
 
@@ -63,16 +62,11 @@ def salted_join(
     """An inner join for keys that repeat on both sides.
 
     Adaptive execution measures skew by input bytes and misses a key whose output is the large
-    part. Here the hottest keys of ``left`` are cut into slices that join in separate tasks. Only
-    ``HOT_KEYS`` of them are listed, which bounds the broadcast; any other key holds less than
-    that fraction of the rows and is joined whole.
+    part. Here every key with many rows in ``left`` is cut into slices that join in separate tasks.
     """
     sizes = left.groupBy(key).count().where(F.col("count") > rows_per_slice)
-    hottest = sizes.orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot = F.broadcast(
-        hottest.select(key, slice_count(F.col("count"), rows_per_slice).alias("_cut"))
-    )
+    hot = sizes.select(key, slice_count(F.col("count"), rows_per_slice).alias("_cut"))
     slices = F.coalesce("_cut", F.lit(1))
-    cut = left.join(hot, key, "left").withColumn("_slice", own_slice(slices, *left.columns))
-    copied = right.join(hot, key, "left").withColumn("_slice", every_slice(slices))
+    cut = look_up(left, hot, key).withColumn("_slice", own_slice(slices, *left.columns))
+    copied = look_up(right, hot, key).withColumn("_slice", every_slice(slices))
     return join_slices(cut.drop("_cut"), copied.drop("_cut"), [key, "_slice"]).drop("_slice")

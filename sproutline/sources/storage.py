@@ -5,13 +5,18 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder of the innermost open ``scratch_scope``.
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -73,8 +78,27 @@ def _run_folder(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, which lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which lasts until its scope or the application ends."""
+    parent = _SCOPE.get() or _run_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and intermediates that are made inside, on leaving."""
+    folder = scratch_folder(spark, "scope")
+    token = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
+def _saved(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -83,7 +107,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the table has
     a known size for join planning, and later steps read only the columns they need.
     """
+    return _saved(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but laid out so that grouping or joining by ``key`` moves no rows.
+
+    Each task writes a file per bucket that it has rows for, so this suits few and large rows.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    name = f"sproutline_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "step"))
+    try:
+        return spark.table(name)
+    finally:
+        # The frame knows its files and buckets by now, and an external table leaves them behind.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def keeps_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame save its result and remove its other intermediates."""
+
+    @functools.wraps(step)
+    def tidy(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "step")
+        with scratch_scope(rows.sparkSession):
+            return _saved(step(rows, *arguments, **options), folder)
+
+    return tidy

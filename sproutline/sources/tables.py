@@ -94,6 +94,19 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file, or the files that land in a folder, as a stream."""
+    # By default a file that is dated a week before the newest one would be skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a glob the path may be a single file as well as a directory.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables in a folder, each a Parquet file or directory called ``<name>.parquet``."""
@@ -121,12 +134,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""
-        # By default a file that is dated a week before the newest one would be skipped.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a glob the path may be a single file as well as a directory.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return stream_files(self.spark, self.path(name), SCHEMAS[name], files_per_batch)
 
     def check_schemas(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Fail unless the stored tables have every declared column in its declared type."""

@@ -8,9 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sproutline.sources.storage import read_if_any
+from sproutline.session import changed_settings
+from sproutline.sources.storage import read_if_any, scratch_scope
 from sproutline.sources.tables import as_struct
 
+# Keyed state lives on disk, under one memory budget per executor however many keys there are.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def catch_up(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -18,10 +28,17 @@ def catch_up(
     """Hand each batch that has landed since the last run to ``handle``, then stop.
 
     Progress is kept under ``folder``, beside the table it belongs to. After a stop the last batch
-    may be handed over again under the same number, so ``handle`` must be safe to repeat.
+    may be handed over again under the same number, so ``handle`` must be safe to repeat. The
+    intermediates that it saves last only as long as their batch.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(rows, batch)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
+    with changed_settings(stream.sparkSession, STATE_ON_DISK):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:
