@@ -36,13 +36,37 @@ def read_if_any(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a small file; empty if there is no such file."""
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of a file, or of each file in and below a folder, even those that Spark skips."""
+    system, location = _locate(spark, path)
+    listing, sizes = system.listFiles(location, True), {}
+    while listing.hasNext():
+        status = listing.next()
+        sizes[status.getPath().toString()] = status.getLen()
+    return sizes
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as ``file_sizes`` begins the names below it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    ends = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
+def read_start(spark: SparkSession, path: str, size: int = 2**20) -> bytes:
+    """The first bytes of a file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return ""
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(size))
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is no such file."""
+    return read_start(spark, path).decode() if exists(spark, path) else ""
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
