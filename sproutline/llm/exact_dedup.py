@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from sproutline.llm.corpus import only_ids, texts_of, with_text
 from sproutline.operators.joins import look_up
+from sproutline.sources.batch_log import BatchLog
 from sproutline.sources.storage import keeps_only_its_result, materialize, scratch_folder
 from sproutline.sources.tables import stream_files
-from sproutline.streaming.runner import BatchLog, catch_up
+from sproutline.streaming.runner import catch_up
 
 _DOCUMENTS = "doc_id bigint, text string"
 # ``variant`` is empty unless the text differs from its witness's; then it holds that whole text.

@@ -88,9 +88,9 @@ def sample_features(
     return Features(bounds, columns, flatten(sample["counts"])[0]), sample["label"].to_pylist()
 
 
-def calibration_rows(labels: np.ndarray, every: int = 5) -> np.ndarray:
-    """Mark every fifth row of each label, to calibrate scores on rows that were not fitted."""
-    marked = np.zeros(len(labels), bool)
+def folds_of(labels: np.ndarray, count: int) -> np.ndarray:
+    """Deal the rows of each label out to ``count`` folds in turn, for calibrating on unseen rows."""
+    folds = np.zeros(len(labels), int)
     for label in np.unique(labels):
-        marked[np.flatnonzero(labels == label)[every - 1 :: every]] = True
-    return marked
+        folds[labels == label] = np.arange((labels == label).sum()) % count
+    return folds

@@ -17,7 +17,7 @@ from sproutline.llm.features import (
     BATCH_BYTES,
     Features,
     Tokens,
-    calibration_rows,
+    folds_of,
     ngram_features,
     sample_features,
 )
@@ -95,12 +95,12 @@ def _tf_idf(features: Features, idf: np.ndarray) -> np.ndarray:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The temperature with the least log loss, found by bisection as the loss has one minimum.
 
-    Targets are smoothed by one made-up case per class, so a faultless model stays short of certain.
+    Targets are smoothed by a tenth of a case per class, so a faultless model stays short of certain.
     """
     if not len(labels):
         return 1.0
     rows, classes = logits.shape
-    targets = (rows * np.eye(classes)[labels] + 1) / (rows + classes)
+    targets = (rows * np.eye(classes)[labels] + 0.1) / (rows + 0.1 * classes)
     low, high = 1e-3, 1e3
     for _ in range(40):
         middle = (low * high) ** 0.5
@@ -133,7 +133,7 @@ def fit_languages(
     idf = (1 + np.log((1 + len(labels)) / (1 + holders))).astype(np.float32)
     values = _tf_idf(features, idf)
     examples = [(features.columns[at], values[at], one) for at, one in zip(features.rows(), labels)]
-    held = calibration_rows(labels)
+    held = folds_of(labels, 5) == 4
     weights = learner.fit([examples[row] for row in np.flatnonzero(~held)], len(languages))
     logits = [examples[row][1] @ weights[examples[row][0]] for row in np.flatnonzero(held)]
     temperature = fit_temperature(np.array(logits, float), labels[held])

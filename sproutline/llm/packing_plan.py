@@ -15,6 +15,9 @@ import numpy as np
 # The lengths in one sequence, and how many such sequences there are.
 Pattern = tuple[tuple[int, ...], int]
 
+# Pieces above each of these shares of a sequence are settled in turn, as long ones have least choice.
+_WAVES = (3 / 4, 1 / 2, 1 / 3, 0)
+
 
 class _Complements:
     """A hash index from a sum to the one, two or three lengths in stock that add up to it.
@@ -47,23 +50,23 @@ class _Complements:
         return np.concatenate(found)
 
 
-def _exact_fills(stock: np.ndarray, capacity: int) -> Iterator[Pattern]:
-    """Take full sequences out of ``stock``: a long piece with one complement, then two, then three.
+def _exact_fills(index: _Complements, capacity: int, size: int, above: float) -> Iterator[Pattern]:
+    """Take full sequences out of stock: a piece ``above`` some length, and ``size`` complements.
 
-    Of several combinations the most plentiful goes first, which spares the scarce lengths.
+    The most plentiful combination goes first, which spares the scarce lengths, and of equals the
+    most even one, which spares the short.
     """
-    complements = _Complements(stock)
-    for size in (1, 2, 3):
-        for anchor in np.flatnonzero(stock[:capacity])[::-1]:
-            while stock[anchor] and anchor * (size + 1) >= capacity:
-                options = np.insert(complements.of(capacity - anchor, size), 0, anchor, axis=1)
-                uses = (options[:, :, None] == options[:, None, :]).sum(axis=2)
-                available = (stock[options] // uses).min(axis=1)
-                if not available.any():
-                    break
-                best = available.argmax()
-                np.subtract.at(stock, options[best], available[best])
-                yield tuple(options[best].tolist()), int(available[best])
+    stock = index.stock
+    for anchor in np.flatnonzero(stock[:capacity])[::-1]:
+        while stock[anchor] and anchor > above and anchor * (size + 1) >= capacity:
+            options = np.insert(index.of(capacity - anchor, size), 0, anchor, axis=1)[::-1]
+            uses = (options[:, :, None] == options[:, None, :]).sum(axis=2)
+            available = (stock[options] // uses).min(axis=1)
+            if not available.any():
+                break
+            best = available.argmax()
+            np.subtract.at(stock, options[best], available[best])
+            yield tuple(options[best].tolist()), int(available[best])
 
 
 def _best_fits(stock: np.ndarray, capacity: int) -> list[Pattern]:
@@ -83,12 +86,30 @@ def _best_fits(stock: np.ndarray, capacity: int) -> list[Pattern]:
     return [(lengths, count) for _, lengths, count in groups]
 
 
+def _plan(stock: np.ndarray, capacity: int, sizes: tuple[int, ...]) -> list[Pattern]:
+    index = _Complements(stock)
+    patterns = list(_exact_fills(index, capacity, 1, above=0))
+    for share in _WAVES:
+        for size in sizes:
+            patterns += _exact_fills(index, capacity, size, share * capacity)
+        for lengths, count in _best_fits(stock, capacity):
+            if lengths[0] > share * capacity:
+                np.subtract.at(stock, list(lengths), count)
+                patterns.append((lengths, count))
+    return patterns
+
+
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly the pieces of ``histogram``, which counts them by length."""
+    """Patterns that hold exactly the pieces of ``histogram``, which counts them by length.
+
+    Gaps are filled exactly by single complements, then by pairs and triples, and the residue by
+    best fit. Among few pieces, pairs and triples can use up the short ones that the residue would
+    have needed, so the plan with single complements only is taken if it is the smaller.
+    """
     stock = np.zeros(capacity + 1, np.int64)
     stock[list(histogram)] = list(histogram.values())
-    full = list(_exact_fills(stock, capacity))
-    return full + _best_fits(stock, capacity)
+    plans = [_plan(stock.copy(), capacity, sizes) for sizes in ((2, 3), ())]
+    return min(plans, key=lambda patterns: sum(count for _, count in patterns))
 
 
 def slot_runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:

@@ -32,7 +32,7 @@ from sproutline.llm.features import (
     BATCH_BYTES,
     Features,
     Tokens,
-    calibration_rows,
+    folds_of,
     ngram_features,
     sample_features,
 )
@@ -41,6 +41,7 @@ from sproutline.sources.storage import scratch_scope
 # This bounds the weights, which are broadcast, to 4 MB.
 _FEATURE_BITS = 20
 _STRETCH_WORDS = 8
+_FOLDS = 4
 
 # The kinds of byte that make up a word's shape: each mark is one, and all bytes not listed are one.
 _KINDS = (string.ascii_uppercase, string.digits, "\n", *string.punctuation)
@@ -141,11 +142,12 @@ def fit_hinge(
 
 
 def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and shift that turn margins into probabilities (Platt 1999), by Newton's method."""
+    """The slope and shift that turn margins into probabilities (Platt 1999), by Newton's method.
+
+    Targets are smoothed by a tenth of a case per class, so a faultless model stays short of certain.
+    """
     good, bad = labels.sum(), len(labels) - labels.sum()
-    if not (good and bad):
-        return 1.0, 0.0
-    targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+    targets = np.where(labels == 1, (good + 0.1) / (good + 0.2), 0.1 / (bad + 0.2))
     inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
     for _ in range(50):
         chances = _logistic(inputs @ line)
@@ -159,9 +161,10 @@ def fit_quality(
 ) -> QualityModel:
     """Learn ``labels.quality`` from the texts of at most ``sample_rows`` labelled documents.
 
-    A fifth of them calibrate the scores. Labels other than 0 and 1, and labels without a document,
-    are ignored; of two labels for one document the higher counts. With no labels every score is
-    one half, and with one class only, every score leans to that class.
+    Several machines each leave out one fold, on which the scores are calibrated, and the model is
+    their mean. Labels other than 0 and 1, and labels without a document, are ignored; of two for
+    one document the higher counts. If a class has too few rows for the folds, nothing is
+    calibrated: without labels every score is one half, and with one class it leans that way.
     """
     texts = texts_of(docs)
     labels = one_row_per_id(labels.where(F.col("quality").isin(0, 1)), "doc_id", "quality")
@@ -169,15 +172,21 @@ def fit_quality(
     with scratch_scope(docs.sparkSession):
         features, marks = sample_features(texts, labels, _indicators, sample_rows, seed)
     marks = np.array(marks, int)
-    held = calibration_rows(marks)
-    rows = [features.columns[at] for at, is_held in zip(features.rows(), held) if not is_held]
-
-    ratios = log_count_ratios(rows, marks[~held], 2**_FEATURE_BITS)
-    weights, bias = fit_hinge(rows, marks[~held], ratios, cost, seed)
-    effects = (weights * ratios).astype(np.float32)
-    margins = bias + list_sums(effects[features.columns], features.bounds).astype(float)
-    slope, shift = fit_sigmoid(margins[held], marks[held])
-    return QualityModel(slope * effects, slope * bias + shift)
+    rows = [features.columns[at] for at in features.rows()]
+
+    def fit(chosen: np.ndarray) -> tuple[np.ndarray, float]:
+        own = [rows[row] for row in chosen]
+        ratios = log_count_ratios(own, marks[chosen], 2**_FEATURE_BITS)
+        weights, bias = fit_hinge(own, marks[chosen], ratios, cost, seed)
+        return (weights * ratios).astype(np.float32), bias
+
+    if np.bincount(marks, minlength=2).min() < _FOLDS:
+        return QualityModel(*fit(np.arange(len(rows))))
+    folds = folds_of(marks, _FOLDS)
+    effects, biases = zip(*[fit(np.flatnonzero(folds != fold)) for fold in range(_FOLDS)])
+    margins = [biases[fold] + effects[fold][columns].sum() for columns, fold in zip(rows, folds)]
+    slope, shift = fit_sigmoid(np.array(margins, float), marks)
+    return QualityModel(slope * np.mean(effects, axis=0), slope * np.mean(biases) + shift)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
