@@ -63,10 +63,8 @@ def update_mapping(table: KeyedTable, current: DataFrame) -> DataFrame:
         END"""
     )
     changes = materialize(current.join(earlier, "child_id", "full").withColumn("change", change))
-    table.upsert(
-        changes.where("change IN ('new', 'moved')").select("child_id", "original_id"),
-        cleared=changes.where("change = 'gone'"),
-    )
+    if not changes.where("change != 'same'").isEmpty():
+        table.upsert(changes.where("change IN ('new', 'moved')"), changes.where("change = 'gone'"))
     return changes.where("change != 'gone'")
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import look_up
-from sproutline.operators.latest import as_known_at, latest_per_key, undeleted
+from sproutline.operators.latest import latest_per_key, undeleted
 from sproutline.plans.enrollment.students import (
     DETERMINATION_ORDER,
     FIRST_MONTH,
     LAST_MONTH,
     TRUSTED_SOURCES,
+    as_they_stood,
     calendar,
     families_with_income,
     student_months,
@@ -75,8 +76,7 @@ def students_as_known(
 ) -> DataFrame:
     """Show how late entries and deletions have changed a month since it was pulled at ``as_of``."""
     tables = Tables(spark, data_dir)
-    changing = ("fundings", "enrollments", "children", "families", "income_determinations")
-    earlier = tables.replace(**{name: as_known_at(tables[name], as_of) for name in changing})
+    earlier = as_they_stood(tables, as_of)
 
     def pull(source: Tables, label: str) -> DataFrame:
         return student_months(source, month, month).selectExpr(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import detached, look_up
-from sproutline.operators.latest import latest_per_key, undeleted
+from sproutline.operators.latest import as_known_at, latest_per_key, undeleted
 from sproutline.operators.partitions import spread
 from sproutline.sources.tables import Tables
 
@@ -119,8 +119,25 @@ def calendar(first_month: date, last_month: date) -> Column:
     return F.filter("periods", is_wanted)
 
 
+def enrolled_stays(tables: Tables, families: DataFrame) -> DataFrame:
+    """Each undeleted enrollment with its site, its undeleted child and one of the ``families``."""
+    children = undeleted(tables["children"]).drop("organization_id", "entered_at")
+    return (
+        undeleted(tables["enrollments"])
+        .drop("entered_at")
+        .join(look_up(children, families, "family_id", "inner"), "child_id")
+        .join(tables["sites"], "site_id")
+    )
+
+
+def as_they_stood(tables: Tables, moment: datetime) -> Tables:
+    """The enrollment tables without the entries and deletions that came after a moment."""
+    changing = ("fundings", "enrollments", "children", "families", "income_determinations")
+    return tables.replace(**{name: as_known_at(tables[name], moment) for name in changing})
+
+
 def funded_months(
-    tables: Tables, families: DataFrame, first_month: date, last_month: date
+    tables: Tables, stays: DataFrame, first_month: date, last_month: date
 ) -> DataFrame:
     """Each funding with everything it refers to, once for every month in which it was in force.
 
@@ -133,13 +150,6 @@ def funded_months(
         return (first_period <= end) & (last_period.isNull() | (last_period >= start))
 
     fundings = undeleted(tables["fundings"]).where(in_force(first_month, last_month))
-    children = undeleted(tables["children"]).drop("organization_id", "entered_at")
-    stays = (
-        undeleted(tables["enrollments"])
-        .drop("entered_at")
-        .join(look_up(children, families, "family_id", "inner"), "child_id")
-        .join(tables["sites"], "site_id")
-    )
     spaces = tables["funding_spaces"].select(
         "funding_space_id",
         "funding_source",
@@ -186,7 +196,8 @@ def student_months(
         "family_income": "if(foster = 'Yes', 0D, income)",
         "family_income_not_disclosed": "income_not_disclosed",
     }
-    rows = funded_months(tables, families_with_income(tables), first_month, last_month)
+    stays = enrolled_stays(tables, families_with_income(tables))
+    rows = funded_months(tables, stays, first_month, last_month)
     return rows.selectExpr(*[f"{sources.get(name, name)} AS {name}" for name in STUDENT_COLUMNS])
 
 

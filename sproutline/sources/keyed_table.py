@@ -1,28 +1,30 @@
-"""Upserts into plain Parquet that can be stopped at any point and repeated."""
+"""Upserts into plain Parquet that cost the size of the change, and can be stopped and repeated."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from sproutline.operators.joins import look_up
 from sproutline.operators.latest import latest_per_key
-from sproutline.sources.outputs import replace_partitions
-from sproutline.sources.storage import exists, materialize, read_if_any, read_marker, write_marker
+from sproutline.sources.batch_log import BatchLog
+from sproutline.sources.storage import read_marker, write_marker
 from sproutline.sources.tables import as_struct
 
 
 class KeyedTable:
-    """A Parquet table under ``<folder>/rows``, partitioned by a hash of its key.
+    """A log whose first batch is the whole table and whose later ones are changes to it.
 
-    A change rewrites only the buckets that its keys fall into. Their new content is staged in
-    full first, and a swap that was cut short is finished by whoever uses the table next. There
-    may be one writer at a time.
+    Changes are applied when the table is read. After ``most_changes`` of them the table is written
+    whole into a second log, and the two logs take turns. A batch counts only once a marker names
+    it, so a write that is cut short at any point leaves the table as it was. There may be one
+    writer at a time.
 
-    ``buckets`` is fixed by the first write; it defaults to the number of the cluster's cores.
+    Without an ``order`` a key has the rows that were last given for it. With one, it has the one
+    row that is greatest by that order, whenever it came.
     """
 
     def __init__(
@@ -31,84 +33,74 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        buckets: int | None = None,
+        order: Sequence[str] = (),
+        most_changes: int = 50,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = as_struct(schema)
         self.keys = list(keys)
-        fixed = read_marker(spark, f"{folder}/buckets")
-        self.buckets = int(fixed or buckets or spark.sparkContext.defaultParallelism)
+        self.order = list(order)
+        self.most_changes = most_changes
 
     def exists(self) -> bool:
-        return exists(self.spark, f"{self.folder}/rows")
+        return max(self._markers()) != ()
 
     def read(self) -> DataFrame:
-        """The stored rows. The frame is good until the next change."""
-        return self._stored().drop("bucket")
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Set the buckets that ``changes`` touch to ``combine(their rows, changes)``.
-
-        ``combine`` must give the same result if it is applied again to its own output.
-        """
-        if not self.exists():
-            write_marker(self.spark, f"{self.folder}/buckets", str(self.buckets))
-            first_rows = self._with_bucket(combine(self.read(), changes))
-            replace_partitions(first_rows, f"{self.folder}/rows", "bucket")
-            return
-        changes = materialize(changes)
-        touched = self._buckets_of(changes)
-        if touched:
-            merged = self._with_bucket(combine(self._in_buckets(touched), changes))
-            merged.write.parquet(f"{self.folder}/staged", mode="overwrite")
-            write_marker(self.spark, f"{self.folder}/pending", json.dumps(touched))
-            self._finish_swap()
-
-    def keep_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Upsert, keeping for each key the row that is greatest by ``order``, stored or new."""
-        self.merge(
-            rows, lambda stored, new: latest_per_key(stored.unionByName(new), self.keys, order)
-        )
+        """The stored rows. The frame stays good while the next change is written."""
+        turn, last = max(self._markers()) or (0, -1)
+        log = self._log(turn).read()
+        whole = log.where(F.col("batch") == min(last, 0)).select(self.schema.names)
+        return self._applied(whole, log.where(f"batch BETWEEN 1 AND {last}")) if last > 0 else whole
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that have one of the given keys."""
+        return self._by_key(self.read(), keys, "left_semi")
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of all stored rows with their keys or with a ``cleared`` key."""
-        changes = rows.withColumn("is_row", F.lit(True))
+        """Store ``rows`` under their keys, and leave the other ``cleared`` keys without rows."""
+        changes = rows.select(*self.schema.names, F.lit(True).alias("is_row"))
         if cleared is not None:
-            changes = changes.unionByName(cleared.select(*self.keys), allowMissingColumns=True)
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            untouched = stored.join(new.select(*self.keys), self.keys, "left_anti")
-            return untouched.unionByName(new.where("is_row").drop("is_row"))
-
-        self.merge(changes, combine)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias("bucket")
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self._bucket())
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return sorted(row.bucket for row in rows.select(self._bucket()).distinct().collect())
-
-    def _in_buckets(self, buckets: list[int]) -> DataFrame:
-        return self._stored().where(F.col("bucket").isin(buckets)).drop("bucket")
-
-    def _scan(self, part: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField("bucket", IntegerType())])
-        return read_if_any(self.spark, f"{self.folder}/{part}", schema)
-
-    def _stored(self) -> DataFrame:
-        self._finish_swap()
-        return self._scan("rows")
-
-    def _finish_swap(self) -> None:
-        pending = read_marker(self.spark, f"{self.folder}/pending")
-        # A list without its end was cut off while being written, before any bucket changed.
-        if pending.endswith("]"):
-            staged = self._scan("staged")
-            replace_partitions(staged, f"{self.folder}/rows", "bucket", json.loads(pending))
-            write_marker(self.spark, f"{self.folder}/pending", "")
+            if self.order:
+                raise ValueError("A table that keeps the greatest row of each key cannot lose one.")
+            changes = changes.unionByName(cleared.select(self.keys), allowMissingColumns=True)
+
+        markers = self._markers()
+        turn, last = max(markers) or (-1, self.most_changes)
+        if last < self.most_changes:
+            batch = last + 1
+        else:
+            whole = self._applied(self.read(), changes.withColumn("batch", F.lit(1)))
+            turn, batch, changes = turn + 1, 0, whole
+        self._log(turn).put(changes, batch)
+        write_marker(self.spark, self._marker(markers.index(min(markers))), f"{turn} {batch}\n")
+
+    def _log(self, turn: int) -> BatchLog:
+        schema = StructType([*self.schema, StructField("is_row", BooleanType())])
+        return BatchLog(self.spark, f"{self.folder}/rows-{turn % 2}", schema)
+
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/committed-{number}"
+
+    def _markers(self) -> list[tuple[int, ...]]:
+        """The turn and batch in each of two markers. The older is replaced, so one is always whole."""
+        texts = [read_marker(self.spark, self._marker(number)) for number in range(2)]
+        return [tuple(map(int, text.split())) if text.endswith("\n") else () for text in texts]
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Keys are joined as one struct, in which null equals null."""
+        return rows.withColumn("_key", F.struct(self.keys))
+
+    def _by_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        wanted = self._keyed(keys).select("_key").distinct()
+        return look_up(self._keyed(rows), wanted, "_key", how).drop("_key")
+
+    def _applied(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.order:
+            rivals = self._by_key(whole, changes, "left_semi").union(changes.select(whole.columns))
+            current = latest_per_key(rivals, self.keys, self.order)
+        else:
+            newest = self._keyed(changes).groupBy("_key").agg(F.max("batch").alias("batch"))
+            current = look_up(self._keyed(changes), newest, ["_key", "batch"], "left_semi")
+            current = current.where("is_row")
+        return self._by_key(whole, changes, "left_anti").union(current.select(whole.columns))

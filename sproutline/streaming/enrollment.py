@@ -16,14 +16,16 @@ from sproutline.plans.enrollment.students import (
     DETERMINATION_ORDER,
     FIRST_MONTH,
     LAST_MONTH,
+    enrolled_stays,
     funded_months,
     usable_determinations,
 )
+from sproutline.sources.batch_log import BatchLog, ShardedLog
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
 from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables
-from sproutline.streaming.runner import BatchLog, catch_up
+from sproutline.streaming.runner import catch_up
 
 COUNT_KEYS = ("reporting_period", "organization_id", "funding_source")
 COUNT_SCHEMA = """
@@ -57,15 +59,17 @@ def funded_month_counts(
     tables = Tables(spark, data_dir)
     folder = Outputs(spark, out_dir).path("funded_month_counts")
     table = KeyedTable(spark, folder, COUNT_SCHEMA, COUNT_KEYS)
+    stays = enrolled_stays(tables, undeleted(tables["families"]))
+    stays = materialize(stays.select("enrollment_id", "exit_date", "organization_id"))
 
     def handle(fundings: DataFrame, batch: int) -> None:
-        families = undeleted(tables["families"])
-        months = funded_months(tables.replace(fundings=fundings), families, FIRST_MONTH, LAST_MONTH)
+        months = funded_months(tables.replace(fundings=fundings), stays, FIRST_MONTH, LAST_MONTH)
         counts = months.groupBy(*COUNT_KEYS).agg(
             F.count("*").alias("funding_count"),
             F.count_if(utc_date(F.col("entered_at")) > F.col("period_end")).alias("late_count"),
         )
-        table.merge(counts.withColumn("last_batch", F.lit(batch).cast("bigint")), _add_counts)
+        counts = materialize(counts.withColumn("last_batch", F.lit(batch).cast("bigint")))
+        table.upsert(_add_counts(table.rows_for(counts), counts))
 
     catch_up(tables.stream("fundings", files_per_batch), folder, handle)
     return table.read().drop("last_batch")
@@ -83,8 +87,8 @@ def latest_income(
         "family_id", "determination_id", "determination_date", "income", "number_of_people"
     )
     folder = Outputs(spark, out_dir).personal.path("latest_income")
-    table = KeyedTable(spark, folder, determinations.schema, ["family_id"])
-    catch_up(determinations, folder, lambda rows, _: table.keep_latest(rows, DETERMINATION_ORDER))
+    table = KeyedTable(spark, folder, determinations.schema, ["family_id"], DETERMINATION_ORDER)
+    catch_up(determinations, folder, lambda rows, _: table.upsert(rows))
     return table.read()
 
 
@@ -116,17 +120,14 @@ def duplicate_alerts(
     """
     tables = Tables(spark, data_dir)
     folder = Outputs(spark, out_dir).personal.path("duplicate_alerts")
-    on_file = BatchLog(
-        spark, f"{folder}/children", matching.identities(tables, "entered_at").schema
-    )
+    schema = matching.identities(tables, "entered_at").schema
+    on_file = ShardedLog(spark, f"{folder}/children", schema, "birthdate")
     alerts = BatchLog(spark, f"{folder}/rows", ALERT_SCHEMA)
 
     def handle(children: DataFrame, batch: int) -> None:
         arrivals = matching.identities(tables.replace(children=children), "entered_at")
         on_file.put(arrivals.where(F.col("birthdate") != ""), batch)
-        birthdates = on_file.read_batch(batch).select("birthdate").distinct()
-        # The calendar bounds the number of birthdates.
-        peers = on_file.read().join(F.broadcast(birthdates), "birthdate", "left_semi")
+        peers = on_file.sharing_keys_with(batch)
         alerts.put(_new_matches(peers.withColumn("is_new", F.col("batch") == batch)), batch)
 
     catch_up(tables.stream("children", files_per_batch), folder, handle)

@@ -11,11 +11,12 @@ from sproutline.operators.partitions import spread
 from sproutline.plans.geography import geocoding
 from sproutline.plans.geography.boundaries import TOWN
 from sproutline.plans.survey.lookups import ADDRESS_CACHE, LEGISLATOR_CACHE
+from sproutline.sources.batch_log import BatchLog
 from sproutline.sources.feeds import ARRIVAL, accepted, feed, rejected
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
 from sproutline.sources.tables import SCHEMAS, Tables
-from sproutline.streaming.runner import BatchLog, catch_up
+from sproutline.streaming.runner import catch_up
 
 REJECT_SCHEMA = f"{SCHEMAS['feed_records']}, reject_reason string"
 CHILD_TOWN_SCHEMA = """
@@ -32,7 +33,7 @@ def child_towns(
     """Keep each child's town current as geocoder replies arrive, storing no address or point."""
     tables = Tables(spark, data_dir)
     folder = Outputs(spark, out_dir).personal.path("child_towns")
-    table = KeyedTable(spark, folder, CHILD_TOWN_SCHEMA, ["child_id"])
+    table = KeyedTable(spark, folder, CHILD_TOWN_SCHEMA, ["child_id"], ARRIVAL)
     quarantine = BatchLog(spark, f"{folder}/quarantine", REJECT_SCHEMA)
     towns = geocoding.boundary_index(tables, [TOWN])
 
@@ -41,9 +42,7 @@ def child_towns(
         quarantine.put(invalid, batch)
         town = F.max("geo_id").alias(geocoding.GEOID_COLUMNS[TOWN])
         homes = geocoding.covers(replies, towns).groupBy("child_id").agg(town)
-        table.keep_latest(
-            replies.join(homes, "child_id", "left").select(*table.schema.names), ARRIVAL
-        )
+        table.upsert(replies.join(homes, "child_id", "left"))
 
     landing = tables.stream("feed_records", files_per_batch)
     catch_up(feed(landing, geocoding.GEOCODE_FEED), folder, handle)
@@ -58,7 +57,7 @@ def geocode_match_rate(
 ) -> DataFrame:
     """Watch the geocoder's daily match rate, counting each record once however late it repeats.
 
-    That takes one entry of state per record, which ``build_session`` keeps on disk in RocksDB.
+    That takes one entry of state per record, which is kept on disk.
     """
     records = Tables(spark, data_dir).stream("feed_records", files_per_batch)
     outcome = F.col("outcome")
@@ -80,7 +79,7 @@ def geocode_match_rate(
         .withColumn("match_rate", F.expr("try_divide(matched, matched + unmatched + tied)"))
     )
     folder = Outputs(spark, out_dir).path("geocode_match_rate")
-    table = KeyedTable(spark, folder, daily.schema, ["received_day"], buckets=1)
+    table = KeyedTable(spark, folder, daily.schema, ["received_day"])
     catch_up(daily, folder, lambda days, _: table.upsert(days), mode="update")
     return table.read()
 
@@ -98,12 +97,12 @@ def lookup_caches(
     )
     checked = feed(landing, ADDRESS_CACHE, LEGISLATOR_CACHE).withColumn("reject_reason", reason)
     folder = Outputs(spark, out_dir).path("lookup_caches")
-    table = KeyedTable(spark, folder, landing.schema, ["feed", "record_key"])
+    table = KeyedTable(spark, folder, landing.schema, ["feed", "record_key"], ARRIVAL)
     quarantine = BatchLog(spark, f"{folder}/quarantine", REJECT_SCHEMA)
 
     def handle(records: DataFrame, batch: int) -> None:
         quarantine.put(rejected(records), batch)
-        table.keep_latest(accepted(records), ARRIVAL)
+        table.upsert(accepted(records))
 
     catch_up(checked, folder, handle)
     return table.read().select("feed", "record_key", "record_id", "payload")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.operators.joins import look_up
 from sproutline.plans.history import sheets
+from sproutline.sources.batch_log import ShardedLog
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
 from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables
-from sproutline.streaming.runner import BatchLog, catch_up
+from sproutline.streaming.runner import catch_up
 
 
 def report_history(
@@ -28,15 +28,13 @@ def report_history(
     tables = Tables(spark, data_dir)
     landing = tables.stream("report_cells", files_per_batch)
     folder = Outputs(spark, out_dir).path("live_enrollment_history")
-    received = BatchLog(spark, f"{folder}/cells", landing.schema)
+    received = ShardedLog(spark, f"{folder}/cells", landing.schema, "file_name")
     table = KeyedTable(spark, folder, sheets.HISTORY_SCHEMA, ["file_name"])
 
     def handle(cells: DataFrame, batch: int) -> None:
         received.put(cells, batch)
         touched = received.read_batch(batch).select("file_name").distinct()
-        whole = materialize(
-            look_up(received.read().drop("batch"), touched, "file_name", "left_semi")
-        )
+        whole = materialize(received.sharing_keys_with(batch).drop("batch"))
         table.upsert(sheets.history(sheets.readings(whole)), cleared=touched)
 
     catch_up(landing, folder, handle)

@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from sproutline.session import run_together
 from sproutline.sources import keyed_table, storage
+from sproutline.sources.batch_log import ShardedLog
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
 from sproutline.sources.tables import SchemaError, Tables, small_table
@@ -67,51 +69,73 @@ def test_schema_check_names_absent_and_mistyped_columns(spark, tmp_path):
         tables.check_schemas()
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    filled = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], buckets=4)
-    assert filled.read().isEmpty()
-    filled.keep_latest(
-        small_table(spark, [(f"k{n:02d}", 2) for n in range(20)], ENTRY), ["version"]
-    )
-    return filled
-
-
-def stored_files(table):
-    return set(Path(table.folder, "rows").rglob("*.parquet"))
-
-
-def test_an_upsert_keeps_the_latest_and_rewrites_only_its_bucket(spark, table):
-    before = stored_files(table)
-    table.keep_latest(small_table(spark, [("k00", 3), ("k00", 1)], ENTRY), ["version"])
-    assert len(before) == 4 and len(before & stored_files(table)) == 3
-    table.keep_latest(small_table(spark, [("k01", 1), ("new", 1)], ENTRY), ["version"])
-    assert rows_of(table.read()) == [
-        ("k00", 3),
-        *[(f"k{n:02d}", 2) for n in range(1, 20)],
-        ("new", 1),
-    ]
-
-
-def test_clearing_keys_can_empty_buckets(spark, table):
-    table.upsert(small_table(spark, [("k00", 1), ("k00", 0)], ENTRY), cleared=table.read())
-    assert rows_of(table.read()) == [("k00", 0), ("k00", 1)]
-
-
-def test_the_number_of_buckets_is_fixed_by_the_first_write(spark, table):
-    assert KeyedTable(spark, table.folder, ENTRY, ["key"], buckets=99).buckets == 4
-
-
-def test_a_swap_that_lost_a_bucket_is_finished_by_the_next_user(spark, table, monkeypatch):
-    swap = keyed_table.replace_partitions
-
-    def stop_between_removing_and_adding(rows, path, column, values):
-        swap(rows.limit(0), path, column, values)
-        raise Stopped
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(keyed_table, "replace_partitions", stop_between_removing_and_adding)
-        table.upsert(small_table(spark, [("k00", 3)], ENTRY))
-    assert spark.read.parquet(f"{table.folder}/rows").count() < 19
-    reopened = KeyedTable(spark, table.folder, ENTRY, ["key"])
-    assert rows_of(reopened.read()) == [("k00", 3), *[(f"k{n:02d}", 2) for n in range(1, 20)]]
+def test_a_scope_removes_its_own_intermediates_and_no_others(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    outside = storage.materialize(spark.range(3))
+    with storage.scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: folder_of(storage.materialize(outside)))
+        assert inside.exists()
+    assert folder_of(outside).exists() and not inside.exists()
+
+
+FILLED = [(f"k{n:03d}", 2) for n in range(1_000)]
+
+
+def filled_table(spark, folder, **options):
+    table = KeyedTable(spark, str(folder), ENTRY, ["key"], **options)
+    assert table.read().isEmpty() and not table.exists()
+    table.upsert(small_table(spark, FILLED, ENTRY))
+    return table
+
+
+def test_a_small_change_writes_only_its_own_rows_and_the_latest_wins(spark, tmp_path):
+    table = filled_table(spark, tmp_path, order=["version"])
+    before = set(tmp_path.rglob("*.parquet"))
+    newer = [(key, 3) for key, _ in FILLED[:28]]
+    table.upsert(small_table(spark, [*newer, ("k999", 1), (None, 1)], ENTRY))
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 30
+    table.upsert(small_table(spark, [("k000", 1), (None, 5)], ENTRY))
+    assert rows_of(table.read()) == [(None, 5), *newer, *FILLED[28:]]
+
+
+def test_keys_are_replaced_and_cleared_across_compactions(spark, tmp_path):
+    table = filled_table(spark, tmp_path, most_changes=1)
+    for version in range(4):
+        rows = [(f"k00{version}", version), (f"k00{version}", 9)]
+        table.upsert(small_table(spark, rows, ENTRY), cleared=table.read().where("key < 'k999'"))
+        assert rows_of(table.read()) == [*rows, ("k999", 2)]
+    assert len(list(tmp_path.glob("rows-*/batch=*"))) == 4
+
+
+def test_a_write_that_is_killed_before_its_marker_is_whole_does_not_count(
+    spark, tmp_path, monkeypatch
+):
+    def killed(rows):
+        def cut_off(spark, path, text):
+            storage.write_marker(spark, path, text[:1])
+            raise Stopped
+
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(keyed_table, "write_marker", cut_off)
+            KeyedTable(spark, str(tmp_path), ENTRY, ["key"]).upsert(small_table(spark, rows, ENTRY))
+
+    killed([("first", 1)])
+    table = filled_table(spark, tmp_path)
+    killed([("k000", 7)])
+    assert rows_of(table.read()) == FILLED
+    table.upsert(small_table(spark, [("k999", 3)], ENTRY))
+    assert rows_of(table.read()) == [*FILLED[:-1], ("k999", 3)]
+
+
+def test_a_lookup_in_a_sharded_log_opens_only_the_shards_of_its_keys(spark, tmp_path):
+    log = ShardedLog(spark, str(tmp_path), ENTRY, "key")
+    log.put(small_table(spark, FILLED, ENTRY), 0)
+    log.put(small_table(spark, [("k007", 3)], ENTRY), 1)
+    (needed,) = tmp_path.glob("batch=1/shard=*")
+    for path in tmp_path.rglob("*.parquet"):
+        if path.parent.name != needed.name:
+            path.write_text("deliberately damaged")
+    assert rows_of(log.sharing_keys_with(1)) == [("k007", 2, 0), ("k007", 3, 1)]

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sproutline.plans.history.sheets import HISTORY_SCHEMA
 from sproutline.plans.history.sql import ENROLLMENT_HISTORY
+from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.tables import SCHEMAS
 from sproutline.streaming import enrollment, feeds, history, runner, sql
 from tests.support import (
@@ -78,8 +80,15 @@ def test_a_stream_of_no_rows_gives_none(spark, empty_dir, stream, source, expect
 
 def test_the_stored_history_equals_the_batch_history(spark, small_dir, tmp_path):
     history.report_history(spark, small_dir, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "live_enrollment_history" / "rows"))
-    assert_matches_sql(stored.drop("bucket"), small_dir, ENROLLMENT_HISTORY)
+    table = KeyedTable(spark, f"{tmp_path}/live_enrollment_history", HISTORY_SCHEMA, ["file_name"])
+    assert_matches_sql(table.read(), small_dir, ENROLLMENT_HISTORY)
+
+
+def test_a_batch_leaves_no_intermediates_behind(spark, small_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    history.report_history(spark, small_dir, str(tmp_path))
+    assert set(shared.glob("*/*")) == before
 
 
 def test_bad_replies_are_quarantined_and_no_address_is_stored(spark, tmp_path):
@@ -105,5 +114,5 @@ def test_bad_replies_are_quarantined_and_no_address_is_stored(spark, tmp_path):
     set_aside = stored("lookup_caches/quarantine")
     assert rows_of(set_aside, "record_id", "reject_reason") == [(4, "not_json")]
     assert not {"input_address", "payload", "longitude", "latitude"} & set(
-        stored("pii/child_towns/rows").columns
+        stored("pii/child_towns/rows-0").columns
     )
