@@ -2,13 +2,14 @@
 
 The question is which records agree on some number of fields. It is answered in three steps.
 
-1. ``with_spellings`` gives each value its *spellings*: itself, and the more frequent values that
-   it agrees with, which it is said to *borrow*. Two values agree if and only if they have a
-   spelling in common that at most one of them borrows, and then there is exactly one.
+1. ``with_spellings`` gives each value its *spellings*: one that it *owns*, maybe one that it
+   *lends*, and the more frequent values that it agrees with, which it *borrows*. Two values agree
+   if and only if they have a spelling in common that they neither both borrow nor both lend, and
+   then there is exactly one.
 2. ``memberships`` files each record under one *key* per subset of its fields and choice of
-   spellings. Records with the same key, traits and borrowed fields form a *cell*.
-3. ``link_cells`` *links* two cells of a key if no field is borrowed in both. Then every record
-   of the one agrees with every record of the other on the whole subset.
+   spellings. Records with the same key, traits and roles in its spellings form a *cell*.
+3. ``link_cells`` *links* two cells of a key if no field is borrowed in both or lent in both. Then
+   every record of the one agrees with every record of the other on the whole subset.
 
 So each agreeing pair lies in exactly one link per subset. A key has few cells however many records
 share it, and counts, best matches and clusters follow from the links alone. Pairs of records are
@@ -35,23 +36,60 @@ from sproutline.operators.similarity_join import similar_texts
 from sproutline.sources.storage import materialize
 
 
+def _circles(values: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
+    """Each value with the ``circle`` of those it agrees with, and the spelling it will ``own``.
+
+    Values with the same circle, such as the typos of a long name, are ``alike``, and the most
+    frequent one speaks for them. Speakers that put different letters in the same place of a name
+    agree with each other, so they own one spelling together and need not borrow each other.
+    """
+    uses = materialize(values.groupBy("field", "text").agg(F.count("*").alias("uses")))
+    circles = similar_texts(uses, uses, fields).groupBy("field", "text", "uses").agg(
+        F.expr("(uses, text) AS rank"),
+        F.expr("max((other.uses, other.text)) AS top"),
+        F.expr("collect_list(other.text) AS circle"),
+        F.expr(
+            """(greatest(text, max(other.text)), xxhash64(text) ^ bit_xor(xxhash64(other.text)))
+            AS alike"""
+        ),
+    )
+    field = F.col("field")
+    shortest = [F.when(field == name, rule.shortest_with(1)) for name, rule in fields.items()]
+    is_typo = F.expr("is_speaker AND top > rank") & (F.length("text") >= F.coalesce(*shortest))
+    letters_agree = "zip_with(split(text, ''), split(top.text, ''), (a, b) -> a <=> b)"
+    slip = f"int(array_position({letters_agree}, false))"
+    pattern = F.expr(f"sha2({slip} || ':' || overlay(text, '', {slip}, 1), 256)")
+    is_shared = F.count("*").over(Window.partitionBy("field", "own")) > 1
+    return (
+        circles.selectExpr("*", "rank = max(rank) OVER (PARTITION BY field, alike) AS is_speaker")
+        .withColumn("own", F.when(is_typo, pattern).otherwise(F.col("text")))
+        .withColumn("own", F.when(is_shared, F.col("own")).otherwise(F.col("text")))
+    )
+
+
 def _value_spellings(values: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
     """The ``spellings`` of each value that is not just spelled as itself.
 
     Borrowing only upwards keeps the lists short: a typo borrows its name, but a common name does
-    not borrow its many typos. And values that agree with exactly the same values, as the typos of
-    a long name do, cannot be told apart: they all take the spellings of the most frequent one.
+    not borrow its many typos. A value that is borrowed but does not own its text lends it.
     """
-    uses = materialize(values.groupBy("field", "text").agg(F.count("*").alias("uses")))
-    above = "if((other.uses, other.text) > (uses, text), other.text, NULL)"
-    circles = similar_texts(uses, uses, fields).groupBy("field", "text", "uses").agg(
-        F.expr(f"array(text) || collect_list({above}) AS spellings"),
-        F.expr("greatest(text, max(other.text)) AS last_of_circle"),
-        F.expr("xxhash64(text) ^ bit_xor(xxhash64(other.text)) AS hash_of_circle"),
+    told = _circles(values, fields).selectExpr(
+        "field",
+        "(text, rank, own, alike, is_speaker) AS teller",
+        "explode(array(text) || if(is_speaker, circle, array())) AS text",
+    )
+    heard = told.groupBy("field", "text").agg(F.collect_list("teller").alias("tellers"))
+    heard = heard.withColumn("me", F.expr("filter(tellers, one -> one.text = text)[0]"))
+    spelled = heard.selectExpr(
+        "*",
+        "filter(tellers, one -> one.own != me.own AND one.rank > me.rank).text AS borrowed",
+        """if(me.own != text AND exists(tellers, one -> one.own != me.own AND one.rank < me.rank),
+            text, NULL) AS lent""",
     )
-    alike = Window.partitionBy("field", "last_of_circle", "hash_of_circle")
-    shared = F.first("spellings").over(alike.orderBy(F.desc("uses"), F.desc("text")))
-    respelled = circles.select("field", "text", shared.alias("spellings"))
+    listed = """array(me.own)
+        || if(lent IS NULL AND size(borrowed) = 0, array(), array(lent) || borrowed)"""
+    shared = f"max(if(me.is_speaker, {listed}, NULL)) OVER (PARTITION BY field, me.alike)"
+    respelled = spelled.selectExpr("field", "text", f"{shared} AS spellings")
     return respelled.where("spellings != array(text)")
 
 
@@ -59,7 +97,8 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
     """Add ``<field>_spellings`` for each field, and save the records for the passes that follow.
 
     Such an array holds empty text, for leaving the field out, then the value's own spelling if
-    there is a value, then those it borrows. Records have a unique ``id``.
+    there is a value, then the one it lends or null, then those it borrows. Records have a unique
+    ``id``.
     """
     records = materialize(records)
     fuzzy = [
@@ -83,14 +122,14 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
 
 
 def _all_memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:
-    rows = records.selectExpr("*", "0 AS subset", "0 AS borrowed")
+    rows = records.selectExpr("*", "0 AS subset", "0 AS roles")
     for bit, name in enumerate(fields):
         chosen = rows.selectExpr("*", f"posexplode({name}_spellings) AS (choice, {name}_as)")
         rows = chosen.selectExpr(
-            "* EXCEPT (choice, subset, borrowed)",
+            "* EXCEPT (choice, subset, roles)",
             f"subset + if(choice > 0, {2**bit}, 0) AS subset",
-            f"borrowed + if(choice > 1, {2**bit}, 0) AS borrowed",
-        ).where("bit_count(subset) <= array_max(widths)")
+            f"roles + {4**bit} * least(greatest(choice - 1, 0), 2) AS roles",
+        ).where(f"{name}_as IS NOT NULL AND bit_count(subset) <= array_max(widths)")
     parts = ["place", *[f"{name}_as" for name in fields]]
     return rows.where("array_contains(widths, bit_count(subset))").selectExpr(
         "id",
@@ -98,7 +137,7 @@ def _all_memberships(records: DataFrame, fields: Sequence[str], traits: Sequence
         " || ".join(f"octet_length({part}) || ':' || {part}" for part in parts) + " AS key",
         "subset",
         "bit_count(subset) AS width",
-        f"struct({', '.join(traits)}, borrowed) AS cell",
+        f"struct({', '.join(traits)}, roles) AS cell",
     )
 
 
@@ -108,13 +147,13 @@ def memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]
     Beside their spellings, records have a ``place``, and meet only those of the same place, and
     ``widths``, the sizes of the subsets of ``fields`` to be filed under. A subset with an empty
     value is skipped. ``subset`` is a bit mask of the fields, and ``cell`` a struct of the
-    ``traits`` and a bit mask of the borrowed ones.
+    ``traits`` and the ``roles``: for each field a bit for lending and a bit for borrowing.
 
-    Nearly all keys have one record, or a field that all their records borrow. They are weeded
-    out by their hashes first, which shuffles a fraction of the bytes.
+    Nearly all keys have one record, or a field that all their records borrow or all lend. They are
+    weeded out by their hashes first, which shuffles a fraction of the bytes.
     """
     filed = _all_memberships(records, fields, traits)
-    may_link = F.expr("count(*) > 1 AND bit_and(cell.borrowed) = 0 AS may_link")
+    may_link = F.expr("count(*) > 1 AND bit_and(cell.roles) = 0 AS may_link")
     shared = materialize(filed.groupBy("hash").agg(may_link).where("may_link").select("hash"))
     return materialize(filed.join(shared, "hash", "left_semi").drop("hash"))
 
@@ -123,7 +162,7 @@ def link_cells(members: DataFrame) -> DataFrame:
     """The links ``(key, subset, width, a, b)``, of which ``a`` is the end with the lesser cell.
 
     An end is a struct of the ``cell``, its ``size`` and its ``first`` record id. A cell that
-    borrows nothing is also linked to itself.
+    neither borrows nor lends is also linked to itself.
     """
     cells = members.groupBy("key", "subset", "width", "cell").agg(
         F.count("*").alias("size"), F.min("id").alias("first")
@@ -132,7 +171,7 @@ def link_cells(members: DataFrame) -> DataFrame:
     return (
         cells.select("key", "subset", "width", end.alias("a"))
         .join(cells.select("key", end.alias("b")), "key")
-        .where("a.cell.borrowed & b.cell.borrowed = 0")
+        .where("a.cell.roles & b.cell.roles = 0")
         .where("a.cell < b.cell OR (a.cell = b.cell AND a.size > 1)")
     )
 

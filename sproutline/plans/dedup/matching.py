@@ -64,10 +64,7 @@ def prepare(people: DataFrame) -> DataFrame:
 
 
 def birthdate_blocks(people: DataFrame) -> DataFrame:
-    """Each birthdate on file with its ``record_count``, ``next_birthdate`` and ``next_count``.
-
-    The calendar bounds the result, whatever the number of children, so it may be broadcast.
-    """
+    """Each birthdate on file with its ``record_count``, ``next_birthdate`` and ``next_count``."""
     block = F.struct("birthdate", "record_count")
     blocks = (
         people.where(F.col("birthdate") != "")
@@ -120,7 +117,7 @@ def candidate_links(people: DataFrame, scores: Collection[int]) -> tuple[DataFra
         .withColumn("is_visiting", F.col("place") != home)
         .withColumn("widths", at_edge.otherwise(constant_array(narrow, "int")))
     )
-    members = filed(people.join(F.broadcast(places), "birthdate"), "next_birthdate", "is_visiting")
+    members = filed(people.join(places, "birthdate"), "next_birthdate", "is_visiting")
     links = linkage.link_cells(members).where(
         "b.cell.birthdate IN (a.cell.birthdate, a.cell.next_birthdate) AND NOT b.cell.is_visiting"
     )

@@ -123,7 +123,7 @@ def missed_duplicates(spark: SparkSession, data_dir: str, score: int = MISSED_SC
     neighbours = materialize(
         matching.birthdate_blocks(people).select("birthdate", "next_birthdate")
     )
-    placed = people.join(F.broadcast(neighbours), "birthdate", "left").selectExpr("*", places)
+    placed = people.join(neighbours, "birthdate", "left").selectExpr("*", places)
     members = matching.filed(placed, "next_birthdate")
     links = (
         matching.with_score(linkage.link_cells(members))

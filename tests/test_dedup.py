@@ -1,6 +1,7 @@
 """Deduplication on crowds of near-identical records. All names and numbers are made up."""
 
 import random
+import string
 from collections import Counter
 from datetime import UTC, date, datetime
 from itertools import combinations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from sproutline.operators import linkage
 from sproutline.plans.dedup import jobs, matching, reports
 from sproutline.plans.survey.reports import child_links
+from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.tables import Tables, small_table
 from tests import brute_force
 from tests.support import read_csv_output, rows_of, write_tables
@@ -170,6 +172,24 @@ def test_the_many_typos_of_a_long_name_share_one_spelling(spark):
     assert rows_of(spelled.select("name_spellings").distinct()) == [(["", name],)]
 
 
+def test_every_typo_of_a_short_name_has_few_spellings_and_is_linked_exactly(spark):
+    name = "Margot-J"
+    typos = {
+        name[:at] + letter + name[at + cut :]
+        for at in range(len(name) + 1)
+        for letter in ["", *string.ascii_lowercase]
+        for cut in (0, 1)
+    }
+    values = [name, *typos]
+    records = small_table(spark, enumerate(values), "id int, name string")
+    spelled = linkage.with_spellings(records, {"name": matching.WORDING})
+    assert spelled.agg(F.avg(F.size(F.array_compact("name_spellings")))).first()[0] < 6
+    placed = spelled.selectExpr("*", "'' AS place", "array(1) AS widths")
+    links = linkage.link_cells(linkage.memberships(placed, ["name"], ["place"]))
+    agreeing = sum(brute_force.agree(a, b, 85) for a, b in combinations(values, 2))
+    assert rows_of(links.agg(F.sum(linkage.pair_count()))) == [(agreeing,)]
+
+
 def test_records_can_come_from_a_csv_file(spark, empty_dir, tmp_path):
     source = tmp_path / "children.csv"
     source.write_bytes(
@@ -214,11 +234,11 @@ def test_an_update_joins_and_parts_groups_and_can_be_repeated(spark, tmp_path):
         ("y", "x", "y", "moved"),
         ("z", "x", None, "new"),
     ]
-    stored = tmp_path / "out" / "pii" / jobs.MAPPING_TABLE / "rows"
+    stored = tmp_path / "out" / "pii" / jobs.MAPPING_TABLE
     files = sorted(stored.rglob("*.parquet"))
     assert rows_of(jobs.mapping_update(spark, folder, out), "change") == [("same",)] * 6
     assert sorted(stored.rglob("*.parquet")) == files
 
     jobs.mapping_update(spark, write_tables(tmp_path / "fewer", children=children[:2]), out)
-    remaining = spark.read.parquet(str(stored))
+    remaining = KeyedTable(spark, str(stored), jobs.MAPPING_SCHEMA, ["child_id"]).read()
     assert rows_of(remaining, "child_id", "original_id") == [("a", "a"), ("b", "a")]
