@@ -2,8 +2,8 @@
 
 Each polygon is cut into horizontal bands that hold only the few edges reaching into them, so a
 test costs about the same for a square as for a coastline. Bands are listed under the cells of a
-grid that suits the polygon's own size and detail, so blocks and whole districts can be mixed. A
-point looks up its one cell in each grid that is in use.
+grid that suits the polygon's own size and detail, so blocks and whole districts can be mixed. Each
+distinct location has one cell in each grid, and is shuffled only to those that hold a band.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sproutline.functions.geometry import INSIDE, OUTSIDE, edges, is_finite, side_of_ring
 from sproutline.functions.numbers import constant_array
 from sproutline.operators.columns import with_evaluated
+from sproutline.operators.joins import look_up
 from sproutline.sources.storage import materialize
 
 # Cell sides are powers of this, which keeps the number of grids small.
@@ -23,6 +24,8 @@ GRID_STEP = 4.0
 # A band is about this many average edges high.
 EDGES_PER_BAND = 6
 SMALLEST_CELL = 1e-6
+# Occupied cells are marked in a bitmap of so many 64-bit words, which bounds its broadcast.
+BITMAP_WORDS = 2**20
 
 
 def _cell_side(wanted: Column) -> Column:
@@ -64,6 +67,16 @@ def _bands(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_cell(rows: DataFrame) -> DataFrame:
+    """Add the hash of a row's ``cell``, and its ``word`` and ``bit`` in the bitmap."""
+    return rows.selectExpr(
+        "*",
+        "xxhash64(grid, band, column) AS cell",
+        f"pmod(shiftright(cell, 6), {BITMAP_WORDS}) AS word",
+        "shiftleft(1L, int(cell & 63)) AS bit",
+    )
+
+
 class ShapeIndex:
     """Shapes cut into bands once, to be joined with any number of point sets.
 
@@ -76,24 +89,33 @@ class ShapeIndex:
         # Sides are powers of GRID_STEP, so there are only a few grids, however many polygons.
         self._grids = [row.grid.asDict() for row in self._bands.select("grid").distinct().collect()]
 
+    def _listed(self) -> DataFrame:
+        columns = "sequence(floor(west / grid.width), floor(east / grid.width))"
+        return _with_cell(self._bands.selectExpr("*", f"explode({columns}) AS column"))
+
+    def probes(self, points: DataFrame) -> DataFrame:
+        """Each distinct ``x`` and ``y``, once for every ``cell`` around it that may hold a band."""
+        occupied = self._listed().groupBy("word").agg(F.bit_or("bit").alias("bits"))
+        grids = constant_array(self._grids, "struct<width: double, height: double>")
+        placed = points.select("x", "y").distinct().withColumn("grid", F.explode(grids))
+        placed = placed.selectExpr(
+            "*", "floor(y / grid.height) AS band", "floor(x / grid.width) AS column"
+        )
+        marked = _with_cell(placed).join(F.broadcast(occupied), "word").where("bits & bit != 0")
+        return marked.select("x", "y", "cell", "band")
+
     def covering(self, points: DataFrame) -> DataFrame:
         """Each point with every shape that covers it, borders included and holes excluded.
 
         ``points`` has ``x`` and ``y``, which the result replaces by the shape's columns. A pair is
         repeated if overlapping polygons of one shape both cover the point.
         """
-        columns = "sequence(floor(west / grid.width), floor(east / grid.width))"
-        listed = self._bands.selectExpr("*", f"explode({columns}) AS column")
-        grids = constant_array(self._grids, "struct<width: double, height: double>")
-        placed = points.withColumn("grid", F.explode(grids)).selectExpr(
-            "*", "floor(y / grid.height) AS band", "floor(x / grid.width) AS column"
-        )
-        x, y, cell = F.col("x"), F.col("y"), F.xxhash64("grid", "band", "column")
+        x, y = F.col("x"), F.col("y")
         in_hole = F.exists("holes", lambda hole: side_of_ring(x, y, hole) == INSIDE)
         covered = (side_of_ring(x, y, F.col("outer")) != OUTSIDE) & ~in_hole
-        return (
-            placed.withColumn("cell", cell)
-            .join(listed.withColumn("cell", cell).hint("merge"), ["cell", "band"])
+        located = (
+            look_up(self.probes(points), self._listed(), ["cell", "band"], "inner")
             .where(x.between(F.col("west"), F.col("east")) & covered)
-            .select(*points.drop("x", "y").columns, *self._keys)
+            .select("x", "y", *self._keys)
         )
+        return points.join(located, ["x", "y"]).drop("x", "y")

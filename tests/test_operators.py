@@ -203,6 +203,23 @@ def test_shapes_of_all_sizes_cover_the_same_points_as_in_exact_arithmetic(spark)
     )
 
 
+def test_a_crowded_address_is_located_once_and_only_in_occupied_grids(spark):
+    shapes = [("town", [[square(0, 0, 1)]])]
+    shapes += [(f"far {power}", [[square(50, 50, 4.0**-power)]]) for power in range(1, 8)]
+    shape_type = "name string, polygons array<array<array<struct<x: double, y: double>>>>"
+    index = ShapeIndex(small_table(spark, shapes, shape_type))
+    points = spark.range(3_000).selectExpr("id", "greatest(id, 999) / 4000 AS x", "0.5D AS y")
+    assert index.probes(points).count() == 2_001
+    assert rows_of(index.covering(points)) == [(n, "town") for n in range(3_000)]
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    left = spark.range(1_200 * 40).selectExpr("id % 1200 AS key", "id")
+    joined = salted_join(left, spark.range(1_200).toDF("key"), "key", rows_per_slice=2)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 1_200
+
+
 def test_array_sum_adds_many_partitions_in_a_tree(spark):
     rows = spark.range(0, 50, 1, 2 * FAN_IN + 5)
     total = array_sum(
