@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import random_key
+from sproutline.operators.columns import with_evaluated
 from sproutline.operators.numbering import number_rows
 
 MEASURES = {
@@ -16,6 +17,8 @@ MEASURES = {
     "precision": ("true_positives", "true_positives + false_positives"),
     "recall": ("true_positives", "true_positives + false_negatives"),
 }
+# Each step of a shuffle halves the chance that a row has not moved yet.
+_SPARE_STEPS = 12
 
 
 def confusion(rows: DataFrame, predicted: Column, actual: Column, *by: str) -> DataFrame:
@@ -31,14 +34,20 @@ def confusion(rows: DataFrame, predicted: Column, actual: Column, *by: str) -> D
 
 
 def shuffles(places: DataFrame, count: int, times: int, seed: int) -> DataFrame:
-    """Uniform, independent permutations of the ``place`` values 0 to ``count - 1``.
+    """The rows once per ``shuffle``, each with the ``donor`` place that it takes its value from.
 
-    In each ``shuffle``, the row at ``place`` takes its value from the row at ``donor``. All of
-    them come from one sort by random keys, so no task holds a whole permutation.
+    The shuffles are independent permutations of the ``place`` values 0 to ``count - 1``. Each row
+    finds its donor alone, by the swap-or-not shuffle (Hoang et al. 2012), so nothing is sorted.
     """
-    drawn = places.selectExpr("place AS donor", f"explode(sequence(1, {times:d})) AS shuffle")
-    order = ["shuffle", random_key(seed, "shuffle", "donor"), "donor"]
-    return number_rows(drawn, order, "place").withColumn("place", F.col("place") % count)
+
+    def swap_or_not(place: Column, step: Column) -> Column:
+        partner = F.pmod(random_key(seed, "shuffle", step) % count - place, F.lit(count))
+        swaps = random_key(seed, "shuffle", step, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
+
+    steps = F.sequence(F.lit(1), F.lit(_SPARE_STEPS + count.bit_length()))
+    drawn = places.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(times))))
+    return with_evaluated(drawn, donor=F.aggregate(steps, F.col("place"), swap_or_not))
 
 
 def permutation_importance(scored: DataFrame, key: str, times: int, seed: int) -> DataFrame:
@@ -54,7 +63,6 @@ def permutation_importance(scored: DataFrame, key: str, times: int, seed: int) -
     swapped = (
         shuffles(rows, count, times, seed)
         .join(rows.selectExpr("place AS donor", "terms AS donated"), "donor")
-        .join(rows, "place")
         .selectExpr("shuffle", "label", "score", "terms", "posexplode(donated) AS (feature, term)")
     )
     predicted = F.expr("score + (term - terms[feature]) > 0")

@@ -8,6 +8,8 @@ counts, that leaves the third digit of a coefficient, and so its rank, to the or
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +18,12 @@ from pyspark.sql import DataFrame
 
 from sproutline.operators.array_sums import array_sum, matrix
 
-# ADMM's step parameter, which suits standardised features, and when to stop.
-_DAMPING = 0.02
-_TOLERANCE = 1e-11
+# ADMM's first step parameter, which suits standardised features, and how often it is adjusted.
+_FIRST_DAMPING = 0.02
+_STEPS_PER_CHECK = 100
+# A fit aims at a duality gap that fixes the coefficients' ranks. With all but equal features that
+# can take endless steps, so after the most steps the tolerance, a wider gap, is enough.
+_AIM, _TOLERANCE = 1e-12, 1e-6
 _MOST_STEPS = 100_000
 
 
@@ -34,22 +39,51 @@ def _gram(batch: pa.RecordBatch) -> np.ndarray:
     return np.append(rows.T @ rows, len(rows))
 
 
-def fit_lasso(examples: DataFrame, feature_count: int, penalty: float) -> Regression:
+def _solve(gram: np.ndarray, cross: np.ndarray, label_square: float, penalty: float) -> Regression:
+    """Iterate until the duality gap is small, keeping ADMM's two residuals in balance."""
+    sparse = debt = np.zeros(len(cross))
+    damping, gap = _FIRST_DAMPING, math.inf
+    for check in range(_MOST_STEPS // _STEPS_PER_CHECK):
+        inverse = np.linalg.inv(gram + damping * np.eye(len(cross)))
+        for _ in range(_STEPS_PER_CHECK):
+            dense, before = inverse @ (cross + damping * (sparse - debt)), sparse
+            wanted = dense + debt
+            debt = np.clip(wanted, -penalty / damping, penalty / damping)
+            sparse = wanted - debt
+
+        error = label_square - sparse @ (2 * cross - gram @ sparse)
+        scale = penalty / max(np.abs(cross - gram @ sparse).max(), penalty)
+        bound = scale * (label_square - sparse @ cross) - scale**2 * error / 2
+        gap = (error / 2 + penalty * np.abs(sparse).sum() - bound) / label_square
+        if gap <= _AIM:
+            break
+
+        apart, moving = np.linalg.norm(dense - sparse), damping * np.linalg.norm(sparse - before)
+        factor = 2 if apart > 1e3 * moving else 0.5 if apart < 10 * moving else 1
+        # The adjustments fade, as ADMM is sure to converge only once they have stopped.
+        balanced = np.clip(damping * factor ** (0.95**check), 1e-5, 1)
+        debt, damping = debt * damping / balanced, balanced
+    if not gap <= _TOLERANCE:
+        raise ArithmeticError(f"The Lasso did not reach its tolerance in {_MOST_STEPS} steps.")
+    return Regression(sparse.tolist(), float(1 - error / label_square))
+
+
+def fit_lassos(
+    examples: DataFrame, subsets: Sequence[Sequence[int]], penalty: float
+) -> list[Regression]:
     """Minimise half the mean squared error plus ``penalty`` times the absolute coefficients.
 
-    ``examples`` has an array ``values`` and a ``label``. There is no intercept.
+    ``examples`` has an array ``values`` and a ``label``. There is one fit, without an intercept,
+    for each subset of the places in ``values``. A fit that does not converge raises an error.
     """
     sums = array_sum(examples.select("values", "label"), _gram)
-    moments = sums[:-1].reshape(feature_count + 1, -1) / sums[-1]
-    gram, cross, label_square = moments[:-1, :-1], moments[-1, :-1], moments[-1, -1]
-
-    inverse = np.linalg.inv(gram + _DAMPING * np.eye(feature_count))
-    sparse = debt = np.zeros(feature_count)
-    for _ in range(_MOST_STEPS):
-        wanted = inverse @ (cross + _DAMPING * (sparse - debt)) + debt
-        moved = np.abs(wanted - sparse - debt).max()
-        debt = np.clip(wanted, -penalty / _DAMPING, penalty / _DAMPING)
-        sparse = wanted - debt
-        if moved < _TOLERANCE:
-            break
-    return Regression(sparse.tolist(), float(sparse @ (2 * cross - gram @ sparse) / label_square))
+    moments = sums[:-1].reshape(math.isqrt(len(sums)), -1) / sums[-1]
+    return [
+        _solve(moments[np.ix_(places, places)], moments[-1, places], moments[-1, -1], penalty)
+        for places in map(list, subsets)
+    ]
+
+
+def fit_lasso(examples: DataFrame, feature_count: int, penalty: float) -> Regression:
+    """The one fit on all features."""
+    return fit_lassos(examples, [range(feature_count)], penalty)[0]

@@ -10,10 +10,10 @@ features, are collected.
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -103,8 +103,7 @@ class _Fit:
         if still_to_gain <= rounding_error / 2:
             self.rounding /= _SHARPENING
         if self.steps == MOST_STEPS and not self.is_done:
-            warnings.warn(f"The fit with c={self.c} stopped short of its tolerance.", stacklevel=2)
-            self.is_done = True
+            raise ArithmeticError(f"The fit with c={self.c} did not reach its tolerance.")
 
 
 class Trainer:
@@ -132,10 +131,16 @@ class Trainer:
 
     def search(self, cs: Sequence[float]) -> list[Classifier]:
         """One model on all features for each ``c``."""
-        fits = [self._full_fit(c) for c in cs]
-        while unfinished := [fit for fit in fits if not fit.is_done]:
+        return self.search_subsets(cs, [range(self._width - 1)])[0]
+
+    def search_subsets(
+        self, cs: Sequence[float], subsets: Sequence[Sequence[int]]
+    ) -> list[list[Classifier]]:
+        """For each subset of the features, one model for each ``c``."""
+        fits = [[self._fresh_fit(c, features) for c in cs] for features in subsets]
+        while unfinished := [fit for fit in dict.fromkeys(chain(*fits)) if not fit.is_done]:
             self._pass(unfinished[: self._fits_per_pass])
-        return [fit.model for fit in fits]
+        return [[fit.model for fit in row] for row in fits]
 
     def eliminate(self, c: float) -> list[Classifier]:
         """Models from all features down to one, each fitted without the weakest of the last.
@@ -150,13 +155,13 @@ class Trainer:
                 return [fit.model for fit in path if fit.features]
             self._pass(unfinished)
 
-    def _full_fit(self, c: float) -> _Fit:
-        features = tuple(range(self._width - 1))
+    def _fresh_fit(self, c: float, features: Sequence[int]) -> _Fit:
+        features = tuple(features)
         fresh = _Fit(c, features, np.zeros(self._width), _FIRST_ROUNDING)
         return self._fits.setdefault((c, features), fresh)
 
     def _likely_path(self, c: float) -> list[_Fit]:
-        path = [last := self._full_fit(c)]
+        path = [last := self._fresh_fit(c, range(self._width - 1))]
         while len(last.features) > 1 and sum(not fit.is_done for fit in path) < self._fits_per_pass:
             weakest = last.model.weakest
             kept = tuple(feature for feature in last.features if feature != weakest)

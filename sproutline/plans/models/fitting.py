@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import constant_array
 from sproutline.operators.evaluation import permutation_importance
-from sproutline.operators.lasso import fit_lasso
+from sproutline.operators.lasso import Regression, fit_lasso, fit_lassos
 from sproutline.operators.svm import Classifier, Trainer
 from sproutline.operators.wide_tables import Variables
 from sproutline.plans.models.features import standardise, town_features, with_labels, with_split
@@ -22,6 +22,9 @@ LASSO_PENALTY = 0.001
 C_VALUES = (0.0001, 0.001, 0.005, 0.01, 0.05, 0.1, 0.5, 1.0, 2.0, 3.0, 5.0, 10.0, 25.0, 50.0, 100.0)
 SHUFFLES = 250
 
+# Some of the features, by their places.
+Subset = tuple[int, ...]
+
 LASSO_SCHEMA = "feature string, coefficient double, position int, r_squared double"
 IMPORTANCE_SCHEMA = """
     feature string, position int,
@@ -43,15 +46,22 @@ def model_inputs(tables: Tables, seed: int, response: str) -> Variables:
     return Variables(with_split(with_labels(scores.rows, response), seed), scores.names)
 
 
-def lasso(towns: Variables, penalty: float = LASSO_PENALTY) -> DataFrame:
-    """The features that a Lasso of standardised supply keeps, largest first."""
-    spark = towns.rows.sparkSession
+def _supply_examples(towns: Variables) -> DataFrame | None:
+    """The towns with their standardised supply as ``label``; none if it does not vary."""
     mean, deviation, varies = towns.rows.selectExpr(
         "avg(supply)", "stddev_samp(supply)", "min(supply) < max(supply)"
     ).first()
     if not (varies and math.isfinite(deviation) and towns.names):
+        return None
+    return towns.rows.withColumn("label", (F.col("supply") - mean) / deviation)
+
+
+def lasso(towns: Variables, penalty: float = LASSO_PENALTY) -> DataFrame:
+    """The features that a Lasso of standardised supply keeps, largest first."""
+    spark = towns.rows.sparkSession
+    examples = _supply_examples(towns)
+    if examples is None:
         return small_table(spark, [], LASSO_SCHEMA)
-    examples = towns.rows.withColumn("label", (F.col("supply") - mean) / deviation)
     coefficients, r_squared = fit_lasso(examples, len(towns.names), penalty)
     kept = [(name, weight) for name, weight in zip(towns.names, coefficients) if weight]
     kept.sort(key=lambda pair: (-abs(pair[1]), pair[0]))
@@ -77,21 +87,40 @@ class Selection:
         return most_accurate(reversed(self.path))
 
 
+def _trainer(towns: Variables) -> Trainer | None:
+    """There is no classifier without both classes to learn from and a town to test on."""
+    present = {tuple(row) for row in towns.rows.select("in_test", "is_short").distinct().collect()}
+    if not present > {(False, False), (False, True)}:
+        return None
+    return Trainer(towns.rows.withColumnRenamed("is_short", "label"), len(towns.names))
+
+
 def select_classifier(
     towns: Variables, cs: Sequence[float] = C_VALUES, eliminate: bool = True
 ) -> Selection:
-    """Tune c and then drop features one by one.
-
-    There is no model without both classes to learn from and a town to test on.
-    """
-    present = {tuple(row) for row in towns.rows.select("in_test", "is_short").distinct().collect()}
-    if not present > {(False, False), (False, True)}:
+    """Tune c and then drop features one by one."""
+    if (trainer := _trainer(towns)) is None:
         return Selection()
-    with Trainer(towns.rows.withColumnRenamed("is_short", "label"), len(towns.names)) as trainer:
+    with trainer:
         trials = trainer.search(sorted(cs))
         return Selection(trials, trainer.eliminate(most_accurate(trials).c) if eliminate else [])
 
 
+def regressions_on(towns: Variables, subsets: Sequence[Subset]) -> dict[Subset, Regression]:
+    """The Lasso of supply on each subset of the features, if there is one."""
+    if (examples := _supply_examples(towns)) is None:
+        return {}
+    return dict(zip(subsets, fit_lassos(examples, subsets, LASSO_PENALTY)))
+
+
+def classifiers_on(towns: Variables, subsets: Sequence[Subset]) -> dict[Subset, Classifier]:
+    """The classifier with the best c on each subset of the features, if there is one."""
+    if (trainer := _trainer(towns)) is None:
+        return {}
+    with trainer:
+        return dict(zip(subsets, map(most_accurate, trainer.search_subsets(C_VALUES, subsets))))
+
+
 def score(towns: Variables, model: Classifier | None) -> DataFrame:
     """Add the model's ``score`` and the ``terms`` that make it up. No model gives no rows."""
     if model is None:

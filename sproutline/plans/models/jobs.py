@@ -1,8 +1,11 @@
-"""The job that goes from raw inputs to the two ranked lists of town traits."""
+"""The jobs that go from raw inputs to ranked town traits, and to what each group of them adds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sproutline.plans.models import fitting
 from sproutline.plans.models.features import NEED_GAP
@@ -16,6 +19,12 @@ SUMMARY_EXPORT = "model_summary"
 SUMMARY_SCHEMA = """
     response string, seed bigint, r_squared double, c double, feature_count int, accuracy double"""
 
+ABLATION_EXPORT = "feature_ablation"
+LEFT_OUT_TERMS = ("income", "heat - ", "cars - ", "adults at home - ")
+ABLATION_SCHEMA = """
+    left_out string, features array<string>, coefficients array<double>, r_squared double,
+    c double, weights array<double>, intercept double, accuracy double"""
+
 
 def predictive_features(
     spark: SparkSession,
@@ -51,3 +60,54 @@ def predictive_features(
     return first.unionByName(
         second.withColumnRenamed("accuracy_change", "score"), allowMissingColumns=True
     )
+
+
+def feature_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    left_out: Sequence[str] = LEFT_OUT_TERMS,
+    seed: int = DEFAULT_SEED,
+    response: str = NEED_GAP,
+) -> DataFrame:
+    """Refit both models without each group of town traits, to show what the group adds.
+
+    A group is the features whose name contains one of the ``left_out`` terms. The row without a
+    term keeps all features, and the losses are measured against it. All runs share their towns,
+    their split and their passes over the data. The export lists each run's features and weights.
+    """
+    towns = fitting.model_inputs(Tables(spark, data_dir), seed, response)
+    kept = {
+        term: tuple(at for at, name in enumerate(towns.names) if term is None or term not in name)
+        for term in (None, *left_out)
+    }
+    subsets = [places for places in kept.values() if places]
+    regressions, classifiers = run_together(
+        spark,
+        lambda: fitting.regressions_on(towns, subsets),
+        lambda: fitting.classifiers_on(towns, subsets),
+    )
+
+    def run(term: str | None, places: fitting.Subset) -> tuple:
+        best = classifiers.get(places)
+        classifier = (best.c, best.weights, best.intercept, best.accuracy) if best else (None,) * 4
+        names = [towns.names[at] for at in places]
+        return term, names, *regressions.get(places, (None, None)), *classifier
+
+    runs = small_table(spark, map(run, kept, kept.values()), ABLATION_SCHEMA)
+    listed = "inline(arrays_zip(features, coefficients, weights)) AS (feature, coefficient, weight)"
+    padded = runs.withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("coefficients", "weights")}
+    )
+    Outputs(spark, out_dir).csv(ABLATION_EXPORT, padded.selectExpr("left_out", listed))
+
+    def loss(measure: str) -> Column:
+        baseline = runs.where("left_out IS NULL").select(measure).scalar()
+        return (baseline - F.col(measure)).alias(f"{measure}_loss")
+
+    return runs.select(
+        "left_out",
+        F.size("features").alias("feature_count"),
+        *("coefficients", "r_squared", loss("r_squared")),
+        *("c", "weights", "intercept", "accuracy", loss("accuracy")),
+    )
