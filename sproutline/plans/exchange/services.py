@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import constant_array
 from sproutline.functions.payloads import is_json_object, parse_json
-from sproutline.functions.text import zero_pad
 from sproutline.operators.wide_tables import column_labels
 from sproutline.plans.census.chunks import CHUNK_FEED, NAME
-from sproutline.plans.census.demand import COUNTY_WIDTH
+from sproutline.plans.census.requests import counties
 from sproutline.plans.census.variables import field_mappings
 from sproutline.plans.geography import geocoding
 from sproutline.plans.geography.boundaries import TOWN
@@ -98,16 +97,10 @@ def census_requests(tables: Tables, url: str, codes: Sequence[str] | None = None
         named = mappings.selectExpr("explode(split(upper(codes), ',')) AS code").distinct()
         codes = [row.code for row in column_labels(named.where(F.col("code").rlike(VARIABLE_CODE)))]
     chunks = [",".join([NAME, *some]) for some in batched(codes, CENSUS_FIELD_LIMIT - 1)]
-    counties = (
-        tables["boundaries"]
-        .where((F.col("geo_level") == TOWN) & F.col("county_id").isNotNull())
-        .select("state_id", zero_pad(F.col("county_id"), COUNTY_WIDTH).alias("county"))
-        .distinct()
-        .select("*", F.explode(constant_array(chunks, "string")).alias("fields"))
-    )
-    within = F.format_string("state:%s county:%s", "state_id", "county")
-    return counties.select(
-        F.concat_ws("/", "state_id", "county", F.md5("fields")).alias("key"),
+    fields = F.explode(constant_array(chunks, "string")).alias("fields")
+    within = F.format_string("state:%s county:%s", "state_id", "county_code")
+    return counties(tables["boundaries"]).select("*", fields).select(
+        F.concat_ws("/", "state_id", "county_code", F.md5("fields")).alias("key"),
         _url(url, {"get": F.col("fields"), "for": f"{TOWN}:*", "in": within}),
     )
 
@@ -197,10 +190,11 @@ def _absolute(pages: pd.Series, links: pd.Series) -> pd.Series:
 
 
 def download(urls: DataFrame, service: Service, ledger: str) -> DataFrame:
-    """The ``path`` and ``content`` of each ``url`` that could be fetched, for the file readers."""
+    """The ``path`` and ``content`` of each ``url`` for the file readers; null if a fetch failed."""
     outcomes = ask(service, urls.selectExpr("url AS key", "url").distinct(), ledger)
-    return outcomes.where("is_answered").selectExpr(
-        "coalesce(try_url_decode(replace(key, '+', '%2B')), key) AS path", "reply AS content"
+    return outcomes.selectExpr(
+        "coalesce(try_url_decode(replace(key, '+', '%2B')), key) AS path",
+        "if(is_answered, reply, NULL) AS content",
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,9 +25,13 @@ class _Anchors(HTMLParser):
     def __init__(self, page: str):
         super().__init__()
         self.targets: set[str] = set()
-        # The parser gives up on some broken declarations; the links before one still count.
-        with suppress(AssertionError):
-            self.feed(page)
+        self.feed(page)
+
+    def parse_html_declaration(self, start: int) -> int:
+        """Browsers read any ``<![`` up to the next ``>`` as a comment, where Python may give up."""
+        if self.rawdata.startswith("<![", start):
+            return self.parse_bogus_comment(start)
+        return super().parse_html_declaration(start)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         target = dict(reversed(attrs)).get("href")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sproutline.sources.storage import materialize
+from sproutline.sources.storage import (
+    copy_file,
+    exists,
+    file_sizes,
+    materialize,
+    qualified,
+    scratch_folder,
+)
+from sproutline.sources.tables import small_table
 
 _ROWS_PER_BATCH = 2_000
 
@@ -34,12 +43,31 @@ class Decoded(NamedTuple):
     unreadable: DataFrame
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``path`` and ``content`` of the files in and below a folder."""
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    return reader.load(folder).select("path", "content")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``content`` of every file in and below a folder, but for empty markers.
+
+    Spark itself passes over empty files, which get no content here, and over names that start
+    with ``_`` or ``.``, which are read from a copy.
+    """
+    root, copies = qualified(spark, folder), scratch_folder(spark, "files")
+    skipped = []
+    for path, size in file_sizes(spark, folder).items():
+        is_hidden = re.search("/[_.]", path.removeprefix(root))
+        if is_hidden and size:
+            copy_file(spark, path, f"{copies}/{len(skipped)}")
+        if bool(is_hidden) == bool(size):
+            skipped.append((path, str(len(skipped))))
+
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(folder).select("path", "content")
+    if not skipped:
+        return files
+    missed = small_table(spark, skipped, "path string, copy string")
+    files = files.join(missed, "path", "left_anti")
+    if exists(spark, copies):
+        copied = reader.load(copies).selectExpr("substring_index(path, '/', -1) AS copy", "content")
+        missed = copied.join(missed, "copy", "right")
+    return files.unionByName(missed.drop("copy"), allowMissingColumns=True)
 
 
 def decode_files(
@@ -56,6 +84,8 @@ def decode_files(
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 try:
+                    if not content.is_valid:
+                        raise EOFError("the file is empty or could not be fetched")
                     yield from (row | {"path": path} for row in decode(content.as_py()))
                 except _DAMAGE as damage:
                     yield {"path": path, "error": f"{type(damage).__name__}: {damage}"}

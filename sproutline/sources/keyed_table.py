@@ -83,7 +83,7 @@ class KeyedTable:
         return f"{self.folder}/committed-{number}"
 
     def _markers(self) -> list[tuple[int, ...]]:
-        """The turn and batch in each of two markers. The older is replaced, so one is always whole."""
+        """The turn and batch in two markers. The older gets replaced, so one is always whole."""
         texts = [read_marker(self.spark, self._marker(number)) for number in range(2)]
         return [tuple(map(int, text.split())) if text.endswith("\n") else () for text in texts]
 

@@ -5,13 +5,21 @@ Nothing is interpreted here: a bad line lands like any other and is checked by w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import re
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.numbering import number_rows
 from sproutline.sources.feeds import RECORD_COLUMNS
 
-_FILE_FACTS = ("_metadata.file_modification_time AS received_at", "_metadata.file_path AS source")
+# What a file is cut into: ``place`` counts from 1, and only JSON entries have a key of their own.
+PIECE_SCHEMA = "place bigint, entry_key string, payload string"
+
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?[^,\r\n]*+'
+_JSON_SPACE = r"[ \t\r\n]*"
 
 
 def as_feed_records(rows: DataFrame, first_id: int) -> DataFrame:
@@ -26,32 +34,33 @@ def next_record_id(records: DataFrame) -> int:
     return records.agg(F.coalesce(F.max("record_id") + 1, F.lit(1))).first()[0]
 
 
-def land_lines(
-    spark: SparkSession, path: str, feed: str, first_id: int = 1, record_key: str | None = None
-) -> DataFrame:
-    """One record for each line of text files: a report, a guideline or a mapping file."""
-    lines = spark.read.text(path).selectExpr(
-        "value AS payload",
-        *_FILE_FACTS,
-        "(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
-    )
-    labels = {"feed": F.lit(feed), "record_key": F.lit(record_key).cast("string")}
-    return as_feed_records(lines.withColumns(labels), first_id)
-
-
-def land_json_lookup(spark: SparkSession, path: str, feed: str, first_id: int = 1) -> DataFrame:
-    """One record for each entry of files that hold a JSON object from key to cached reply.
-
-    Fails on a file that is no such object, since none of its entries could be told apart.
-    """
-    entries = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
-    records = (
-        spark.read.text(path, wholetext=True)
-        .selectExpr("value", *_FILE_FACTS)
-        .select(
-            "received_at", "source", F.posexplode(entries).alias("place", "record_key", "payload")
-        )
-        .fillna({"payload": "null"})
-        .withColumn("feed", F.lit(feed))
-    )
-    return as_feed_records(records, first_id)
+def text_lines(content: bytes) -> Iterator[dict]:
+    """Every line of a text file, blank ones too."""
+    lines = re.findall(r"(?!\Z)([^\r\n]*)(?:\r\n?|\n|\Z)", content.decode())
+    return ({"place": place, "payload": line} for place, line in enumerate(lines, 1))
+
+
+def csv_records(content: bytes) -> Iterator[dict]:
+    """The records of a CSV file after its header, as written. Quoted fields may span lines."""
+    lines = re.findall(f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+", content.decode("utf-8-sig"))
+    records = [line for line in lines if line]
+    return ({"place": place, "payload": record} for place, record in enumerate(records[1:], 1))
+
+
+def json_entries(content: bytes) -> Iterator[dict]:
+    """The entries of a file that is one JSON object, each value as written."""
+    text, decoder = content.decode("utf-8-sig"), json.JSONDecoder(parse_int=str)
+
+    def after(pattern: str, at: int) -> int:
+        if not (found := re.compile(f"{_JSON_SPACE}(?:{pattern}){_JSON_SPACE}").match(text, at)):
+            raise ValueError(f"not a JSON object at character {at}")
+        return found.end()
+
+    at, place = after(r"\{", 0), 1
+    while text.startswith('"', at):
+        key, at = decoder.raw_decode(text, at)
+        start = after(":", at)
+        _, end = decoder.raw_decode(text, start)
+        yield {"place": place, "entry_key": key.encode(), "payload": text[start:end]}
+        at, place = after(r",|(?=\})", end), place + 1
+    after(rf"\}}{_JSON_SPACE}\Z", at)

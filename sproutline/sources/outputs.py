@@ -25,7 +25,7 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None, **options
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None, **options
 ) -> DataFrame:
     """Read CSV with a declared schema, failing on a wrong header or a malformed record."""
     strict = {"header": True, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}

@@ -69,7 +69,10 @@ def _shapes(stream: IO[bytes]) -> Iterator[list | None]:
 
 
 def _attributes(stream: IO[bytes], encoding: str) -> Iterator[dict | None]:
-    """The records of a .dbf file, None for a deleted one. GEOID20 and the like lose their year."""
+    """The records of a .dbf file, None for a deleted one. GEOID20 and the like lose their year.
+
+    A field holds 254 bytes at most, so a longer value goes on in fields named GEOID+1 and so on.
+    """
     count, header_size, record_size = struct.unpack("<4xIHH20x", stream.read(32))
     described = stream.read(header_size - 32)
     fields = list(struct.iter_unpack("<11s5xB15x", described[: len(described) // 32 * 32]))
@@ -82,7 +85,10 @@ def _attributes(stream: IO[bytes], encoding: str) -> Iterator[dict | None]:
 
     for _ in range(count):
         mark, *values = layout.unpack_from(stream.read(record_size))
-        yield None if mark == b"*" else dict(zip(names, map(text, values)))
+        joined: dict[str, bytes] = {}
+        for name, value in zip(names, values):
+            joined[name.rstrip("+")] = joined[name[:-1]] + value if name.endswith("+") else value
+        yield None if mark == b"*" else {name: text(value) for name, value in joined.items()}
 
 
 def _features(content: bytes) -> Iterator[dict]:

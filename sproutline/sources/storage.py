@@ -141,7 +141,8 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     name = f"sproutline_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
     writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "step"))
     try:
         return spark.table(name)

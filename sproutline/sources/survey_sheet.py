@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,10 +15,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sproutline.functions.text import WHITE_SPACE
 from sproutline.operators.wide_tables import unique_names
 from sproutline.sources.outputs import read_csv
-from sproutline.sources.tables import SCHEMAS, require_columns
+from sproutline.sources.storage import read_start
+from sproutline.sources.tables import SCHEMAS, SchemaError, require_columns
 
 # Headers that are still not a column's name once they are tidied.
 HEADER_NAMES = {"SITE\nname": "site_name"}
+_GLOB_MARKS = re.compile(r"[][{}*?\\]")
 
 
 def tidy_header(header: str) -> str:
@@ -21,25 +28,34 @@ def tidy_header(header: str) -> str:
     return header.replace("(", "").replace(")", "").strip(WHITE_SPACE)
 
 
+def _layout(spark: SparkSession, file: str) -> tuple[tuple[str, ...], str]:
+    """The tidied headers of a file, and the line break that ends them."""
+    line, end = re.match(rb'((?:"[^"]*+"|[^\r\n])*+)(\r?\n?)', read_start(spark, file)).groups()
+    headers = next(csv.reader([line.decode("utf-8-sig", "replace")], delimiter="\t"))
+    return tuple(map(tidy_header, headers)), end.decode() or "\n"
+
+
 def read_sheet(
-    spark: SparkSession,
-    path: str,
-    header_names: Mapping[str, str] = HEADER_NAMES,
-    line_end: str = "\n",
+    spark: SparkSession, path: str, header_names: Mapping[str, str] = HEADER_NAMES
 ) -> DataFrame:
     """Read exported files into the survey table, keeping every value as it was typed.
 
     Columns are found by their headers, in any order, and others are dropped. An empty cell is
-    null. Fails if a header is absent, or if the files' headers differ.
+    null. Each file's lines end as its header does. Fails if a header is absent.
     """
-    declared = StructType.fromDDL(SCHEMAS["survey_rows"])
-    dialect = {"sep": "\t", "lineSep": line_end, "nullValue": ""}
-    headers = read_csv(spark, path, None, **dialect).columns
-    names = unique_names(header_names.get(name, name) for name in map(tidy_header, headers))
-    require_columns(names, declared.names, f"The sheet at {path}")
+    by_layout = defaultdict(list)
+    for file in map(unquote, spark.read.text(path).inputFiles()):
+        by_layout[_layout(spark, file)].append(_GLOB_MARKS.sub(r"\\\g<0>", file))
+    if not by_layout:
+        raise SchemaError(f"There is no sheet at {path}.")
 
+    declared = StructType.fromDDL(SCHEMAS["survey_rows"])
     types = {field.name: field.dataType for field in declared}
-    stored = [
-        StructField(header, types.get(name, StringType())) for header, name in zip(headers, names)
-    ]
-    return read_csv(spark, path, StructType(stored), **dialect).toDF(*names).select(*declared.names)
+    parts = []
+    for (headers, line_end), files in by_layout.items():
+        names = unique_names(header_names.get(name, name) for name in headers)
+        require_columns(names, declared.names, f"The sheet {files[0]}")
+        stored = StructType([StructField(name, types.get(name, StringType())) for name in names])
+        dialect = {"sep": "\t", "lineSep": line_end, "nullValue": "", "enforceSchema": True}
+        parts.append(read_csv(spark, files, stored, **dialect).select(declared.names))
+    return reduce(DataFrame.union, parts)

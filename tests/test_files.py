@@ -1,18 +1,17 @@
 """Reading delivered files. The files are built by hand here, some deliberately damaged."""
 
-import json
 import struct
 from zipfile import ZipFile
 
 import pytest
 
-from sproutline.plans.exchange import files
-from sproutline.sources import landing
+from sproutline.plans.exchange import files, raw_files
+from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.services import Service
 from sproutline.sources.survey_sheet import read_sheet
 from sproutline.sources.tables import SURVEY_TEXT_COLUMNS, SchemaError, Tables
 from tests.brute_force import square
-from tests.support import landed, rows_of, settings, write_tables
+from tests.support import Stopped, landed, rows_of, write_tables
 
 SPREADSHEET = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="urn:r"'
 
@@ -155,7 +154,7 @@ def test_sheet_columns_are_found_by_their_tidied_headers(spark, tmp_path):
     (tmp_path / "sheet.tsv").write_bytes(
         ("\t".join(values) + "\r\n" + "\t".join(values.values()) + "\r\n").encode()
     )
-    sheet = read_sheet(spark, str(tmp_path / "sheet.tsv"), line_end="\r\n")
+    sheet = read_sheet(spark, str(tmp_path / "sheet.tsv"))
     assert sheet.columns == ["row_id", *SURVEY_TEXT_COLUMNS]
     assert rows_of(sheet, "row_id", "site_name", "site_zip", "race") == [
         (4, ' A "b"\tc\nd ', "06001", None)
@@ -166,19 +165,88 @@ def test_sheet_columns_are_found_by_their_tidied_headers(spark, tmp_path):
         files.import_survey(spark, str(tmp_path / "short.tsv"))
 
 
-def test_lines_land_in_file_order_however_the_file_is_split(spark, tmp_path):
-    lines = [f"line {n * 7919 % 1000}" for n in range(1_000)]
-    (tmp_path / "report.csv").write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        records = landing.land_lines(spark, str(tmp_path), "supply_report", first_id=10)
-    assert rows_of(records, "record_id", "payload") == list(enumerate(lines, 10))
-    assert landing.next_record_id(records) == 1_010
-
-
-def test_a_json_lookup_lands_as_one_record_per_entry(spark, tmp_path):
-    lookup = {"1 Main Ash CT ": {"coordinates": {"x": -72.5, "y": 41}}, "nowhere": None}
-    (tmp_path / "cache.json").write_text(json.dumps(lookup, indent=2))
-    records = rows_of(
-        landing.land_json_lookup(spark, str(tmp_path), "address_cache"), "record_key", "payload"
-    )
-    assert {key: json.loads(payload) for key, payload in records} == lookup
+def test_each_sheet_may_end_its_lines_in_its_own_way(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    header = "\t".join(["row_id", *SURVEY_TEXT_COLUMNS])
+    for first, (name, end) in enumerate({"a [1].tsv": "\r\n", "b.tsv": "\n"}.items()):
+        rows = [f"{2 * first + n}" + "\t" * len(SURVEY_TEXT_COLUMNS) + "v" * n for n in range(2)]
+        (tmp_path / "in" / name).write_bytes(end.join([header, *rows, ""]).encode())
+    imported = files.import_survey(spark, str(tmp_path / "in"))
+    assert rows_of(imported, "row_id", "total_spaces") == [(0, None), (1, "v"), (2, None), (3, "v")]
+
+
+def test_files_that_spark_would_pass_over_are_read_or_reported(spark, tmp_path):
+    for name in ("a.xlsx", "_b.xlsx", ".old/c.xlsx"):
+        write_workbook(tmp_path / "in" / name, "<row><c><v>7</v></c></row>")
+    for name in ("empty.xlsx", "_SUCCESS"):
+        (tmp_path / "in" / name).touch()
+    cells = files.import_workbooks(spark, str(tmp_path / "in"), str(tmp_path))
+    assert rows_of(cells, "file_name") == [("_b.xlsx",), ("a.xlsx",), ("c.xlsx",)]
+    (unreadable,) = spark.read.parquet(f"{tmp_path}/quarantine/report_cells").collect()
+    assert unreadable.path.endswith("/empty.xlsx")
+
+
+def test_a_failed_download_is_reported(spark, tmp_path):
+    page = ("report_index", "https://site.invalid/", '<a href="files/gone.xlsx">')
+    site = Service(requests_per_minute=6e6, send=lambda request: (404, b""))
+    folder = write_tables(tmp_path / "in", feed_records=landed(page))
+    assert files.fetch_workbooks(spark, folder, site, str(tmp_path)).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/quarantine/new_report_cells").count() == 1
+
+
+def deliver(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def test_raw_files_land_with_their_exact_text(spark, tmp_path):
+    delivered = {
+        "supply_report/key=0%2F9.csv": b'city,n\r\n"Ash,\r\n""A""",1\r\n5" Oak,\r\n5" Oak,',
+        "smi_guideline/2020.csv": b"size\n2,1,3\n",
+        "single_fields/_hand.txt": b"# note\r\n\ra: B\n",
+        "address_cache/all.json": b' {"caf\\u00e9 " : {"x":  1.50}, "none":null}\n',
+        "address_cache/cut.json": b'{"a": 1, "b": ',
+        "single_fields/latin.txt": b"caf\xe9",
+        "notes.txt": b"stray",
+    }
+    folder = deliver(tmp_path / "in", delivered)
+    landed_rows = raw_files.land_raw_files(spark, folder, str(tmp_path))
+    assert rows_of(landed_rows) == [
+        ("address_cache", "café ", None, '{"x":  1.50}'),
+        ("address_cache", "none", None, "null"),
+        ("single_fields", None, 1, "# note"),
+        ("single_fields", None, 2, ""),
+        ("single_fields", None, 3, "a: B"),
+        ("smi_guideline", None, 1, "2,1,3"),
+        ("supply_report", "0/9", 1, '"Ash,\r\n""A""",1'),
+        ("supply_report", "0/9", 2, '5" Oak,'),
+        ("supply_report", "0/9", 3, '5" Oak,'),
+    ]
+    tables = Tables(spark, str(tmp_path))
+    tables.check_schemas(["feed_records"])
+    content = ("feed", "record_key", "payload")
+    assert rows_of(tables["feed_records"], *content) == rows_of(landed_rows, *content)
+    unreadable = rows_of(spark.read.parquet(f"{tmp_path}/quarantine/raw_files"), "path")
+    names = [path.rsplit("/", 1)[1] for (path,) in unreadable]
+    assert names == ["cut.json", "notes.txt", "latin.txt"]
+
+
+def test_a_file_lands_once_in_order_despite_stops_and_again_when_it_changes(
+    spark, tmp_path, monkeypatch
+):
+    folder, reserve = deliver(tmp_path / "in", {"single_fields/f": b"b\na\n"}), KeyedTable.upsert
+
+    def reserve_and_stop(*arguments):
+        reserve(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "upsert", reserve_and_stop)
+        raw_files.land_raw_files(spark, folder, str(tmp_path))
+    for content in (b"b\na\n", b"b\na\n", b"c"):
+        deliver(tmp_path / "in", {"single_fields/f": content})
+        raw_files.land_raw_files(spark, folder, str(tmp_path))
+    stored = Tables(spark, str(tmp_path))["feed_records"]
+    assert rows_of(stored, "record_id", "payload") == [(1, "b"), (2, "a"), (3, "c")]

@@ -1,5 +1,7 @@
 """Workbook layouts and report pages, on hand-built cells and made-up pages."""
 
+from datetime import date
+
 from sproutline.plans.history import jobs, reports
 from tests.support import landed, read_csv_output, rows_of, write_tables
 
@@ -91,3 +93,70 @@ def test_links_are_read_as_a_browser_would(spark, tmp_path):
     assert read_csv_output(tmp_path / jobs.DOWNLOAD_WORKLIST)[1:] == [
         ["p", "/files/Q&A 1.xlsx", "Q&A 1.xlsx"]
     ]
+
+
+def test_a_broken_declaration_hides_no_later_link(spark, tmp_path):
+    page = '<a href="/files/1.xlsx"><![foo]><a href="/files/2.xlsx"><![ ><a href="/files/3.xlsx">'
+    folder = write_tables(tmp_path, feed_records=landed(("report_index", "p", page)))
+    found = rows_of(jobs.report_links(spark, folder), "file_name")
+    assert found == [("1.xlsx",), ("2.xlsx",), ("3.xlsx",)]
+
+
+def test_old_files_are_dated_by_name_and_new_ones_by_their_summary(spark, tmp_path):
+    summaries = {
+        "January - 2016 -a": [["1/1/2020"]],
+        "may-2017": [["x"]],
+        "second line": [["1/1/2019"], ["PERIOD 03/01/2020 to 4/1/2021"]],
+        "first line": [["as of 12/5/2019"], ["3/1/2020"]],
+        "no such month": [["13/1/2020"]],
+    }
+    rows = [cell for name, summary in summaries.items() for cell in cells(name, summary)]
+    folder = write_tables(tmp_path, report_cells=rows * 2)
+    assert rows_of(reports.report_periods(spark, folder)) == [
+        ("January - 2016 -a", "old", 2016, "Jan"),
+        ("first line", "new", 2019, "Dec"),
+        ("may-2017", "old", None, None),
+        ("no such month", "new", None, None),
+        ("second line", "new", 2020, "Mar"),
+    ]
+
+
+def test_columns_take_the_regulation_to_their_left_and_the_rest_is_reported(spark, tmp_path):
+    sheet = [
+        ["Preamble"],
+        ["Service Settings", None, "Licensed", " ", None, "Exempt"],
+        ["Town", "Home", "Day\nCenter", "Group", "Group.1", "Total children", " "],
+        ["Ash", "1", "n/a", "-", "junk", "2*", "junk"],
+        ["Total", "junk"],
+    ]
+    rows = cells("May-2016", [], sheet, [["service type"]]) + cells("undated", [["x"]])
+    folder = write_tables(tmp_path, report_cells=rows * 2)
+    assert rows_of(reports.report_columns(spark, folder)) == [
+        ("May-2016", 1, 1, 2, None, "Home"),
+        ("May-2016", 1, 2, 2, "Licensed", "Day Center"),
+        ("May-2016", 1, 3, 2, "Licensed", "Group"),
+        ("May-2016", 1, 5, 2, "Total", "Total"),
+    ]
+    assert rows_of(reports.report_rejects(spark, folder)) == [
+        ("May-2016", 1, 3, 2, "bad_number", "n/a"),
+        ("May-2016", 2, None, None, "no_header", None),
+        ("May-2016", 3, None, None, "no_header", None),
+        ("undated", None, None, None, "no_period", None),
+    ]
+
+
+def test_trends_add_up_villages_skip_copies_and_look_back_one_year(spark, tmp_path):
+    head = [["Service Type"], ["Town", "Home", "Total"]]
+    first = [*head, ["Plymouth", "5", "4"], ["Terryville", "2", "1"]]
+    books = {
+        "May-2016": first,
+        "May-2016-again": first,
+        "May-2017": [*head, ["Plymouth", "7", "8"]],
+        "June-2017": [["Service Type"], ["Town", "Home"], ["Plymouth", "3"]],
+    }
+    rows = [cell for name, sheet in books.items() for cell in cells(name, [], sheet)]
+    assert rows_of(reports.town_trends(spark, write_tables(tmp_path, report_cells=rows))) == [
+        ("Plymouth", "Infant/Toddler", date(2016, 5, 1), 5, 7, 2, None),
+        ("Plymouth", "Infant/Toddler", date(2017, 5, 1), 8, 7, -1, 3),
+        ("Plymouth", "Infant/Toddler", date(2017, 6, 1), None, 3, None, None),
+    ]
