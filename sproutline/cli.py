@@ -19,8 +19,9 @@ from sproutline.plans.census import reports as census
 from sproutline.plans.dedup import jobs as dedup_jobs
 from sproutline.plans.dedup import reports as dedup
 from sproutline.plans.enrollment import jobs as enrollment_jobs
+from sproutline.plans.enrollment import refresh
 from sproutline.plans.enrollment import reports as enrollment
-from sproutline.plans.exchange import databases, files, services
+from sproutline.plans.exchange import databases, files, raw_files, services
 from sproutline.plans.geography import jobs as geography_jobs
 from sproutline.plans.geography import reports as geography
 from sproutline.plans.history import jobs as history_jobs
@@ -40,7 +41,7 @@ from sproutline.streaming import history as history_streams
 
 GROUPS = {
     "dashboard": (build,),
-    "enrollment": (enrollment_jobs, enrollment),
+    "enrollment": (enrollment_jobs, refresh, enrollment),
     "dedup": (dedup_jobs, dedup),
     "survey": (survey_jobs, survey),
     "geography": (geography_jobs, geography),
@@ -48,7 +49,7 @@ GROUPS = {
     "census": (census_jobs, census),
     "supply": (supply_jobs, supply),
     "models": (model_jobs, models),
-    "exchange": (files, databases, services),
+    "exchange": (files, raw_files, databases, services),
     "stream": (enrollment_streams, feed_streams, history_streams),
 }
 
@@ -126,12 +127,13 @@ def _describe(parser: argparse.ArgumentParser, function: Callable) -> None:
     parser.set_defaults(function=function)
 
 
-def make_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="sproutline", description="Child-care analytics on Spark."
-    )
+def make_parser(
+    offered: Mapping[str, Sequence[types.ModuleType]] = GROUPS,
+    description: str = "Child-care analytics on Spark.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="sproutline", description=description)
     groups = parser.add_subparsers(required=True, metavar="group")
-    for group, modules in GROUPS.items():
+    for group, modules in offered.items():
         functions = {
             name: function for module in modules for name, function in commands(module).items()
         }
@@ -145,9 +147,11 @@ def make_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one command. Rows may be personal, so none is printed unless ``--show`` asks for it."""
-    options = vars(make_parser().parse_args(arguments))
+    options = vars((parser or make_parser()).parse_args(arguments))
     function, save, show = (options.pop(name) for name in ("function", "save", "show"))
     result = function(build_session(), **options)
     if save:

@@ -55,7 +55,8 @@ def merge_chunks(parsed: DataFrame) -> Variables:
         .selectExpr("*", f"line[int(array_position(header, '{NAME}')) - 1] AS geo_name")
         .selectExpr("*", "posexplode(header) AS (col_no, code)")
         .selectExpr("geo_name", "code", *ARRIVAL, "row_no", "col_no", "line[col_no] AS cell")
-        .where(is_code & F.col("geo_name").isNotNull())
+        # The name's own cell stays, so that an area counts even if its chunk has no codes.
+        .where((is_code | (F.col("code") == NAME)) & F.col("geo_name").isNotNull())
     )
     entry = F.struct("code", to_number(F.col("cell")))
     areas = (

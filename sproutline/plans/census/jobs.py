@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import look_up
-from sproutline.plans.census import demand
+from sproutline.operators.wide_tables import Variables
+from sproutline.plans.census import area_table, demand, requests
 from sproutline.plans.census.chunks import merge_chunks, parse_chunks
 from sproutline.plans.census.variables import field_mappings, town_variables
+from sproutline.plans.geography.boundaries import TOWN
 from sproutline.sources.feeds import VARIABLE_CATALOG, rejected
 from sproutline.sources.outputs import Outputs
-from sproutline.sources.storage import materialize
-from sproutline.sources.tables import Tables
+from sproutline.sources.storage import exists, materialize
+from sproutline.sources.tables import Tables, small_table
 
 DEMAND_EXPORT = "town_demand"
 VARIABLE_EXPORT = "town_variables"
 CHUNK_EXPORT = "census_estimates"
+REQUEST_EXPORT = "census_requests"
 
 DEMAND_HEADERS = {
     "demand": "estimated_demand_by_care_availability",
@@ -53,3 +56,53 @@ def census_chunk_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     estimates = merged.long(["geo_name"], "code", "estimate")
     described = look_up(estimates, VARIABLE_CATALOG.current(records), "code")
     return described.select("geo_name", "code", "concept", "estimate")
+
+
+def census_request_plan(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    chunk_size: int = 50,
+    year: int = 2019,
+    data_set: str = "acs/acs5",
+) -> DataFrame:
+    """List the census requests that the mapping files call for, and report their bad lines.
+
+    Every county asks for every mapped code once, in chunks of ``chunk_size``. Nothing is sent.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
+    mappings = materialize(field_mappings(tables["feed_records"], _no_areas(spark)))
+    outputs.quarantine(REQUEST_EXPORT, mappings.where("codes IS NULL"))
+    plan = requests.request_plan(mappings, tables["boundaries"], chunk_size)
+    source = {"year": F.lit(year), "data_set": F.lit(data_set), "geo_level": F.lit(TOWN)}
+    return outputs.csv(REQUEST_EXPORT, plan.withColumns(source)).drop(*source)
+
+
+def _no_areas(spark: SparkSession) -> DataFrame:
+    return small_table(spark, [], "geo_name string")
+
+
+def census_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fold the landed census replies into the stored table of areas, and list all its cells.
+
+    The table is ``census_areas.parquet`` in ``out_dir``, where the other jobs can read it. It
+    starts as a copy of the one in ``data_dir``, or from nothing if there is none. A known estimate
+    replaces the stored one, and an unknown one never does.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
+    parsed = parse_chunks(tables["feed_records"])
+    replies = merge_chunks(parsed)
+    invalid = [(code,) for code in replies.names if not area_table.is_estimate_code(code)]
+    outputs.quarantine("census_replies", rejected(parsed))
+    outputs.quarantine("census_codes", small_table(spark, invalid, "code string"))
+
+    areas = area_table.stored_areas(outputs)
+    if areas is None:
+        is_given = exists(spark, tables.path("census_areas"))
+        areas = tables["census_areas"] if is_given else _no_areas(spark)
+    stored = area_table.replace_areas(outputs, area_table.fold_in(areas, replies))
+    names = stored.drop("geo_name").columns
+    values = F.array(*[f"`{name}`" for name in names]).cast("array<double>").alias("values")
+    return Variables(stored.select("geo_name", values), names).long(
+        ["geo_name"], "column_name", "estimate"
+    )

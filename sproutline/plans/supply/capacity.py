@@ -26,6 +26,22 @@ PLACEHOLDER_DEMAND = 5.0
 # The age groups, and how their fields are prefixed in the report.
 AGE_GROUPS = {"infantstoddlers": "infant", "preschoolers": "preschool"}
 
+# The dashboard's headers and what fills them. Each block comes once per age group.
+DASHBOARD_BLOCKS = (
+    {
+        "children_needing_care_demandestimated": "{age}.demand",
+        "available_spaces_for_children_supply": "{age}.supply",
+        "percent_of_need_met": "{report}_percent_met",
+        "shortage_of_care": "{report}_shortage",
+    },
+    {"is_imputed": "int({age}.is_imputed)"},
+    {
+        "expected_slots_by_need": "{age}.expected_slots",
+        "delta_slots": "{age}.delta_slots",
+        "capacity_above_expectation": "{age}.capacity_above_expectation",
+    },
+)
+
 
 def _town_lines(report: CsvFeed, records: DataFrame) -> DataFrame:
     return report.current(records).where(F.col("city") != STATEWIDE)
@@ -100,6 +116,25 @@ def measure(reported: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def side_by_side(measured: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per town with the measures of both age groups, under the dashboard's headers.
+
+    The report's own percent met and shortage are passed on as it printed them.
+    """
+    by_age = [
+        F.max(F.when(F.col("age_group") == age, F.struct(*measured.columns))).alias(age)
+        for age in AGE_GROUPS
+    ]
+    towns = measured.groupBy("city").agg(*by_age).join(_town_lines(SUPPLY_REPORT, records), "city")
+    columns = [
+        f"{source.format(age=age, report=report)} AS {header}_{age}"
+        for block in DASHBOARD_BLOCKS
+        for age, report in AGE_GROUPS.items()
+        for header, source in block.items()
+    ]
+    return towns.selectExpr("city", *columns)
+
+
 def supply_gaps(tables: Tables) -> DataFrame:
     """Each town's supply for all ages against its estimated demand and eligible children."""
     both_ages = to_number(F.col("infant_supply")) + to_number(F.col("preschool_supply"))

@@ -9,12 +9,14 @@ from sproutline.plans.supply.capacity import (
     measure,
     reported_by_age,
     reported_preschool,
+    side_by_side,
 )
 from sproutline.sources.feeds import PRESCHOOL_REPORT, SUPPLY_REPORT, rejected
 from sproutline.sources.outputs import Outputs
 from sproutline.sources.tables import Tables
 
 NEEDS_EXPORT = "unmet_needs"
+TOWN_NEEDS_EXPORT = "unmet_needs_by_town"
 PRESCHOOL_EXPORT = "preschool_needs"
 
 
@@ -27,6 +29,16 @@ def unmet_needs(
     return outputs.csv(NEEDS_EXPORT, measure(reported_by_age(records), seed))
 
 
+def unmet_needs_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Publish the dashboard's file of unmet needs: a line per town, with both age groups on it."""
+    records, outputs = Tables(spark, data_dir)["feed_records"], Outputs(spark, out_dir)
+    outputs.quarantine(TOWN_NEEDS_EXPORT, rejected(SUPPLY_REPORT.parse(records)))
+    measured = measure(reported_by_age(records), seed)
+    return outputs.csv(TOWN_NEEDS_EXPORT, side_by_side(measured, records))
+
+
 def preschool_needs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

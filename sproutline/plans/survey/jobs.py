@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.text import join_pieces, or_empty, to_typed_date, to_whole_number
 from sproutline.operators.latest import latest_per_key
-from sproutline.plans.survey import lookups
+from sproutline.plans.survey import lookups, repair
 from sproutline.plans.survey.cleaning import (
     SPACE_COUNTS,
     is_site_row,
@@ -28,6 +28,9 @@ STUDENT_EXPORT = "survey_students"
 ADDRESS_WORKLIST = "address_worklist"
 LOCATION_WORKLIST = "location_worklist"
 LEGISLATOR_TABLE = "legislator_lookup"
+REPAIR_EXPORT = "survey_child_sites"
+SITELESS_EXPORT = "children_without_site"
+UNLOCATED_EXPORT = "sites_without_location"
 
 SITE_COLUMNS = (
     "row_id", "site_name", "full_address", *SPACE_COUNTS, "facility_code", "town_code",
@@ -112,3 +115,19 @@ def legislator_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark, lambda: table.upsert(changed), lambda: outputs.csv(LOCATION_WORKLIST, pending)
     )
     return locations
+
+
+def survey_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each surveyed child a site and a location, and list what is still missing after that.
+
+    A child whose facility code matches no site is matched by the site's name and town. A site
+    that the geocoder missed is put at the centre of its town.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
+    sites = materialize(repair.placed_sites(tables))
+    children = repair.children_with_sites(tables.spread("survey_rows"), sites)
+    children = outputs.personal.csv(REPAIR_EXPORT, children)
+    outputs.personal.csv(SITELESS_EXPORT, children.where("site_row_id IS NULL").select("row_id"))
+    unlocated = sites.where("located_by IS NULL")
+    outputs.csv(UNLOCATED_EXPORT, unlocated.select("site_row_id", "facility_code", "name", "town"))
+    return children

@@ -2,10 +2,16 @@
 
 import json
 
+import pytest
+
 from sproutline.plans.survey import jobs, reports
 from sproutline.plans.survey.cleaning import SITE_MARKER
+from sproutline.sources.keyed_table import KeyedTable
+from tests.brute_force import square
 from tests.support import landed, read_csv_output, rows_of, write_tables
 
+ENTRY_SCHEMA = "lookup_key string, payload string"
+
 
 def site(row_id, address, code="1"):
     place = {"site_address": address, "site_town": "Ash", "site_zip": "06001"}
@@ -124,7 +130,9 @@ def test_a_refreshed_lookup_keeps_its_replies_and_needs_no_second_update(spark,
         "pending",
         "unused",
     ]
-    stored = spark.read.parquet(f"{tmp_path}/{jobs.LEGISLATOR_TABLE}/rows")
+    stored = KeyedTable(
+        spark, f"{tmp_path}/{jobs.LEGISLATOR_TABLE}", ENTRY_SCHEMA, ["lookup_key"]
+    ).read()
     assert rows_of(stored, "lookup_key", "payload") == [one[1:] for one in entries]
     assert read_csv_output(tmp_path / jobs.LOCATION_WORKLIST)[1:] == [
         ["41.0", "4.0", "FC0000000004"]
@@ -141,3 +149,109 @@ def test_the_student_export_holds_nothing_that_names_a_child(spark, tmp_path):
     jobs.survey_students(spark, folder, str(tmp_path))
     _, record = read_csv_output(tmp_path / "pii" / jobs.STUDENT_EXPORT)
     assert [value for value in record if value] == ["1", "2017-05-01", "0", "false", "false"]
+
+
+def numbered(*rows):
+    return [row | {"row_id": row_id} for row_id, row in enumerate(rows, 1)]
+
+
+def test_repeats_are_flagged_in_any_case_but_with_spaces_kept(spark, tmp_path):
+    rows = numbered(
+        {"first_name": "Bo", "last_name": "Roe"},
+        {"first_name": "BOR", "middle_name": "oe"},
+        {"first_name": "Bo ", "last_name": "Roe"},
+        {},
+        site(0, None) | {"first_name": "Bo ", "last_name": "Roe"},
+    )
+    flags = reports.duplicate_flags(spark, write_tables(tmp_path, survey_rows=rows))
+    assert rows_of(flags) == [(1, 2, True), (2, 2, True), (3, 1, False), (4, 0, False)]
+
+
+def test_children_are_reconciled_with_sites_by_code(spark, tmp_path):
+    rows = numbered(
+        site(0, None, "1") | {"total_spaces": "4"},
+        site(0, None, "01") | {"total_spaces": "9"},
+        site(0, None, "2") | {"total_spaces": "0"},
+        site(0, None, None),
+        *[{"facility_code": code} for code in ("Annex to 1", "1 or 2", "3", None)],
+    )
+    assert rows_of(reports.site_matching(spark, write_tables(tmp_path, survey_rows=rows))) == [
+        (None, 0, 1, "no_site", None, None),
+        ("FC0000000001", 2, 2, "matched", 4, 0.5),
+        ("FC0000000002", 1, 0, "no_children", 0, None),
+        ("FC0000000003", 0, 1, "no_site", None, None),
+    ]
+
+
+def test_only_unreadable_values_of_the_right_kind_of_row_are_bad(spark, tmp_path):
+    bad = {"birth_date": "2/30/2016", "household_income": "SPED", "household_size": "9 OR MORE"}
+    fine = {"birth_date": " 02/9/2016", "household_income": "$1,234", "household_size": "9 or more"}
+    rows = numbered(
+        bad,
+        bad,
+        fine | {"town_code": "x"},
+        site(0, None) | bad | {"total_spaces": "1.5", "town_code": "7"},
+    )
+    assert rows_of(reports.bad_values(spark, write_tables(tmp_path, survey_rows=rows))) == [
+        ("birth_date", "2/30/2016", 2),
+        ("household_income", "SPED", 2),
+        ("household_size", "9 OR MORE", 2),
+        ("total_spaces", "1.5", 1),
+    ]
+
+
+def test_flows_between_cleaned_towns(spark, tmp_path):
+    trips = [("a", "new_ash", "New Ash "), ("a", "NEW ASH", "new ash"), ("b", "New Ash", "Bay")]
+    trips += [("c", "New Ash", None), ("d", None, None)]
+    rows = numbered(*[dict(zip(("first_name", "family_town", "site_town"), one)) for one in trips])
+    assert rows_of(reports.town_flows(spark, write_tables(tmp_path, survey_rows=rows))) == [
+        (None, None, 1, 1, 1.0, False),
+        ("New Ash", None, 1, 1, 0.25, False),
+        ("New Ash", "Bay", 1, 1, 0.25, False),
+        ("New Ash", "New Ash", 2, 1, 0.5, True),
+    ]
+
+
+def test_each_legislator_gets_the_distinct_children_of_their_sites(spark, tmp_path):
+    children = [("a", "1", "100")] * 2 + [("b", "1", "101"), ("c", "2", None), ("d", "3", "1")]
+    columns = ("first_name", "facility_code", "household_income")
+    rows = numbered(*[dict(zip(columns, one), household_size="2") for one in children])
+    records = landed(
+        entry("k1", 1, "FC0000000001", "Senator", "Representative"),
+        entry("k2", 2, "FC0000000002", "Senator"),
+        ("income_guideline", None, "2,100,50,1,1"),
+    )
+    folder = write_tables(tmp_path, survey_rows=rows, feed_records=records)
+    assert rows_of(reports.children_by_legislator(spark, folder)) == [
+        ("lower", "1", "P1", 1, 2, 1),
+        ("upper", "0", "P0", 2, 3, 1),
+    ]
+
+
+def test_gaps_are_closed_by_name_and_by_town_centre(spark, tmp_path):
+    rows = numbered(
+        site(0, "1 Oak", "1"),
+        site(0, "2 Oak", "1"),
+        site(0, "3 Oak", "") | {"site_name": "Little Den"},
+        site(0, None, "4") | {"site_name": " ", "site_town": "Nowhere"},
+        {"facility_code": "1 ?", "site_name": "Little Den", "site_town": "Ash"},
+        {"facility_code": "9", "site_name": "little_den_", "site_town": " ASH"},
+        {"facility_code": "4"},
+        {"facility_code": "0", "site_name": "", "site_town": "Nowhere"},
+    )
+    shapes = {"1": [[square(-73, 41, 0.01)]], "2": [[square(-72, 41, 0.02)]], "3": None}
+    towns = [
+        {"geo_id": key, "geo_level": "county subdivision", "geo_name": "Ash", "polygons": shape}
+        for key, shape in shapes.items()
+    ]
+    records = landed(hit("1 Oak Ash CT 06001", -70))
+    folder = write_tables(tmp_path / "in", survey_rows=rows, boundaries=towns, feed_records=records)
+    centre = pytest.approx(41.01, abs=1e-4), pytest.approx(-71.99, abs=1e-4)
+    assert rows_of(jobs.survey_repair(spark, folder, str(tmp_path))) == [
+        (5, "code", 1, "FC0000000001", "geocoder", 41.0, -70.0),
+        (6, "name", 3, "FC0000000000", "town_centre", *centre),
+        (7, "code", 4, "FC0000000004", None, None, None),
+        (8, "none", None, None, None, None, None),
+    ]
+    assert read_csv_output(tmp_path / "pii" / jobs.SITELESS_EXPORT) == [["row_id"], ["8"]]
+    assert [line[0] for line in read_csv_output(tmp_path / jobs.UNLOCATED_EXPORT)[1:]] == ["4"]
