@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from sproutline.llm.corpus import word_count
 
 PART = """struct<
-    kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"""
+    kind: string, text: string, uri: string,
+    width: int, height: int, seconds: double, pages: int>"""
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The escape character, which ordinary text hardly has, and what stands for it and for two others.
@@ -158,7 +159,8 @@ def format_chats(
 def parse_turns(formatted: Column | str) -> Column:
     """The ``(role, text)`` of each turn of a formatted text, with placeholders left in the text."""
     turn = f"(?s){re.escape(TURN_START)}(.*?){re.escape(TURN_END)}"
-    halves = F.transform(F.regexp_extract_all(formatted, F.lit(turn)), lambda t: F.split(t, "\n", 2))
+    turns = F.regexp_extract_all(formatted, F.lit(turn))
+    halves = F.transform(turns, lambda whole: F.split(whole, "\n", 2))
     return F.transform(
         halves, lambda two: F.struct(unescape(two[0]).alias("role"), unescape(two[1]).alias("text"))
     )
@@ -166,5 +168,5 @@ def parse_turns(formatted: Column | str) -> Column:
 
 def text_under_mask(formatted: Column | str, spans: Column | str) -> Column:
     """All that the ``loss_spans`` cover, unescaped and with nothing between."""
-    covered = F.transform(spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
+    covered = F.transform(spans, lambda one: F.substr(formatted, one["start"] + 1, one["length"]))
     return unescape(F.array_join(covered, ""))

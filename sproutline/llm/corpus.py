@@ -77,6 +77,6 @@ def uniform_draw(key: str, seed: int) -> Column:
 
 
 def linked_groups(links: DataFrame, key: str) -> DataFrame:
-    """``(key, component_id)`` for all ends of the saved ``links`` but the smallest of each group."""
+    """``(key, component_id)`` for the ends of saved ``links``, but the smallest of each group."""
     tasks = math.ceil((links.count() + 1) / LINKS_PER_TASK)
     return connected_components(links.coalesce(tasks)).toDF(key, "component_id")

@@ -48,7 +48,7 @@ class GraphIndex:
     A shard has at most ``shard_size`` nodes, and a larger one is split by centres that are fitted
     on about ``sample_rows`` of them. A node keeps ``degree`` edges in each of its shards, pruned
     with the slack ``alpha``. A vector searches its ``probes`` nearest shards, and all whose centre
-    is close to it, with a list of ``beam`` nodes. ``audit_rows`` vectors are checked by brute force.
+    is close to it, with a list of ``beam`` nodes. Brute force checks ``audit_rows`` vectors.
     """
 
     shard_size: int = 1_024
@@ -61,6 +61,9 @@ class GraphIndex:
     least_recall: float = 0.95
     seed: int = 0
 
+    def doubled(self) -> GraphIndex:
+        return replace(self, degree=2 * self.degree, beam=2 * self.beam, probes=2 * self.probes)
+
 
 def _widened(threshold: float) -> float:
     """A cosine somewhat below the threshold, so that near misses lead on to further links."""
@@ -71,7 +74,8 @@ def _per_slice(visits: DataFrame, side: DataFrame, work: Callable, schema: str)
     """Call ``work`` on bounded slices of each shard's visits, each with the shard's ``side``."""
     slices = visits.groupBy("shard").agg(slice_count(F.count("*"), _ROWS_PER_TASK).alias("slice"))
     cut = look_up(visits, slices, "shard").withColumn("slice", own_slice(F.col("slice"), "vec_id"))
-    copied = materialize(side.join(slices, "shard")).withColumn("slice", every_slice(F.col("slice")))
+    copied = materialize(side.join(slices, "shard"))
+    copied = copied.withColumn("slice", every_slice(F.col("slice")))
     groups = cut.groupBy("shard", "slice").cogroup(copied.groupBy("shard", "slice"))
     return groups.applyInArrow(
         lambda some, own: work(some, own) if len(some) and len(own) else pa.table({}), schema
@@ -101,7 +105,8 @@ def _split(visits: DataFrame, threshold: float, index: GraphIndex, seed: int) ->
         detour = moved["detour"].to_numpy() + cosines.max(axis=1)[row] - cosines[row, child]
         return pa.table(
             {name: moved[name] for name in ("vec_id", "copies", "vector")}
-            | {"shard": pa.array(names).take(child), "detour": detour, "close": is_close[row, child]}
+            | {"shard": pa.array(names).take(child), "detour": detour}
+            | {"close": is_close[row, child]}
         )
 
     is_drawn = uniform_draw("vec_id", seed) * F.col("nodes") < index.sample_rows
@@ -197,7 +202,8 @@ def _true_links(points: DataFrame, threshold: float, index: GraphIndex) -> DataF
     sample = points.sparkSession.sparkContext.broadcast(drawn.toArrow())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        size = _ROWS_PER_TASK
+        for batch in (some[at : at + size] for some in batches for at in range(0, len(some), size)):
             batch = batch.filter(pc.is_in(batch["shard"], sample.value["shard"]))
             for shard in pc.unique(batch["shard"]):
                 own, other = (t.filter(pc.equal(t["shard"], shard)) for t in (sample.value, batch))
@@ -236,7 +242,9 @@ def near_duplicate_vectors(
     usable = rows.where(
         """label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf'))"""
-    ).selectExpr("vec_id", "to_json(struct(label, size(embedding))) AS shard", "embedding AS vector")
+    ).selectExpr(
+        "vec_id", "to_json(struct(label, size(embedding))) AS shard", "embedding AS vector"
+    )
     points = usable.groupBy("shard", "vector")
     points = materialize(points.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
 
@@ -246,14 +254,14 @@ def near_duplicate_vectors(
         counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
         if (recall := _recall(counts, truth)) >= index.least_recall:
             break
-        index = replace(index, degree=2 * index.degree, beam=2 * index.beam, probes=2 * index.probes)
+        index = index.doubled()
     else:
         raise RuntimeError(f"The index reached a recall of only {recall:.3f}.")
 
     groups = linked_groups(found.select("vec_id", "root"), "first")
     repeated = points.where("copies > 1").withColumnRenamed("vec_id", "first")
     copies = look_up(usable, repeated, ["shard", "vector"], "inner")
-    listed = rows.select("vec_id").join(copies.select("vec_id", "first", "copies"), "vec_id", "left")
+    listed = rows.select("vec_id").join(copies.drop("shard", "vector"), "vec_id", "left")
     listed = listed.withColumn("first", F.coalesce("first", "vec_id"))
     linked = counts.withColumnRenamed("vec_id", "first").join(groups, "first", "left")
     return (

@@ -39,7 +39,8 @@ def sha256(text: Column) -> Column:
 
 def _located(rows: DataFrame) -> DataFrame:
     locator = F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row)")
-    return with_text(rows.select("doc_id", "text", locator.alias("locator"))).dropna(subset="doc_id")
+    named = rows.select("doc_id", "text", locator.alias("locator")).dropna(subset="doc_id")
+    return with_text(named)
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,8 @@ class DuplicateStream:
 
     def _compared(self, hits: DataFrame) -> DataFrame:
         """The hits with their ``variant``. Only the files that hold one of the texts are read."""
-        wanted = hits.selectExpr("stack(2, doc_id, locator, witness_id, witness_at) AS (doc_id, at)")
+        ends = "stack(2, doc_id, locator, witness_id, witness_at) AS (doc_id, at)"
+        wanted = hits.selectExpr(ends)
         files = [row.file for row in wanted.select("at.file").distinct().collect()]
         stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
         stored = _located(stored.where(F.col("_metadata.file_path").isin(files)))

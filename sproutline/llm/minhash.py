@@ -193,7 +193,8 @@ def _unsettled(members: DataFrame, placed: DataFrame) -> DataFrame:
         F.expr("min(component_id) < max(component_id) AND min(block) < max(block)").alias("open"),
     )
     unsettled = look_up(members, buckets.where("open"), "bucket", "inner")
-    return unsettled.selectExpr("bucket", "doc_id", "n_shingles", "component_id != main AS outsider")
+    outsider = "component_id != main AS outsider"
+    return unsettled.selectExpr("bucket", "doc_id", "n_shingles", outsider)
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

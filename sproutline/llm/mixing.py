@@ -99,7 +99,8 @@ def rake(
     """
     cells = materialize(cells.where("tokens > 0").repartition(1))
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    cells = _with_goals(cells, targets, total, fraction).withColumn("weight", F.lit(float(fraction)))
+    cells = _with_goals(cells, targets, total, fraction)
+    cells = cells.withColumn("weight", F.lit(float(fraction)))
     probability = F.least("weight", F.lit(1.0))
     for _ in range(most_passes):
         cells = cells.coalesce(1).withColumn("before", probability)

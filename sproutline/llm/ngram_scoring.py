@@ -9,7 +9,6 @@ N-grams are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -156,6 +155,10 @@ def _score_slab(slab: pa.Table, totals: pa.Table, model: _Model) -> pa.Table:
     )
 
 
+def _sizes(slabs: DataFrame) -> tuple[int, int]:
+    return tuple(slabs.agg(F.sum("n_words"), F.sum("n_texts")).fillna(0).first())
+
+
 @keeps_only_its_result
 def backoff_scores(
     docs: DataFrame,
@@ -184,10 +187,10 @@ def backoff_scores(
 
     scored = slabs_of(docs)
     counted = scored if corpus is None else slabs_of(corpus)
-    sizes = counted.agg(F.sum("n_words"), F.sum("n_texts")).fillna(0).first()
-    model = _Model(order, backoff, *sizes, leaves_one_out=corpus is None)
+    model = _Model(order, backoff, *_sizes(counted), leaves_one_out=corpus is None)
 
-    explode = partial(_explode, order=order, shards=math.ceil((model.n_words + 1) / words_per_shard))
+    all_words = model.n_words + (0 if corpus is None else _sizes(scored)[0])
+    explode = partial(_explode, order=order, shards=all_words // words_per_shard + 1)
     ngrams = scored.mapInArrow(explode, _NGRAMS)
     if corpus is not None:
         known = counted.mapInArrow(explode, _NGRAMS).drop("slab")

@@ -15,7 +15,7 @@ import numpy as np
 # The lengths in one sequence, and how many such sequences there are.
 Pattern = tuple[tuple[int, ...], int]
 
-# Pieces above each of these shares of a sequence are settled in turn, as long ones have least choice.
+# Long pieces have the least choice, so those above these shares of a sequence are settled in turn.
 _WAVES = (3 / 4, 1 / 2, 1 / 3, 0)
 
 

@@ -26,7 +26,9 @@ TOKEN_LIMIT = 2_048
 GOOD_SCORE = 0.3
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents")

@@ -23,7 +23,8 @@ NEAR_COPIES = f"""
             [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS shingle
         FROM worded),
     sizes AS (
-        SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+        SELECT doc_id, count(shingle) AS n
+        FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     shared AS (
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),

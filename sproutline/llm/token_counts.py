@@ -73,7 +73,9 @@ def _frequencies(batch: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
 
 
 @keeps_only_its_result
-def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_rows: int = 1_000_000) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, broadcast_rows: int = 1_000_000
+) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` by a ``tokenizer.json``, with no special tokens added.
 
     The piece counts are joined to each document's pre-token frequencies in two ways. The most

@@ -76,7 +76,7 @@ def greedy_search(
 def robust_prune(
     points: np.ndarray, candidates: np.ndarray, alpha: float, degree: int
 ) -> np.ndarray:
-    """Keep each point's nearest candidate, drop those ``alpha`` times closer to that, and repeat."""
+    """Keep a point's nearest candidate, drop those ``alpha`` times closer to that, and repeat."""
     graph = np.full((len(points), degree), -1)
     for nodes in np.array_split(np.arange(len(points)), len(points) // _POINTS_AT_ONCE + 1):
         options, rows = candidates[nodes], np.arange(len(nodes))

@@ -10,7 +10,7 @@ from tests.llm.samples import ODD_TEXTS, with_clashes
 from tests.support import final_plan, rows_of
 
 TYPED = f"conv_id bigint, turn bigint, role string, parts array<{PART}>"
-HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<|image|>", "<", "|", "␛", "␛1", "0", "1", "2", "\n", "é😀"]
+HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<|image|>", "␛1", "é😀", *"<|␛012\n"]
 
 
 def say(text):
@@ -71,7 +71,8 @@ def test_hostile_roles_and_texts_read_back_exactly(spark):
     said = [(rng.choice(["assistant", hostile()]), text) for text in texts]
     turns = plain_turns(spark, [(1, turn, *both) for turn, both in enumerate(said)][::-1])
     chats = format_chats(turns, turns_per_segment=100).orderBy("segment")
-    read = chats.select(parse_turns("formatted"), text_under_mask("formatted", "loss_spans")).collect()
+    masked = text_under_mask("formatted", "loss_spans")
+    read = chats.select(parse_turns("formatted"), masked).collect()
     assert len(read) == 5
     assert [tuple(turn) for row in read for turn in row[0]] == [(r, text or "") for r, text in said]
     assert "".join(row[1] for row in read) == "".join(t or "" for r, t in said if r == "assistant")
@@ -80,7 +81,8 @@ def test_hostile_roles_and_texts_read_back_exactly(spark):
 def test_ties_repeats_and_null_turn_numbers(spark):
     rows = [(1, None, "a", "last"), (1, 2, "b", "x"), (1, 2, "a", "z"), (1, 2, "a", "y")]
     chats = format_chats(plain_turns(spark, [*rows, rows[1]]))
-    assert rows_of(chats.select("segment", F.array_join(parse_turns("formatted")["text"], " "))) == [
+    texts = F.array_join(parse_turns("formatted")["text"], " ")
+    assert rows_of(chats.select("segment", texts)) == [
         (None, "last"), (0, "y z x x"),
     ]
 

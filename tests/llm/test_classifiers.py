@@ -10,7 +10,13 @@ import pytest
 
 from sproutline.llm import queries
 from sproutline.llm.language_id import Ftrl, fit_languages, fit_temperature, identify_languages
-from sproutline.llm.quality import fit_hinge, fit_quality, fit_sigmoid, log_count_ratios, score_quality
+from sproutline.llm.quality import (
+    fit_hinge,
+    fit_quality,
+    fit_sigmoid,
+    log_count_ratios,
+    score_quality,
+)
 from sproutline.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, documents, prose, roughened
 from tests.support import assert_same_rows, read_rows, rows_of
@@ -27,7 +33,8 @@ def is_held_out(doc_id):
 def with_held_out_changed(folder, target, table, **changes):
     for name in ("documents", "labels"):
         rows = read_rows(folder, name)
-        rows = [row | changes if name == table and is_held_out(row["doc_id"]) else row for row in rows]
+        if name == table:
+            rows = [row | changes if is_held_out(row["doc_id"]) else row for row in rows]
         pq.write_table(pa.Table.from_pylist(rows), target / f"{name}.parquet")
     return str(target)
 
@@ -38,7 +45,8 @@ def test_languages_of_held_out_documents(spark, medium_dir, tmp_path):
     assert {row.doc_id: row.held_out for row in found} == {one: is_held_out(one) for one in truth}
     accuracy = np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out])
     assert accuracy > 0.98
-    assert np.mean([row.score for row in found if row.held_out]) == pytest.approx(accuracy, abs=0.03)
+    confidence = np.mean([row.score for row in found if row.held_out])
+    assert confidence == pytest.approx(accuracy, abs=0.03)
 
     misled = with_held_out_changed(medium_dir, tmp_path, "documents", lang="xx", source="xx")
     assert_same_rows(queries.document_languages(spark, misled).collect(), found)
@@ -48,7 +56,8 @@ def test_a_rare_language_is_learned_and_whole_texts_are_read(spark):
     rng = random.Random(0)
     langs = ["aa"] * 600 + ["bb"] * 300 + ["cc"] * 8 + [None] * 5
     rows = [(at, prose(rng, 30, SYLLABLES[lang or "aa"]), lang) for at, lang in enumerate(langs)]
-    labelled = small_table(spark, [*rows, (-1, "123", "dd")], "doc_id bigint, text string, lang string")
+    rows.append((-1, "123", "dd"))
+    labelled = small_table(spark, rows, "doc_id bigint, text string, lang string")
     model = fit_languages(roughened(labelled), sample_rows=60)
     assert model.languages == ("aa", "bb", "cc")
 
@@ -58,7 +67,8 @@ def test_a_rare_language_is_learned_and_whole_texts_are_read(spark):
     assert [row[1] for row in found[-2:]] == ["cc", "bb"]
     for text, (_, lang, score) in zip(texts, found, strict=True):
         has_letter = any(map(str.isalpha, text or ""))
-        assert (1 / 3 <= score <= 1 and lang != "und") if has_letter else (lang, score) == ("und", 0)
+        assert (lang != "und") == has_letter
+        assert 1 / 3 <= score <= 1 if has_letter else score == 0
 
 
 def test_without_examples_no_language_is_known(spark):
@@ -86,7 +96,8 @@ def test_calibration_recovers_the_true_scale():
 
 
 def test_log_count_ratios_by_hand():
-    ratios = log_count_ratios([np.array([0, 1]), np.array([0]), np.array([1])], np.array([1, 1, 0]), 3)
+    rows = [np.array([0, 1]), np.array([0]), np.array([1])]
+    ratios = log_count_ratios(rows, np.array([1, 1, 0]), 3)
     assert ratios == pytest.approx([np.log((3 / 5) / (1 / 3)), np.log((2 / 5) / (2 / 3)), 0])
 
 
@@ -123,7 +134,8 @@ def test_junk_is_recognised_in_unseen_words_and_odd_rows_get_a_score(spark):
 
     def kinds(syllables):
         text = prose(rng, 80, syllables)
-        return [text, prose(rng, 80, syllables), text.upper().replace(" ", "!! "), f"{text[:9]} " * 40]
+        junk = [text.upper().replace(" ", "!! "), f"{text[:9]} " * 40]
+        return [text, prose(rng, 80, syllables), *junk]
 
     texts = [text for _ in range(50) for text in kinds(SYLLABLES["aa"])]
     marks = [(at, int(at % 4 < 2)) for at in range(200)] + [(0, None), (1, 7), (999, 0)]

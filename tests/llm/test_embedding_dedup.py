@@ -107,6 +107,7 @@ def test_no_vectors(spark):
 
 def test_the_query_covers_the_whole_table(spark, medium_dir):
     rows = sorted(read_rows(medium_dir, "embeddings"), key=lambda row: row["vec_id"])
-    links, _ = all_pairs([row["embedding"] for row in rows], np.array([row["label"] for row in rows]))
+    labels = np.array([row["label"] for row in rows])
+    links, _ = all_pairs([row["embedding"] for row in rows], labels)
     found = rows_of(queries.similar_embeddings(spark, medium_dir), "vec_id", "n_links")
     assert found == [(row["vec_id"], count) for row, count in zip(rows, links)]

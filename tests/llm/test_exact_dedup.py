@@ -31,7 +31,8 @@ def plain_groups(rows):
 def land(folder, name, rows):
     folder.mkdir(exist_ok=True)
     ids, texts = zip(*rows)
-    pq.write_table(pa.table({"doc_id": ids, "text": texts, "digest": ids}), folder / f"{name}.parquet")
+    table = pa.table({"doc_id": ids, "text": texts, "digest": ids})
+    pq.write_table(table, folder / f"{name}.parquet")
 
 
 def test_odd_texts(spark):
@@ -48,7 +49,7 @@ def test_colliding_digests_are_told_apart_across_batches(spark, tmp_path):
     source = tmp_path / "in coming"
     first, later = [(5, "aa"), (6, "bb"), (7, "AA")], [(1, "BB"), (9, "cc"), (2, "aA"), (8, "d")]
     stream = DuplicateStream(
-        spark, str(source), str(tmp_path / "state"), digest=lambda text: F.length(text).cast("string")
+        spark, str(source), f"{tmp_path}/state", digest=lambda text: F.length(text).cast("string")
     )
     land(source, "first", first)
     assert rows_of(stream.catch_up().groups(), *GROUPING) == [r[:4] for r in plain_groups(first)]

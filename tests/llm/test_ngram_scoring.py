@@ -39,7 +39,8 @@ def plain_score(text, corpus, order):
 
 def test_each_step_of_backing_off_by_hand(spark):
     corpus = documents(spark, ["a b c", "A b d", "c b c"])
-    ((_, words, backoffs, score, _),) = rows_of(backoff_scores(documents(spark, ["a b c b z"]), corpus))
+    scored = backoff_scores(documents(spark, ["a b c b z"]), corpus)
+    ((_, words, backoffs, score, _),) = rows_of(scored)
     by_hand = 2 / 3 * 2 / 2 * 1 / 2 * (0.4 * 1 / 3) * (0.4 * 0.4 * 1 / 9)
     assert (words, backoffs, score) == (5, 2, pytest.approx(math.log10(by_hand)))
 

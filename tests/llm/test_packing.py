@@ -26,7 +26,8 @@ def expected_pieces(texts: dict, capacity: int):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         ends = sorted(range(len(ids), 0, -capacity))
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            yield doc_id, piece, start, end - start, struct.pack(f"<{end - start}I", *ids[start:end])
+            length = end - start
+            yield doc_id, piece, start, length, struct.pack(f"<{length}I", *ids[start:end])
 
 
 def sequence_sizes(placed) -> list[int]:

@@ -57,6 +57,6 @@ def test_a_tokenizer_that_merges_across_spaces_is_refused(spark, tmp_path):
 
 def test_the_query_counts_the_whole_table(spark, medium_dir):
     assert rows_of(queries.document_token_counts(spark, medium_dir)) == sorted(
-        (row["doc_id"], len(row["text"].encode()), tokens := len(ids_of(row["text"])), tokens > 2048)
+        (row["doc_id"], len(row["text"].encode()), n := len(ids_of(row["text"])), n > 2048)
         for row in read_rows(medium_dir, "documents")
     )
