@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 
 from sproutline.operators.array_sums import array_sum, matrix
 
-# ADMM's first step parameter, which suits standardised features, and how often it is adjusted.
-_FIRST_DAMPING = 0.02
-_STEPS_PER_CHECK = 100
-# A fit aims at a duality gap that fixes the coefficients' ranks. With all but equal features that
-# can take endless steps, so after the most steps the tolerance, a wider gap, is enough.
-_AIM, _TOLERANCE = 1e-12, 1e-6
-_MOST_STEPS = 100_000
+# ADMM's step parameters. The first suits standardised features; the others are for very few rows.
+_DAMPINGS = (0.02, 0.002, 0.0002)
+# A run ends once it stands still or has taken the most steps, as all but equal features make it
+# drift for ever. Either way it counts only if its duality gap is within the tolerance.
+_STILL, _MOST_STEPS = 1e-11, 100_000
+_TOLERANCE = 1e-6
 
 
 class Regression(NamedTuple):
@@ -39,33 +38,28 @@ def _gram(batch: pa.RecordBatch) -> np.ndarray:
     return np.append(rows.T @ rows, len(rows))
 
 
-def _solve(gram: np.ndarray, cross: np.ndarray, label_square: float, penalty: float) -> Regression:
-    """Iterate until the duality gap is small, keeping ADMM's two residuals in balance."""
+def _iterate(gram: np.ndarray, cross: np.ndarray, penalty: float, damping: float) -> np.ndarray:
+    inverse = np.linalg.inv(gram + damping * np.eye(len(cross)))
     sparse = debt = np.zeros(len(cross))
-    damping, gap = _FIRST_DAMPING, math.inf
-    for check in range(_MOST_STEPS // _STEPS_PER_CHECK):
-        inverse = np.linalg.inv(gram + damping * np.eye(len(cross)))
-        for _ in range(_STEPS_PER_CHECK):
-            dense, before = inverse @ (cross + damping * (sparse - debt)), sparse
-            wanted = dense + debt
-            debt = np.clip(wanted, -penalty / damping, penalty / damping)
-            sparse = wanted - debt
-
-        error = label_square - sparse @ (2 * cross - gram @ sparse)
-        scale = penalty / max(np.abs(cross - gram @ sparse).max(), penalty)
-        bound = scale * (label_square - sparse @ cross) - scale**2 * error / 2
-        gap = (error / 2 + penalty * np.abs(sparse).sum() - bound) / label_square
-        if gap <= _AIM:
+    for _ in range(_MOST_STEPS):
+        wanted = inverse @ (cross + damping * (sparse - debt)) + debt
+        moved = np.abs(wanted - sparse - debt).max()
+        debt = np.clip(wanted, -penalty / damping, penalty / damping)
+        sparse = wanted - debt
+        if moved < _STILL:
             break
+    return sparse
+
 
-        apart, moving = np.linalg.norm(dense - sparse), damping * np.linalg.norm(sparse - before)
-        factor = 2 if apart > 1e3 * moving else 0.5 if apart < 10 * moving else 1
-        # The adjustments fade, as ADMM is sure to converge only once they have stopped.
-        balanced = np.clip(damping * factor ** (0.95**check), 1e-5, 1)
-        debt, damping = debt * damping / balanced, balanced
-    if not gap <= _TOLERANCE:
-        raise ArithmeticError(f"The Lasso did not reach its tolerance in {_MOST_STEPS} steps.")
-    return Regression(sparse.tolist(), float(1 - error / label_square))
+def _solve(gram: np.ndarray, cross: np.ndarray, label_square: float, penalty: float) -> Regression:
+    for damping in _DAMPINGS:
+        weights = _iterate(gram, cross, penalty, damping)
+        error = label_square - weights @ (2 * cross - gram @ weights)
+        scale = penalty / max(np.abs(cross - gram @ weights).max(), penalty)
+        lower_bound = scale * (label_square - weights @ cross) - scale**2 * error / 2
+        if error / 2 + penalty * np.abs(weights).sum() - lower_bound <= _TOLERANCE * label_square:
+            return Regression(weights.tolist(), float(1 - error / label_square))
+    raise ArithmeticError("The Lasso did not come within its tolerance of the minimum.")
 
 
 def fit_lassos(
