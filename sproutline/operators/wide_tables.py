@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ def column_labels(labels: DataFrame) -> list[Row]:
     return rows
 
 
+def label_pages(labels: DataFrame) -> Iterator[Sequence[Row]]:
+    """Fetch any number of labels in sorted order, as many at a time as one wide table can have."""
+    pages = batched(labels.orderBy(*labels.columns).toLocalIterator(), MOST_COLUMNS)
+    yield next(pages, ())
+    yield from pages
+
+
 @dataclass(frozen=True)
 class Variables:
     """Rows with an array ``values`` of doubles, and the name of each of its places.

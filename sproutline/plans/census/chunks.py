@@ -10,7 +10,7 @@ from sproutline.functions.payloads import is_json, parse_json
 from sproutline.functions.text import to_number
 from sproutline.operators.columns import with_evaluated
 from sproutline.operators.latest import latest_per_key
-from sproutline.operators.wide_tables import Variables, column_labels
+from sproutline.operators.wide_tables import Variables, label_pages
 from sproutline.sources.feeds import ARRIVAL, accepted, feed, newest
 from sproutline.sources.storage import materialize
 
@@ -36,18 +36,18 @@ def parse_chunks(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_chunks(parsed: DataFrame) -> Variables:
+def merge_chunks(parsed: DataFrame) -> list[Variables]:
     """One row per area with every code of any current chunk: a full outer join of all chunks.
 
     It is done by stacking cells and grouping once, so the number of chunks does not matter. Of
-    several cells for one area and code, the last of the newest reply wins.
+    several cells for one area and code, the last of the newest reply wins. Codes beyond what one
+    wide table can hold go on in further ones.
     """
     chunks = materialize(
         newest(accepted(parsed).select("record_key", "matrix", *ARRIVAL), "record_key")
     )
     is_code = ~F.col("code").isin(*PLACE_ENTRIES)
     headed = chunks.selectExpr("explode(matrix[0]) AS code").where(is_code).distinct()
-    codes = [row.code for row in column_labels(headed)]
 
     cells = (
         chunks.selectExpr(*ARRIVAL, "matrix[0] AS header", "posexplode(matrix) AS (row_no, line)")
@@ -59,10 +59,14 @@ def merge_chunks(parsed: DataFrame) -> Variables:
         .where((is_code | (F.col("code") == NAME)) & F.col("geo_name").isNotNull())
     )
     entry = F.struct("code", to_number(F.col("cell")))
-    areas = (
+    areas = materialize(
         latest_per_key(cells, ["geo_name", "code"], [*ARRIVAL, "row_no", "col_no"])
         .groupBy("geo_name")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("by_code"))
     )
-    values = F.transform(constant_array(codes, "string"), lambda code: F.col("by_code")[code])
-    return Variables(materialize(areas.select("geo_name", values.alias("values"))), codes)
+
+    def with_codes(codes: list[str]) -> Variables:
+        values = F.transform(constant_array(codes, "string"), lambda code: F.col("by_code")[code])
+        return Variables(with_evaluated(areas, values=values).drop("by_code"), codes)
+
+    return [with_codes([row.code for row in page]) for page in label_pages(headed)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from sproutline.operators.joins import look_up
 from sproutline.operators.wide_tables import Variables
 from sproutline.plans.census import area_table, demand, requests
 from sproutline.plans.census.chunks import merge_chunks, parse_chunks
-from sproutline.plans.census.variables import field_mappings, town_variables
+from sproutline.plans.census.variables import field_mappings, town_variable_pages
 from sproutline.plans.geography.boundaries import TOWN
 from sproutline.sources.feeds import VARIABLE_CATALOG, rejected
 from sproutline.sources.outputs import Outputs
@@ -35,15 +37,25 @@ def town_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return estimates
 
 
+def _export_wide(outputs: Outputs, name: str, pages: list[Variables], keys: list[str]) -> None:
+    """Write a wide CSV, and ``<name>_2`` and so on for the columns that do not fit in one."""
+    for number, page in enumerate(pages, 1):
+        outputs.csv(name if number == 1 else f"{name}_{number}", page.wide(keys))
+
+
+def _stacked(pages: list[Variables], keys: list[str], name: str, value: str) -> DataFrame:
+    return reduce(DataFrame.union, [page.long(keys, name, value) for page in pages])
+
+
 def census_variables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the town demographics that the mapping files describe, and report their bad lines."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     areas = tables["census_areas"]
     mappings = materialize(field_mappings(tables["feed_records"], areas))
     outputs.quarantine(VARIABLE_EXPORT, mappings.where(F.col("status") != "ok"))
-    variables = town_variables(areas, mappings)
-    outputs.csv(VARIABLE_EXPORT, variables.wide(["geo_name", "town"]))
-    return variables.long(["geo_name", "town"], "field", "value")
+    pages = town_variable_pages(areas, mappings)
+    _export_wide(outputs, VARIABLE_EXPORT, pages, ["geo_name", "town"])
+    return _stacked(pages, ["geo_name", "town"], "field", "value")
 
 
 def census_chunk_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,8 +64,8 @@ def census_chunk_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = parse_chunks(records)
     outputs.quarantine(CHUNK_EXPORT, rejected(parsed))
     merged = merge_chunks(parsed)
-    outputs.csv(CHUNK_EXPORT, merged.wide(["geo_name"]))
-    estimates = merged.long(["geo_name"], "code", "estimate")
+    _export_wide(outputs, CHUNK_EXPORT, merged, ["geo_name"])
+    estimates = _stacked(merged, ["geo_name"], "code", "estimate")
     described = look_up(estimates, VARIABLE_CATALOG.current(records), "code")
     return described.select("geo_name", "code", "concept", "estimate")
 
@@ -92,7 +104,8 @@ def census_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     parsed = parse_chunks(tables["feed_records"])
     replies = merge_chunks(parsed)
-    invalid = [(code,) for code in replies.names if not area_table.is_estimate_code(code)]
+    codes = [code for page in replies for code in page.names]
+    invalid = [(code,) for code in codes if not area_table.is_estimate_code(code)]
     outputs.quarantine("census_replies", rejected(parsed))
     outputs.quarantine("census_codes", small_table(spark, invalid, "code string"))
 
@@ -100,7 +113,7 @@ def census_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if areas is None:
         is_given = exists(spark, tables.path("census_areas"))
         areas = tables["census_areas"] if is_given else _no_areas(spark)
-    stored = area_table.replace_areas(outputs, area_table.fold_in(areas, replies))
+    stored = area_table.replace_areas(outputs, reduce(area_table.fold_in, replies, areas))
     names = stored.drop("geo_name").columns
     values = F.array(*[f"`{name}`" for name in names]).cast("array<double>").alias("values")
     return Variables(stored.select("geo_name", values), names).long(

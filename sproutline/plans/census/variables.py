@@ -7,13 +7,15 @@ each group is a list of numbers to add up and groups are joined by ``+``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import constant_array
 from sproutline.functions.text import trim, zero_pad
 from sproutline.operators.columns import with_evaluated
-from sproutline.operators.wide_tables import Variables, column_labels
+from sproutline.operators.wide_tables import Variables, column_labels, label_pages
 from sproutline.plans.census.areas import known_estimates, towns
 from sproutline.sources.feeds import feed
 
@@ -98,14 +100,26 @@ def field_mappings(records: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def _mapped_fields(mappings: DataFrame) -> DataFrame:
+    """Each ``field`` with its ``codes``. A later line overrides an earlier one of the same name."""
+    latest = F.max_by(F.lower("codes"), F.struct("record_id", "field_no")).alias("codes")
+    return mappings.where("status = 'ok'").groupBy("field").agg(latest)
+
+
 def town_variables(areas: DataFrame, mappings: DataFrame) -> Variables:
     """Each town's mapped fields, except those that no area at all has a value for.
 
-    A field is the sum of its codes, and null if one of them is missing. A later mapping line
-    overrides an earlier one of the same name.
+    A field is the sum of its codes, and null if one of them is missing.
     """
-    latest = F.max_by(F.lower("codes"), F.struct("record_id", "field_no")).alias("codes")
-    fields = column_labels(mappings.where("status = 'ok'").groupBy("field").agg(latest))
+    return _summed_fields(areas, column_labels(_mapped_fields(mappings)))
+
+
+def town_variable_pages(areas: DataFrame, mappings: DataFrame) -> list[Variables]:
+    """The ``town_variables`` in as many wide tables as their number takes."""
+    return [_summed_fields(areas, page) for page in label_pages(_mapped_fields(mappings))]
+
+
+def _summed_fields(areas: DataFrame, fields: Sequence[Row]) -> Variables:
     terms = {row.field: row.codes.split(",") for row in fields}
     needed = sorted({code for codes in terms.values() for code in codes})
     estimated = with_evaluated(areas, estimates=known_estimates(areas, needed))

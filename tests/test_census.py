@@ -6,6 +6,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from sproutline.operators import wide_tables
 from sproutline.plans.census import area_table, jobs, reports
 from sproutline.plans.census.demand import POVERTY_BUCKETS
 from sproutline.sources.outputs import Outputs
@@ -130,6 +131,20 @@ def test_an_area_counts_even_if_its_chunk_has_no_codes(spark, tmp_path):
     assert rows_of(merged) == [("Ash", "A", None, 1.0), ("Bay", "A", None, None)]
 
 
+def test_more_variables_than_one_wide_table_holds_are_all_returned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide_tables, "MOST_COLUMNS", 2)
+    records = chunks([["NAME", "A", "B", "C"], ["Ash", "1", "2", "3"]])
+    lines = [("single_fields", None, f"{name}: B01003_001E") for name in "abc"]
+    records += landed(*lines, first_id=9)
+    areas = [{"geo_name": ASH, "b01003_001e": 5.0}]
+    folder = write_tables(tmp_path / "in", feed_records=records, census_areas=areas)
+    merged = jobs.census_chunk_merge(spark, folder, str(tmp_path))
+    assert rows_of(merged, "code", "estimate") == [("A", 1.0), ("B", 2.0), ("C", 3.0)]
+    assert read_csv_output(tmp_path / f"{jobs.CHUNK_EXPORT}_2")[0] == ["geo_name", "C"]
+    fields = rows_of(jobs.census_variables(spark, folder), "field", "value")
+    assert fields == [("a", 5.0), ("b", 5.0), ("c", 5.0)]
+
+
 def test_known_estimates_are_folded_into_the_stored_areas(spark, tmp_path):
     stored = [{"geo_name": ASH, "b01003_001e": 5.0, "b25001_001e": 6.0, "b01001_003e": math.nan}]
     reply = [
