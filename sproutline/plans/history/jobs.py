@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.plans.history import sheets
 from sproutline.plans.history.links import workbook_links
+from sproutline.session import run_together
 from sproutline.sources.outputs import Outputs
 from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables
@@ -17,10 +20,15 @@ DOWNLOAD_WORKLIST = "download_worklist"
 def report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn years of irregular workbooks into one table of enrollments by town, age and setting."""
     cells, outputs = Tables(spark, data_dir)["report_cells"], Outputs(spark, out_dir)
-    read = materialize(sheets.readings(cells))
-    outputs.quarantine(HISTORY_EXPORT, sheets.rejects(cells, read))
+    saving = [partial(materialize, part) for part in sheets.layout_of(cells)]
+    layout = sheets.Layout(*run_together(spark, *saving))
+    read = materialize(sheets.readings(cells, layout))
     history = sheets.history(read)
-    outputs.csv(HISTORY_EXPORT, history.select(*sheets.HISTORY_COLUMNS))
+    run_together(
+        spark,
+        lambda: outputs.quarantine(HISTORY_EXPORT, sheets.rejects(cells, read, layout)),
+        lambda: outputs.csv(HISTORY_EXPORT, history.select(*sheets.HISTORY_COLUMNS)),
+    )
     return history
 
 

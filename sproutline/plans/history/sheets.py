@@ -7,6 +7,8 @@ is recovered by grouping and joining cells, so no task ever holds a whole sheet.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +90,18 @@ def headers(cells: DataFrame) -> DataFrame:
     )
 
 
-def data_columns(cells: DataFrame) -> DataFrame:
+class Layout(NamedTuple):
+    """The ``periods`` of the files and the ``headers`` of the sheets, for steps that share them."""
+
+    periods: DataFrame
+    headers: DataFrame
+
+
+def layout_of(cells: DataFrame) -> Layout:
+    return Layout(periods(cells), headers(cells))
+
+
+def data_columns(cells: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The ``regulation`` and ``setting`` that head each data column.
 
     A regulation is written once, in a merged cell, and holds for the columns to its right.
@@ -96,7 +109,7 @@ def data_columns(cells: DataFrame) -> DataFrame:
     text, row, settings_row = F.col("cell_text"), F.col("row_no"), F.col("settings_row")
     is_setting = row == settings_row
     both_rows = F.explode(F.array(settings_row - 1, settings_row))
-    header_rows = headers(cells).withColumn("row_no", both_rows)
+    header_rows = (layout or layout_of(cells)).headers.withColumn("row_no", both_rows)
     written = _right_of_towns(cells).where(trim(text) != "")
     header_cells = written.join(header_rows, [*SHEET, "row_no"])
     leftwards = Window.partitionBy(*SHEET).orderBy("col_no")
@@ -127,13 +140,14 @@ def _town_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-def readings(cells: DataFrame) -> DataFrame:
+def readings(cells: DataFrame, layout: Layout | None = None) -> DataFrame:
     """One row for each town and data column of the dated files.
 
     A blank or a dash means none. ``enrollments`` is null where ``cell_text`` cannot be read.
     """
-    dated = periods(cells.where("col_no = 0")).where(F.col("year").isNotNull()).drop("layout")
-    columns = data_columns(cells).join(dated, "file_name")
+    layout = layout or layout_of(cells.where("col_no = 0"))
+    dated = layout.periods.where(F.col("year").isNotNull()).drop("layout")
+    columns = data_columns(cells, layout).join(dated, "file_name")
     grid = look_up(_town_rows(cells), columns, SHEET, "inner").where("row_no > settings_row")
     # Cells compress so well that their file size would pass millions of them for a broadcast.
     values = _right_of_towns(cells).dropDuplicates(CELL).hint("merge")
@@ -152,15 +166,15 @@ def history(read: DataFrame) -> DataFrame:
     return read.where(F.col("enrollments").isNotNull()).drop("cell_text")
 
 
-def rejects(cells: DataFrame, read: DataFrame) -> DataFrame:
+def rejects(cells: DataFrame, read: DataFrame, layout: Layout | None = None) -> DataFrame:
     """What the history leaves out: undated files, sheets without a header, and bad numbers."""
-    files = periods(cells)
+    files, headed = layout or layout_of(cells)
     undated = files.where("year IS NULL").selectExpr("file_name", "'no_period' AS reason")
     expected = files.where("year IS NOT NULL").selectExpr(
         "file_name", f"explode(sequence(1, {len(AGE_GROUPS)})) AS sheet_no", "'no_header' AS reason"
     )
     bad = read.where("enrollments IS NULL").selectExpr(*CELL, "'bad_number' AS reason", "cell_text")
-    for part in (expected.join(headers(cells), SHEET, "left_anti"), undated):
+    for part in (expected.join(headed, SHEET, "left_anti"), undated):
         bad = bad.unionByName(part, allowMissingColumns=True)
     return bad
 
