@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.arrays import as_lists, flatten, ngram_hashes, owners, text_batches
+from sproutline.llm.arrays import as_lists, ngram_hashes, owners, text_batches
 from sproutline.llm.corpus import uniform_draw
 from sproutline.operators.joins import look_up
 from sproutline.sources.storage import materialize
@@ -27,8 +26,13 @@ class Features(NamedTuple):
     columns: np.ndarray
     counts: np.ndarray
 
-    def rows(self) -> list[slice]:
-        return [slice(start, end) for start, end in pairwise(self.bounds.tolist())]
+
+class Example(NamedTuple):
+    """One row of ``Features`` with its label."""
+
+    columns: np.ndarray
+    counts: np.ndarray
+    label: str | int
 
 
 class Tokens(NamedTuple):
@@ -58,7 +62,7 @@ def sample_features(
     rows: int,
     seed: int,
     balanced: bool = False,
-) -> tuple[Features, list]:
+) -> list[Example]:
     """The features and labels of at most ``rows`` labelled texts, in a seeded random order.
 
     ``labels`` is ``(doc_id, label)``. A ``balanced`` sample has about as many rows of each label,
@@ -83,13 +87,18 @@ def sample_features(
     schema = f"doc_id bigint, label {label_type}, columns array<int>, counts array<int>"
     sample = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(describe, schema).toArrow()
     by_id = np.argsort(sample["doc_id"].to_numpy())
-    sample = sample.take(np.random.default_rng(seed).permutation(by_id))
-    columns, bounds = flatten(sample["columns"])
-    return Features(bounds, columns, flatten(sample["counts"])[0]), sample["label"].to_pylist()
+    return [
+        Example(
+            sample["columns"][row].values.to_numpy(),
+            sample["counts"][row].values.to_numpy(),
+            sample["label"][row].as_py(),
+        )
+        for row in np.random.default_rng(seed).permutation(by_id)
+    ]
 
 
 def folds_of(labels: np.ndarray, count: int) -> np.ndarray:
-    """Deal the rows of each label out to ``count`` folds in turn, for calibrating on unseen rows."""
+    """Deal the rows of each label out to ``count`` folds in turn, to calibrate on unseen rows."""
     folds = np.zeros(len(labels), int)
     for label in np.unique(labels):
         folds[labels == label] = np.arange((labels == label).sum()) % count

@@ -95,7 +95,7 @@ def _tf_idf(features: Features, idf: np.ndarray) -> np.ndarray:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The temperature with the least log loss, found by bisection as the loss has one minimum.
 
-    Targets are smoothed by a tenth of a case per class, so a faultless model stays short of certain.
+    Targets are smoothed by a tenth of a case per class, so that no model is ever certain.
     """
     if not len(labels):
         return 1.0
@@ -122,17 +122,22 @@ def fit_languages(
     usable = docs.where(has_letter(F.col("text"))).dropna(subset="lang")
     with scratch_scope(docs.sparkSession):
         labels = materialize(usable.selectExpr("doc_id", "string(lang) AS label"))
-        features, names = sample_features(
+        sample = sample_features(
             docs.drop("lang"), labels, _character_ngrams, sample_rows, seed, balanced=True
         )
-    languages, labels = np.unique(np.array(names, object), return_inverse=True)
+    names = np.array([one.label for one in sample], object)
+    languages, labels = np.unique(names, return_inverse=True)
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"{len(languages)} languages are more than {MOST_LANGUAGES}.")
 
-    holders = np.bincount(features.columns, minlength=2**_FEATURE_BITS)
+    holders = np.zeros(2**_FEATURE_BITS)
+    for one in sample:
+        holders[one.columns] += 1
     idf = (1 + np.log((1 + len(labels)) / (1 + holders))).astype(np.float32)
-    values = _tf_idf(features, idf)
-    examples = [(features.columns[at], values[at], one) for at, one in zip(features.rows(), labels)]
+    examples = [
+        (columns, _tf_idf(Features(np.array([0, len(columns)]), columns, counts), idf), label)
+        for (columns, counts, _), label in zip(sample, labels)
+    ]
     held = folds_of(labels, 5) == 4
     weights = learner.fit([examples[row] for row in np.flatnonzero(~held)], len(languages))
     logits = [examples[row][1] @ weights[examples[row][0]] for row in np.flatnonzero(held)]

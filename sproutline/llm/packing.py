@@ -10,9 +10,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sproutline.llm.arrays import bounds_of, owners, text_batches, utf8_bytes
 from sproutline.llm.corpus import texts_of
@@ -22,9 +22,9 @@ from sproutline.operators.numbering import number_rows
 from sproutline.sources.storage import materialize
 from sproutline.sources.tables import small_table
 
-_BATCH_BYTES = 4 << 20
-# A task forgets the pre-tokens that it has encoded once it knows so many.
-_REMEMBERED = 750_000
+_BATCH_BYTES = 2 << 20
+# A task remembers the ids of the first so many pre-tokens, which include all the common ones.
+_REMEMBERED = 250_000
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _RUNS = """
@@ -32,21 +32,24 @@ _RUNS = """
     per_sequence bigint, first_sequence bigint, first_offset bigint"""
 
 
-def _token_ids(
-    texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and bounds of texts. Only pre-tokens that are not yet ``known`` are encoded."""
-    if len(known) > _REMEMBERED:
-        known.clear()
-    parts, bounds = pre_tokens(texts)
-    distinct = parts.dictionary.to_numpy(zero_copy_only=False)
-    encoded = list(map(known.get, distinct))
-    new = [place for place, ids in enumerate(encoded) if ids is None]
-    fresh = encode_each(tokenizer, parts.dictionary.take(pa.array(new, pa.int32())))
-    for place, encoding in zip(new, fresh):
-        encoded[place] = known[distinct[place]] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-    data, byte_bounds = utf8_bytes(pa.array(encoded, pa.large_binary()).take(parts.indices))
-    return data.view("<u4"), byte_bounds[bounds] // 4
+class _Encoder:
+    """Encodes texts, and each pre-token only the first time that it sees it."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
+        self.known = self.ids = pa.array([], pa.large_binary())
+
+    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts, bounds = pre_tokens(texts)
+        place = pc.index_in(parts.dictionary, self.known).fill_null(-1).to_numpy().copy()
+        new = parts.dictionary.filter(place < 0)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        encodings = encode_each(self.tokenizer, new)
+        packed = (struct.pack(f"<{len(one)}I", *one.ids) for one in encodings)
+        ids = pa.concat_arrays([self.ids, pa.array(packed, pa.large_binary())])
+        self.known, self.ids = pa.concat_arrays([self.known, new])[:_REMEMBERED], ids[:_REMEMBERED]
+        data, byte_bounds = utf8_bytes(ids.take(place[parts.indices.to_numpy()]))
+        return data.view("<u4"), byte_bounds[bounds] // 4
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -76,9 +79,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     definition = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = load_tokenizer(definition.value), {}
+        encoder = _Encoder(definition.value)
         for batch in text_batches(batches, _BATCH_BYTES):
-            ids, bounds = _token_ids(batch["text"], tokenizer, known)
+            ids, bounds = encoder.token_ids(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _cut(batch["doc_id"], ended, bounds + np.arange(len(bounds)), capacity)
 

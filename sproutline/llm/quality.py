@@ -144,7 +144,7 @@ def fit_hinge(
 def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and shift that turn margins into probabilities (Platt 1999), by Newton's method.
 
-    Targets are smoothed by a tenth of a case per class, so a faultless model stays short of certain.
+    Targets are smoothed by a tenth of a case per class, so that no model is ever certain.
     """
     good, bad = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (good + 0.1) / (good + 0.2), 0.1 / (bad + 0.2))
@@ -170,9 +170,9 @@ def fit_quality(
     labels = one_row_per_id(labels.where(F.col("quality").isin(0, 1)), "doc_id", "quality")
     labels = labels.join(texts, "doc_id", "left_semi").selectExpr("doc_id", "int(quality) AS label")
     with scratch_scope(docs.sparkSession):
-        features, marks = sample_features(texts, labels, _indicators, sample_rows, seed)
-    marks = np.array(marks, int)
-    rows = [features.columns[at] for at in features.rows()]
+        sample = sample_features(texts, labels, _indicators, sample_rows, seed)
+    marks = np.array([one.label for one in sample], int)
+    rows = [one.columns for one in sample]
 
     def fit(chosen: np.ndarray) -> tuple[np.ndarray, float]:
         own = [rows[row] for row in chosen]
@@ -202,6 +202,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for batch in text_batches(batches, 4 * BATCH_BYTES):
             features = _indicators(batch["text"])
             margins = list_sums(weights.value[features.columns].astype(float), features.bounds)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _logistic(intercept + margins)})
+            scores = _logistic(intercept + margins)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     return texts_of(docs).mapInArrow(score, "doc_id bigint, score double")
