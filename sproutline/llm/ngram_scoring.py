@@ -34,7 +34,7 @@ _SLABS = """
     slab bigint, n_words bigint, n_texts bigint,
     doc_ids binary, lengths binary, vocabulary binary, words binary"""
 _NGRAMS = "slab bigint, size bigint, shard bigint, hashes binary, counts binary"
-_TOTALS = "slab bigint, size bigint, shard bigint, totals binary"
+_TOTALS = "slab bigint, size bigint, shard int, totals binary"
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, log10_score double"
 
 
@@ -190,11 +190,14 @@ def backoff_scores(
     model = _Model(order, backoff, *_sizes(counted), leaves_one_out=corpus is None)
 
     all_words = model.n_words + (0 if corpus is None else _sizes(scored)[0])
-    explode = partial(_explode, order=order, shards=all_words // words_per_shard + 1)
+    shards = all_words // words_per_shard + 1
+    explode = partial(_explode, order=order, shards=shards)
     ngrams = scored.mapInArrow(explode, _NGRAMS)
     if corpus is not None:
         known = counted.mapInArrow(explode, _NGRAMS).drop("slab")
         ngrams = ngrams.drop("counts").unionByName(known, allowMissingColumns=True)
+    # One task per shard, so that what a task reads does not depend on the size of the corpus.
+    ngrams = ngrams.withColumn("shard", F.col("shard").cast("int")).repartitionById(shards, "shard")
     totals = ngrams.groupBy("size", "shard").applyInArrow(_join_counts, _TOTALS)
     scores = scored.groupBy("slab").cogroup(totals.groupBy("slab"))
     scores = scores.applyInArrow(lambda slab, own: _score_slab(slab, own, model), _SCORES)
