@@ -73,7 +73,9 @@ def _widened(threshold: float) -> float:
 def _per_slice(visits: DataFrame, side: DataFrame, work: Callable, schema: str) -> DataFrame:
     """Call ``work`` on bounded slices of each shard's visits, each with the shard's ``side``."""
     slices = visits.groupBy("shard").agg(slice_count(F.count("*"), _ROWS_PER_TASK).alias("slice"))
-    cut = look_up(visits, slices, "shard").withColumn("slice", own_slice(F.col("slice"), "vec_id"))
+    # Saved, the slices have a known size, and a few of them are joined without moving any vector.
+    slices = materialize(slices)
+    cut = visits.join(slices, "shard").withColumn("slice", own_slice(F.col("slice"), "vec_id"))
     copied = materialize(side.join(slices, "shard"))
     copied = copied.withColumn("slice", every_slice(F.col("slice")))
     groups = cut.groupBy("shard", "slice").cogroup(copied.groupBy("shard", "slice"))
@@ -259,8 +261,8 @@ def near_duplicate_vectors(
         raise RuntimeError(f"The index reached a recall of only {recall:.3f}.")
 
     groups = linked_groups(found.select("vec_id", "root"), "first")
-    repeated = points.where("copies > 1").withColumnRenamed("vec_id", "first")
-    copies = look_up(usable, repeated, ["shard", "vector"], "inner")
+    repeated = materialize(points.where("copies > 1").withColumnRenamed("vec_id", "first"))
+    copies = usable.join(repeated, ["shard", "vector"])
     listed = rows.select("vec_id").join(copies.drop("shard", "vector"), "vec_id", "left")
     listed = listed.withColumn("first", F.coalesce("first", "vec_id"))
     linked = counts.withColumnRenamed("vec_id", "first").join(groups, "first", "left")
