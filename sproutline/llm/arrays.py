@@ -22,6 +22,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
             parts = -(-ends[-1] // size)
             cuts = np.searchsorted(ends, np.arange(parts + 1) * ends[-1] // parts, side="right")
             yield from (batch[start:end] for start, end in pairwise(np.unique(cuts).tolist()))
+    # The worker goes on to other tasks, which could not use what Arrow keeps for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -41,6 +43,11 @@ def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 

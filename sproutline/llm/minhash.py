@@ -24,6 +24,7 @@ from sproutline.llm.arrays import (
     ngram_hashes,
     owners,
     scramble,
+    sorted_distinct,
     split_words,
     text_batches,
 )
@@ -65,10 +66,10 @@ def _hashed_sets(texts: pa.Array, size: int) -> tuple[list[np.ndarray], np.ndarr
     """The sorted hashes of each text's distinct shingles, and its number of words."""
     vocabulary, words, bounds = split_words(texts)
     *_, shingles = ngram_hashes(vocabulary[words], bounds, size)
-    sets = []
-    for start, end in pairwise(bounds.tolist()):
-        own = np.sort(shingles[start:end][min(size, end - start) - 1 :])
-        sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
+    sets = [
+        sorted_distinct(shingles[start:end][min(size, end - start) - 1 :])
+        for start, end in pairwise(bounds.tolist())
+    ]
     return sets, np.diff(bounds)
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,15 @@ from sproutline.llm.arrays import (
     list_sums,
     ngram_hashes,
     owners,
+    sorted_distinct,
     split_words,
     text_batches,
 )
 from sproutline.llm.corpus import texts_of
 from sproutline.sources.storage import keeps_only_its_result, materialize_bucketed
 
+_WORDS_AT_ONCE = 30_000
+
 _SLABS = """
     slab bigint, n_words bigint, n_texts bigint,
     doc_ids binary, lengths binary, vocabulary binary, words binary"""
@@ -38,6 +43,11 @@ _TOTALS = "slab bigint, size bigint, shard int, totals binary"
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, log10_score double"
 
 
+class _CountTable(NamedTuple):
+    hashes: np.ndarray
+    totals: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Model:
     order: int
@@ -120,24 +130,23 @@ def _join_counts(rows: pa.Table) -> pa.Table:
 
 
 def _corpus_counts(
-    ngrams: np.ndarray, totals: pa.ChunkedArray, doc: np.ndarray, model: _Model
+    ngrams: np.ndarray, table: _CountTable, doc: np.ndarray, model: _Model
 ) -> np.ndarray:
-    """The count of the n-gram at each place, from the totals of the distinct ones in hash order."""
-    _, entry = np.unique(ngrams, return_inverse=True)
-    counts = np.concatenate([np.zeros(0, np.int64), *map(_unpack, totals)])[entry]
+    """The count of the n-gram at each place, without its own document's if that is left out."""
+    distinct, entry = np.unique(ngrams, return_inverse=True)
+    counts = table.totals[np.searchsorted(table.hashes, distinct)][entry]
     if model.leaves_one_out:
         _, own = np.unique(doc.astype(np.int64) << 32 | entry, return_inverse=True)
         counts -= np.bincount(own)[own]
     return counts
 
 
-def _score_slab(slab: pa.Table, totals: pa.Table, model: _Model) -> pa.Table:
-    words, bounds = _words(slab)
+def _score_texts(
+    words: np.ndarray, bounds: np.ndarray, tables: list[_CountTable], model: _Model
+) -> pa.Table:
     doc, lengths = owners(bounds), np.diff(bounds)
-    totals = totals.sort_by("shard")
     for size, ngrams in enumerate(ngram_hashes(words, bounds, model.order), 1):
-        of_size = totals["totals"].filter(totals["size"].to_numpy() == size)
-        counts = _corpus_counts(ngrams, of_size, doc, model)
+        counts = _corpus_counts(ngrams, tables[size - 1], doc, model)
         if size == 1:
             all_words = np.maximum(model.n_words - model.leaves_one_out * lengths, 1)
             scores = np.maximum(counts, 1) / all_words[doc]
@@ -147,7 +156,6 @@ def _score_slab(slab: pa.Table, totals: pa.Table, model: _Model) -> pa.Table:
         contexts[bounds[:-1][lengths > 0]] = model.n_texts - model.leaves_one_out
     return pa.table(
         {
-            "doc_id": _unpack(slab["doc_ids"][0]),
             "n_words": lengths,
             "n_backoffs": list_sums((counts == 0).astype(np.int64), bounds),
             "log10_score": list_sums(np.log10(scores), bounds),
@@ -155,6 +163,23 @@ def _score_slab(slab: pa.Table, totals: pa.Table, model: _Model) -> pa.Table:
     )
 
 
+def _score_slab(slab: pa.Table, totals: pa.Table, model: _Model) -> pa.Table:
+    """Score a slab a few texts at a time. Its ``totals`` are in the order of its hashes."""
+    words, bounds = _words(slab)
+    totals, tables = totals.sort_by("shard"), []
+    for size, ngrams in enumerate(ngram_hashes(words, bounds, model.order), 1):
+        cells = totals["totals"].filter(totals["size"].to_numpy() == size)
+        counts = np.concatenate([np.zeros(0, np.int64), *map(_unpack, cells)])
+        tables.append(_CountTable(sorted_distinct(ngrams), counts))
+
+    firsts = np.searchsorted(bounds, np.arange(0, len(words) + 1, _WORDS_AT_ONCE))
+    parts = []
+    for first, end in pairwise(np.union1d(firsts, [len(bounds) - 1])):
+        own = bounds[first : end + 1]
+        parts.append(_score_texts(words[own[0] : own[-1]], own - own[0], tables, model))
+    return pa.concat_tables(parts).add_column(0, "doc_id", pa.array(_unpack(slab["doc_ids"][0])))
+
+
 def _sizes(slabs: DataFrame) -> tuple[int, int]:
     return tuple(slabs.agg(F.sum("n_words"), F.sum("n_texts")).fillna(0).first())
 
