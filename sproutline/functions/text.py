@@ -47,6 +47,19 @@ def zero_pad(code: Column, width: int) -> Column:
     return F.when(F.length(code) < width, F.lpad(code, width, "0")).otherwise(code)
 
 
+def _lower_sigmas(text: Column) -> Column:
+    """Lower the one letter whose lower case depends on its neighbours, while it still has them."""
+    sigma = "\N{GREEK CAPITAL LETTER SIGMA}"
+    # The dotted capital I is the one letter that would become two characters.
+    lowered = F.lower(F.translate(text, "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "I"))
+    characters = F.zip_with(
+        F.split(text, ""),
+        F.split(lowered, ""),
+        lambda typed, lower: F.when(typed == sigma, lower).otherwise(typed),
+    )
+    return F.when(text.contains(sigma), F.array_join(characters, "")).otherwise(text)
+
+
 def title_case(text: Column) -> Column:
     """Upper-case each letter at the start or after a non-letter, and lower-case the rest.
 
@@ -56,10 +69,7 @@ def title_case(text: Column) -> Column:
     def capitalise(word: Column) -> Column:
         return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
 
-    # The one letter whose lower case depends on its neighbours has to be lowered among them.
-    has_sigma = text.contains("\N{GREEK CAPITAL LETTER SIGMA}")
-    in_context = F.when(has_sigma, F.lower(text)).otherwise(text)
-    words = F.regexp_extract_all(in_context, F.lit(r"\p{L}++\P{L}*+|\P{L}++"), 0)
+    words = F.regexp_extract_all(_lower_sigmas(text), F.lit(r"\p{L}++\P{L}*+|\P{L}++"), 0)
     return F.array_join(F.transform(words, capitalise), "")
 
 

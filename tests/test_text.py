@@ -41,11 +41,16 @@ def test_trim_removes_unicode_white_space_only_at_the_ends(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text(f"abZéÉñÖσΣя '-3_\n{SMILE}"), min_size=30, max_size=60))
+@given(st.lists(st.text(f"abZéÉñÖİσΣя '-3_\n{SMILE}"), min_size=30, max_size=60))
 def test_title_case_agrees_with_python(spark, texts):
     assert applied(spark, text.title_case, texts) == [one.title() for one in texts]
 
 
+def test_a_dotted_capital_beside_a_sigma_starts_no_new_word(spark):
+    texts = ["İSΣ", "AİΣ", "AΣİ", f"{SMILE}İS AΣ'B AΣ"]
+    assert applied(spark, text.title_case, texts) == [one.title() for one in texts]
+
+
 def test_labels_and_codes(spark):
     assert_maps(spark, text.clean_label, {"_new_HAVEN ": "New Haven", "": "", None: None})
     assert_maps(
