@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,16 @@ STUDENT_COLUMNS = {
     "family_income_not_disclosed": "boolean",
 }
 
+# The tables that a student row takes one row of, and the id by which it does.
+SOURCE_IDS = {
+    "fundings": "funding_id",
+    "funding_spaces": "funding_space_id",
+    "enrollments": "enrollment_id",
+    "sites": "site_id",
+    "children": "child_id",
+    "families": "family_id",
+}
+
 
 class DuplicateFundingError(ValueError):
     """A funding appears twice in one month, so every count built on the table would be off."""
@@ -208,3 +219,23 @@ def check_unique_fundings(students: DataFrame) -> None:
         raise DuplicateFundingError(
             f"Funding {repeat.funding_id} has {repeat['count']} rows in {repeat.reporting_period}."
         )
+
+
+def _may_repeat_an_id(tables: Tables) -> bool:
+    hashes = [
+        tables[name].select(F.xxhash64(F.lit(name), key).alias("hash"))
+        for name, key in SOURCE_IDS.items()
+    ]
+    return not reduce(DataFrame.union, hashes).groupBy("hash").count().where("count > 1").isEmpty()
+
+
+def checked_student_months(tables: Tables, first_month: date, last_month: date) -> DataFrame:
+    """The ``student_months``, after making sure that no funding appears twice in a month.
+
+    A calendar gives each month once and a family one determination, so only a repeated id can
+    repeat a funding. The joined rows are therefore checked only if some table has such an id.
+    """
+    students = student_months(tables, first_month, last_month)
+    if _may_repeat_an_id(tables):
+        check_unique_fundings(students)
+    return students

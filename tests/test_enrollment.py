@@ -99,6 +99,21 @@ def test_nothing_is_published_if_a_funding_appears_twice(spark, tmp_path):
     assert not out.exists()
 
 
+@pytest.mark.parametrize(
+    "table", ["fundings", "funding_spaces", "enrollments", "children", "families"]
+)
+def test_a_repeated_id_is_caught_in_any_source_table(spark, tmp_path, table):
+    tables = Tables(spark, one_funded_child(tmp_path, **{table: [{}, {}]}))
+    with pytest.raises(students.DuplicateFundingError, match="Funding 1 has 2 rows"):
+        students.checked_student_months(tables, JAN, MAR)
+
+
+def test_a_repeated_id_that_no_funding_refers_to_does_no_harm(spark, tmp_path):
+    folder = one_funded_child(tmp_path, sites=[{}, {"site_id": 2}, {"site_id": 2}])
+    exported = jobs.student_backfill(spark, folder)
+    assert rows_of(exported, "reporting_period") == [(JAN,), (FEB,), (MAR,)]
+
+
 def test_a_pull_replaces_its_month_alone_even_with_nothing(spark, tmp_path):
     out = str(tmp_path / "out")
     jobs.monthly_pull(spark, one_funded_child(tmp_path / "before"), out, months=[])
