@@ -23,8 +23,9 @@ from sproutline.sources.storage import materialize
 from sproutline.sources.tables import small_table
 
 _BATCH_BYTES = 2 << 20
-# A task remembers the ids of the first so many pre-tokens, which include all the common ones.
+# A task remembers the ids of the first so many short pre-tokens, which include the common ones.
 _REMEMBERED = 250_000
+_SHORT_BYTES = 64
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _RUNS = """
@@ -33,7 +34,7 @@ _RUNS = """
 
 
 class _Encoder:
-    """Encodes texts, and each pre-token only the first time that it sees it."""
+    """Encodes texts, and each short pre-token only the first time that it sees it."""
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
@@ -46,11 +47,19 @@ class _Encoder:
         place[place < 0] = len(self.known) + np.arange(len(new))
         encodings = encode_each(self.tokenizer, new)
         packed = (struct.pack(f"<{len(one)}I", *one.ids) for one in encodings)
-        ids = pa.concat_arrays([self.ids, pa.array(packed, pa.large_binary())])
-        self.known, self.ids = pa.concat_arrays([self.known, new])[:_REMEMBERED], ids[:_REMEMBERED]
+        new_ids = pa.array(packed, pa.large_binary())
+        ids = pa.concat_arrays([self.ids, new_ids])
+        self._remember(new, new_ids)
         data, byte_bounds = utf8_bytes(ids.take(place[parts.indices.to_numpy()]))
         return data.view("<u4"), byte_bounds[bounds] // 4
 
+    def _remember(self, new: pa.Array, new_ids: pa.Array) -> None:
+        is_short = pc.binary_length(new).to_numpy() <= _SHORT_BYTES
+        chosen = np.flatnonzero(is_short)[: _REMEMBERED - len(self.known)]
+        if len(chosen):
+            self.known = pa.concat_arrays([self.known, new.take(chosen)])
+            self.ids = pa.concat_arrays([self.ids, new_ids.take(chosen)])
+
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
     piece_bounds = bounds_of(-(-np.diff(bounds) // capacity))

@@ -42,13 +42,15 @@ def piece_counts(texts: DataFrame, tokenizer_path: str) -> DataFrame:
     return distinct.mapInArrow(count_pieces, "pre_token binary, uses bigint, pieces int")
 
 
-def _least_uses(vocabulary: DataFrame, most_rows: int) -> int:
-    """The lowest power of two that the ``uses`` of at most so many pre-tokens reach."""
-    rows = 0
-    by_bits = vocabulary.groupBy(F.length(F.bin("uses"))).count().collect()
-    for bits, count in sorted(by_bits, reverse=True):
-        rows += count
-        if rows > most_rows:
+def least_uses(vocabulary: DataFrame, most_rows: int, most_bytes: int) -> int:
+    """The lowest power of two such that the pre-tokens with so many ``uses`` fit both bounds."""
+    rows = size = 0
+    by_bits = vocabulary.groupBy(F.length(F.bin("uses"))).agg(
+        F.count("*"), F.sum(F.octet_length("pre_token"))
+    )
+    for bits, more_rows, more_bytes in sorted(by_bits.collect(), reverse=True):
+        rows, size = rows + more_rows, size + more_bytes
+        if rows > most_rows or size > most_bytes:
             return 2**bits
     return 1
 
@@ -74,20 +76,24 @@ def _frequencies(batch: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
 
 @keeps_only_its_result
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, broadcast_rows: int = 1_000_000
+    docs: DataFrame,
+    tokenizer_path: str,
+    broadcast_rows: int = 1_000_000,
+    broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` by a ``tokenizer.json``, with no special tokens added.
 
     The piece counts are joined to each document's pre-token frequencies in two ways. The most
-    common pre-tokens, ``broadcast_rows`` at most, would be hot keys, so they are sent to the
-    documents. All others are joined by a shuffle. The result does not depend on that bound.
+    common pre-tokens would be hot keys, so they are sent to the documents: ``broadcast_rows`` at
+    most, and ``broadcast_bytes`` at most, since a text without spaces is one pre-token. All others
+    are joined by a shuffle. The result does not depend on those bounds.
 
     A null or empty text has no bytes and no tokens. A special string in a text is one token. Rows
     without an id are left out, rows that share one count once, and other columns are ignored.
     """
     texts = texts_of(docs)
     vocabulary = materialize(piece_counts(texts, tokenizer_path))
-    is_common = F.col("uses") >= _least_uses(vocabulary, broadcast_rows)
+    is_common = F.col("uses") >= least_uses(vocabulary, broadcast_rows, broadcast_bytes)
     common = docs.sparkSession.sparkContext.broadcast(
         vocabulary.where(is_common).select("pre_token", "pieces").toArrow().combine_chunks()
     )

@@ -5,17 +5,21 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
-from sproutline.llm.arrays import decoded, utf8_bytes
+from sproutline.llm.arrays import bounds_of, decoded, utf8_bytes
 
 _ENCODED_AT_ONCE = 256
+# An encoding takes about a hundred times the memory of its text.
+_BYTES_AT_ONCE = 64 << 10
 # The last two UTF-8 bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
@@ -39,10 +43,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoding]:
-    """Encode short texts, adding no special tokens. Special strings in them are recognised."""
-    for start in range(0, len(texts), _ENCODED_AT_ONCE):
-        some = decoded(texts[start : start + _ENCODED_AT_ONCE])
-        yield from tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    """Encode texts, adding no special tokens. Special strings in them are recognised."""
+    stretch = bounds_of(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
+    by_count = [*range(0, len(texts), _ENCODED_AT_ONCE), len(texts)]
+    for start, end in pairwise(np.union1d(by_count, 1 + np.flatnonzero(np.diff(stretch))).tolist()):
+        yield from tokenizer.encode_batch_fast(decoded(texts[start:end]), add_special_tokens=False)
 
 
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from sproutline.llm import queries
-from sproutline.llm.token_counts import count_tokens
+from sproutline.llm.packing import _Encoder
+from sproutline.llm.token_counts import count_tokens, least_uses, piece_counts
 from sproutline.llm.tokenizing import encode_each, pre_tokens, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, arrow_texts, documents, roughened
 from tests.support import read_rows, rows_of
@@ -39,6 +40,25 @@ def test_odd_texts_count_alike_whichever_way_they_are_joined(spark, path, bound)
     ]
 
 
+def test_texts_without_spaces_are_counted_but_not_broadcast(spark):
+    texts = [f"{number}{'語' * 2_000} a a a" for number in range(30)]
+    docs = documents(spark, texts)
+    vocabulary = piece_counts(docs, BYTE_BPE)
+    common = vocabulary.where(f"uses >= {least_uses(vocabulary, 10**6, 10_000)}")
+    assert rows_of(common, "pre_token") == [(b" a",)]
+    counts = count_tokens(docs, BYTE_BPE, broadcast_bytes=10_000)
+    assert rows_of(counts, "doc_id", "n_tokens") == [
+        (doc_id, len(ids_of(text, BYTE_BPE))) for doc_id, text in enumerate(texts)
+    ]
+
+
+def test_texts_without_spaces_are_encoded_but_not_remembered():
+    encoder = _Encoder(TOKENIZERS[BYTE_BPE].to_str())
+    for text in ("語" * 100 + " a b", "語" * 100 + " c b", "語" * 99 + " a c"):
+        assert encoder.token_ids(arrow_texts([text]))[0].tolist() == ids_of(text, BYTE_BPE)
+    assert encoder.known.to_pylist() == [b" a", b" b", b" c"]
+
+
 def test_of_two_texts_with_one_id_the_greater_counts(spark):
     assert rows_of(count_tokens(documents(spark, ["a a", "b"], [5, 5]), WORD_BPE)) == [(5, 1, 1)]
 
