@@ -2,7 +2,8 @@
 
 Vectors are clustered again and again until every shard is small. A vector *visits* its nearest
 shards in order of ``rank``: the first is its home, it is a node of the first two, and it searches
-all of them. Links are counted and merged inside the searching tasks, so no pair is ever a row.
+all of them. Visits and edges are kept as ids, and get their vectors only on the way into a task.
+Links are counted and merged inside the searching tasks, so no pair is ever a row.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from sproutline.llm.vector_graph import (
 )
 from sproutline.operators.components import star_edges
 from sproutline.operators.joins import every_slice, look_up, own_slice, slice_count
-from sproutline.sources.storage import keeps_only_its_result, materialize
+from sproutline.sources.storage import keeps_only_its_result, materialize, materialize_bucketed
 
 _IS_NODE = "rank < 2"
 _MOST_CHILDREN = 64
@@ -40,6 +41,8 @@ _MOST_ATTEMPTS = 5
 _ROWS_PER_TASK = 2_000
 _MEDOIDS = 4
 
+_VISITS = "vec_id bigint, copies bigint, shard string, detour double, close boolean"
+
 
 @dataclass(frozen=True)
 class GraphIndex:
@@ -70,21 +73,33 @@ def _widened(threshold: float) -> float:
     return 1 - 1.5 * (1 - threshold) - 1e-5
 
 
-def _per_slice(visits: DataFrame, side: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """Call ``work`` on bounded slices of each shard's visits, each with the shard's ``side``."""
+def _with_vectors(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Add each row's ``vector``. The points are bucketed by id, so only the rows are shuffled."""
+    joined = rows.join(points.select("vec_id", "vector"), "vec_id")
+    # Named anew, so that two such frames can be grouped together.
+    return joined.toDF(*joined.columns)
+
+
+def _sliced(visits: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each shard's visits in bounded slices, and the shard's ``side`` once for every slice."""
     slices = visits.groupBy("shard").agg(slice_count(F.count("*"), _ROWS_PER_TASK).alias("slice"))
-    # Saved, the slices have a known size, and a few of them are joined without moving any vector.
+    # Saved, the slices have a known size, and a few of them are joined without a shuffle.
     slices = materialize(slices)
     cut = visits.join(slices, "shard").withColumn("slice", own_slice(F.col("slice"), "vec_id"))
     copied = materialize(side.join(slices, "shard"))
-    copied = copied.withColumn("slice", every_slice(F.col("slice")))
+    return cut, copied.withColumn("slice", every_slice(F.col("slice")))
+
+
+def _per_slice(cut: DataFrame, copied: DataFrame, work: Callable, schema: str) -> DataFrame:
     groups = cut.groupBy("shard", "slice").cogroup(copied.groupBy("shard", "slice"))
     return groups.applyInArrow(
         lambda some, own: work(some, own) if len(some) and len(own) else pa.table({}), schema
     )
 
 
-def _split(visits: DataFrame, threshold: float, index: GraphIndex, seed: int) -> DataFrame:
+def _split(
+    visits: DataFrame, vectors: DataFrame, threshold: float, index: GraphIndex, seed: int
+) -> DataFrame:
     """Send the visits of shards with too many ``nodes`` on to the nearest of their children."""
 
     def fit(sample: pa.Table) -> pa.Table:
@@ -102,39 +117,39 @@ def _split(visits: DataFrame, threshold: float, index: GraphIndex, seed: int) ->
         is_close = cosines >= _widened(threshold)
         is_near = np.argsort(np.argsort(-cosines, axis=1), axis=1) < index.probes
         row, child = np.nonzero(is_close | is_near)
-        moved = some.take(row)
+        moved = some.drop_columns("vector").take(row)
         names = [f"{parent['shard'][0].as_py()}/{number}" for number in range(cosines.shape[1])]
         detour = moved["detour"].to_numpy() + cosines.max(axis=1)[row] - cosines[row, child]
         return pa.table(
-            {name: moved[name] for name in ("vec_id", "copies", "vector")}
+            {name: moved[name] for name in ("vec_id", "copies")}
             | {"shard": pa.array(names).take(child), "detour": detour}
             | {"close": is_close[row, child]}
         )
 
     is_drawn = uniform_draw("vec_id", seed) * F.col("nodes") < index.sample_rows
-    sample = visits.where(_IS_NODE).where(is_drawn).groupBy("shard")
+    sample = _with_vectors(visits.where(_IS_NODE).where(is_drawn), vectors).groupBy("shard")
     centres = sample.applyInArrow(fit, "shard string, centres array<double>")
-    schema = visits.select("vec_id", "copies", "vector", "shard", "detour", "close").schema
-    return _per_slice(visits, centres, route, schema)
+    cut, copied = _sliced(visits, centres)
+    return _per_slice(_with_vectors(cut, vectors), copied, route, _VISITS)
 
 
 def _visits(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     """The shards that each vector visits, ranked by the cosine given up on the way to them."""
-    visits = points.selectExpr("*", "0D AS detour", "false AS close", "0 AS rank")
+    visits = points.drop("vector").selectExpr("*", "0D AS detour", "false AS close", "0 AS rank")
     rank = F.row_number().over(Window.partitionBy("vec_id").orderBy("detour", "shard")) - 1
     for level in range(_MOST_LEVELS):
         sizes = visits.where(_IS_NODE).groupBy("shard").agg(F.count("*").alias("nodes"))
         crowded = materialize(sizes.where(F.col("nodes") > index.shard_size))
         if crowded.isEmpty():
             return visits
-        moved = _split(visits.join(crowded, "shard"), threshold, index, index.seed + level)
+        moved = _split(visits.join(crowded, "shard"), points, threshold, index, index.seed + level)
         visits = visits.join(crowded, "shard", "left_anti").drop("rank").unionByName(moved)
         visits = visits.withColumn("rank", rank).where(f"close OR rank < {index.probes}")
         visits = materialize(visits)
     raise RuntimeError(f"Some shards are still too large after {_MOST_LEVELS} splits.")
 
 
-def _nodes(visits: DataFrame, index: GraphIndex) -> DataFrame:
+def _nodes(visits: DataFrame, vectors: DataFrame, index: GraphIndex) -> DataFrame:
     """The nodes of each shard, with the union of the ``neighbours`` from both of their shards."""
 
     def build(shard: pa.Table) -> pa.Table:
@@ -146,8 +161,9 @@ def _nodes(visits: DataFrame, index: GraphIndex) -> DataFrame:
         lists = as_lists(ids[graph[graph >= 0]], bounds_of((graph >= 0).sum(axis=1)))
         return pa.table({"vec_id": ids, "neighbours": lists})
 
-    nodes = visits.where(_IS_NODE).select("shard", "vec_id", "copies", "vector", "rank")
-    lists = nodes.groupBy("shard").applyInArrow(build, "vec_id bigint, neighbours array<bigint>")
+    nodes = visits.where(_IS_NODE).select("shard", "vec_id", "copies", "rank")
+    shards = _with_vectors(nodes, vectors).groupBy("shard")
+    lists = shards.applyInArrow(build, "vec_id bigint, neighbours array<bigint>")
     union = F.array_distinct(F.flatten(F.collect_list("neighbours")))
     return nodes.join(lists.groupBy("vec_id").agg(union.alias("neighbours")), "vec_id")
 
@@ -155,10 +171,13 @@ def _nodes(visits: DataFrame, index: GraphIndex) -> DataFrame:
 def _search(visitors: pa.Table, nodes: pa.Table, threshold: float, index: GraphIndex) -> pa.Table:
     """``(vec_id, links, root)`` of the linked vectors among one shard and some of its visitors.
 
-    A link counts only at the home of its larger id, so no two tasks count the same one.
+    A link counts only at the home of its larger id, so no two tasks count the same one. Visitors
+    that are nodes of the shard come without their vector.
     """
     nodes = nodes.sort_by("vec_id")
-    exact_queries, exact_points = unit_vectors(visitors["vector"]), unit_vectors(nodes["vector"])
+    at_hand = nodes["vector"].take(pc.index_in(visitors["vec_id"], nodes["vec_id"]))
+    exact_queries = unit_vectors(pc.coalesce(visitors["vector"], at_hand))
+    exact_points = unit_vectors(nodes["vector"])
     queries, points = exact_queries.astype(np.float32), exact_points.astype(np.float32)
 
     def place(ids) -> np.ndarray:
@@ -189,9 +208,11 @@ def _search(visitors: pa.Table, nodes: pa.Table, threshold: float, index: GraphI
 
 def _find_links(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     visits = _visits(points, threshold, index)
+    visitors, nodes = _sliced(visits.drop("detour", "close"), _nodes(visits, points, index))
+    brought = F.when(~F.expr(_IS_NODE), F.col("vector"))
     found = _per_slice(
-        visits.select("shard", "vec_id", "copies", "vector"),
-        _nodes(visits, index),
+        _with_vectors(visitors, points).withColumn("vector", brought),
+        _with_vectors(nodes, points),
         lambda visitors, nodes: _search(visitors, nodes, threshold, index),
         "vec_id bigint, links bigint, root bigint",
     )
@@ -248,7 +269,8 @@ def near_duplicate_vectors(
         "vec_id", "to_json(struct(label, size(embedding))) AS shard", "embedding AS vector"
     )
     points = usable.groupBy("shard", "vector")
-    points = materialize(points.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    points = points.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    points = materialize_bucketed(points.repartition("vec_id"), "vec_id")
 
     truth = _true_links(points, threshold, index)
     for _ in range(_MOST_ATTEMPTS):
