@@ -36,14 +36,13 @@ from sproutline.operators.similarity_join import similar_texts
 from sproutline.sources.storage import materialize
 
 
-def _circles(values: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
+def _circles(uses: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
     """Each value with the ``circle`` of those it agrees with, and the spelling it will ``own``.
 
     Values with the same circle, such as the typos of a long name, are ``alike``, and the most
     frequent one speaks for them. Speakers that put different letters in the same place of a name
     agree with each other, so they own one spelling together and need not borrow each other.
     """
-    uses = materialize(values.groupBy("field", "text").agg(F.count("*").alias("uses")))
     circles = similar_texts(uses, uses, fields).groupBy("field", "text", "uses").agg(
         F.expr("(uses, text) AS rank"),
         F.expr("max((other.uses, other.text)) AS top"),
@@ -67,13 +66,13 @@ def _circles(values: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
     )
 
 
-def _value_spellings(values: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
+def _value_spellings(uses: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
     """The ``spellings`` of each value that is not just spelled as itself.
 
     Borrowing only upwards keeps the lists short: a typo borrows its name, but a common name does
     not borrow its many typos. A value that is borrowed but does not own its text lends it.
     """
-    told = _circles(values, fields).selectExpr(
+    told = _circles(uses, fields).selectExpr(
         "field",
         "(text, rank, own, alike, is_speaker) AS teller",
         "explode(array(text) || if(is_speaker, circle, array())) AS text",
@@ -106,8 +105,12 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
         for name, rule in fields.items()
     ]
     values = records.select("id", *fuzzy).unpivot("id", None, "field", "text").dropna()
+    tasks = max(records.rdd.getNumPartitions(), 1)
+    uses = values.groupBy("field", "text").agg(F.count("*").alias("uses"))
+    # Distinct values take few bytes but much work, so they must not be merged into few tasks.
+    uses = materialize(uses.repartition(tasks, "text"))
     respelled = (
-        look_up(values, _value_spellings(values, fields), ["field", "text"], "inner")
+        look_up(values, _value_spellings(uses, fields), ["field", "text"], "inner")
         .groupBy("id")
         .agg(F.expr("map_from_entries(collect_list((field, spellings))) AS respelled"))
     )
@@ -116,7 +119,7 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
         for name in fields
     ]
     # Dealt out by id, so that records with many spellings do not end up in the same task.
-    dealt = records.repartition(max(records.rdd.getNumPartitions(), 1), "id")
+    dealt = records.repartition(tasks, "id")
     joined = dealt.join(respelled, "id", "left")
     return materialize(joined.selectExpr(*records.columns, *spellings))
 
