@@ -21,17 +21,25 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so Spark is better off splitting it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs of many passes come back to the same generated classes, more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, so compiling need not look for any over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For a session that starts its own JVM: batch jobs need throughput rather than short pauses.
+OWN_JVM = {"spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages"}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or get a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("sproutline").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("sproutline")
+    if master:
+        builder = builder.master(master).config(map=OWN_JVM)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
 @contextmanager
