@@ -6,18 +6,21 @@ as source, language and topic. The documents that agree in all margins make up a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sproutline.llm.corpus import one_row_per_id, uniform_draw, word_count
+from sproutline.operators.joins import look_up
 from sproutline.sources.storage import keeps_only_its_result, materialize
 
-# Margin, then value, then relative weight.
-Targets = Mapping[str, Mapping[str, float]]
+# The relative weights of a margin's values, as a mapping or as a table of ``(value, weight)``.
+Weights = Mapping[str, float] | DataFrame
+Targets = Mapping[str, Weights]
 
 # Phrases that mark the topic of a text, for corpora that come without topics.
 TOPIC_PHRASES = {
@@ -30,6 +33,8 @@ TOPIC_PHRASES = {
 POWERS = {"topic": 1.0, "lang": 0.7, "source": 0.5}
 
 _SWEEPS_PER_PASS = 4
+_CELLS_PER_TASK = 50_000
+_PROBABILITY = "least(weight, 1D)"
 
 
 def topic_of(text: Column, phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES) -> Column:
@@ -48,44 +53,64 @@ def profile_documents(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", "source", "lang", *measures))
 
 
-def tempered_weights(
-    profile: DataFrame, margin: str, power: float, most_values: int = 200
-) -> dict[str, float]:
-    """Targets for a margin: each value's tokens to a ``power``, from 1 (as is) to 0 (all equal).
-
-    Only the ``most_values`` largest are listed, so that the others together keep their share.
-    """
+def tempered_weights(profile: DataFrame, margin: str, power: float) -> DataFrame:
+    """Targets for a margin: each value's tokens to a ``power``, from 1 (as is) to 0 (all equal)."""
     tokens = profile.groupBy(F.col(margin).cast("string").alias("value"))
     tokens = tokens.agg(F.sum("n_tokens").alias("tokens")).where("value IS NOT NULL AND tokens > 0")
-    largest = tokens.orderBy(F.desc("tokens"), "value").limit(most_values)
-    return {value: tokens**power for value, tokens in largest.collect()}
+    return tokens.select("value", F.pow("tokens", F.lit(power)).alias("weight"))
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if isinstance(weights, DataFrame):
+        return weights.selectExpr("string(value) AS value", "double(weight) AS weight")
+    listed = F.lit(list(weights)).cast("array<string>")
+    shares = F.lit(list(weights.values())).cast("array<double>")
+    return spark.range(1).select(F.inline(F.arrays_zip(listed, shares))).toDF("value", "weight")
+
 
+def _classes(
+    cells: DataFrame, margin: int, weights: Weights, total: float, fraction: float
+) -> DataFrame:
+    """For each value of a margin, its class and the tokens that the class should have in the mix.
 
-def _cell(targets: Targets) -> Column:
-    """The place of a document's value in each margin's list, from 1; 0 if null or not listed."""
-    places = []
-    for margin, weights in targets.items():
-        listed = F.lit(list(weights)).cast("array<string>")
-        place = F.array_position(listed, F.col(margin).cast("string"))
-        places.append(F.coalesce(place, F.lit(0)).cast("int"))
-    return F.array(*places)
+    Values and classes are wrapped in arrays, inside which a null joins like any other key.
+    """
+    values = (
+        cells.select(F.col("cell")[margin].alias("value"), "tokens")
+        .unionByName(_weight_table(cells.sparkSession, weights).dropna(), allowMissingColumns=True)
+        .groupBy("value")
+        .agg(*map(F.expr, ["sum(tokens) tokens", "sum(weight) weight", "min(weight) lowest"]))
+    )
+    values = materialize(values)
+    sums = "sum(if(weight IS NULL, tokens, 0))", "sum(if(tokens > 0, weight, 0))", "min(lowest)"
+    rest, present, lowest = (float(one or 0) for one in values.selectExpr(*sums).first())
+    if lowest < 0:
+        raise ValueError("No weight may be negative.")
+    share = F.coalesce((total - rest) * F.col("weight") / (present or 1), F.lit(rest))
+    return values.select(
+        F.array("value").alias("value"),
+        F.expr("array(if(weight IS NULL, NULL, value))").alias(f"class_{margin}"),
+        (fraction * share).alias(f"goal_{margin}"),
+    )
 
 
-def _class_of(margin: int) -> Window:
-    return Window.partitionBy(F.col("cell")[margin])
+def _with_reached(cells: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Add the tokens that each cell's class has ``reached``. A single task needs no shuffle."""
+    reached = F.sum(F.col("tokens") * F.expr(_PROBABILITY))
+    if tasks == 1:
+        return cells.withColumn("reached", reached.over(Window.partitionBy(key)))
+    return materialize(look_up(cells, cells.groupBy(key).agg(reached.alias("reached")), key))
 
 
-def _with_goals(cells: DataFrame, targets: Targets, total: float, fraction: float) -> DataFrame:
-    """Add, for each margin, the tokens that the class of the cell should have in the mix."""
-    goals = []
-    for margin, weights in enumerate(targets.values()):
-        place = F.col("cell")[margin]
-        tokens = dict(cells.groupBy(place).agg(F.sum("tokens")).collect())
-        present = [weight * (at in tokens) for at, weight in enumerate(weights.values(), 1)]
-        rest = tokens.get(0, 0)
-        shares = [rest, *[(total - rest) * weight / (sum(present) or 1) for weight in present]]
-        goals.append(F.lit([fraction * float(share) for share in shares])[place])
-    return cells.withColumn("goals", F.array(*goals))
+@keeps_only_its_result
+def _raking_pass(cells: DataFrame, margins: int, tasks: int) -> DataFrame:
+    """Scale the weights to meet each margin in turn, a few times over."""
+    cells = cells.coalesce(tasks)
+    for margin in list(range(margins)) * _SWEEPS_PER_PASS:
+        cells = _with_reached(cells, f"class_{margin}", tasks)
+        factor = F.coalesce(F.try_divide(f"goal_{margin}", "reached"), F.lit(0.0))
+        cells = cells.withColumn("weight", F.col("weight") * factor).drop("reached")
+    return cells
 
 
 def rake(
@@ -93,22 +118,20 @@ def rake(
 ) -> DataFrame:
     """``(cell, probability)`` from ``(cell, tokens)``, by iterative proportional fitting.
 
-    Each step scales the weights so that one margin is met. The number of cells is bounded by the
-    lists in ``targets`` and not by the corpus, so they are raked in one partition. It ends when a
-    pass moves less than ``tolerance`` of the tokens, and raises RuntimeError if none does.
+    A ``cell`` lists its value in each margin. Each step sums the cells by one margin and scales
+    their weights to meet it, so a margin may have any number of values. It ends when a pass moves
+    less than ``tolerance`` of the tokens, and raises RuntimeError if none does.
     """
-    cells = materialize(cells.where("tokens > 0").repartition(1))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    cells = _with_goals(cells, targets, total, fraction)
-    cells = cells.withColumn("weight", F.lit(float(fraction)))
-    probability = F.least("weight", F.lit(1.0))
+    cells = materialize(cells.where("tokens > 0"))
+    count, total = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
+    tasks = math.ceil((count + 1) / _CELLS_PER_TASK)
+    margins = [_classes(cells, *target, total, fraction) for target in enumerate(targets.values())]
+    for margin, classes in enumerate(margins):
+        cells = cells.withColumn("value", F.array(F.col("cell")[margin])).join(classes, "value")
+    cells = materialize(cells.drop("value").withColumn("weight", F.lit(float(fraction))))
+    probability = F.expr(_PROBABILITY)
     for _ in range(most_passes):
-        cells = cells.coalesce(1).withColumn("before", probability)
-        for margin in list(range(len(targets))) * _SWEEPS_PER_PASS:
-            reached = F.sum(F.col("tokens") * probability).over(_class_of(margin))
-            factor = F.coalesce(F.try_divide(F.col("goals")[margin], reached), F.lit(0.0))
-            cells = cells.withColumn("weight", F.col("weight") * factor)
-        cells = materialize(cells)
+        cells = _raking_pass(cells.withColumn("before", probability), len(targets), tasks)
         moved = cells.agg(F.sum(F.col("tokens") * F.abs(probability - F.col("before")))).first()[0]
         if (moved or 0) <= tolerance * total:
             return cells.select("cell", probability.alias("probability"))
@@ -129,11 +152,11 @@ def mix(
     Documents with null or no tokens are never drawn. Rows without an id are left out, rows that
     share one count once, and other columns are ignored. The draw depends only on id and ``seed``.
     """
-    weights = [weight for margin in targets.values() for weight in margin.values()]
-    if not 0 < fraction <= 1 or min(weights, default=0) < 0:
-        raise ValueError("The fraction must be in (0, 1], and no weight may be negative.")
+    if not 0 < fraction <= 1:
+        raise ValueError("The fraction must be in (0, 1].")
     profile = one_row_per_id(profile, "doc_id", *targets, "n_tokens")
-    placed = profile.withColumn("cell", F.when(F.col("n_tokens") > 0, _cell(targets)))
+    cell = F.array(*[F.col(margin).cast("string") for margin in targets]).cast("array<string>")
+    placed = profile.withColumn("cell", F.when(F.col("n_tokens") > 0, cell))
     cells = placed.dropna(subset="cell").groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
     return (
         placed.join(rake(cells, targets, fraction, tolerance), "cell", "left")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sproutline.llm import queries
+from sproutline.llm import mixing, queries
 from sproutline.llm.mixing import mix, mix_report, profile_documents, tempered_mix, tempered_weights
 from sproutline.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, documents, roughened
@@ -43,11 +43,26 @@ def test_scarce_unwanted_unlisted_and_absent_values(spark):
     assert mixed.where("probability IN (0, 1) AND sampled != (probability = 1)").isEmpty()
 
 
-def test_tempering_lists_only_the_largest_values(spark):
+def test_tempering_lists_every_value(spark):
     profile = small_table(spark, [(1, "a", 16), (2, "b", 4), (3, "c", 1), (4, None, 99)], PROFILE)
-    assert tempered_weights(profile, "source", 0.5, most_values=2) == {"a": 4, "b": 2}
+    assert rows_of(tempered_weights(profile, "source", 0.5)) == [("a", 4), ("b", 2), ("c", 1)]
     with pytest.raises(ValueError, match="fraction"):
         mix(profile, {"source": {"a": 1}}, 1.5)
+    with pytest.raises(ValueError, match="negative"):
+        mix(profile, {"source": {"a": -1}}, 0.5)
+
+
+@pytest.mark.parametrize("cells_per_task", [50_000, 300])
+def test_a_thousand_sources_are_all_tempered(spark, monkeypatch, cells_per_task):
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", cells_per_task, raising=False)
+    # A made-up corpus: one source has a third of the words, and 999 others have two words each.
+    rows = [(at, "word " * (2 if at else 999), f"source {at}", "en") for at in range(1000)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, source string, lang string")
+    tokens = np.array([999, *[2] * 999])
+    wanted = 0.6 * tokens.sum() * tokens**0.5 / (tokens**0.5).sum() / tokens
+    chances = [row[1] for row in rows_of(tempered_mix(docs), "doc_id", "probability")]
+    assert chances == pytest.approx(wanted)
+    assert tokens @ chances == pytest.approx(0.6 * tokens.sum())
 
 
 def test_the_profile_of_odd_texts(spark):
