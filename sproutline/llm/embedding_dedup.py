@@ -9,7 +9,7 @@ Links are counted and merged inside the searching tasks, so no pair is ever a ro
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -51,7 +51,8 @@ class GraphIndex:
     A shard has at most ``shard_size`` nodes, and a larger one is split by centres that are fitted
     on about ``sample_rows`` of them. A node keeps ``degree`` edges in each of its shards, pruned
     with the slack ``alpha``. A vector searches its ``probes`` nearest shards, and all whose centre
-    is close to it, with a list of ``beam`` nodes. Brute force checks ``audit_rows`` vectors.
+    is close to it, with a list of ``beam`` nodes. Brute force checks an ``audit_share`` of the
+    vectors, or about ``audit_rows`` of them if that is more.
     """
 
     shard_size: int = 1_024
@@ -63,6 +64,7 @@ class GraphIndex:
     audit_rows: int = 2_000
     least_recall: float = 0.95
     seed: int = 0
+    audit_share: float = 0.05
 
     def doubled(self) -> GraphIndex:
         return replace(self, degree=2 * self.degree, beam=2 * self.beam, probes=2 * self.probes)
@@ -220,30 +222,46 @@ def _find_links(points: DataFrame, threshold: float, index: GraphIndex) -> DataF
 
 
 def _true_links(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
-    """``(vec_id, expected)`` for the linked ones of a sample, each compared with all vectors."""
-    drawn = points.orderBy(uniform_draw("vec_id", index.seed), "vec_id").limit(index.audit_rows)
-    sample = points.sparkSession.sparkContext.broadcast(drawn.toArrow())
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = _ROWS_PER_TASK
-        for batch in (some[at : at + size] for some in batches for at in range(0, len(some), size)):
-            batch = batch.filter(pc.is_in(batch["shard"], sample.value["shard"]))
-            for shard in pc.unique(batch["shard"]):
-                own, other = (t.filter(pc.equal(t["shard"], shard)) for t in (sample.value, batch))
-                linked = unit_vectors(own["vector"]) @ unit_vectors(other["vector"]).T >= threshold
-                ids = own["vec_id"].to_numpy()
-                linked &= ids[:, None] != other["vec_id"].to_numpy()
-                yield pa.record_batch({"vec_id": ids, "n": linked @ other["copies"].to_numpy()})
-
-    counts = points.mapInArrow(compare, "vec_id bigint, n bigint").where("n > 0")
-    return materialize(counts.groupBy("vec_id").agg(F.sum("n").alias("expected")))
-
-
-def _recall(counts: DataFrame, truth: DataFrame) -> float:
-    """The share of links found, or the mean share per vector if large groups make that higher."""
+    """``(vec_id, expected, partners)`` for the linked ones of a sample, by brute force in blocks.
+
+    ``expected`` counts a vector's links, and ``partners`` the distinct vectors that they lead to.
+    """
+
+    def compare(other: pa.Table, own: pa.Table) -> pa.Table:
+        linked = unit_vectors(own["vector"]) @ unit_vectors(other["vector"]).T >= threshold
+        ids = own["vec_id"].to_numpy()
+        linked &= ids[:, None] != other["vec_id"].to_numpy()
+        expected = linked @ other["copies"].to_numpy()
+        return pa.table({"vec_id": ids, "expected": expected, "partners": linked.sum(axis=1)})
+
+    share = min(max(index.audit_share, index.audit_rows / max(points.count(), 1)), 1.0)
+    sizes = points.groupBy("shard").agg(
+        slice_count(F.count("*"), _ROWS_PER_TASK).alias("across"),
+        slice_count(F.count("*") * share, _ROWS_PER_TASK).alias("down"),
+    )
+    sized = points.join(materialize(sizes), "shard")
+
+    def in_blocks(rows: DataFrame, cut: str, copied: str) -> DataFrame:
+        rows = rows.withColumn(cut, own_slice(F.col(cut), "vec_id"))
+        rows = rows.withColumn(copied, every_slice(F.col(copied)))
+        rows = rows.withColumn("slice", F.expr("shiftleft(down, 32) + across"))
+        return rows.toDF(*rows.columns).drop("down", "across")
+
+    drawn = sized.where(uniform_draw("vec_id", index.seed) < share)
+    sides = in_blocks(sized, "across", "down"), in_blocks(drawn, "down", "across")
+    counts = _per_slice(*sides, compare, "vec_id bigint, expected bigint, partners bigint")
+    sums = [F.sum(name).alias(name) for name in ("expected", "partners")]
+    return materialize(counts.where("partners > 0").groupBy("vec_id").agg(*sums))
+
+
+def _recall(counts: DataFrame, truth: DataFrame) -> float | None:
+    """The lowest share of links found, in all or per vector; None if no link was audited.
+
+    Vectors with 1 to 9 partners, 10 to 99 and so on are measured apart, so no crowd hides a miss.
+    """
     audited = truth.join(counts, "vec_id", "left").fillna({"links": 0})
-    lower = "coalesce(least(sum(links) / sum(expected), avg(links / expected)), 1D)"
-    return audited.selectExpr(lower).first()[0]
+    lower = F.expr("least(sum(links) / sum(expected), avg(links / expected))").alias("recall")
+    return audited.groupBy(F.floor(F.log10("partners"))).agg(lower).agg(F.min("recall")).first()[0]
 
 
 @keeps_only_its_result
@@ -254,8 +272,9 @@ def near_duplicate_vectors(
 
     Returns ``(vec_id, n_links, component_id, kept, recall)``; the smallest id of each linked group
     is kept. Every link is verified in double precision to reach ``threshold``. ``recall`` is what
-    the audit measured among distinct vectors. While it is too low the search is repeated with
-    twice the effort, and RuntimeError is raised if that does not help.
+    the audit measured among distinct vectors, or null if no audited vector has a link. While it is
+    too low the search is repeated with twice the effort, and RuntimeError is raised if that does
+    not help.
 
     Equal vectors are indexed once. Rows with a null label, and vectors that are null, empty, zero
     or hold a null or non-finite value, link with nothing; nor do vectors of different lengths.
@@ -276,7 +295,7 @@ def near_duplicate_vectors(
     for _ in range(_MOST_ATTEMPTS):
         found = _find_links(points, threshold, index)
         counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        if (recall := _recall(counts, truth)) >= index.least_recall:
+        if (recall := _recall(counts, truth)) is None or recall >= index.least_recall:
             break
         index = index.doubled()
     else:
@@ -295,5 +314,6 @@ def near_duplicate_vectors(
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
             "coalesce(component_id, first) AS component_id",
         )
-        .withColumns({"kept": F.expr("vec_id = component_id"), "recall": F.lit(recall)})
+        .withColumn("kept", F.expr("vec_id = component_id"))
+        .withColumn("recall", F.lit(recall).cast("double"))
     )

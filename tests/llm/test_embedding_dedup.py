@@ -83,6 +83,23 @@ def test_the_audit_makes_a_weak_index_try_harder(spark, monkeypatch):
         near_duplicate_vectors(vectors, index=weak)
 
 
+def test_the_audit_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_ROWS_PER_TASK", 40)
+    points = spark.range(1000).selectExpr(
+        "id AS vec_id", "'all' AS shard", "array(id + 1D, 0D) AS vector", "2L AS copies"
+    )
+    truth = embedding_dedup._true_links(points, 0.98, GraphIndex(audit_rows=5)).collect()
+    assert 30 < len(truth) < 70 and {row.expected for row in truth} == {2 * 999}
+
+
+def test_a_crowd_hides_no_missed_pair_and_no_links_give_no_recall(spark):
+    truth = spark.range(102).selectExpr("id AS vec_id", "if(id < 100, 99, 1) AS expected")
+    truth = truth.selectExpr("*", "expected AS partners")
+    counts = spark.range(100).selectExpr("id AS vec_id", "99 AS links")
+    assert embedding_dedup._recall(counts, truth) == 0
+    assert embedding_dedup._recall(counts, truth.limit(0)) is None
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2
