@@ -3,7 +3,7 @@
 Vectors are clustered again and again until every shard is small. A vector *visits* its nearest
 shards in order of ``rank``: the first is its home, it is a node of the first two, and it searches
 all of them. Visits and edges are kept as ids, and get their vectors only on the way into a task.
-Links are counted and merged inside the searching tasks, so no pair is ever a row.
+Links leave a search as bits, one for each ``seat`` in a home, so a crowd is never listed as pairs.
 """
 
 from __future__ import annotations
@@ -170,11 +170,25 @@ def _nodes(visits: DataFrame, vectors: DataFrame, index: GraphIndex) -> DataFram
     return nodes.join(lists.groupBy("vec_id").agg(union.alias("neighbours")), "vec_id")
 
 
+def _marks(ends: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """Links between rows of ``ends``, as the ``seats`` of larger ids by smaller id and home."""
+    ids, homes, seats = (ends[name].to_numpy() for name in ("vec_id", "home", "seat"))
+    _, first, same = np.unique(ids, return_index=True, return_inverse=True)
+    low, high = (first[pick(same[left], same[right])] for pick in (np.minimum, np.maximum))
+    names, home = np.unique(homes, return_inverse=True)
+    keys, row = np.unique(low * len(names) + home[high], return_inverse=True)
+    bits = np.zeros((len(keys), seats.max() // 8 + 1), np.uint8)
+    np.bitwise_or.at(bits, (row, seats[high] // 8), (128 >> seats[high] % 8).astype(np.uint8))
+    packed = pa.array([one.tobytes().rstrip(b"\0") for one in bits], pa.binary())
+    marks = ends.select(["vec_id", "copies"]).take(keys // len(names))
+    return marks.append_column("shard", [names[keys % len(names)]]).append_column("seats", packed)
+
+
 def _search(visitors: pa.Table, nodes: pa.Table, threshold: float, index: GraphIndex) -> pa.Table:
-    """``(vec_id, links, root)`` of the linked vectors among one shard and some of its visitors.
+    """The ``_marks`` of all links found among one shard and some of its visitors.
 
-    A link counts only at the home of its larger id, so no two tasks count the same one. Visitors
-    that are nodes of the shard come without their vector.
+    Visitors that are nodes of the shard come without their vector. An edge that leaves the shard
+    is followed in the shard where it was built, of which both its ends are nodes.
     """
     nodes = nodes.sort_by("vec_id")
     at_hand = nodes["vector"].take(pc.index_in(visitors["vec_id"], nodes["vec_id"]))
@@ -195,12 +209,24 @@ def _search(visitors: pa.Table, nodes: pa.Table, threshold: float, index: GraphI
     reached = greedy_search(points, graph, queries, starts, index.beam)
     pairs = expand_range(points, edges, queries, reached, _widened(threshold))
 
-    query_ids, node_ids = visitors["vec_id"].to_numpy(), nodes["vec_id"].to_numpy()
-    is_home = nodes["rank"].to_numpy() == 0
-    pairs = pairs[is_home[pairs[:, 1]] & (query_ids[pairs[:, 0]] < node_ids[pairs[:, 1]])]
     query, node = pairs[pair_cosines(exact_queries, exact_points, pairs) >= threshold].T
+    differ = visitors["vec_id"].to_numpy()[query] != nodes["vec_id"].to_numpy()[node]
+    sides = [side.select(["vec_id", "copies", "home", "seat"]) for side in (visitors, nodes)]
+    ends = pa.concat_tables(sides, promote_options="default")
+    return _marks(ends, query[differ], len(visitors) + node[differ])
+
+
+def _count(marks: pa.Table, nodes: pa.Table) -> pa.Table:
+    """``(vec_id, links, root)`` from the marks on the ``nodes`` of one home, each link once."""
+    nodes, node_ids = nodes.sort_by("vec_id"), np.sort(nodes["vec_id"].to_numpy())
+    marked = marks["vec_id"].to_numpy()
+    query_ids, first, row = np.unique(marked, return_index=True, return_inverse=True)
+    bits = np.zeros((len(query_ids), len(nodes) // 8 + 1), np.uint8)
+    padded = b"".join(one.ljust(bits.shape[1], b"\0") for one in marks["seats"].to_pylist())
+    np.bitwise_or.at(bits, row, np.frombuffer(padded, np.uint8).reshape(len(marks), -1))
+    query, node = np.nonzero(np.unpackbits(bits, axis=1))
     ids, end = np.unique(np.concatenate([query_ids[query], node_ids[node]]), return_inverse=True)
-    partners = [nodes["copies"].to_numpy()[node], visitors["copies"].to_numpy()[query]]
+    partners = [nodes["copies"].to_numpy()[node], marks["copies"].to_numpy()[first][query]]
     links = np.bincount(end, np.concatenate(partners)).astype(np.int64)
     roots = ids.copy()
     moved, to = star_edges(*end.reshape(2, -1))
@@ -210,15 +236,22 @@ def _search(visitors: pa.Table, nodes: pa.Table, threshold: float, index: GraphI
 
 def _find_links(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     visits = _visits(points, threshold, index)
-    visitors, nodes = _sliced(visits.drop("detour", "close"), _nodes(visits, points, index))
+    # A home goes by its smallest id, and its vectors are seated in order of id.
+    in_home = Window.partitionBy("shard").orderBy("vec_id")
+    home, seat = F.min("vec_id").over(in_home), F.row_number().over(in_home) - 1
+    seats = visits.where("rank = 0").withColumns({"home": home, "seat": seat})
+    seats = materialize(seats.select("vec_id", "copies", "home", "seat"))
+    sides = _sliced(visits.drop("detour", "close"), _nodes(visits, points, index))
+    visitors, nodes = (side.join(seats.drop("copies"), "vec_id") for side in sides)
     brought = F.when(~F.expr(_IS_NODE), F.col("vector"))
-    found = _per_slice(
+    marks = _per_slice(
         _with_vectors(visitors, points).withColumn("vector", brought),
         _with_vectors(nodes, points),
         lambda visitors, nodes: _search(visitors, nodes, threshold, index),
-        "vec_id bigint, links bigint, root bigint",
+        "vec_id bigint, copies bigint, shard bigint, seats binary",
     )
-    return materialize(found)
+    sides = _sliced(materialize(marks), seats.selectExpr("home AS shard", "vec_id", "copies"))
+    return materialize(_per_slice(*sides, _count, "vec_id bigint, links bigint, root bigint"))
 
 
 def _true_links(points: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:

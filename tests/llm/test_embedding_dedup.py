@@ -100,6 +100,17 @@ def test_a_crowd_hides_no_missed_pair_and_no_links_give_no_recall(spark):
     assert embedding_dedup._recall(counts, truth.limit(0)) is None
 
 
+def test_a_link_counts_once_wherever_it_is_found(spark, monkeypatch):
+    # Only 1 finds 0; 2 and 3 meet only away from home; 4 and 5 find each other in two shards.
+    routes = ["a", "bca", "df", "ef", "gh", "hg"]
+    rows = [(at, 1, *visit) for at, route in enumerate(routes) for visit in enumerate(route)]
+    visits = small_table(spark, rows, "vec_id bigint, copies bigint, rank int, shard string")
+    monkeypatch.setattr(embedding_dedup, "_visits", lambda *_: visits)
+    points = np.repeat(np.eye(3), 2, axis=0) + 0.01 * np.arange(6)[:, None]
+    found = near_duplicate_vectors(frame(spark, points, np.zeros(6, int)))
+    assert rows_of(found) == [(at, 1, at - at % 2, at % 2 == 0, 1.0) for at in range(6)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2
