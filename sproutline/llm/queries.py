@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.functions.numbers import constant_array
 from sproutline.llm.corpus import is_held_out, read_table, table_path
 from sproutline.llm.embedding_dedup import near_duplicate_vectors
 from sproutline.llm.exact_dedup import DuplicateStream
 from sproutline.llm.language_id import fit_languages, identify_languages
 from sproutline.llm.minhash import Likeness, near_duplicates
 from sproutline.llm.mixing import tempered_mix
+from sproutline.llm.neighbours import nearest_neighbours
 from sproutline.llm.ngram_scoring import backoff_scores
 from sproutline.llm.packing import pack, token_pieces
 from sproutline.llm.quality import fit_quality, score_quality
 from sproutline.llm.token_counts import count_tokens
 from sproutline.llm.tokenizing import tokenizer_file
-from sproutline.sources.storage import scratch_folder
+from sproutline.llm.vector_codes import compress
+from sproutline.llm.vectors import Vectors, on_grid, usable_vectors
+from sproutline.llm.whitening import fit_whitening, identity_error, whiten
+from sproutline.operators.joins import look_up
+from sproutline.sources.storage import materialize, scratch_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +30,8 @@ SEQUENCE_TOKENS = 1_024
 END_ID = 2
 TOKEN_LIMIT = 2_048
 GOOD_SCORE = 0.3
+QUERY_STRIDE = 50
+GRID_SCALE, GRID_OFFSET = 1_024, 100_000
 
 
 def packed_pieces(
@@ -88,3 +96,56 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_quality(docs, fit_quality(docs, labels.where(~is_held_out())))
     predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The nearest embeddings by cosine of every embedding whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), count)
+
+
+def _exact_deviation(grid: Vectors) -> Column:
+    """A vector's squared distance from the mean of n, times n squared; null beyond 64 bits."""
+    components = grid.rows.select(F.posexplode("embedding"))
+    sums = components.groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = constant_array((total for _, total in sorted(sums)), "bigint")
+    size, zero = F.lit(grid.size), F.lit(0).cast("bigint")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(size, x), s))
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Each embedding, put on a grid, along the leading principal components at unit variance."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    grid = vectors.mapped(on_grid(GRID_SCALE, GRID_OFFSET))
+    grid = grid._replace(rows=materialize(grid.rows))
+    model = fit_whitening(grid, components)
+    rows = whiten(grid, model).select("vec_id", _exact_deviation(grid), "whitened")
+    rows = materialize(rows.toDF("vec_id", "deviation", "embedding"))
+    error = identity_error(Vectors(rows, grid.size, len(model.variances)))
+    return rows.select("*", F.posexplode("embedding")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(grid.size).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        constant_array(model.explained, "double")[F.col("pos")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding, put on a grid, as four bytes, with the error of it and of its label."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), "label")
+    compressed = compress(vectors.mapped(on_grid(GRID_SCALE)))
+    # Inside an array, a null label joins like any other.
+    labels = vectors.rows.select("vec_id", F.array("label").alias("label"))
+    coded = materialize(compressed.codes.join(labels, "vec_id"))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return look_up(coded, by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.fingerprint()).alias("codebooks_sha256"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ CLASHING = (
     "count", "score", "kept", "digest", "bucket", "label", "rank", "row", "shard", "slab", "cell",
     "n_tokens", "length", "offset", "start", "piece", "ids", "component_id", "first", "topic",
     "locator", "uses", "probability", "vector", "place", "pos", "col", "kind", "segment",
+    "query_id", "copy", "buckets", "whitened", "deviation", "n", "code", "error", "block",
 )
 
 
@@ -42,6 +44,18 @@ def documents(spark: SparkSession, texts, ids=None) -> DataFrame:
     return small_table(spark, rows, "doc_id bigint, text string")
 
 
+def embeddings(spark: SparkSession, vectors, ids=None, labels=None, kind="float") -> DataFrame:
+    lists = [vector.tolist() if hasattr(vector, "tolist") else vector for vector in vectors]
+    rows = zip(range(len(lists)) if ids is None else ids, lists, labels or [0] * len(lists))
+    return small_table(spark, rows, f"vec_id bigint, embedding array<{kind}>, label int")
+
+
+def broken_vectors(length: int) -> list:
+    """Vectors that no operator can use."""
+    spoiled = [[1.0] * (length - 1) + [last] for last in (None, math.nan, math.inf, -math.inf)]
+    return [None, [], [1.0] * (length + 1), *spoiled]
+
+
 def roughened(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows twice over, once more without their key, and with columns of clashing names."""
     nameless = rows.withColumn(key, F.lit(None).cast("bigint"))
