@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.functions.text import join_pieces, or_empty, to_typed_date, to_whole_number
-from sproutline.operators.latest import latest_per_key
 from sproutline.plans.survey import lookups, repair
 from sproutline.plans.survey.cleaning import (
     SPACE_COUNTS,
@@ -17,7 +16,6 @@ from sproutline.plans.survey.cleaning import (
     with_income_limits,
 )
 from sproutline.session import run_together
-from sproutline.sources.feeds import ARRIVAL
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
 from sproutline.sources.storage import materialize
@@ -90,25 +88,25 @@ def legislator_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Refresh the stored legislator lookup from the sites, and list locations still to be asked.
 
     Stored entries keep their raw replies and are never dropped. A newer reply in the feed
-    replaces its entry, and a site at an entry's location gives it its facility code.
+    replaces its entry, and a site at an entry's location gives it its facility code. The only raw
+    replies that are parsed, shuffled or written are the new ones and those of updated entries.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    landed = lookups.legislator_entries(tables["feed_records"])
-    table = KeyedTable(spark, outputs.path(LEGISLATOR_TABLE), landed.schema, ["lookup_key"])
-    stored = table.read().withColumn("is_stored", F.lit(True))
-    known = landed.withColumn("is_stored", F.lit(False)).unionByName(stored)
-    entries = materialize(latest_per_key(known, ["lookup_key"], [*ARRIVAL, "is_stored"]))
+    records = tables["feed_records"]
+    table = KeyedTable(spark, outputs.path(LEGISLATOR_TABLE), lookups.ENTRY_SCHEMA, ["lookup_key"])
+    stored = table.read().drop("payload")
+    unseen = lookups.newer_replies(records, stored) if table.exists() else records
+    fresh = materialize(lookups.legislator_entries(unseen))
+    entries = stored.join(fresh, "lookup_key", "left_anti").unionByName(fresh.drop("payload"))
 
-    sites = lookups.named_sites(tables["survey_rows"], tables["feed_records"])
+    sites = lookups.named_sites(tables["survey_rows"], records)
     locations = materialize(lookups.compare_locations(sites, entries))
     updates = locations.where("status = 'updated'").selectExpr(
         "lookup_key", "struct(facility_code) AS site"
     )
-    changed = (
-        entries.join(updates, "lookup_key", "left")
-        .where("NOT is_stored OR site IS NOT NULL")
-        .withColumn("facility_code", F.expr("if(site IS NULL, facility_code, site.facility_code)"))
-        .select(*landed.columns)
+    recoded = table.rows_for(updates.join(fresh, "lookup_key", "left_anti"))
+    changed = fresh.unionByName(recoded).join(updates, "lookup_key", "left").withColumn(
+        "facility_code", F.expr("if(site IS NULL, facility_code, site.facility_code)")
     )
     pending = locations.where("status = 'pending'").select(*lookups.LOCATION, "facility_code")
     run_together(

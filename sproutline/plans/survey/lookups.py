@@ -12,6 +12,7 @@ from sproutline.operators.joins import look_up
 from sproutline.operators.latest import latest_per_key
 from sproutline.plans.survey.cleaning import is_site_row, with_clean_code
 from sproutline.sources.feeds import ARRIVAL, feed, newest
+from sproutline.sources.storage import materialize
 
 ADDRESS_CACHE = "address_cache"
 LEGISLATOR_CACHE = "legislator_cache"
@@ -22,6 +23,9 @@ LEGISLATOR_SCHEMA = """
     raw_result struct<results: array<struct<
         id: string, name: string, given_name: string, family_name: string, party: string,
         current_role: struct<title: string, district: string>>>>"""
+ENTRY_SCHEMA = """
+    lookup_key string, facility_code string, latitude double, longitude double, payload string,
+    received_at timestamp, record_id bigint"""
 
 # The surveyed state, and the address that stands in for the middle of a town.
 STATE = "CT"
@@ -114,6 +118,21 @@ def legislator_entries(records: DataFrame) -> DataFrame:
     )
 
 
+def newer_replies(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """The legislator records that arrived after the entry of their key, or that have none.
+
+    They are picked by their arrival alone. Ids rise as records land, so fetching the payloads from
+    the least picked id on skips the files that landed earlier.
+    """
+    replies, arrival = feed(records, LEGISLATOR_CACHE), F.struct(*ARRIVAL)
+    known = entries.select(F.col("lookup_key").alias("record_key"), arrival.alias("known"))
+    keyed = replies.select("record_key", *ARRIVAL).where("record_key IS NOT NULL")
+    is_newer = F.col("known").isNull() | (arrival > F.col("known"))
+    ids = materialize(look_up(keyed, known, "record_key").where(is_newer).select("record_id"))
+    least = ids.agg(F.min("record_id")).first()[0]
+    return replies.where(F.col("record_id") >= F.lit(least)).join(ids, "record_id", "left_semi")
+
+
 def legislators(entries: DataFrame) -> DataFrame:
     """Flatten each entry's reply into the last senator and the last representative it lists."""
 

@@ -21,8 +21,8 @@ class BatchLog:
         self.folder = folder
         self.schema = StructType([*as_struct(schema), StructField("batch", LongType())])
 
-    def put(self, rows: DataFrame, batch: int) -> None:
-        rows.write.parquet(f"{self.folder}/batch={batch}", mode="overwrite")
+    def put(self, rows: DataFrame, batch: int, **options: str) -> None:
+        rows.write.options(**options).parquet(f"{self.folder}/batch={batch}", mode="overwrite")
 
     def read(self) -> DataFrame:
         """All rows so far, with the ``batch`` that brought them."""
@@ -40,9 +40,9 @@ class ShardedLog(BatchLog):
         self.schema.add("shard", LongType())
         self.key = key
 
-    def put(self, rows: DataFrame, batch: int) -> None:
+    def put(self, rows: DataFrame, batch: int, **options: str) -> None:
         rows = rows.withColumn("shard", F.pmod(F.xxhash64(self.key), F.lit(SHARDS)))
-        writer = rows.hint("rebalance", "shard").write.partitionBy("shard")
+        writer = rows.hint("rebalance", "shard").write.options(**options).partitionBy("shard")
         writer.parquet(f"{self.folder}/batch={batch}", mode="overwrite")
 
     def sharing_keys_with(self, batch: int) -> DataFrame:

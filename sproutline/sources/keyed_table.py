@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sproutline.operators.joins import look_up
 from sproutline.operators.latest import latest_per_key
@@ -14,6 +14,23 @@ from sproutline.sources.batch_log import BatchLog
 from sproutline.sources.storage import read_marker, write_marker
 from sproutline.sources.tables import as_struct
 
+# A lookup names its keys by up to two to the power of this many ranges of their hashes.
+_RANGE_BITS = 9
+# Small row groups and pages, since they are what a lookup skips or reads as a whole.
+_LAYOUT = {
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.row.count.limit": "1000",
+    "parquet.dictionary.page.size": str(64 << 10),
+}
+
+
+def _within(ranges: Sequence[tuple[int, int]]) -> str:
+    """Whether the key's hash is in one of the ranges, as a balanced tree that Parquet can test."""
+    if len(ranges) > 1:
+        half = len(ranges) // 2
+        return f"({_within(ranges[:half])} OR {_within(ranges[half:])})"
+    return "(key_hash >= {} AND key_hash <= {})".format(*ranges[0]) if ranges else "false"
+
 
 class KeyedTable:
     """A log whose first batch is the whole table and whose later ones are changes to it.
@@ -25,6 +42,9 @@ class KeyedTable:
 
     Without an ``order`` a key has the rows that were last given for it. With one, it has the one
     row that is greatest by that order, whenever it came.
+
+    Rows are stored in the order of a hash of the keys that they are ``found_by``, by default all.
+    Parquet's statistics then let a lookup skip the files, row groups and pages of other keys.
     """
 
     def __init__(
@@ -35,6 +55,7 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str] = (),
         most_changes: int = 50,
+        found_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
@@ -42,20 +63,22 @@ class KeyedTable:
         self.keys = list(keys)
         self.order = list(order)
         self.most_changes = most_changes
+        self.found_by = list(found_by or keys)
 
     def exists(self) -> bool:
         return max(self._markers()) != ()
 
     def read(self) -> DataFrame:
         """The stored rows. The frame stays good while the next change is written."""
-        turn, last = max(self._markers()) or (0, -1)
-        log = self._log(turn).read()
-        whole = log.where(F.col("batch") == min(last, 0)).select(self.schema.names)
-        return self._applied(whole, log.where(f"batch BETWEEN 1 AND {last}")) if last > 0 else whole
+        return self._rows_where("true")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that have one of the given keys."""
-        return self._by_key(self.read(), keys, "left_semi")
+        """The stored rows that agree with a row of ``keys``, which is read twice, in ``found_by``."""
+        hashes = keys.select(self._key_hash())
+        ranges = hashes.groupBy(F.shiftright("key_hash", 64 - _RANGE_BITS))
+        ranges = [row[1:] for row in ranges.agg(F.min("key_hash"), F.max("key_hash")).collect()]
+        nearby = self._rows_where(f"key_hash IS NULL OR {_within(ranges)}")
+        return self._by_key(nearby, keys, "left_semi", self.found_by)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store ``rows`` under their keys, and leave the other ``cleared`` keys without rows."""
@@ -69,14 +92,26 @@ class KeyedTable:
         turn, last = max(markers) or (-1, self.most_changes)
         if last < self.most_changes:
             batch = last + 1
+            changes = changes.select("*", self._key_hash()).sortWithinPartitions("key_hash")
         else:
             whole = self._applied(self.read(), changes.withColumn("batch", F.lit(1)))
-            turn, batch, changes = turn + 1, 0, whole
-        self._log(turn).put(changes, batch)
+            turn, batch = turn + 1, 0
+            changes = whole.select("*", self._key_hash()).orderBy("key_hash")
+        self._log(turn).put(changes, batch, **_LAYOUT)
         write_marker(self.spark, self._marker(markers.index(min(markers))), f"{turn} {batch}\n")
 
+    def _rows_where(self, condition: str) -> DataFrame:
+        turn, last = max(self._markers()) or (0, -1)
+        log = self._log(turn).read().where(condition)
+        whole = log.where(F.col("batch") == min(last, 0)).select(self.schema.names)
+        return self._applied(whole, log.where(f"batch BETWEEN 1 AND {last}")) if last > 0 else whole
+
+    def _key_hash(self) -> Column:
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self.found_by]
+        return F.xxhash64(*typed).alias("key_hash")
+
     def _log(self, turn: int) -> BatchLog:
-        schema = StructType([*self.schema, StructField("is_row", BooleanType())])
+        schema = StructType([*self.schema, *as_struct("is_row boolean, key_hash bigint")])
         return BatchLog(self.spark, f"{self.folder}/rows-{turn % 2}", schema)
 
     def _marker(self, number: int) -> str:
@@ -87,13 +122,15 @@ class KeyedTable:
         texts = [read_marker(self.spark, self._marker(number)) for number in range(2)]
         return [tuple(map(int, text.split())) if text.endswith("\n") else () for text in texts]
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
+    def _keyed(self, rows: DataFrame, names: Sequence[str] = ()) -> DataFrame:
         """Keys are joined as one struct, in which null equals null."""
-        return rows.withColumn("_key", F.struct(self.keys))
+        return rows.withColumn("_key", F.struct(*names or self.keys))
 
-    def _by_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = self._keyed(keys).select("_key").distinct()
-        return look_up(self._keyed(rows), wanted, "_key", how).drop("_key")
+    def _by_key(
+        self, rows: DataFrame, keys: DataFrame, how: str, names: Sequence[str] = ()
+    ) -> DataFrame:
+        wanted = self._keyed(keys, names).select("_key").distinct()
+        return look_up(self._keyed(rows, names), wanted, "_key", how).drop("_key")
 
     def _applied(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
         if self.order:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sproutline.session import run_together
+from sproutline.session import changed_settings, run_together
 from sproutline.sources import keyed_table, storage
 from sproutline.sources.batch_log import ShardedLog
 from sproutline.sources.keyed_table import KeyedTable
@@ -110,6 +110,28 @@ def test_keys_are_replaced_and_cleared_across_compactions(spark, tmp_path):
     assert len(list(tmp_path.glob("rows-*/batch=*"))) == 4
 
 
+def test_a_lookup_of_thirty_keys_reads_a_small_share_of_the_stored_bytes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, payload string", ["key"])
+    rows = spark.range(600_000).selectExpr("nullif('k' || id, 'k0') key", "md5(string(id)) payload")
+    table.upsert(rows)
+    table.upsert(small_table(spark, [("k20000", "new")], "key string, payload string"))
+    wanted = [(f"k{n}" if n else None,) for n in range(0, 600_000, 20_000)]
+
+    def bytes_read():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(one.getBytesRead() for one in counters)
+
+    # Vectored reads of local files go past the counters.
+    with changed_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = bytes_read()
+        found = rows_of(table.rows_for(small_table(spark, wanted, "key string")))
+        for_lookup = bytes_read() - before
+        table.read().write.format("noop").mode("append").save()
+        for_all = bytes_read() - before - for_lookup
+    assert {row[:1] for row in found} == set(wanted) and ("k20000", "new") in found
+    assert len(found) == 30 and for_lookup < for_all / 8
+
+
 def test_a_write_that_is_killed_before_its_marker_is_whole_does_not_count(
     spark, tmp_path, monkeypatch
 ):

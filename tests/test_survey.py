@@ -139,6 +139,22 @@ def test_a_refreshed_lookup_keeps_its_replies_and_needs_no_second_update(spark,
     ]
 
 
+def test_only_replies_newer_than_the_stored_ones_are_taken_in(spark, tmp_path):
+    old = [entry(f"k{n}", n, "FC0000000001", "Senator") for n in range(5)]
+    new = [entry("k1", 7, "FC0000000002", "Senator"), ("legislator_cache", "k2", "{")]
+    first = write_tables(tmp_path / "first", feed_records=landed(*old))
+    jobs.legislator_lookup(spark, first, str(tmp_path))
+
+    later = write_tables(tmp_path / "later", feed_records=landed(*old, *new) * 2)
+    table = KeyedTable(spark, f"{tmp_path}/{jobs.LEGISLATOR_TABLE}", ENTRY_SCHEMA, ["lookup_key"])
+    before = set(tmp_path.rglob("rows-*/*/*.parquet"))
+    found = jobs.legislator_lookup(spark, later, str(tmp_path))
+    assert [row[1] for row in rows_of(found, "lookup_key", "longitude")] == [0, 7, 2, 3, 4]
+    added = map(str, set(tmp_path.rglob("rows-*/*/*.parquet")) - before)
+    assert rows_of(spark.read.parquet(*added), "payload") == [new[0][2:]]
+    assert table.read().count() == 5
+
+
 def test_the_student_export_holds_nothing_that_names_a_child(spark, tmp_path):
     named = dict.fromkeys(
         ("first_name", "middle_name", "last_name", "sasid", "street_address"), "Secret"
