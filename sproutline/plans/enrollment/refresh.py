@@ -8,30 +8,41 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.operators.incremental import CHECKSUM_SCHEMA, Delta, Source, narrowed
 from sproutline.plans.enrollment.jobs import STUDENT_SCHEMA
 from sproutline.plans.enrollment.students import STUDENT_COLUMNS, as_they_stood, student_months
 from sproutline.sources.batch_log import BatchLog
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
-from sproutline.sources.storage import exists, file_sizes, read_marker, write_marker
+from sproutline.sources.storage import exists, file_sizes, read_marker, scratch_scope, write_marker
 from sproutline.sources.tables import Tables
 
 REFRESHED_TABLE = "refreshed_students"
 KEYS = ["funding_id", "reporting_period"]
 PAST_MOMENTS = tuple(datetime(2021, *day, tzinfo=UTC) for day in ((4, 1), (4, 2), (5, 1)))
 
+# Everything that a student row is made of, from its funding down.
+_FAMILIES = Source("families", "family_id", (Source("income_determinations", "family_id"),))
+_CHILDREN = Source("children", "child_id", (_FAMILIES,))
+_ENROLLMENTS = Source("enrollments", "enrollment_id", (_CHILDREN, Source("sites", "site_id")))
+_SPACES = Source("funding_spaces", "funding_space_id")
+FUNDINGS = Source("fundings", "funding_id", (_ENROLLMENTS, _SPACES))
+
 
 class StudentStore:
     """The stored student table, with a log of what each refresh changed. The first load is 0.
 
-    A refresh writes its changes to the log, marks them as planned, applies them and marks them as
-    finished. Applying them twice does no harm, so a stopped refresh is finished by the next one.
+    A refresh rebuilds only the fundings that a change in the source tables can reach, and compares
+    them with their stored rows. It writes the differences to the log, marks them as planned,
+    applies them and marks them as finished. Applying them twice does no harm, so a stopped refresh
+    is finished by the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = KeyedTable(spark, folder, STUDENT_SCHEMA, KEYS)
+        self.table = KeyedTable(spark, folder, STUDENT_SCHEMA, KEYS, found_by=[FUNDINGS.key])
+        self.checksums = BatchLog(spark, f"{folder}/checksums", CHECKSUM_SCHEMA)
         self.changes = BatchLog(spark, f"{folder}/changes", f"change string, {STUDENT_SCHEMA}")
 
     def finished(self) -> int:
@@ -49,14 +60,27 @@ class StudentStore:
         if self._planned(self.finished()).endswith("\n"):
             self._apply(self.finished())
 
-    def refresh(self, tables: Tables, moment: datetime | None = None) -> None:
-        """Bring the table to what was known at ``moment``, by default to all that is known now."""
+    def refresh(self, tables: Tables, moment: datetime | None = None) -> int:
+        """Bring the table to what was known at ``moment``, by default to all that is known now.
+
+        Returns how many fundings had to be rebuilt.
+        """
         self.resume()
         number, time = self.finished(), moment or datetime.now(UTC)
-        wanted = student_months(as_they_stood(tables, moment) if moment else tables)
-        self.changes.put(_differences(self.table.read(), wanted), number)
+        known = as_they_stood(tables, moment) if moment else tables
+        earlier = self.checksums.read_batch(number - 1).drop("batch")
+        with scratch_scope(self.spark):
+            delta, stored = Delta(tables, FUNDINGS, earlier, moment), self.table.read()
+            rebuilt = known[FUNDINGS.name]
+            if delta.has_past:
+                rebuilt = delta.affected(stored)
+                known, stored = narrowed(known, FUNDINGS, rebuilt), self.table.rows_for(rebuilt)
+            self.changes.put(_differences(stored, student_months(known)), number)
+            self.checksums.put(delta.checksums, number)
+            count = rebuilt.count()
         write_marker(self.spark, f"{self.folder}/planned/{number}", f"{time.isoformat()}\n")
         self._apply(number)
+        return count
 
     def _planned(self, number: int) -> str:
         return read_marker(self.spark, f"{self.folder}/planned/{number}")
@@ -89,8 +113,9 @@ def student_refresh(
 ) -> DataFrame:
     """Refresh the stored student table to each moment, then to all data, and list every change.
 
-    Only rows that differ are written. Moments that the table has already passed are skipped, so a
-    stopped run is simply started again. The first load of the table is not listed as a change.
+    Only affected fundings are rebuilt, and only rows that differ are written. Moments that the
+    table has already passed are skipped, so a stopped run is simply started again. The first load
+    of the table is not listed as a change.
     """
     tables = Tables(spark, data_dir)
     store = StudentStore(spark, Outputs(spark, out_dir).personal.path(REFRESHED_TABLE))
