@@ -70,6 +70,14 @@ class Threshold:
             F.concat(self._deletions(text), self._chunks(text, side), self._grams(text, not side))
         )
 
+    def mutual_signatures(self, text: Column) -> Column:
+        """Two arrays of hashes, for joining texts with each other.
+
+        Of two texts that agree, one has a hash in its first array that the other has in either.
+        """
+        leading = F.array_distinct(F.concat(self._deletions(text), self._chunks(text, True)))
+        return F.array(leading, F.array_distinct(self._grams(text, True)))
+
     @property
     def _chunked_from(self) -> int:
         return self.shortest_with(_MOST_DELETIONS + 1)

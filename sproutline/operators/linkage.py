@@ -5,7 +5,8 @@ The question is which records agree on some number of fields. It is answered in
 1. ``with_spellings`` gives each value its *spellings*: one that it *owns*, maybe one that it
    *lends*, and the more frequent values that it agrees with, which it *borrows*. Two values agree
    if and only if they have a spelling in common that they neither both borrow nor both lend, and
-   then there is exactly one.
+   then there is exactly one. Spellings may be given within a *scope*, such as the place where
+   records meet, so that they depend only on the few values that are there.
 2. ``memberships`` files each record under one *key* per subset of its fields and choice of
    spellings. Records with the same key, traits and roles in its spellings form a *cell*.
 3. ``link_cells`` *links* two cells of a key if no field is borrowed in both or lent in both. Then
@@ -32,18 +33,18 @@ from sproutline.operators.joins import (
     own_slice,
     slice_count,
 )
-from sproutline.operators.similarity_join import similar_texts
+from sproutline.operators.similarity_join import similar_within
 from sproutline.sources.storage import materialize
 
 
-def _circles(uses: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
+def _circles(similar: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
     """Each value with the ``circle`` of those it agrees with, and the spelling it will ``own``.
 
     Values with the same circle, such as the typos of a long name, are ``alike``, and the most
     frequent one speaks for them. Speakers that put different letters in the same place of a name
     agree with each other, so they own one spelling together and need not borrow each other.
     """
-    circles = similar_texts(uses, uses, fields).groupBy("field", "text", "uses").agg(
+    circles = similar.groupBy("field", "scope", "text", "uses").agg(
         F.expr("(uses, text) AS rank"),
         F.expr("max((other.uses, other.text)) AS top"),
         F.expr("collect_list(other.text) AS circle"),
@@ -58,26 +59,28 @@ def _circles(uses: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
     letters_agree = "zip_with(split(text, ''), split(top.text, ''), (a, b) -> a <=> b)"
     slip = f"int(array_position({letters_agree}, false))"
     pattern = F.expr(f"sha2({slip} || ':' || overlay(text, '', {slip}, 1), 256)")
-    is_shared = F.count("*").over(Window.partitionBy("field", "own")) > 1
+    is_shared = F.count("*").over(Window.partitionBy("field", "scope", "own")) > 1
+    is_speaker = "rank = max(rank) OVER (PARTITION BY field, scope, alike) AS is_speaker"
     return (
-        circles.selectExpr("*", "rank = max(rank) OVER (PARTITION BY field, alike) AS is_speaker")
+        circles.selectExpr("*", is_speaker)
         .withColumn("own", F.when(is_typo, pattern).otherwise(F.col("text")))
         .withColumn("own", F.when(is_shared, F.col("own")).otherwise(F.col("text")))
     )
 
 
-def _value_spellings(uses: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
+def _value_spellings(similar: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
     """The ``spellings`` of each value that is not just spelled as itself.
 
     Borrowing only upwards keeps the lists short: a typo borrows its name, but a common name does
     not borrow its many typos. A value that is borrowed but does not own its text lends it.
     """
-    told = _circles(uses, fields).selectExpr(
+    told = _circles(similar, fields).selectExpr(
         "field",
+        "scope",
         "(text, rank, own, alike, is_speaker) AS teller",
         "explode(array(text) || if(is_speaker, circle, array())) AS text",
     )
-    heard = told.groupBy("field", "text").agg(F.collect_list("teller").alias("tellers"))
+    heard = told.groupBy("field", "scope", "text").agg(F.collect_list("teller").alias("tellers"))
     heard = heard.withColumn("me", F.expr("filter(tellers, one -> one.text = text)[0]"))
     spelled = heard.selectExpr(
         "*",
@@ -87,31 +90,35 @@ def _value_spellings(uses: DataFrame, fields: Mapping[str, Threshold]) -> DataFr
     )
     listed = """array(me.own)
         || if(lent IS NULL AND size(borrowed) = 0, array(), array(lent) || borrowed)"""
-    shared = f"max(if(me.is_speaker, {listed}, NULL)) OVER (PARTITION BY field, me.alike)"
-    respelled = spelled.selectExpr("field", "text", f"{shared} AS spellings")
+    shared = f"max(if(me.is_speaker, {listed}, NULL)) OVER (PARTITION BY field, scope, me.alike)"
+    respelled = spelled.selectExpr("field", "scope", "text", f"{shared} AS spellings")
     return respelled.where("spellings != array(text)")
 
 
-def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataFrame:
+def with_spellings(
+    records: DataFrame, fields: Mapping[str, Threshold], within: str | None = None
+) -> DataFrame:
     """Add ``<field>_spellings`` for each field, and save the records for the passes that follow.
 
     Such an array holds empty text, for leaving the field out, then the value's own spelling if
-    there is a value, then the one it lends or null, then those it borrows. Records have a unique
-    ``id``.
+    there is a value, then the one it lends or null, then those it borrows. If they are given
+    ``within`` a column, the spellings hold only among records with the same value in it. Among
+    those, records have a unique ``id``.
     """
-    records = materialize(records)
+    columns = records.columns
+    records = materialize(records).withColumn("scope", F.col(within) if within else F.lit(""))
     fuzzy = [
         F.when(rule.allows_typo(F.col(name)), F.col(name)).alias(name)
         for name, rule in fields.items()
     ]
-    values = records.select("id", *fuzzy).unpivot("id", None, "field", "text").dropna()
+    named = ["id", "scope"]
+    values = records.select(*named, *fuzzy).unpivot(named, None, "field", "text").dropna()
     tasks = max(records.rdd.getNumPartitions(), 1)
-    uses = values.groupBy("field", "text").agg(F.count("*").alias("uses"))
-    # Distinct values take few bytes but much work, so they must not be merged into few tasks.
-    uses = materialize(uses.repartition(tasks, "text"))
+    uses = materialize(values.groupBy("field", "scope", "text").agg(F.count("*").alias("uses")))
+    spelled = _value_spellings(similar_within(uses, fields, tasks), fields)
     respelled = (
-        look_up(values, _value_spellings(uses, fields), ["field", "text"], "inner")
-        .groupBy("id")
+        look_up(values, spelled, ["field", "scope", "text"], "inner")
+        .groupBy(named)
         .agg(F.expr("map_from_entries(collect_list((field, spellings))) AS respelled"))
     )
     spellings = [
@@ -119,9 +126,8 @@ def with_spellings(records: DataFrame, fields: Mapping[str, Threshold]) -> DataF
         for name in fields
     ]
     # Dealt out by id, so that records with many spellings do not end up in the same task.
-    dealt = records.repartition(tasks, "id")
-    joined = dealt.join(respelled, "id", "left")
-    return materialize(joined.selectExpr(*records.columns, *spellings))
+    dealt = records.repartition(tasks, *named)
+    return materialize(dealt.join(respelled, named, "left").selectExpr(*columns, *spellings))
 
 
 def _all_memberships(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:

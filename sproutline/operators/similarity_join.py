@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.similarity import Threshold
-from sproutline.operators.joins import salted_join
+from sproutline.operators.joins import look_up, salted_join
+from sproutline.sources.storage import materialize
+
+
+def _by_field(thresholds: Mapping[str, Threshold], make: Callable[[Threshold], Column]) -> Column:
+    cases = []
+    for threshold in dict.fromkeys(thresholds.values()):
+        names = [name for name, own in thresholds.items() if own == threshold]
+        cases.append(F.when(F.col("field").isin(names), make(threshold)))
+    return F.coalesce(*cases)
 
 
 def similar_texts(
@@ -20,15 +30,7 @@ def similar_texts(
     its threshold. They meet through an equi-join on signatures and are then verified, so none is
     missed and the work follows the number of near pairs, not the number of all pairs.
     """
-    field, text = F.col("field"), F.col("text")
-
-    def by_field(make: Callable[[Threshold], Column]) -> Column:
-        cases = []
-        for threshold in dict.fromkeys(thresholds.values()):
-            names = [name for name, own in thresholds.items() if own == threshold]
-            cases.append(F.when(field.isin(names), make(threshold)))
-        return F.coalesce(*cases)
-
+    field, text, by_field = F.col("field"), F.col("text"), partial(_by_field, thresholds)
     # A long text has many signatures, so only its hash travels with each of them.
     text_hash = F.xxhash64(field, text)
 
@@ -52,3 +54,62 @@ def similar_texts(
     )
     agrees = by_field(lambda rule: rule.agree(text, F.col("other.text")))
     return candidates.where((field == F.col("other.field")) & agrees).select(*left.columns, "other")
+
+
+def candidates_within(
+    values: DataFrame, thresholds: Mapping[str, Threshold], tasks: int
+) -> DataFrame:
+    """Pairs of hashes, ``one`` and ``other``, of the values that share a signature and a scope.
+
+    Signatures are computed once for each distinct text, and most are its alone. Of the texts that
+    share one, the *hub* is the one in most scopes, like a common name among its typos. Only the
+    others are listed by scope; each of them proposes the hub in that scope, which may not be there.
+    """
+    field, text = F.col("field"), F.col("text")
+    # Distinct texts take few bytes but much work, so they must not be merged into few tasks.
+    texts = values.groupBy(field, text).count().repartition(tasks, text)
+    both_kinds = F.posexplode(_by_field(thresholds, lambda rule: rule.mutual_signatures(text)))
+    signed = materialize(
+        texts.select(field, F.xxhash64(field, text).alias("text_hash"), "count", both_kinds)
+        .selectExpr("*", "explode(col) AS own")
+        .selectExpr("xxhash64(field, own) AS signature", "text_hash", "count", "pos = 0 AS leads")
+    )
+    hubs = signed.groupBy("signature").agg(
+        F.expr("max_by(text_hash, shiftleft(count, 32) + shiftrightunsigned(text_hash, 32)) AS hub"),
+        F.expr("min(text_hash) < max(text_hash) AND any(leads) AS is_shared"),
+    )
+    spokes = materialize(
+        look_up(signed, hubs.where("is_shared"), "signature", "inner")
+        .where("text_hash != hub")
+        .join(values.select(F.xxhash64(field, text).alias("text_hash"), "scope"), "text_hash")
+        .selectExpr(
+            "xxhash64(signature, scope) AS meeting",
+            "xxhash64(text_hash, scope) AS one",
+            "xxhash64(hub, scope) AS other",
+            "leads",
+        )
+    )
+    leaders = spokes.where("leads").select("meeting", "one")
+    met = salted_join(leaders, spokes.selectExpr("meeting", "one AS other"), "meeting")
+    pairs = met.select("one", "other").union(spokes.select("one", "other")).where("one != other")
+    return pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+
+
+def similar_within(values: DataFrame, thresholds: Mapping[str, Threshold], tasks: int) -> DataFrame:
+    """Each value with every one of its scope, as struct ``other``, whose text differs but agrees.
+
+    The saved ``values`` have one row per ``field``, ``scope`` and ``text``. Texts that share no
+    scope are never paired, however alike they are. ``tasks`` share the work on distinct texts.
+    """
+    value_hash = F.xxhash64(F.xxhash64("field", "text"), "scope")
+    ends = values.select(value_hash, F.struct(*values.columns))
+    agrees = _by_field(thresholds, lambda rule: rule.agree(F.col("a.text"), F.col("b.text")))
+    return (
+        candidates_within(values, thresholds, tasks)
+        .join(ends.toDF("one", "a"), "one")
+        .join(ends.toDF("other", "b"), "other")
+        .withColumn("field", F.col("a.field"))
+        .where(F.expr("field = b.field AND a.scope = b.scope") & agrees)
+        .selectExpr("stack(2, a, b, b, a) AS (own, other)")
+        .select("own.*", "other")
+    )

@@ -59,8 +59,8 @@ def identities(tables: Tables, *carried: str) -> DataFrame:
 
 
 def prepare(people: DataFrame) -> DataFrame:
-    """Normalised records with their ``id`` and spellings, saved for the passes that follow."""
-    return linkage.with_spellings(people.withColumnRenamed("child_id", "id"), TEXT_FIELDS)
+    """Normalised records with their ``id``, saved for the passes that follow."""
+    return materialize(people.withColumnRenamed("child_id", "id"))
 
 
 def birthdate_blocks(people: DataFrame) -> DataFrame:
@@ -88,8 +88,12 @@ def birthdate_blocks(people: DataFrame) -> DataFrame:
 
 
 def filed(people: DataFrame, *traits: str) -> DataFrame:
-    """The memberships of prepared records with a place and widths, in cells of one birthdate."""
-    return linkage.memberships(people, list(TEXT_FIELDS), ["birthdate", *traits])
+    """The memberships of prepared records with a place and widths, in cells of one birthdate.
+
+    Their values are spelled within each place, so only those that can meet are ever compared.
+    """
+    spelled = linkage.with_spellings(people, TEXT_FIELDS, within="place")
+    return linkage.memberships(spelled, list(TEXT_FIELDS), ["birthdate", *traits])
 
 
 def with_score(links: DataFrame) -> DataFrame:
@@ -98,12 +102,15 @@ def with_score(links: DataFrame) -> DataFrame:
     return links.withColumn("score", F.col("width") + same_day.cast("int"))
 
 
-def candidate_links(people: DataFrame, scores: Collection[int]) -> tuple[DataFrame, DataFrame]:
+def candidate_links(
+    people: DataFrame, scores: Collection[int], blocks: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The memberships of candidates, and their links with exactly one of the given scores.
 
     Records meet by ten-day stretch. Those born on a stretch's last date also visit the stretch of
     the next date. Dates within a stretch differ in one digit and so agree; only where two
-    stretches touch can a pair need all of its score from the text fields.
+    stretches touch can a pair need all of its score from the text fields. If ``people`` are only
+    some of those on file, the ``birthdate_blocks`` of all tell which dates are neighbours.
     """
     birthdate = F.col("birthdate")
     home, following = (F.substring(name, 1, 9) for name in ("birthdate", "next_birthdate"))
@@ -111,7 +118,7 @@ def candidate_links(people: DataFrame, scores: Collection[int]) -> tuple[DataFra
     is_first = birthdate == F.min(birthdate).over(Window.partitionBy("year", home))
     at_edge = F.when(F.expr("is_first OR is_visiting"), constant_array(narrow | {*scores}, "int"))
     places = materialize(
-        birthdate_blocks(people)
+        (birthdate_blocks(people) if blocks is None else blocks)
         .withColumn("is_first", is_first)
         .withColumn("place", F.explode(F.array_distinct(F.array_compact(F.array(home, following)))))
         .withColumn("is_visiting", F.col("place") != home)
@@ -124,9 +131,11 @@ def candidate_links(people: DataFrame, scores: Collection[int]) -> tuple[DataFra
     return members, with_score(links).where(F.col("score").isin(*scores))
 
 
-def matches(people: DataFrame, *scores: int) -> tuple[DataFrame, DataFrame]:
+def matches(
+    people: DataFrame, *scores: int, blocks: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The ``candidate_links``, saved. Those of one score cover all pairs that reach it."""
-    members, links = candidate_links(people, scores)
+    members, links = candidate_links(people, scores, blocks)
     return members, materialize(links)
 
 
@@ -154,9 +163,11 @@ def by_birthdate(edges: DataFrame) -> DataFrame:
     return edges.withColumn("birthdate", F.col("cell.birthdate")).hint("rebalance", "birthdate")
 
 
-def originals(people: DataFrame, threshold: int = MATCH_SCORE) -> DataFrame:
+def originals(
+    people: DataFrame, threshold: int = MATCH_SCORE, blocks: DataFrame | None = None
+) -> DataFrame:
     """``(child_id, original_id)``: the smallest id that each record is chained to by matches."""
-    edges = linkage.spanning_edges(*matches(people, threshold))
+    edges = linkage.spanning_edges(*matches(people, threshold, blocks=blocks))
     roots = connected_components(by_birthdate(edges).select("id", "partner"))
     return people.join(roots, F.expr("id = node"), "left").selectExpr(
         "id AS child_id", "coalesce(root, id) AS original_id"

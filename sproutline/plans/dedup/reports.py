@@ -114,9 +114,11 @@ def missed_duplicates(spark: SparkSession, data_dir: str, score: int = MISSED_SC
     """Find the likely duplicates that a wrong or missing birthdate keeps from being candidates.
 
     The search is exact. A pair that needs its birthdate to reach the score differs there in one
-    digit, so such records meet on the date with its year, its month or its day blanked out.
+    digit, so such records meet on the date with its year, its month or its day blanked out. Any
+    two records may meet, so their values are spelled once among all.
     """
-    people = prepare(identities(Tables(spark, data_dir)))
+    people = identities(Tables(spark, data_dir)).withColumnRenamed("child_id", "id")
+    people = linkage.with_spellings(people, matching.TEXT_FIELDS)
     parts = (("YYYY", 1), ("MM", 6), ("DD", 9))
     blanked = [f"(overlay(birthdate, '{blank}', {at}), array({score - 1}))" for blank, at in parts]
     places = f"inline(array({', '.join(blanked)}, ('any day', array({score})))) AS (place, widths)"
@@ -124,7 +126,8 @@ def missed_duplicates(spark: SparkSession, data_dir: str, score: int = MISSED_SC
         matching.birthdate_blocks(people).select("birthdate", "next_birthdate")
     )
     placed = people.join(neighbours, "birthdate", "left").selectExpr("*", places)
-    members = matching.filed(placed, "next_birthdate")
+    traits = ["birthdate", "next_birthdate"]
+    members = linkage.memberships(placed, list(matching.TEXT_FIELDS), traits)
     links = (
         matching.with_score(linkage.link_cells(members))
         .where(F.col("score") == score)

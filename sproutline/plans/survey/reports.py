@@ -166,9 +166,8 @@ def child_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "'child ' || child_id AS id", "false AS is_surveyed", "birthdate", *SURVEYED_FIELDS
     )
     widths = f"sequence({MATCH_SCORE - 1}, {len(SURVEYED_FIELDS)}) AS widths"
-    everyone = linkage.with_spellings(
-        surveyed.unionByName(enrolled).where("birthdate != ''"), SURVEYED_FIELDS
-    )
+    everyone = surveyed.unionByName(enrolled).where("birthdate != ''")
+    everyone = linkage.with_spellings(everyone, SURVEYED_FIELDS, within="birthdate")
     placed = everyone.selectExpr("*", "birthdate AS place", widths)
     members = linkage.memberships(placed, list(SURVEYED_FIELDS), ["is_surveyed"])
     links = linkage.link_cells(members).where("b.cell.is_surveyed AND NOT a.cell.is_surveyed")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sproutline.operators import linkage
+from sproutline.operators.similarity_join import candidates_within, similar_within
 from sproutline.plans.dedup import jobs, matching, reports
 from sproutline.plans.survey.reports import child_links
 from sproutline.sources.keyed_table import KeyedTable
@@ -190,6 +191,33 @@ def test_every_typo_of_a_short_name_has_few_spellings_and_is_linked_exactly(spar
     assert rows_of(links.agg(F.sum(linkage.pair_count()))) == [(agreeing,)]
 
 
+def test_texts_of_every_length_are_paired_exactly_within_their_scopes(spark):
+    chance = random.Random(5)
+    names = ["".join(chance.choices("abc", k=size)) for size in (7, 13, 14, 18, 20, 33, 64)]
+    values = sorted(
+        {
+            ("name", chance.choice("xyz"), brute_force.with_typos(name, typos, chance))
+            for name in names
+            for typos in [0, 0, 1, 1, 1, 2, 3, 4] * 4
+        }
+    )
+    rows = small_table(spark, values, "field string, scope string, text string")
+    found = similar_within(rows, {"name": matching.WORDING}, 2)
+    assert rows_of(found, "scope", "text", "other.text") == [
+        (scope, a, b)
+        for _, scope, a in values
+        for _, other, b in values
+        if scope == other and a != b and brute_force.agree(a, b, 85)
+    ]
+
+
+def test_spellings_that_share_no_scope_are_never_paired(spark):
+    typos = [f"Annabel{chr(0x4E00 + n)}" for n in range(2_000)]
+    values = [("name", str(n), text) for n, typo in enumerate(typos) for text in (typo, "Annabel")]
+    rows = small_table(spark, values, "field string, scope string, text string")
+    assert candidates_within(rows, {"name": matching.WORDING}, 2).count() == len(typos)
+
+
 def test_records_can_come_from_a_csv_file(spark, empty_dir, tmp_path):
     source = tmp_path / "children.csv"
     source.write_bytes(
