@@ -15,15 +15,13 @@ from sproutline.plans.dedup.matching import (
     originals,
     prepare,
 )
-from sproutline.session import run_together
+from sproutline.plans.dedup.updates import MAPPING_SCHEMA, update_mapping
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs, read_csv
-from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables
 
 DEDUP_EXPORT = "child_duplicates"
 MAPPING_TABLE = "duplicate_mapping"
-MAPPING_SCHEMA = "child_id string, original_id string"
 FIRST_MAPPED_AT = datetime(2021, 1, 1, tzinfo=UTC)
 
 CHILD_CSV_SCHEMA = """
@@ -51,23 +49,6 @@ def child_dedup(
     return Outputs(spark, out_dir).personal.csv(DEDUP_EXPORT, mapping)
 
 
-def update_mapping(table: KeyedTable, current: DataFrame) -> DataFrame:
-    """Make the stored mapping equal ``current``, writing only what differs, and say what did."""
-    earlier = table.read().withColumnRenamed("original_id", "earlier_original_id")
-    change = F.expr(
-        """CASE
-            WHEN original_id IS NULL THEN 'gone'
-            WHEN earlier_original_id IS NULL THEN 'new'
-            WHEN original_id = earlier_original_id THEN 'same'
-            ELSE 'moved'
-        END"""
-    )
-    changes = materialize(current.join(earlier, "child_id", "full").withColumn("change", change))
-    if not changes.where("change != 'same'").isEmpty():
-        table.upsert(changes.where("change IN ('new', 'moved')"), changes.where("change = 'gone'"))
-    return changes.where("change != 'gone'")
-
-
 def mapping_update(
     spark: SparkSession,
     data_dir: str,
@@ -77,16 +58,12 @@ def mapping_update(
     """Fold newly entered children into the stored mapping and show which assignments change.
 
     If nothing is stored yet, the children entered before ``first_mapped_at`` are mapped first.
-    Groups are worked out afresh, because a new birthdate can part two former neighbours and so
-    undo an old match.
+    After that, only the groups around the birthdates of new, edited and removed records are linked
+    again, which gives the same groups as linking everyone.
     """
-    people = prepare(identities(Tables(spark, data_dir), "entered_at"))
+    people = identities(Tables(spark, data_dir), "entered_at")
     folder = Outputs(spark, out_dir).personal.path(MAPPING_TABLE)
     table = KeyedTable(spark, folder, MAPPING_SCHEMA, ["child_id"])
-
-    def store_first_mapping() -> None:
-        if not table.exists():
-            table.upsert(originals(people.where(F.col("entered_at") < first_mapped_at)))
-
-    _, current = run_together(spark, store_first_mapping, lambda: originals(people))
-    return update_mapping(table, current)
+    if not table.exists():
+        update_mapping(table, people.where(F.col("entered_at") < first_mapped_at))
+    return update_mapping(table, people)
