@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional quoted part, whose closing quote may be cut off, and then an unquoted part.
-_CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"?)?([^,]*+)'
+_CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"?)?([^{separator}]*+)'
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _END_MARK = "end of document"
 
 
-def _unquoted(field: Column) -> Column:
-    quoted, bare = (F.regexp_extract(field, _CSV_FIELD, part) for part in (1, 2))
+def _unquoted(field: Column, pattern: str) -> Column:
+    quoted, bare = (F.regexp_extract(field, pattern, part) for part in (1, 2))
     length = F.length(field)
     return (
         F.when(field.isin("", '"', '""'), None)
@@ -22,14 +22,15 @@ def _unquoted(field: Column) -> Column:
     )
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, separator: str = ",") -> Column:
     """All fields of a CSV line, unquoted and untrimmed, with empty ones as null.
 
     ``from_csv`` pads or cuts a line to its schema, which hides the field count that tells a
     whole record from a cut-off one.
     """
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)
-    return F.transform(written, _unquoted)
+    field = _CSV_FIELD.format(separator=separator)
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"[{separator}]({field})"))
+    return F.transform(fields, lambda written: _unquoted(written, field))
 
 
 def parse_json(document: Column, schema: str) -> Column:

@@ -1,12 +1,15 @@
 """Loading delivered reports, rosters, guidelines, mappings and lookups into the feed table.
 
 Each feed has a subfolder of its own name. A CSV file called ``key=09.csv`` lands with the record
-key ``09``. The key is percent-encoded, and one too long for a name may go on in subfolders.
+key ``09``. The key is percent-encoded, and one too long for a name may go on in subfolders. A file
+may be of any size: many tasks read it, and none holds it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import re
+from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +17,20 @@ from pyspark.sql import functions as F
 from sproutline.operators.numbering import number_rows
 from sproutline.plans.census.variables import COMBINATION_FIELDS, SINGLE_FIELDS
 from sproutline.plans.survey.lookups import ADDRESS_CACHE, LEGISLATOR_CACHE
+from sproutline.session import run_together
 from sproutline.sources import feeds, landing
-from sproutline.sources.binary_files import Decoded, decode_files, list_files
+from sproutline.sources.binary_files import Decoded
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
-from sproutline.sources.storage import materialize, qualified, read_if_any
-from sproutline.sources.tables import SCHEMAS
+from sproutline.sources.storage import (
+    copy_file,
+    file_sizes,
+    materialize,
+    qualified,
+    read_if_any,
+    scratch_folder,
+)
+from sproutline.sources.tables import SCHEMAS, small_table
 
 CSV_FEEDS = (
     feeds.SUPPLY_REPORT,
@@ -41,29 +52,53 @@ FEED_TABLE = "feed_records.parquet"
 _LEDGER = "file string, first_id bigint, last_id bigint, received_at timestamp"
 
 
+def _pieces(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``name`` of every file but empty markers, the ``path`` it is read at, and its pieces."""
+    root, copies = qualified(spark, folder), qualified(spark, scratch_folder(spark, "files"))
+    reader_of = {feed: reader for reader, names in _READERS.items() for feed in names}
+    listed, by_reader = [], defaultdict(dict)
+    for path, size in file_sizes(spark, folder).items():
+        name = path.removeprefix(f"{root}/")
+        reader = reader_of.get(name.partition("/")[0])
+        # Spark's readers pass over such names, so they get a copy.
+        if re.search("(^|/)[_.]", name):
+            if not size:
+                continue
+            copy_file(spark, path, path := f"{copies}/{len(listed)}")
+        listed.append((path, name, reader is not None))
+        if reader:
+            by_reader[reader][path] = size
+    read = run_together(spark, *[partial(one, spark, sizes) for one, sizes in by_reader.items()])
+    pieces = reduce(DataFrame.union, read, small_table(spark, [], landing.PIECE_SCHEMA))
+    files = small_table(spark, listed, "path string, name string, is_known boolean")
+    return files, materialize(pieces)
+
+
 def _read_raw_files(spark: SparkSession, folder: str) -> Decoded:
-    """The records of all files. ``file`` tells a file by both its name and its content."""
-    name = F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
-    files = list_files(spark, folder).withColumn("feed", F.substring_index(name, "/", 1))
-    key = F.get(F.regexp_extract_all(name, F.lit(r"(?s)/key=(.*)\.csv\z")), 0)
-    described = files.select(
+    """The records of all files. ``file`` tells a file by both its name and its records."""
+    files, pieces = _pieces(spark, folder)
+    halves = [f"bit_xor(xxhash64({half}, place, entry_key, payload))" for half in range(2)]
+    contents = pieces.groupBy("path").agg(
+        F.concat_ws(" ", *[F.expr(f"{one} FILTER (WHERE payload IS NOT NULL)") for one in halves]),
+        F.expr("min_by('record ' || place || ': ' || error, place) FILTER (WHERE error IS NOT NULL)"),
+    )
+    error = """CASE WHEN NOT is_known THEN 'not in the folder of a known feed'
+        WHEN digest IS NULL THEN 'the file is empty' ELSE error END"""
+    files = files.join(contents.toDF("path", "digest", "error"), "path", "left")
+    files = materialize(files.withColumn("error", F.expr(error)))
+
+    key = F.get(F.regexp_extract_all("name", F.lit(r"(?s)/key=(.*)\.csv\z")), 0)
+    described = files.where("error IS NULL").select(
         "path",
-        "feed",
-        F.concat_ws(" ", name, F.sha2("content", 256)).alias("file"),
+        F.substring_index("name", "/", 1).alias("feed"),
+        F.concat_ws(" ", "name", "digest").alias("file"),
         F.coalesce(F.try_url_decode(F.translate(key, "/", "")), key).alias("file_key"),
     )
-    described = materialize(described)
-    decoded = [
-        decode_files(feeds.feed(files, *names), reader, landing.PIECE_SCHEMA)
-        for reader, names in _READERS.items()
-    ]
-    rows, unreadable = (reduce(DataFrame.union, parts) for parts in zip(*decoded))
-    strays = described.where(~F.col("feed").isin(*sum(_READERS.values(), ())))
-    strays = strays.selectExpr("path", "'not in the folder of a known feed' AS error")
-    records = rows.join(described, "path").selectExpr(
+    records = pieces.where("payload IS NOT NULL").join(described, "path").selectExpr(
         "file", "place", "feed", "coalesce(entry_key, file_key) AS record_key", "payload"
     )
-    return Decoded(records, unreadable.union(strays))
+    path = F.concat(F.lit(f"{qualified(spark, folder)}/"), "name").alias("path")
+    return Decoded(records, files.where("error IS NOT NULL").select(path, "error"))
 
 
 def land_raw_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:

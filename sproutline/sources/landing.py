@@ -7,18 +7,21 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.operators.numbering import number_rows
 from sproutline.sources.feeds import RECORD_COLUMNS
+from sproutline.sources.split_files import Delimited, JsonEntries, Lines, split_records
 
 # What a file is cut into: ``place`` counts from 1, and only JSON entries have a key of their own.
-PIECE_SCHEMA = "place bigint, entry_key string, payload string"
+# A piece that holds no record, such as a header, has no payload; an unreadable one has an error.
+PIECE_SCHEMA = "path string, place bigint, entry_key string, payload string, error string"
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?[^,\r\n]*+'
+TOO_LONG = "a record does not end"
 _JSON_SPACE = r"[ \t\r\n]*"
 
 
@@ -34,33 +37,65 @@ def next_record_id(records: DataFrame) -> int:
     return records.agg(F.coalesce(F.max("record_id") + 1, F.lit(1))).first()[0]
 
 
-def text_lines(content: bytes) -> Iterator[dict]:
-    """Every line of a text file, blank ones too."""
-    lines = re.findall(r"(?!\Z)([^\r\n]*)(?:\r\n?|\n|\Z)", content.decode())
-    return ({"place": place, "payload": line} for place, line in enumerate(lines, 1))
+def _as_pieces(records: DataFrame, first_place: int) -> DataFrame:
+    placed = records.withColumn("place", F.col("place") + first_place)
+    return placed.selectExpr(
+        "path",
+        "place",
+        "string(NULL) AS entry_key",
+        "if(place = 0 OR (is_last AND length(record) = 0), NULL, string(record)) AS payload",
+        f"""CASE WHEN record IS NULL THEN '{TOO_LONG}'
+            WHEN NOT is_valid_utf8(string(record)) THEN 'not UTF-8' END AS error""",
+    )
 
 
-def csv_records(content: bytes) -> Iterator[dict]:
-    """The records of a CSV file after its header, as written. Quoted fields may span lines."""
-    lines = re.findall(f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+", content.decode("utf-8-sig"))
-    records = [line for line in lines if line]
-    return ({"place": place, "payload": record} for place, record in enumerate(records[1:], 1))
+def text_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """Every line of text files, blank ones too."""
+    return _as_pieces(split_records(spark, sizes, Lines()), first_place=1)
 
 
-def json_entries(content: bytes) -> Iterator[dict]:
-    """The entries of a file that is one JSON object, each value as written."""
-    text, decoder = content.decode("utf-8-sig"), json.JSONDecoder(parse_int=str)
+def csv_records(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """The records of CSV files after their headers, as written. Quoted fields may span lines."""
+    return _as_pieces(split_records(spark, sizes, Delimited()), first_place=0)
+
+
+def _json_entry(text: str, is_first: bool, is_last: bool) -> tuple[bytes | None, str | None]:
+    """The key and the written value of one entry, beside which an end of the object may lie."""
+    decoder = json.JSONDecoder(parse_int=str)
 
     def after(pattern: str, at: int) -> int:
-        if not (found := re.compile(f"{_JSON_SPACE}(?:{pattern}){_JSON_SPACE}").match(text, at)):
-            raise ValueError(f"not a JSON object at character {at}")
+        if not (found := re.compile(f"{_JSON_SPACE}{pattern}{_JSON_SPACE}").match(text, at)):
+            raise ValueError("not one JSON object")
         return found.end()
 
-    at, place = after(r"\{", 0), 1
-    while text.startswith('"', at):
-        key, at = decoder.raw_decode(text, at)
+    at = after(r"\{" * is_first, 0)
+    key = value = None
+    if not (is_first and text.startswith("}", at)):
+        key, at = decoder.raw_decode(text, after('(?=")', at))
         start = after(":", at)
-        _, end = decoder.raw_decode(text, start)
-        yield {"place": place, "entry_key": key.encode(), "payload": text[start:end]}
-        at, place = after(r",|(?=\})", end), place + 1
-    after(rf"\}}{_JSON_SPACE}\Z", at)
+        _, at = decoder.raw_decode(text, start)
+        key, value = key.encode(), text[start:at]
+    after(r"\}" * is_last + rf"{_JSON_SPACE}\Z", at)
+    return key, value
+
+
+def json_entries(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """The entries of files that are each one JSON object, with each value as written."""
+
+    def parsed(record: bytes | None, place: int, is_last: bool) -> tuple:
+        if record is None:
+            return None, None, TOO_LONG
+        try:
+            return *_json_entry(record.decode(), place == 1, is_last), None
+        except (RecursionError, ValueError) as damage:
+            return None, None, f"{type(damage).__name__}: {damage}"
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            given = [batch[name].to_pylist() for name in ("record", "place", "is_last")]
+            found = [pa.array(column, pa.string()) for column in zip(*map(parsed, *given))]
+            names = ["path", "place", "entry_key", "payload", "error"]
+            yield pa.record_batch([batch["path"], batch["place"], *found], names)
+
+    records = split_records(spark, sizes, JsonEntries())
+    return records.withColumn("place", F.col("place") + 1).mapInArrow(parse, PIECE_SCHEMA)

@@ -52,6 +52,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def address_of(spark: SparkSession, path: str) -> str:
+    """A ``qualified`` path as Spark's readers spell it in ``_metadata.file_path``."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file, or the files below a folder, into another folder. Repeat it after a stop."""
+    root = qualified(spark, source)
+    for path in file_sizes(spark, source) if exists(spark, source) else ():
+        name = path.removeprefix(root).lstrip("/") or root.rpartition("/")[2]
+        (system, old), (_, new) = _locate(spark, path), _locate(spark, f"{target}/{name}")
+        if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+            raise OSError(f"{path} could not be moved to {target}.")
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     ends = *_locate(spark, source), *_locate(spark, target)
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())

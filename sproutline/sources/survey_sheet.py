@@ -7,20 +7,20 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
+from sproutline.functions.payloads import csv_fields
 from sproutline.functions.text import WHITE_SPACE
+from sproutline.operators.columns import with_evaluated
 from sproutline.operators.wide_tables import unique_names
-from sproutline.sources.outputs import read_csv
-from sproutline.sources.storage import read_start
-from sproutline.sources.tables import SCHEMAS, SchemaError, require_columns
+from sproutline.sources.split_files import Delimited, split_records
+from sproutline.sources.storage import file_sizes, qualified, read_start
+from sproutline.sources.tables import SCHEMAS, SchemaError, as_struct, require_columns
 
 # Headers that are still not a column's name once they are tidied.
 HEADER_NAMES = {"SITE\nname": "site_name"}
-_GLOB_MARKS = re.compile(r"[][{}*?\\]")
 
 
 def tidy_header(header: str) -> str:
@@ -41,21 +41,25 @@ def read_sheet(
     """Read exported files into the survey table, keeping every value as it was typed.
 
     Columns are found by their headers, in any order, and others are dropped. An empty cell is
-    null. Each file's lines end as its header does. Fails if a header is absent.
+    null. Each file's lines end as its header does, and a large file is read by many tasks. Fails
+    if a header is absent, or on a row with another number of cells than there are headers.
     """
-    by_layout = defaultdict(list)
-    for file in map(unquote, spark.read.text(path).inputFiles()):
-        by_layout[_layout(spark, file)].append(_GLOB_MARKS.sub(r"\\\g<0>", file))
+    by_layout, root = defaultdict(dict), qualified(spark, path)
+    for file, size in file_sizes(spark, path).items():
+        if size and not re.search("/[_.]", file.removeprefix(root)):
+            by_layout[_layout(spark, file)][file] = size
     if not by_layout:
         raise SchemaError(f"There is no sheet at {path}.")
 
-    declared = StructType.fromDDL(SCHEMAS["survey_rows"])
-    types = {field.name: field.dataType for field in declared}
-    parts = []
-    for (headers, line_end), files in by_layout.items():
+    declared, parts = as_struct(SCHEMAS["survey_rows"]), []
+    for (headers, line_end), sizes in by_layout.items():
         names = unique_names(header_names.get(name, name) for name in headers)
-        require_columns(names, declared.names, f"The sheet {files[0]}")
-        stored = StructType([StructField(name, types.get(name, StringType())) for name in names])
-        dialect = {"sep": "\t", "lineSep": line_end, "nullValue": "", "enforceSchema": True}
-        parts.append(read_csv(spark, files, stored, **dialect).select(declared.names))
+        require_columns(names, declared.names, f"The sheet {min(sizes)}")
+        rows = split_records(spark, sizes, Delimited("\t", line_end))
+        rows = rows.where("place > 0 AND NOT length(record) <=> 0")
+        rows = with_evaluated(rows, cells=csv_fields(F.col("record").cast("string"), "\t"))
+        fault = F.format_string(f"Row %d of %s does not have {len(names)} cells.", "place", "path")
+        rows = rows.where(F.assert_true(F.size("cells") == len(names), fault).isNull())
+        cells = [F.get("cells", names.index(one.name)).cast(one.dataType) for one in declared]
+        parts.append(rows.select(cells).toDF(*declared.names))
     return reduce(DataFrame.union, parts)
