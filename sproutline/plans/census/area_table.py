@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.wide_tables import Variables
 from sproutline.sources.outputs import Outputs
-from sproutline.sources.storage import exists, read_marker, write_marker
+from sproutline.sources.storage import exists, move_files, read_marker, write_marker
 
 AREA_TABLE = "census_areas.parquet"
+EARLIER_TABLES = "census_areas_earlier"
+ESTIMATE_CODE = "[A-Z0-9]+_[0-9]{3}E"
 _STAGED, _PENDING = "census_areas_staged", "census_areas_pending"
 
 
 def is_estimate_code(code: str) -> bool:
-    return bool(re.fullmatch("[A-Z0-9]+_[0-9]{3}E", code))
+    return bool(re.fullmatch(ESTIMATE_CODE, code))
 
 
 def fold_in(areas: DataFrame, replies: Variables) -> DataFrame:
@@ -34,16 +37,23 @@ def fold_in(areas: DataFrame, replies: Variables) -> DataFrame:
 
 def stored_areas(outputs: Outputs) -> DataFrame | None:
     """The stored table, if any. A replacement that was cut short is finished first."""
-    spark = outputs.spark
-    if read_marker(spark, outputs.path(_PENDING)):
-        outputs.table(AREA_TABLE, spark.read.parquet(outputs.path(_STAGED)))
+    spark, path = outputs.spark, outputs.path(AREA_TABLE)
+    if (pending := read_marker(spark, outputs.path(_PENDING))).endswith("\n"):
+        earlier = outputs.path(f"{EARLIER_TABLES}/{pending.strip()}")
+        if not exists(spark, f"{earlier}/_retired"):
+            move_files(spark, path, earlier)
+            write_marker(spark, f"{earlier}/_retired", "")
+        move_files(spark, outputs.path(_STAGED), path)
         write_marker(spark, outputs.path(_PENDING), "")
-    path = outputs.path(AREA_TABLE)
     return spark.read.parquet(path) if exists(spark, path) else None
 
 
 def replace_areas(outputs: Outputs, areas: DataFrame) -> DataFrame:
-    """Replace the stored table. It is staged in full first, so no stop can lose a value."""
+    """Replace the stored table, writing it once.
+
+    It is staged in full beside the old one, whose files then move to a folder named by the time,
+    and the new ones into their place. Nothing is removed, so no stop can lose a value.
+    """
     outputs.table(_STAGED, areas)
-    write_marker(outputs.spark, outputs.path(_PENDING), "yes")
+    write_marker(outputs.spark, outputs.path(_PENDING), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}\n")
     return stored_areas(outputs)

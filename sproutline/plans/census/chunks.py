@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.functions.numbers import constant_array
 from sproutline.functions.payloads import is_json, parse_json
 from sproutline.functions.text import to_number
 from sproutline.operators.columns import with_evaluated
+from sproutline.operators.joins import look_up
 from sproutline.operators.latest import latest_per_key
+from sproutline.operators.numbering import number_rows
 from sproutline.operators.wide_tables import Variables, label_pages
 from sproutline.sources.feeds import ARRIVAL, accepted, feed, newest
 from sproutline.sources.storage import materialize
@@ -19,6 +22,8 @@ CHUNK_FEED = "census_chunk"
 # The header entries that say where a row is; all others are variable codes.
 NAME = "NAME"
 PLACE_ENTRIES = (NAME, "state", "county", "county subdivision")
+# An area's estimates are kept in rows of so many codes, which bounds a row however many there are.
+CODES_PER_SHEET = 128
 
 
 def parse_chunks(records: DataFrame) -> DataFrame:
@@ -36,12 +41,42 @@ def parse_chunks(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_chunks(parsed: DataFrame) -> list[Variables]:
-    """One row per area with every code of any current chunk: a full outer join of all chunks.
+@dataclass(frozen=True)
+class Merged:
+    """Every area with every code.
+
+    ``codes`` is a dictionary that numbers each ``code`` in order, by ``code_no``, and puts it on a
+    ``sheet``. ``sheets`` has a row for each ``geo_name`` and sheet, with the ``values`` in order.
+    """
+
+    codes: DataFrame
+    sheets: DataFrame
+
+    def long(self) -> DataFrame:
+        """``(geo_name, code, estimate)``. The codes stay on the executors."""
+        cells = self.sheets.selectExpr("*", "posexplode(values) AS (place, estimate)")
+        cells = cells.withColumn("code_no", F.col("sheet") * CODES_PER_SHEET + F.col("place"))
+        return cells.join(self.codes, "code_no").select("geo_name", "code", "estimate")
+
+    def wide(self) -> list[Variables]:
+        """One row per area. The codes are fetched to name its columns, one table's at a time."""
+        tables, first = [], 0
+        for labels in label_pages(self.codes.select("code")):
+            codes, end = [label.code for label in labels], first + len(labels)
+            is_needed = F.col("sheet").between(first // CODES_PER_SHEET, end // CODES_PER_SHEET)
+            joined = F.expr("flatten(sort_array(collect_list((sheet, values))).values)")
+            values = F.slice(joined, first % CODES_PER_SHEET + 1, len(codes)).alias("values")
+            rows = self.sheets.where(is_needed).groupBy("geo_name").agg(values)
+            tables.append(Variables(materialize(rows), codes))
+            first = end
+        return tables
+
+
+def merge_chunks(parsed: DataFrame) -> Merged:
+    """Every area with every code of any current chunk: a full outer join of all chunks.
 
     It is done by stacking cells and grouping once, so the number of chunks does not matter. Of
-    several cells for one area and code, the last of the newest reply wins. Codes beyond what one
-    wide table can hold go on in further ones.
+    several cells for one area and code, the last of the newest reply wins.
     """
     chunks = materialize(
         newest(accepted(parsed).select("record_key", "matrix", *ARRIVAL), "record_key")
@@ -58,15 +93,19 @@ def merge_chunks(parsed: DataFrame) -> list[Variables]:
         # The name's own cell stays, so that an area counts even if its chunk has no codes.
         .where((is_code | (F.col("code") == NAME)) & F.col("geo_name").isNotNull())
     )
-    entry = F.struct("code", to_number(F.col("cell")))
-    areas = materialize(
-        latest_per_key(cells, ["geo_name", "code"], [*ARRIVAL, "row_no", "col_no"])
-        .groupBy("geo_name")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_code"))
-    )
-
-    def with_codes(codes: list[str]) -> Variables:
-        values = F.transform(constant_array(codes, "string"), lambda code: F.col("by_code")[code])
-        return Variables(with_evaluated(areas, values=values).drop("by_code"), codes)
+    cells = latest_per_key(cells, ["geo_name", "code"], [*ARRIVAL, "row_no", "col_no"])
+    cells = materialize(cells.select("geo_name", "code", to_number(F.col("cell")).alias("estimate")))
 
-    return [with_codes([row.code for row in page]) for page in label_pages(headed)]
+    codes = number_rows(headed, ["code"], "code_no")
+    codes = codes.withColumn("sheet", F.expr(f"code_no DIV {CODES_PER_SHEET}"))
+    count = codes.count()
+    every_sheet = F.expr(f"explode(sequence(0L, {max(count - 1, 0) // CODES_PER_SHEET})) AS sheet")
+    blank = cells.where(F.col("code") == NAME).select("geo_name", every_sheet)
+    entries = F.expr("collect_list((code_no, estimate)) FILTER (WHERE code_no >= 0) AS entries")
+    filled = cells.join(codes, "code").unionByName(blank, allowMissingColumns=True)
+    sheets = filled.groupBy("geo_name", "sheet").agg(entries)
+    sheets = with_evaluated(sheets, known=F.map_from_entries("entries"))
+    first = F.col("sheet") * CODES_PER_SHEET
+    numbers = F.filter(F.sequence(first, first + CODES_PER_SHEET - 1), lambda one: one < count)
+    values = F.transform(numbers, lambda one: F.col("known")[one]).alias("values")
+    return Merged(codes, materialize(sheets.select("geo_name", "sheet", values)))

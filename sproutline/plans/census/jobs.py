@@ -64,9 +64,8 @@ def census_chunk_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = parse_chunks(records)
     outputs.quarantine(CHUNK_EXPORT, rejected(parsed))
     merged = merge_chunks(parsed)
-    _export_wide(outputs, CHUNK_EXPORT, merged, ["geo_name"])
-    estimates = _stacked(merged, ["geo_name"], "code", "estimate")
-    described = look_up(estimates, VARIABLE_CATALOG.current(records), "code")
+    _export_wide(outputs, CHUNK_EXPORT, merged.wide(), ["geo_name"])
+    described = look_up(merged.long(), VARIABLE_CATALOG.current(records), "code")
     return described.select("geo_name", "code", "concept", "estimate")
 
 
@@ -99,21 +98,20 @@ def census_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     The table is ``census_areas.parquet`` in ``out_dir``, where the other jobs can read it. It
     starts as a copy of the one in ``data_dir``, or from nothing if there is none. A known estimate
-    replaces the stored one, and an unknown one never does.
+    replaces the stored one, and an unknown one never does. The table as it was is kept beside it.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     parsed = parse_chunks(tables["feed_records"])
     replies = merge_chunks(parsed)
-    codes = [code for page in replies for code in page.names]
-    invalid = [(code,) for code in codes if not area_table.is_estimate_code(code)]
+    invalid = replies.codes.where(~F.col("code").rlike(rf"\A{area_table.ESTIMATE_CODE}\z"))
     outputs.quarantine("census_replies", rejected(parsed))
-    outputs.quarantine("census_codes", small_table(spark, invalid, "code string"))
+    outputs.quarantine("census_codes", invalid.select("code"))
 
     areas = area_table.stored_areas(outputs)
     if areas is None:
         is_given = exists(spark, tables.path("census_areas"))
         areas = tables["census_areas"] if is_given else _no_areas(spark)
-    stored = area_table.replace_areas(outputs, reduce(area_table.fold_in, replies, areas))
+    stored = area_table.replace_areas(outputs, reduce(area_table.fold_in, replies.wide(), areas))
     names = stored.drop("geo_name").columns
     values = F.array(*[f"`{name}`" for name in names]).cast("array<double>").alias("values")
     return Variables(stored.select("geo_name", values), names).long(

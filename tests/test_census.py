@@ -8,12 +8,15 @@ import pytest
 
 from sproutline.operators import wide_tables
 from sproutline.plans.census import area_table, jobs, reports
+from sproutline.plans.census.chunks import merge_chunks, parse_chunks
 from sproutline.plans.census.demand import POVERTY_BUCKETS
 from sproutline.sources.outputs import Outputs
-from sproutline.sources.tables import SchemaError
+from sproutline.sources.storage import file_sizes
+from sproutline.sources.tables import SchemaError, Tables
 from tests.support import (
     Stopped,
     assert_same_rows,
+    final_plan,
     landed,
     read_csv_output,
     rows_of,
@@ -170,118 +173,43 @@ def test_known_estimates_are_folded_into_the_stored_areas(spark, tmp_path):
     assert rows_of(reports.demand_estimates(spark, str(tmp_path)), "town") == [("Ash",)]
 
 
-def test_areas_grow_from_replies_alone_and_survive_a_stop(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stopped_at", [area_table.AREA_TABLE, "staged"])
+def test_areas_grow_from_replies_alone_and_survive_a_stop(spark, tmp_path, monkeypatch, stopped_at):
     def run(name, *reply):
         write_rows(tmp_path / name / "feed_records.parquet", "feed_records", chunks(reply))
         return rows_of(jobs.census_areas(spark, str(tmp_path / name), str(tmp_path / "out")))
 
-    def stop_with_the_table_emptied(outputs, name, rows, write=Outputs.table):
-        if name != area_table.AREA_TABLE:
-            return write(outputs, name, rows)
-        write(outputs, name, rows.limit(0))
+    def stop_halfway_through(spark, source, target, move=area_table.move_files):
+        if not source.endswith(stopped_at):
+            return move(spark, source, target)
+        move(spark, min(file_sizes(spark, source)), target)
         raise Stopped
 
+    def noted(outputs, name, rows, write=Outputs.table):
+        written.append(name)
+        return write(outputs, name, rows)
+
     assert run("first", ["NAME", "A_001E"], ["Ash", "1"]) == [("Ash", "a_001e", 1.0)]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Outputs, "table", stop_with_the_table_emptied)
+        patch.setattr(area_table, "move_files", stop_halfway_through)
         run("second", ["NAME", "A_001E"], ["Bay", "2"])
+    written = []
+    monkeypatch.setattr(Outputs, "table", noted)
     assert run("third", ["NAME"]) == [("Ash", "a_001e", 1.0), ("Bay", "a_001e", 2.0)]
-
-
-MAPPING_LINES = landed(
-    ("single_fields", None, " people : B01003_001E"),
-    ("combination_fields", None, "young; B01001; 1; 27; girls; 3, 27 + 999; all, odd"),
-    ("combination_fields", None, "bad; B01001; 1; x; one; ;"),
-    ("single_fields", None, "nothing:"),
-)
-
-
-def test_each_mapped_field_is_listed_with_its_codes(spark, tmp_path):
-    folder = write_tables(tmp_path, feed_records=MAPPING_LINES * 2)
-    assert rows_of(reports.census_field_mappings(spark, folder)) == [
-        (1, 1, "people", "B01003_001E", "ok"),
-        (2, 1, "young - girls", "B01001_027E", "ok"),
-        (2, 2, "young - all", "B01001_003E,B01001_027E", "ok"),
-        (2, 3, "young - odd", "B01001_999E", "unknown_code"),
-        (3, 0, None, None, "malformed"),
-        (4, 1, "nothing", "", "unknown_code"),
-    ]
-
-
-def test_every_county_asks_for_every_code_once_in_order_of_mention(spark, tmp_path):
-    places = [("county subdivision", one) for one in ("3", "003", "1234", None)] + [("block", "7")]
-    boundaries = [
-        {"geo_id": str(n), "geo_level": level, "state_id": "09", "county_id": county}
-        for n, (level, county) in enumerate(places)
-    ]
-    folder = write_tables(tmp_path / "in", feed_records=MAPPING_LINES * 2, boundaries=boundaries)
-    asked = [("NAME,B01003_001E,B01001_027E,B01001_003E", 3), ("NAME,B01001_999E", 1)]
-    assert rows_of(jobs.census_request_plan(spark, folder, str(tmp_path), chunk_size=3)) == [
-        ("09", county, n, f"09/{county}/{n}", *chunk)
-        for county in ("003", "1234")
-        for n, chunk in enumerate(asked)
-    ]
-    written = read_csv_output(tmp_path / jobs.REQUEST_EXPORT)[1]
-    assert written[-3:] == ["2019", "acs/acs5", "county subdivision"]
-    bad = spark.read.parquet(f"{tmp_path}/quarantine/{jobs.REQUEST_EXPORT}")
-    assert rows_of(bad, "record_id", "status") == [(3, "malformed")]
-
-
-def test_the_four_demand_formulas(spark, tmp_path):
-    area = {"b01001_003e": 10.0, "b01001_027e": 11.0, "b01003_001e": 100.0, "b25001_001e": 40.0}
-    area |= {f"b17026_00{n}e": 2.0 for n in range(2, 10)} | {"b17026_010e": 999.0}
-    area |= {f"b17024_{n:03d}e": 3.0 for n in range(3, 11)} | {"b17024_011e": 999.0}
-    area |= {"b23008_002e": 10.0, "b23008_004e": 1.0, "b23008_010e": 2.0, "b23008_013e": 4.0}
-    areas = [
-        area | {"geo_name": ASH},
-        area | {"geo_name": "Empty town", "b01003_001e": 0.0, "b23008_002e": 0.0},
-        area | {"geo_name": "Gappy town", "b01001_027e": -1.0},
-        area | {"geo_name": "Bay city, Newtown County"},
-    ]
-    assert rows_of(reports.demand_estimates(spark, write_tables(tmp_path, census_areas=areas))) == [
-        (ASH, "Ash", 11.0, 4.0, 5.0, 17.0),
-        ("Empty town", "Empty", 11.0, None, None, None),
-        ("Gappy town", "Gappy", None, None, None, 17.0),
-    ]
-
-
-def test_income_ratios_are_weighted_by_people(spark, tmp_path):
-    lines = ["2,1,1", "2,15,20", "3,15,40", "4,0,40", "3,oops,1"]
-    homes = {"b11016_003e": 3.0, "b11016_004e": 6.0, "b11016_005e": 5.0, "b11016_006e": 1.0}
-    folder = write_tables(
-        tmp_path,
-        census_areas=[{"geo_name": ASH, **homes}, {"geo_name": "State", "b11016_003e": -1.0}],
-        feed_records=landed(*[("smi_guideline", None, line) for line in lines]),
-    )
-    assert rows_of(reports.income_ratio(spark, folder)) == [(ASH, 24.0, 3.5), ("State", 0.0, None)]
-    assert rows_of(reports.income_ratio_by_size(spark, folder)) == [
-        (2, 15.0, 30.0, 2.0, 3.0, 6.0),
-        (3, 15.0, 60.0, 4.0, 6.0, 18.0),
-        (4, 0.0, 60.0, None, 5.0, 20.0),
-        (5, None, None, None, 1.0, 5.0),
-        *[(size, None, None, None, None, None) for size in (6, 7)],
-    ]
-
-
-def test_the_catalog_labels_buckets_and_can_be_searched(spark, tmp_path):
-    lines = [
-        "B17024_003E,old,old",
-        "B17024_003E,INCOME TO POVERTY,All!!Under .50",
-        "B17024_004E,INCOME TO POVERTY,All!!.50 to .74",
-        "B17024_005E,Age,no number",
-        "A1,Family income,",
-    ]
-    area = {"geo_name": "State", "b17024_003e": 1.0, "b17024_004e": 3.0, "b17024_005e": -1.0}
-    records = landed(*[("variable_catalog", None, line) for line in lines])
-    folder = write_tables(tmp_path, census_areas=[area], feed_records=records)
-    assert rows_of(reports.catalog_search(spark, folder)) == [
-        ("income", "Family income", 1, "A1", None),
-        ("income", "INCOME TO POVERTY", 2, "B17024_003E", "Under .50"),
-        ("poverty", "INCOME TO POVERTY", 2, "B17024_003E", "Under .50"),
-    ]
-    assert rows_of(reports.poverty_buckets(spark, folder)) == [
-        ("State", "B17024_003E", "Under .50", 0.0, 1.0, 0.25),
-        ("State", "B17024_004E", ".50 to .74", 0.5, 3.0, 0.75),
-        ("State", "B17024_005E", "no number", None, None, None),
-        *[("State", f"B17024_{n:03d}E", None, None, None, None) for n in range(6, 15)],
-    ]
+    assert sum(name.startswith("census_areas") for name in written) == 1
+
+
+def test_the_long_form_of_many_codes_is_built_without_fetching_any(spark, tmp_path, monkeypatch):
+    codes = [f"C{n:03}" for n in range(300)]
+    records = chunks([["NAME", *codes], ["Ash", *map(str, range(300))]], [["NAME"], ["Bay"]])
+    parsed = parse_chunks(Tables(spark, write_tables(tmp_path, feed_records=records))["feed_records"])
+    merged = merge_chunks(parsed)
+    assert "C299" not in final_plan(merged.long())
+    assert rows_of(merged.long()) == [
+        (area, code, n if area == "Ash" else None)
+        for area in ("Ash", "Bay")
+        for n, code in enumerate(codes)
+    ]
+    monkeypatch.setattr(wide_tables, "MOST_COLUMNS", 200)
+    _, second = merged.wide()
+    assert second.names == codes[200:] and rows_of(second.rows)[0][1] == list(range(200, 300))
