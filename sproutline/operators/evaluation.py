@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.functions.numbers import random_key
+from sproutline.functions.numbers import constant_array, random_key
 from sproutline.operators.columns import with_evaluated
 from sproutline.operators.numbering import number_rows
 
@@ -17,10 +17,16 @@ MEASURES = {
     "precision": ("true_positives", "true_positives + false_positives"),
     "recall": ("true_positives", "true_positives + false_negatives"),
 }
+_OUTCOMES = ("true_positives", "false_positives", "false_negatives", "true_negatives")
 # Each step of a shuffle halves the chance that a row has not moved yet.
 _SPARE_STEPS = 12
 
 
+def _with_measures(counts: DataFrame) -> DataFrame:
+    ratios = [f"coalesce(try_divide({a}, {b}), 0D) AS {name}" for name, (a, b) in MEASURES.items()]
+    return counts.selectExpr("*", *ratios)
+
+
 def confusion(rows: DataFrame, predicted: Column, actual: Column, *by: str) -> DataFrame:
     """The four outcome counts of each group, with its measures; a zero divisor gives 0."""
     counts = rows.groupBy(*by).agg(
@@ -29,8 +35,7 @@ def confusion(rows: DataFrame, predicted: Column, actual: Column, *by: str) -> D
         F.count_if(~predicted & actual).alias("false_negatives"),
         F.count_if(~predicted & ~actual).alias("true_negatives"),
     )
-    ratios = [f"coalesce(try_divide({a}, {b}), 0D) AS {name}" for name, (a, b) in MEASURES.items()]
-    return counts.selectExpr("*", *ratios)
+    return _with_measures(counts)
 
 
 def shuffles(places: DataFrame, count: int, times: int, seed: int) -> DataFrame:
@@ -50,29 +55,59 @@ def shuffles(places: DataFrame, count: int, times: int, seed: int) -> DataFrame:
     return with_evaluated(drawn, donor=F.aggregate(steps, F.col("place"), swap_or_not))
 
 
+def _flips(own: Column, donated: Column) -> Column:
+    """Whether a row changes its class when one of its terms is swapped."""
+    return (F.col("score") + (donated - own) > 0) != (F.col("score") > 0)
+
+
+def with_exposed(scored: DataFrame, lowest: list[float], highest: list[float]) -> DataFrame:
+    """The rows that a shuffle can change, with the features by which they are ``exposed``.
+
+    The score moves with the swapped term, so if neither the ``lowest`` nor the ``highest`` of a
+    feature's terms changes a row's class, no donor does.
+    """
+    extremes = [constant_array(bounds, "double") for bounds in (lowest, highest)]
+
+    def can_flip(own: Column) -> Column:
+        low, high = (_flips(own.term, bounds[own.feature]) for bounds in extremes)
+        return low | high
+
+    own_terms = F.expr("transform(terms, (term, feature) -> struct(feature, term))")
+    exposed = with_evaluated(scored, exposed=F.filter(own_terms, can_flip))
+    return exposed.where("size(exposed) > 0").drop("terms")
+
+
 def permutation_importance(scored: DataFrame, key: str, times: int, seed: int) -> DataFrame:
     """The mean fall in each measure of a linear classifier when a feature is shuffled.
 
     ``scored`` has a unique ``key``, the true ``label``, the ``score``, and ``terms``: the array of
-    each feature's part in the score. Shuffling a feature only swaps its term.
+    each feature's part in the score. Shuffling a feature only swaps its term. Only rows that this
+    can move to the other class are copied for the shuffles, and only their moves are counted.
     """
-    rows = number_rows(scored.select(key, "label", "score", "terms"), [key], "place")
+    rows = number_rows(scored.select(key, "label", "score", "terms"), [key], "place").drop(key)
     before = confusion(rows, F.col("score") > 0, F.col("label")).first()
-    hits = before.true_positives + before.true_negatives
-    count = hits + before.false_positives + before.false_negatives
-    swapped = (
-        shuffles(rows, count, times, seed)
+    count = sum(before[name] for name in _OUTCOMES)
+    terms = rows.selectExpr("posexplode(terms) AS (feature, term)")
+    spans = sorted(terms.groupBy("feature").agg(F.min("term"), F.max("term")).collect())
+    exposed = with_exposed(rows, [span[1] for span in spans], [span[2] for span in spans])
+
+    moves = (
+        shuffles(exposed, count, times, seed)
         .join(rows.selectExpr("place AS donor", "terms AS donated"), "donor")
-        .selectExpr("shuffle", "label", "score", "terms", "posexplode(donated) AS (feature, term)")
+        .selectExpr("*", "inline(exposed)", "if(score > 0, -1, 1) AS gain")
+        .where(_flips(F.col("term"), F.expr("donated[feature]")))
+        .groupBy("feature", "shuffle")
+        .agg(F.expr("sum(gain * int(label)) AS right"), F.expr("sum(gain * int(!label)) AS wrong"))
     )
-    predicted = F.expr("score + (term - terms[feature]) > 0")
-    after = confusion(swapped, predicted, F.col("label"), "feature", "shuffle")
+    unmoved = scored.sparkSession.range(len(spans)).selectExpr("int(id)", "0", "0L", "0L")
+    gains = [F.col("right"), F.col("wrong"), -F.col("right"), -F.col("wrong")]
+    counts = {name: before[name] + gain for name, gain in zip(_OUTCOMES, gains)}
+    after = _with_measures(moves.union(unmoved).withColumns(counts))
     # Hits are summed as whole numbers, so that equal changes come out exactly equal.
-    lost_hits = F.sum(hits - F.col("true_positives") - F.col("true_negatives"))
     return after.groupBy("feature").agg(
-        (lost_hits / (count * times)).alias("accuracy_change"),
+        (F.sum(F.col("wrong") - F.col("right")) / (count * times)).alias("accuracy_change"),
         *[
-            F.avg(before[name] - F.col(name)).alias(f"{name}_change")
+            (F.sum(before[name] - F.col(name)) / times).alias(f"{name}_change")
             for name in ("precision", "recall")
         ],
     )

@@ -60,6 +60,14 @@ class Variables:
             return F.lit(None).cast("double")
         return F.expr(f"values[{self.names.index(name)}]")
 
+    def without(self, terms: Sequence[str]) -> Variables:
+        """The variables whose names contain none of the terms."""
+        kept = [at for at, name in enumerate(self.names) if not any(one in name for one in terms)]
+        if len(kept) == len(self.names):
+            return self
+        values = F.transform(constant_array(kept, "int"), lambda place: F.col("values")[place])
+        return Variables(self.rows.withColumn("values", values), [self.names[at] for at in kept])
+
     def long(self, keys: list[str], name: str, value: str) -> DataFrame:
         """One row for each row and variable."""
         exploded = self.rows.select(*keys, F.posexplode("values").alias("place", value))

@@ -32,14 +32,16 @@ def predictive_features(
     out_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     response: str = NEED_GAP,
+    dropped: Sequence[str] = (),
 ) -> DataFrame:
     """Find the town traits that explain care supply and those that predict a shortage.
 
     ``response`` is the gap that defines a shortage: ``need_gap`` or ``eligibility_gap``. Beside
     the two lists, a summary tells how well the regression fits and which classifier was chosen.
+    Features whose name contains one of the ``dropped`` terms enter neither model.
     """
     outputs = Outputs(spark, out_dir)
-    towns = fitting.model_inputs(Tables(spark, data_dir), seed, response)
+    towns = fitting.model_inputs(Tables(spark, data_dir), seed, response).without(dropped)
     supply, selection = run_together(
         spark, lambda: fitting.lasso(towns), lambda: fitting.select_classifier(towns)
     )
