@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,6 +34,12 @@ class _Anchors(HTMLParser):
             return self.parse_bogus_comment(start)
         return super().parse_html_declaration(start)
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """Browsers close ``<!-->`` and ``<!--->`` at once, where Python may read on."""
+        if closed := re.compile("<!---?>").match(self.rawdata, start):
+            return closed.end()
+        return super().parse_comment(start, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         target = dict(reversed(attrs)).get("href")
         if tag == "a" and target:
