@@ -21,13 +21,14 @@ from sproutline.plans.dedup import reports as dedup
 from sproutline.plans.enrollment import jobs as enrollment_jobs
 from sproutline.plans.enrollment import refresh
 from sproutline.plans.enrollment import reports as enrollment
-from sproutline.plans.exchange import databases, files, raw_files, services
+from sproutline.plans.exchange import databases, files, pending, raw_files, services
 from sproutline.plans.geography import jobs as geography_jobs
 from sproutline.plans.geography import reports as geography
 from sproutline.plans.history import jobs as history_jobs
 from sproutline.plans.history import reports as history
 from sproutline.plans.models import jobs as model_jobs
 from sproutline.plans.models import reports as models
+from sproutline.plans.supply import access
 from sproutline.plans.supply import jobs as supply_jobs
 from sproutline.plans.supply import reports as supply
 from sproutline.plans.survey import jobs as survey_jobs
@@ -47,9 +48,9 @@ GROUPS = {
     "geography": (geography_jobs, geography),
     "history": (history_jobs, history),
     "census": (census_jobs, census),
-    "supply": (supply_jobs, supply),
+    "supply": (supply_jobs, access, supply),
     "models": (model_jobs, models),
-    "exchange": (files, raw_files, databases, services),
+    "exchange": (files, raw_files, databases, services, pending),
     "stream": (enrollment_streams, feed_streams, history_streams),
 }
 
