@@ -17,6 +17,8 @@ Pattern = tuple[tuple[int, ...], int]
 
 # Long pieces have the least choice, so those above these shares of a sequence are settled in turn.
 _WAVES = (3 / 4, 1 / 2, 1 / 3, 0)
+# A gap of this share of a sequence is not worth the short pieces that an exact fill would take.
+_SNUG = 1 / 32
 
 
 class _Complements:
@@ -86,30 +88,36 @@ def _best_fits(stock: np.ndarray, capacity: int) -> list[Pattern]:
     return [(lengths, count) for _, lengths, count in groups]
 
 
-def _plan(stock: np.ndarray, capacity: int, sizes: tuple[int, ...]) -> list[Pattern]:
-    index = _Complements(stock)
-    patterns = list(_exact_fills(index, capacity, 1, above=0))
-    for share in _WAVES:
-        for size in sizes:
-            patterns += _exact_fills(index, capacity, size, share * capacity)
-        for lengths, count in _best_fits(stock, capacity):
-            if lengths[0] > share * capacity:
-                np.subtract.at(stock, list(lengths), count)
-                patterns.append((lengths, count))
-    return patterns
+def _snug_pieces(stock: np.ndarray, capacity: int) -> np.ndarray:
+    """How many pieces of each length all but fill a sequence, alone or with just one other."""
+    snug = np.zeros_like(stock)
+    for lengths, count in _best_fits(stock, capacity):
+        if len(lengths) <= 2 and capacity - sum(lengths) <= _SNUG * capacity:
+            np.add.at(snug, list(lengths), count)
+    return snug
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly the pieces of ``histogram``, which counts them by length.
 
     Gaps are filled exactly by single complements, then by pairs and triples, and the residue by
-    best fit. Among few pieces, pairs and triples can use up the short ones that the residue would
-    have needed, so the plan with single complements only is taken if it is the smaller.
+    best fit. Pieces that fit snugly as they are count as unavailable to pairs and triples, which
+    spares the short pieces for the gaps that need them.
     """
     stock = np.zeros(capacity + 1, np.int64)
     stock[list(histogram)] = list(histogram.values())
-    plans = [_plan(stock.copy(), capacity, sizes) for sizes in ((2, 3), ())]
-    return min(plans, key=lambda patterns: sum(count for _, count in patterns))
+    patterns = list(_exact_fills(_Complements(stock), capacity, 1, above=0))
+    for share in _WAVES:
+        snug = _snug_pieces(stock, capacity)
+        index = _Complements(stock - snug)
+        for size in (2, 3):
+            patterns += _exact_fills(index, capacity, size, share * capacity)
+        stock = index.stock + snug
+        for lengths, count in _best_fits(stock, capacity):
+            if lengths[0] > share * capacity:
+                np.subtract.at(stock, list(lengths), count)
+                patterns.append((lengths, count))
+    return patterns
 
 
 def slot_runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:

@@ -62,6 +62,11 @@ def test_a_length_is_not_used_more_often_than_it_occurs():
     assert sorted(plan_sequences({50: 3}, 100)) == [((50,), 1), ((50, 50), 1)]
 
 
+def test_short_pieces_are_spared_for_the_gaps_that_need_them():
+    histogram = {700: 9, 290: 9, 840: 9, 850: 9, 155: 9, 145: 9}
+    assert sum(count for _, count in plan_sequences(histogram, 1_000)) == 27
+
+
 def test_many_pieces_leave_almost_no_room():
     rng = random.Random(1)
     lengths = [int(rng.lognormvariate(6, 1)) % 1024 + 1 for _ in range(50_000)]
@@ -99,4 +104,4 @@ def test_the_query_packs_the_whole_table_tightly(spark, medium_dir):
     expected = sorted((*rest, zlib.crc32(ids)) for *rest, ids in expected_pieces(texts, 1024))
     assert rows_of(placed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     sizes = sequence_sizes(placed)
-    assert max(sizes) == 1024 and len(sizes) <= 1.01 * sum(sizes) / 1024
+    assert max(sizes) == 1024 and len(sizes) <= 1.003 * sum(sizes) / 1024
