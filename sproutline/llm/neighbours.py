@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sproutline.functions.numbers import constant_array
 from sproutline.llm.arrays import as_lists, flatten, owners
 from sproutline.llm.corpus import one_row_per_id, uniform_draw
 from sproutline.llm.vectors import as_column, as_matrix, is_whole, row_blocks, usable_vectors
@@ -92,6 +93,11 @@ class Polytopes:
     bits: int
     seed: int
 
+    @property
+    def shard_bits(self) -> int:
+        """The last bits of a bucket's number, which differ within a shard. None spans tables."""
+        return min(self.bits, _SHARD_BITS)
+
     def _closeness(self, units: np.ndarray, table: int) -> Iterator[np.ndarray]:
         """For each function of a table, every vector's coordinate along every signed axis."""
         padded = 1 << (units.shape[1] - 1).bit_length()
@@ -217,10 +223,10 @@ def _visits(queries: DataFrame, polytopes: Polytopes, probes: int, dimensions: i
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_blocks(batches, block):
             buckets = polytopes.probes(_units(_rescaled(batch["embedding"])), probes)
-            starts = np.flatnonzero(np.diff(buckets >> _SHARD_BITS, axis=1, prepend=-1))
+            shards = buckets >> polytopes.shard_bits
+            starts = np.flatnonzero(np.diff(shards, axis=1, prepend=-1))
             lists = as_lists(buckets.ravel(), np.append(starts, buckets.size))
-            shards = buckets.ravel()[starts] >> _SHARD_BITS
-            visits = pa.StructArray.from_arrays([shards, lists], ["shard", "buckets"])
+            visits = pa.StructArray.from_arrays([shards.flat[starts], lists], ["shard", "buckets"])
             bounds = np.searchsorted(starts, np.arange(len(batch) + 1) * buckets.shape[1])
             yield batch.append_column("visits", as_lists(visits, bounds))
 
@@ -228,7 +234,7 @@ def _visits(queries: DataFrame, polytopes: Polytopes, probes: int, dimensions: i
     return planned.select("query_id", "embedding", F.inline("visits"))
 
 
-def _search(filed: DataFrame, visits: DataFrame, count: int, tile_rows: int) -> DataFrame:
+def _search(entries: DataFrame, visits: DataFrame, count: int, tile_rows: int) -> DataFrame:
     """The nearest of each query among all vectors of all buckets that it probes."""
 
     def search(held: pa.Table, guests: pa.Table) -> pa.Table:
@@ -245,8 +251,6 @@ def _search(filed: DataFrame, visits: DataFrame, count: int, tile_rows: int) ->
             reranker.compare(askers[start:end], slice(*rows))
         return reranker.finds()
 
-    entries = filed.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-    entries = entries.withColumn("shard", F.shiftright("bucket", _SHARD_BITS))
     across, down = (
         side.groupBy("shard").agg(slice_count(F.count("*"), tile_rows).alias(name))
         for side, name in ((entries, "across"), (visits, "down"))
@@ -297,13 +301,14 @@ def nearest_neighbours(
     it is too low, the probes are doubled; so are those of a query that has found too few vectors.
     In the end that probes every bucket, so both always come right.
 
-    Of equal vectors only the smallest ids can be anyone's nearest, so they stand for the rest.
-    Vectors that are null, empty, zero, hold a null or non-finite value or are not of the commonest
-    length take no part. Rows without an id are left out, rows that share one count once, and other
-    columns are ignored. A query without any other vector gives no row.
+    Of equal vectors, told by a 128-bit digest, only the smallest ids can be anyone's nearest, so
+    they stand for the rest. Vectors that are null, empty, zero, hold a null or non-finite value or
+    are not of the commonest length take no part. Rows without an id are left out, rows that share
+    one count once, and other columns are ignored. A query without any other vector gives no row.
     """
     usable = usable_vectors(vectors)
-    among_equals = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    digest = [F.xxhash64(F.lit(half), "embedding") for half in range(2)]
+    among_equals = F.row_number().over(Window.partitionBy(digest).orderBy("vec_id"))
     points = usable.rows.where(_HAS_DIRECTION).withColumn("copy", among_equals)
     points = materialize(points.where(F.col("copy") <= count + 1).drop("copy"))
     queries = one_row_per_id(queries, "vec_id", "embedding").toDF("query_id", "embedding")
@@ -320,13 +325,17 @@ def nearest_neighbours(
     polytopes = Polytopes(index.tables, max(size // index.bucket_rows, 1).bit_length(), index.seed)
     filed = _filed(points, polytopes, usable.dimensions)
     homes = filed.join(F.broadcast(truth), "vec_id").select("query_id", "buckets").toArrow()
-    half = max(len(sample) // 2, 1)
-    probes = _probes_needed(sample[:half], homes, polytopes, index.aimed_recall)
-    audited = truth.where(F.col("query_id").isin(sample["query_id"][len(sample) // 2 :].to_pylist()))
+    half = len(sample) // 2
+    probes = _probes_needed(sample[: half or 1], homes, polytopes, index.aimed_recall)
+    held_out = constant_array(sample["query_id"][half:].to_pylist(), "bigint")
+    audited = truth.where(F.array_contains(held_out, F.col("query_id")))
+
+    entries = filed.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
+    entries = entries.withColumn("shard", F.shiftright("bucket", polytopes.shard_bits))
 
     def search(asking: DataFrame, probes: int) -> DataFrame:
         visits = _visits(asking, polytopes, probes, usable.dimensions)
-        found = _search(filed, visits, count, index.tile_rows)
+        found = _search(entries, visits, count, index.tile_rows)
         short = materialize(asking.join(found.where(F.col("rank") == count), "query_id", "anti"))
         if probes >= 2**polytopes.bits or short.isEmpty():
             return found
@@ -334,6 +343,8 @@ def nearest_neighbours(
 
     found = search(queries, probes)
     while (recall := _recall(found, audited)) is not None and recall < index.least_recall:
+        if probes >= 2**polytopes.bits:
+            raise RuntimeError(f"Probing every bucket gave a recall of only {recall:.3f}.")
         probes *= 2
         found = search(queries, probes)
     return found.withColumn("recall", F.lit(recall).cast("double"))
