@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.functions.numbers import constant_array
 from sproutline.operators.components import connected_components
+from sproutline.operators.joins import look_up
+from sproutline.sources.storage import materialize
+from sproutline.sources.tables import as_struct
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,6 +81,31 @@ def uniform_draw(key: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53
 
 
+def sampled(
+    docs: DataFrame, eligible: DataFrame, rows: int, seed: int, balanced_by: str | None = None
+) -> DataFrame:
+    """At most ``rows`` random documents of the ``eligible`` ids, with the columns of both.
+
+    A sample ``balanced_by`` a column of ``eligible`` has about as many rows of each of its values,
+    and all those of a rare one.
+    """
+    # Another stream of draws than any that decides a document's fate under the same seed.
+    priority = uniform_draw("doc_id", ~seed)
+    weighed = eligible
+    if balanced_by:
+        weighed = look_up(eligible, eligible.groupBy(balanced_by).count(), balanced_by)
+        priority *= F.col("count")
+    chosen = materialize(weighed.orderBy(priority, "doc_id").limit(rows).select(eligible.columns))
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
+def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows that are at hand as a literal in the plan, so that reading them runs no Python."""
+    struct = as_struct(schema)
+    listed = constant_array((dict(zip(struct.names, row)) for row in rows), struct.simpleString())
+    return spark.range(0, 1, 1, 1).select(F.inline(listed))
+
+
 def linked_groups(links: DataFrame, key: str) -> DataFrame:
     """``(key, component_id)`` for the ends of saved ``links``, but the smallest of each group."""
     tasks = math.ceil((links.count() + 1) / LINKS_PER_TASK)

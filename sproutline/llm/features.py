@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sproutline.llm.arrays import as_lists, ngram_hashes, owners, text_batches
-from sproutline.llm.corpus import uniform_draw
-from sproutline.operators.joins import look_up
-from sproutline.sources.storage import materialize
+from sproutline.llm.arrays import as_lists, bounds_of, ngram_hashes, owners, text_batches
+from sproutline.llm.corpus import sampled
 
 # Small enough for the arrays of a batch to stay in a core's cache.
 BATCH_BYTES = 64 << 10
+# A longer text is read a window at a time, each after some context from the window before.
+WINDOW_BYTES = 256 << 10
+_CONTEXT_BYTES = 256
+_TO_LAST_WORD = re.compile(rb"(?s).*\s(?=[!-\xff])")
+_REST_OF_CHARACTER = re.compile(rb"[\x80-\xbf]{0,3}")
 
 
 class Features(NamedTuple):
@@ -55,25 +60,59 @@ def ngram_features(views: Iterable[Tokens], bits: int) -> Features:
     return Features(bounds, (cells & (2**bits - 1)).astype(np.int32), counts.astype(np.int32))
 
 
-def sample_features(
+def _windows(text: bytes, size: int) -> Iterator[pa.Array]:
+    """Each window after its context, and that context alone. Words are cut only if they must be."""
+    start = 0
+    while start < len(text):
+        end = _REST_OF_CHARACTER.match(text, start + size).end()
+        if end < len(text) and (words := _TO_LAST_WORD.match(text, start, end)):
+            end = words.end()
+        context = _REST_OF_CHARACTER.match(text, max(start - _CONTEXT_BYTES, 0), start).end()
+        yield pa.array([text[context:end], text[context:start]], pa.binary()).view(pa.string())
+        start = end
+
+
+def in_windows(
+    featurise: Callable[[pa.Array], Features], bits: int, texts: pa.Array, size: int = WINDOW_BYTES
+) -> Features:
+    """The features of whole texts, in memory that does not grow with the longest of them.
+
+    A window counts what it has after its context, less what the context has alone. So the n-grams
+    across a cut count once, and the cut itself leaves no trace.
+    """
+    lengths = pc.binary_length(texts).to_numpy()
+    if lengths.max(initial=0) <= size:
+        return featurise(texts)
+
+    def counted(row: int) -> tuple[np.ndarray, np.ndarray]:
+        if lengths[row] <= size:
+            return featurise(texts[row : row + 1])[1:]
+        totals = np.zeros(2**bits, np.int32)
+        for both in _windows(texts.cast(pa.large_binary())[row].as_py(), size):
+            (_, middle, _), columns, counts = featurise(both)
+            totals[columns[:middle]] += counts[:middle]
+            totals[columns[middle:]] -= counts[middle:]
+        return np.flatnonzero(totals > 0).astype(np.int32), totals[totals > 0]
+
+    columns, counts = zip(*map(counted, range(len(texts))))
+    return Features(bounds_of(list(map(len, columns))), *map(np.concatenate, (columns, counts)))
+
+
+def fitted_on_sample(
     texts: DataFrame,
     labels: DataFrame,
     featurise: Callable[[pa.Array], Features],
+    fit: Callable[[list[Example]], Any],
     rows: int,
     seed: int,
     balanced: bool = False,
-) -> list[Example]:
-    """The features and labels of at most ``rows`` labelled texts, in a seeded random order.
+) -> Any:
+    """What ``fit`` makes of at most ``rows`` labelled texts, given in a seeded random order.
 
     ``labels`` is ``(doc_id, label)``. A ``balanced`` sample has about as many rows of each label,
-    and all those of a rare one. Executors compute the features; no text is collected.
+    and all those of a rare one. Executors compute the features and one of them fits the model,
+    which is all that is collected.
     """
-    draw = uniform_draw("doc_id", seed)
-    priority = draw
-    if balanced:
-        labels = look_up(labels, labels.groupBy("label").count(), "label")
-        priority = draw * F.col("count")
-    chosen = materialize(labels.orderBy(priority, "doc_id").limit(rows).select("doc_id", "label"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
@@ -83,18 +122,20 @@ def sample_features(
                 [batch["doc_id"], batch["label"], *lists], ["doc_id", "label", "columns", "counts"]
             )
 
-    label_type = dict(chosen.dtypes)["label"]
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_id = {
+            doc_id.as_py(): Example(*[one.values.to_numpy().copy() for one in lists], label.as_py())
+            for batch in batches
+            for doc_id, label, *lists in zip(*batch.columns)
+        }
+        order = np.random.default_rng(seed).permutation(sorted(by_id))
+        yield pa.record_batch({"model": [cloudpickle.dumps(fit([by_id[one] for one in order]))]})
+
+    label_type = dict(labels.dtypes)["label"]
     schema = f"doc_id bigint, label {label_type}, columns array<int>, counts array<int>"
-    sample = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(describe, schema).toArrow()
-    by_id = np.argsort(sample["doc_id"].to_numpy())
-    return [
-        Example(
-            sample["columns"][row].values.to_numpy(),
-            sample["counts"][row].values.to_numpy(),
-            sample["label"][row].as_py(),
-        )
-        for row in np.random.default_rng(seed).permutation(by_id)
-    ]
+    chosen = sampled(texts, labels, rows, seed, "label" if balanced else None)
+    models = chosen.mapInArrow(describe, schema).repartition(1).mapInArrow(learn, "model binary")
+    return cloudpickle.loads(found[0].model) if (found := models.collect()) else fit([])
 
 
 def folds_of(labels: np.ndarray, count: int) -> np.ndarray:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,26 +13,59 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.arrays import bounds_of, decoded, list_sums, text_batches
+from sproutline.llm.arrays import bounds_of, decoded, list_sums, sorted_distinct, text_batches
 from sproutline.llm.corpus import one_row_per_id, texts_of
 from sproutline.llm.features import (
     BATCH_BYTES,
+    Example,
     Features,
     Tokens,
+    fitted_on_sample,
     folds_of,
+    in_windows,
     ngram_features,
-    sample_features,
 )
 from sproutline.sources.storage import materialize, scratch_scope
 
 UNDETERMINED = "und"
-# These two bound the weights, which are broadcast: 1 MB for each language.
-MOST_LANGUAGES = 250
 _FEATURE_BITS = 18
 _LONGEST_NGRAM = 3
 _LETTER = r"\p{L}"
 
 
+class SparseWeights(NamedTuple):
+    """For each feature, the few of ``width`` classes that it has a weight for, and the weights."""
+
+    bounds: np.ndarray
+    classes: np.ndarray
+    values: np.ndarray
+    width: int
+
+    def entries(self, columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all weights of a text's features, and the feature's value for each."""
+        starts = self.bounds[columns]
+        sizes = self.bounds[columns + 1] - starts
+        places = np.repeat(starts - bounds_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+        return places, np.repeat(values, sizes)
+
+    def logits(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+        places, values = self.entries(columns, values)
+        return np.bincount(self.classes[places], self.values[places] * values, self.width)
+
+
+def _support(examples: list[tuple[np.ndarray, np.ndarray, int]], classes: int) -> SparseWeights:
+    """A zero weight for each feature and class that some example has together."""
+    seen: list[list[np.ndarray]] = [[np.zeros(0, np.int32)] for _ in range(classes)]
+    for columns, _, label in examples:
+        seen[label].append(columns)
+    cells = [sorted_distinct(np.concatenate(own)).astype(np.int64) for own in seen]
+    cells = [own * classes + label for label, own in enumerate(cells)]
+    features, labels = np.divmod(np.sort(np.concatenate([np.zeros(0, int), *cells])), classes)
+    bounds = np.searchsorted(features, np.arange(2**_FEATURE_BITS + 1))
+    zeros = np.zeros(len(labels), np.float32)
+    return SparseWeights(bounds, labels.astype(np.int32), zeros, classes)
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """Follow-the-regularised-leader with elastic-net penalties (McMahan et al. 2013)."""
@@ -46,26 +81,37 @@ class Ftrl:
         excess = np.clip(pull, -self.l1, self.l1) - pull
         return excess / ((self.smoothing + np.sqrt(squares)) / self.rate + self.l2)
 
-    def fit(self, examples: list[tuple[np.ndarray, np.ndarray, int]], classes: int) -> np.ndarray:
-        """Softmax weights by feature and class, from ``(columns, values, class)`` examples."""
-        pull, squares = np.zeros((2, 2**_FEATURE_BITS, classes), np.float32)
+    def fit(
+        self, examples: list[tuple[np.ndarray, np.ndarray, int]], classes: int
+    ) -> SparseWeights:
+        """The non-zero softmax weights, from ``(columns, values, class)`` examples.
+
+        A class has weights only for features that it was seen with, so the model grows with the
+        sample and not with the number of features times that of classes.
+        """
+        support = _support(examples, classes)
+        pull, squares = np.zeros((2, len(support.values)), np.float32)
         for columns, values, label in examples * self.epochs:
-            before = squares[columns]
-            weights = self._weights(pull[columns], before)
-            error = _softmax(values @ weights)
+            places, values = support.entries(columns, values)
+            owners, before = support.classes[places], squares[places]
+            weights = self._weights(pull[places], before)
+            error = _softmax(np.bincount(owners, weights * values, classes))
             error[label] -= 1
-            gradient = np.outer(values, error)
+            gradient = values * error.astype(np.float32)[owners]
             after = before + gradient**2
-            pull[columns] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.rate * weights
-            squares[columns] = after
-        return self._weights(pull, squares)
+            pull[places] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.rate * weights
+            squares[places] = after
+        weights = self._weights(pull, squares)
+        kept = weights != 0
+        bounds = bounds_of(kept)[support.bounds]
+        return SparseWeights(bounds, support.classes[kept], weights[kept], classes)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
     idf: np.ndarray
-    weights: np.ndarray
+    weights: SparseWeights
     temperature: float
 
 
@@ -79,12 +125,17 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _character_ngrams(texts: pa.Array) -> Features:
-    lowered = [text.lower() for text in decoded(texts)]
+    # The final sigma is the one letter whose lower case depends on what follows it.
+    lowered = [text.lower().replace("ς", "σ") for text in decoded(texts)]
     characters = np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4").astype(np.uint64)
     bounds = bounds_of([len(text) for text in lowered])
     return ngram_features([Tokens(characters, bounds, _LONGEST_NGRAM)], _FEATURE_BITS)
 
 
+def _features(texts: pa.Array) -> Features:
+    return in_windows(_character_ngrams, _FEATURE_BITS, texts)
+
+
 def _tf_idf(features: Features, idf: np.ndarray) -> np.ndarray:
     """Logarithmic counts times inverse document frequencies, with each row of unit length."""
     values = (1 + np.log(features.counts, dtype=np.float32)) * idf[features.columns]
@@ -109,27 +160,9 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return middle
 
 
-def fit_languages(
-    docs: DataFrame, sample_rows: int = 6_000, learner: Ftrl = Ftrl(), seed: int = 0
-) -> LanguageModel:
-    """Learn ``lang`` from ``text`` on at most ``sample_rows`` documents, balanced by language.
-
-    A fifth of them calibrate the temperature. Documents without an id, a language or a letter
-    teach nothing. With none left the model knows no language, and with more than
-    ``MOST_LANGUAGES`` it raises ValueError.
-    """
-    docs = one_row_per_id(docs, "doc_id", "text", "lang")
-    usable = docs.where(has_letter(F.col("text"))).dropna(subset="lang")
-    with scratch_scope(docs.sparkSession):
-        labels = materialize(usable.selectExpr("doc_id", "string(lang) AS label"))
-        sample = sample_features(
-            docs.drop("lang"), labels, _character_ngrams, sample_rows, seed, balanced=True
-        )
+def _fit_sample(sample: list[Example], learner: Ftrl) -> LanguageModel:
     names = np.array([one.label for one in sample], object)
     languages, labels = np.unique(names, return_inverse=True)
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages are more than {MOST_LANGUAGES}.")
-
     holders = np.zeros(2**_FEATURE_BITS)
     for one in sample:
         holders[one.columns] += 1
@@ -140,11 +173,30 @@ def fit_languages(
     ]
     held = folds_of(labels, 5) == 4
     weights = learner.fit([examples[row] for row in np.flatnonzero(~held)], len(languages))
-    logits = [examples[row][1] @ weights[examples[row][0]] for row in np.flatnonzero(held)]
+    logits = [weights.logits(*examples[row][:2]) for row in np.flatnonzero(held)]
     temperature = fit_temperature(np.array(logits, float), labels[held])
     return LanguageModel(tuple(languages), idf, weights, temperature)
 
 
+def fit_languages(
+    docs: DataFrame, sample_rows: int = 6_000, learner: Ftrl = Ftrl(), seed: int = 0
+) -> LanguageModel:
+    """Learn ``lang`` from ``text`` on at most ``sample_rows`` documents, balanced by language.
+
+    There may be any number of languages: the sample alone bounds the model, which is broadcast. A
+    fifth of it calibrates the temperature. Documents without an id, a language or a letter teach
+    nothing, and with none left the model knows no language.
+    """
+    docs = one_row_per_id(docs, "doc_id", "text", "lang")
+    usable = docs.where(has_letter(F.col("text"))).dropna(subset="lang")
+    fit = partial(_fit_sample, learner=learner)
+    with scratch_scope(docs.sparkSession):
+        labels = materialize(usable.selectExpr("doc_id", "string(lang) AS label"))
+        return fitted_on_sample(
+            docs.drop("lang"), labels, _features, fit, sample_rows, seed, balanced=True
+        )
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score)``: the likeliest language of each whole text, and its chance.
 
@@ -155,15 +207,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = texts_of(docs)
     if not model.languages:
         return texts.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
-    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast((model.idf, *model.weights))
     names, temperature = np.array(model.languages, object), model.temperature
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, weights = shared.value
+        idf, weights = shared.value[0], SparseWeights(*shared.value[1:])
         for batch in text_batches(batches, BATCH_BYTES):
-            features = _character_ngrams(batch["text"])
-            terms = weights.take(features.columns, axis=0) * _tf_idf(features, idf)[:, None]
-            chances = _softmax(list_sums(terms, features.bounds).astype(float) / temperature)
+            features = _features(batch["text"])
+            cuts, values = features.bounds[1:-1], _tf_idf(features, idf)
+            logits = map(weights.logits, np.split(features.columns, cuts), np.split(values, cuts))
+            chances = _softmax(np.array(list(logits)) / temperature)
             lettered = pc.match_substring_regex(batch["text"], _LETTER).to_numpy(False)
             yield pa.record_batch(
                 {

@@ -2,7 +2,8 @@
 
 A text is seen in three ways, and each n-gram of each view is an indicator: its words, the shapes
 of its words, and how much each stretch of it repeats what came before. The last two let the model
-recognise shouting, symbol noise and loops in words that it has never seen.
+recognise shouting, symbol noise and loops in words that it has never seen. In a text of several
+windows, a stretch is compared with what came before in its own window.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -30,11 +32,13 @@ from sproutline.llm.arrays import (
 from sproutline.llm.corpus import one_row_per_id, texts_of
 from sproutline.llm.features import (
     BATCH_BYTES,
+    Example,
     Features,
     Tokens,
+    fitted_on_sample,
     folds_of,
+    in_windows,
     ngram_features,
-    sample_features,
 )
 from sproutline.sources.storage import scratch_scope
 
@@ -86,6 +90,10 @@ def _indicators(texts: pa.Array) -> Features:
     return ngram_features([words, _shapes(texts), _repeats(words)], _FEATURE_BITS)
 
 
+def _features(texts: pa.Array) -> Features:
+    return in_windows(_indicators, _FEATURE_BITS, texts)
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -156,21 +164,7 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def fit_quality(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000, cost: float = 0.01, seed: int = 0
-) -> QualityModel:
-    """Learn ``labels.quality`` from the texts of at most ``sample_rows`` labelled documents.
-
-    Several machines each leave out one fold, on which the scores are calibrated, and the model is
-    their mean. Labels other than 0 and 1, and labels without a document, are ignored; of two for
-    one document the higher counts. If a class has too few rows for the folds, nothing is
-    calibrated: without labels every score is one half, and with one class it leans that way.
-    """
-    texts = texts_of(docs)
-    labels = one_row_per_id(labels.where(F.col("quality").isin(0, 1)), "doc_id", "quality")
-    labels = labels.join(texts, "doc_id", "left_semi").selectExpr("doc_id", "int(quality) AS label")
-    with scratch_scope(docs.sparkSession):
-        sample = sample_features(texts, labels, _indicators, sample_rows, seed)
+def _fit_sample(sample: list[Example], cost: float, seed: int) -> QualityModel:
     marks = np.array([one.label for one in sample], int)
     rows = [one.columns for one in sample]
 
@@ -189,6 +183,24 @@ def fit_quality(
     return QualityModel(slope * np.mean(effects, axis=0), slope * np.mean(biases) + shift)
 
 
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000, cost: float = 0.01, seed: int = 0
+) -> QualityModel:
+    """Learn ``labels.quality`` from the texts of at most ``sample_rows`` labelled documents.
+
+    Several machines each leave out one fold, on which the scores are calibrated, and the model is
+    their mean. Labels other than 0 and 1, and labels without a document, are ignored; of two for
+    one document the higher counts. If a class has too few rows for the folds, nothing is
+    calibrated: without labels every score is one half, and with one class it leans that way.
+    """
+    texts = texts_of(docs)
+    labels = one_row_per_id(labels.where(F.col("quality").isin(0, 1)), "doc_id", "quality")
+    labels = labels.join(texts, "doc_id", "left_semi").selectExpr("doc_id", "int(quality) AS label")
+    with scratch_scope(docs.sparkSession):
+        fit = partial(_fit_sample, cost=cost, seed=seed)
+        return fitted_on_sample(texts, labels, _features, fit, sample_rows, seed)
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score)``: the chance, from 0 to 1, that each whole text is of good quality.
 
@@ -200,7 +212,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 4 * BATCH_BYTES):
-            features = _indicators(batch["text"])
+            features = _features(batch["text"])
             margins = list_sums(weights.value[features.columns].astype(float), features.bounds)
             scores = _logistic(intercept + margins)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})

@@ -71,6 +71,18 @@ def test_a_rare_language_is_learned_and_whole_texts_are_read(spark):
         assert 1 / 3 <= score <= 1 if has_letter else score == 0
 
 
+def test_three_hundred_languages_are_learned(spark):
+    rng = random.Random(1)
+    letters = list(map(chr, range(0x4E00, 0x5000)))
+    alphabets = [" ".join(rng.sample(letters, 6)) for _ in range(300)]
+    rows = [(at, prose(rng, 20, alphabets[at % 300]), f"{at % 300:03}") for at in range(1_800)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    model = fit_languages(docs.where("doc_id < 1500"))
+    assert len(model.languages) == 300 and model.weights.values.nbytes < 2**20
+    found = rows_of(identify_languages(docs.where("doc_id >= 1500"), model))
+    assert [row[1] for row in found] == [row[2] for row in rows[1_500:]]
+
+
 def test_without_examples_no_language_is_known(spark):
     model = fit_languages(documents(spark, []).selectExpr("*", "'aa' AS lang"))
     assert rows_of(identify_languages(documents(spark, ["word"]), model)) == [(0, "und", 0.0)]
@@ -82,8 +94,8 @@ def test_the_l1_penalty_zeroes_useless_features():
         (np.array([at % 2, 10 + rng.integers(50)]), np.full(2, 0.7, np.float32), at % 2)
         for at in range(300)
     ]
-    assert np.flatnonzero(Ftrl(l1=2).fit(examples, 2).any(axis=1)).tolist() == [0, 1]
-    assert Ftrl(l1=0).fit(examples, 2).any(axis=1).sum() > 40
+    assert np.flatnonzero(np.diff(Ftrl(l1=2).fit(examples, 2).bounds)).tolist() == [0, 1]
+    assert np.count_nonzero(np.diff(Ftrl(l1=0).fit(examples, 2).bounds)) > 40
 
 
 def test_calibration_recovers_the_true_scale():
