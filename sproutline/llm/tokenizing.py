@@ -25,7 +25,11 @@ _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_PROBE = " It's  12 o'clock,\n\n\tdéjà vu \u00a0 (of the day)!\r\nSee a.b,c... End. "
+_IS_MARK = np.isin(np.arange(256), list(b'.,;:!?"()/=+&'))
+# The comma and full stop of Chinese and Japanese, and the first bytes of their common ideographs.
+_WIDE_MARKS = [int.from_bytes(mark.encode()) for mark in "、。，"]
+_IDEOGRAPH_LEADS = range(0xE5, 0xEA)
+_PROBE = " It's  12 o'clock,\n\n\tdéjà vu \u00a0 (of the day)!\r\nSee a.b,c... x=y/z; 日本語。End. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,10 +57,10 @@ def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoding]:
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts into words that keep the white space before them, and code equal parts alike.
 
-    A cut falls where ASCII white space follows anything else, and where a comma or a full stop
-    follows an ASCII letter. Tokenizers that split at white space and punctuation never merge
-    across those places, so the ids of the parts add up to those of the text. Returns the parts
-    of all texts, and the bounds of each text's.
+    A cut falls where ASCII white space follows anything else, and where a punctuation mark follows
+    an ASCII letter or an ideograph. Tokenizers that split at white space and punctuation never
+    merge across those places, so the ids of the parts add up to those of the text. Returns the
+    parts of all texts, and the bounds of each text's.
     """
     data, bounds = utf8_bytes(texts)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -65,8 +69,11 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     after_wide = 2 + np.flatnonzero(is_cut[2:] & (data[1:] >= 0x80))
     last_two = data[after_wide - 2].astype(np.uint16) << 8 | data[after_wide - 1]
     is_cut[after_wide[np.isin(last_two, _WIDE_SPACE_ENDS)]] = False
-    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    is_cut[stops] = _IS_LETTER[data[stops - 1]]
+    marks = 1 + np.flatnonzero(_IS_MARK[data[1:]])
+    is_cut[marks] = _IS_LETTER[data[marks - 1]]
+    wide = 3 + np.flatnonzero(data[3:-2] >= 0xE3)
+    three = data[wide].astype(int) << 16 | data[wide + 1].astype(int) << 8 | data[wide + 2]
+    is_cut[wide] = np.isin(three, _WIDE_MARKS) & np.isin(data[wide - 3], _IDEOGRAPH_LEADS)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

@@ -15,6 +15,7 @@ from tests.support import read_rows, rows_of
 WORD_BPE, BYTE_BPE = map(tokenizer_file, ("word_bpe_49k.json", "byte_bpe_50k.json"))
 TOKENIZERS = {path: Tokenizer.from_file(path) for path in (WORD_BPE, BYTE_BPE)}
 TRICKY = st.sampled_from([*" \n\t\r.,'sAé1!́  \x85\x1cΣ", "<|endoftext|>", "  "])
+TRICKY |= st.sampled_from([*';:!?"()/=+&、。，語の'])
 
 
 def ids_of(text, path=WORD_BPE):
@@ -40,6 +41,12 @@ def test_odd_texts_count_alike_whichever_way_they_are_joined(spark, path, bound)
     ]
 
 
+@pytest.mark.parametrize("phrase", ["日本語，中文。", '{"key":"value"},', "QUJD/aGVsbG8+"])
+def test_long_texts_without_spaces_are_cut_at_their_punctuation(phrase):
+    parts, _ = pre_tokens(arrow_texts([phrase * 10_000]))
+    assert max(map(len, parts.dictionary.to_pylist())) < 20
+
+
 def test_texts_without_spaces_are_counted_but_not_broadcast(spark):
     texts = [f"{number}{'語' * 2_000} a a a" for number in range(30)]
     docs = documents(spark, texts)
