@@ -62,15 +62,27 @@ class Likeness:
     tile_weight: int = 400_000
 
 
-def _hashed_sets(texts: pa.Array, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The sorted hashes of each text's distinct shingles, and its number of words."""
-    vocabulary, words, bounds = split_words(texts)
+def _hashed_sets(
+    vocabulary: np.ndarray, words: np.ndarray, bounds: np.ndarray, size: int
+) -> list[np.ndarray]:
+    """The sorted hashes of the distinct shingles of each text, given as ``split_words``."""
     *_, shingles = ngram_hashes(vocabulary[words], bounds, size)
-    sets = [
+    return [
         sorted_distinct(shingles[start:end][min(size, end - start) - 1 :])
         for start, end in pairwise(bounds.tolist())
     ]
-    return sets, np.diff(bounds)
+
+
+def _exact_sets(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle with each text that has it, told apart by their words and not by hashes."""
+    doc, texts = owners(bounds), len(bounds) - 1
+    shingle = words.astype(np.int64)
+    for _ in range(size - 1):
+        before = np.roll(shingle, 1)
+        before[bounds[:-1][np.diff(bounds) > 0]] = -1
+        shingle = pd.factorize(before * len(words) + words)[0]
+    is_whole = np.arange(len(words)) + 1 >= np.minimum(bounds[:-1] + size, bounds[1:])[doc]
+    return np.divmod(sorted_distinct((shingle * texts + doc)[is_whole]), texts)
 
 
 def permutations(seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +115,20 @@ def _band_hashes(signed: np.ndarray, bands: int) -> pa.ListArray:
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document's set size, its weight in a tile, a digest of its set, and its buckets."""
-    shared = texts.sparkSession.sparkContext.broadcast(permutations(likeness.seed))
+    size = likeness.shingle_words
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scatter, ranks = permutations(likeness.seed)
         for batch in text_batches(batches, _BATCH_BYTES):
-            sets, n_words = _hashed_sets(batch["text"], likeness.shingle_words)
-            signed = signatures(sets, *shared.value, likeness.bands * likeness.rows)
+            vocabulary, words, bounds = split_words(batch["text"])
+            sets = _hashed_sets(vocabulary, words, bounds, size)
+            signed = signatures(sets, scatter, ranks, likeness.bands * likeness.rows)
+            _, holders = _exact_sets(words, bounds, size)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_shingles": [len(own) for own in sets],
-                    "weight": n_words + _BASE_WEIGHT,
+                    "n_shingles": np.bincount(holders, minlength=len(batch)),
+                    "weight": np.diff(bounds) + _BASE_WEIGHT,
                     "digest": [xxhash.xxh3_128_digest(own) for own in sets],
                     "buckets": _band_hashes(signed, likeness.bands),
                 }
@@ -123,17 +138,8 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _overlaps(texts: pa.Array, size: int) -> np.ndarray:
-    """How many shingles each two texts share, told apart by their words and not by hashes."""
-    vocabulary, words, bounds = split_words(texts)
-    doc = owners(bounds)
-    shingle = words.astype(np.int64)
-    for _ in range(size - 1):
-        before = np.roll(shingle, 1)
-        before[bounds[:-1]] = -1
-        shingle = pd.factorize(before * len(vocabulary) + words)[0]
-    is_whole = np.arange(len(words)) + 1 >= np.minimum(bounds[:-1] + size, bounds[1:])[doc]
-    shingle, doc = np.divmod(np.sort((shingle * len(texts) + doc)[is_whole]), len(texts))
-
+    """How many shingles each two texts share."""
+    shingle, doc = _exact_sets(*split_words(texts)[1:], size)
     shared = np.zeros((len(texts), len(texts)), np.int64)
     width = min(_CELLS_AT_ONCE // len(texts), shingle[-1]) + 1
     for first in range(0, shingle[-1] + 1, width):
@@ -157,6 +163,32 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, likeness: Likeness) ->
     return materialize(seated.groupBy("tile").applyInArrow(confirm, "one bigint, other bigint"))
 
 
+def _equal_sets(sketches: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, first)``: documents with the very set of the first one that has their digest.
+
+    Each is compared with that first one in full, which is linear. One whose digest merely
+    collides is not listed, and is searched for like any other.
+    """
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, _BATCH_BYTES):
+            both, pairs = pa.concat_arrays([batch["text"], batch["known"]]), len(batch)
+            shingle, doc = _exact_sets(*split_words(both)[1:], size)
+            held, holders = np.unique(shingle * pairs + doc % pairs, return_counts=True)
+            is_equal = np.bincount(held[holders == 1] % pairs, minlength=pairs) == 0
+            yield batch.select(["doc_id", "first"]).filter(is_equal)
+
+    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    alike = look_up(sketches, firsts.where("n > 1"), "digest", "inner").select("doc_id", "first")
+    alike = materialize(alike)
+    texts = only_ids(texts, alike)
+    copies = alike.where("doc_id != first").join(texts, "doc_id")
+    pairs = look_up(copies, texts.toDF("first", "known"), "first")
+    unless_same = [f"if(text = known, '', {name}) AS {name}" for name in ("text", "known")]
+    pairs = pairs.selectExpr("doc_id", "first", *unless_same)
+    return materialize(pairs.mapInArrow(confirm, "doc_id bigint, first bigint"))
+
+
 def _candidates(sketches: DataFrame) -> DataFrame:
     """``(bucket, doc_id, company)`` of shared buckets; ``company`` sums a document's sizes."""
     filed = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
@@ -207,7 +239,7 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            sets, _ = _hashed_sets(batch["text"], likeness.shingle_words)
+            sets = _hashed_sets(*split_words(batch["text"]), likeness.shingle_words)
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in sets])
             yield pa.record_batch({"doc_id": doc_ids, "shingle": np.concatenate(sets).view("i8")})
 
@@ -284,9 +316,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     texts = texts_of(docs)
     sketches = materialize(_sketches(texts, likeness))
     worded = sketches.where("n_shingles > 0")
-    firsts = worded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = look_up(worded, firsts.where("n > 1"), "digest", "inner").where("doc_id != first")
-    copies = materialize(copies.select("doc_id", "first"))
+    copies = _equal_sets(worded, texts, likeness.shingle_words)
 
     groups = _components(texts, without_ids(worded, copies), likeness).toDF("first", "root")
     listed = sketches.join(copies, "doc_id", "left")

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from sproutline.llm import minhash
 from sproutline.llm.minhash import Likeness, near_duplicates, permutations, signatures
 from tests.llm.samples import ODD_TEXTS, documents, prose, roughened
 from tests.support import rows_of
@@ -71,6 +72,17 @@ def test_crowded_buckets_lose_no_link(spark, tile_weight):
     assert rows_of(found) == all_pairs(texts, 2)
 
 
+def test_sets_whose_hashes_collide_are_neither_merged_nor_miscounted(spark, monkeypatch):
+    strong = minhash.ngram_hashes
+    monkeypatch.setattr(
+        minhash, "ngram_hashes", lambda *given: (hashes >> 62 << 62 for hashes in strong(*given))
+    )
+    rng = random.Random(5)
+    texts = [prose(rng, 80) for _ in range(12)]
+    texts += [texts[0].upper(), texts[3], texts[3] + " ba"]
+    assert rows_of(near_duplicates(documents(spark, texts), Likeness(2))) == all_pairs(texts, 2)
+
+
 def test_no_documents(spark):
     found = near_duplicates(documents(spark, []))
     assert found.isEmpty() and found.columns == ["doc_id", "n_shingles", "component_id", "kept"]
