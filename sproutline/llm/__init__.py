@@ -4,7 +4,10 @@ They work on frames with a ``doc_id`` and a ``text``, and share these rules for
 
 - A document is a ``doc_id``. Rows without one cannot be named in a result and are left out. Rows
   that share one count once, and if they differ, the one with the greatest text stands for them.
+  The stream of exact duplicates, which keeps no texts, goes by the greatest digest.
 - A null text is an empty text. Texts are processed whole, however long they are.
 - Only the columns that an operator names are read, so no other column can clash with its own.
 - An empty table gives an empty result with the usual columns.
+
+The operators on embeddings treat a ``vec_id`` alike, and leave out vectors that are not whole.
 """

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.functions.numbers import constant_array
 from sproutline.llm.corpus import only_ids, texts_of, with_text
 from sproutline.operators.joins import look_up
+from sproutline.operators.latest import latest_per_key
 from sproutline.sources.batch_log import BatchLog
 from sproutline.sources.storage import keeps_only_its_result, materialize, scratch_folder
 from sproutline.sources.tables import stream_files
@@ -24,6 +26,8 @@ from sproutline.streaming.runner import catch_up
 _DOCUMENTS = "doc_id bigint, text string"
 # ``variant`` is empty unless the text differs from its witness's; then it holds that whole text.
 _LEDGER = "doc_id bigint, digest string, witness_id bigint, variant array<string>"
+# Files are hashed into so many slots, which bounds the filter that picks the ones to fetch from.
+_FILE_SLOTS = 1 << 15
 
 
 def lower_ascii(text: Column) -> Column:
@@ -37,6 +41,10 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _slot(file: str) -> Column:
+    return F.pmod(F.hash(file), F.lit(_FILE_SLOTS))
+
+
 def _located(rows: DataFrame) -> DataFrame:
     locator = F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row)")
     named = rows.select("doc_id", "text", locator.alias("locator")).dropna(subset="doc_id")
@@ -52,7 +60,8 @@ class DuplicateStream:
     on the strength of ``digest``.
 
     A null text is an empty text. Rows without an id are left out, and other columns are ignored.
-    A repeated row counts once, but one id with two texts gives a row for each.
+    Rows that share an id count once. The stream keeps no texts to choose by, so if they differ,
+    the one with the greatest digest stands for them.
     """
 
     spark: SparkSession
@@ -94,12 +103,13 @@ class DuplicateStream:
         self._ledger.put(entries[0].union(entries[1]), batch)
 
     def _compared(self, hits: DataFrame) -> DataFrame:
-        """The hits with their ``variant``. Only the files that hold one of the texts are read."""
+        """The hits with their ``variant``. Only files that may hold one of the texts are read."""
         ends = "stack(2, doc_id, locator, witness_id, witness_at) AS (doc_id, at)"
         wanted = hits.selectExpr(ends)
-        files = [row.file for row in wanted.select("at.file").distinct().collect()]
+        slots = wanted.agg(F.collect_set(_slot("at.file"))).first()[0]
         stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
-        stored = _located(stored.where(F.col("_metadata.file_path").isin(files)))
+        is_wanted = F.array_contains(constant_array(slots, "int"), _slot("_metadata.file_path"))
+        stored = _located(stored.where(is_wanted))
         text = self.normalise(F.col("text")).alias("text")
         texts = materialize(only_ids(stored, wanted).select("locator", text))
         both = look_up(hits.join(texts, "locator"), texts.toDF("witness_at", "known"), "witness_at")
@@ -108,7 +118,7 @@ class DuplicateStream:
     def groups(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, digest)``; the largest id of a group is kept."""
         group = ["digest", "witness_id", "variant"]
-        entries = self._ledger.read().select("doc_id", *group).distinct()
+        entries = latest_per_key(self._ledger.read().select("doc_id", *group), ["doc_id"], group)
         keepers = entries.groupBy(group).agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
@@ -121,7 +131,7 @@ class DuplicateStream:
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """The ``DuplicateStream.groups`` of a frame, which is landed as files and streamed once.
 
-    Here rows that share an id always count once.
+    Of rows that share an id, the one with the greatest text is landed.
     """
     folder = scratch_folder(docs.sparkSession, "duplicates")
     texts_of(docs).write.parquet(f"{folder}/documents")

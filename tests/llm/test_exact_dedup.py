@@ -63,6 +63,16 @@ def test_colliding_digests_are_told_apart_across_batches(spark, tmp_path):
     assert witnesses["1"].locator.file.endswith("later.parquet") and witnesses["1"].locator.row == 3
 
 
+def test_one_id_with_two_texts_is_one_document_and_other_files_stay_shut(spark, tmp_path):
+    stream = DuplicateStream(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    land(tmp_path / "in", "first", [(1, "a"), (1, "b")])
+    land(tmp_path / "in", "unrelated", [(2, "c")])
+    stream.catch_up()
+    (tmp_path / "in" / "unrelated.parquet").write_text("deliberately damaged")
+    land(tmp_path / "in", "later", [(3, "A")])
+    assert rows_of(stream.catch_up().groups()) == plain_groups([(1, "a"), (2, "c"), (3, "A")])
+
+
 def test_a_stopped_batch_is_entered_once(spark, tmp_path, monkeypatch):
     rows = [(1, "a"), (2, "A"), (3, "b")]
     land(tmp_path / "in", "only", rows)
