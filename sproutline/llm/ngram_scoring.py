@@ -1,14 +1,19 @@
 """Stupid-backoff scores (Brants et al. 2007) from n-gram counts over a whole corpus.
 
-The plan is relational: n-grams are exploded and counted, partitioned by their hash, joined there
-to the count table of their partition, and summed per document. A Spark row for each n-gram would
-shuffle many times the corpus, so a row carries a column of them: all that one *slab* of documents
-has for one hash partition. Each n-gram occurs once per slab, so the commonest is no hot key.
-N-grams are told apart by 64-bit hashes.
+N-grams are exploded and counted, partitioned by their hash, joined there to the count table of
+their partition, and summed per document. A Spark row for each n-gram would shuffle many times the
+corpus, so a row carries a column of them, and the join runs on those columns inside a task: a row
+holds all that one *slab* of documents has for one range of hashes, or *shard*. Each n-gram occurs
+once per slab, so the commonest is no hot key. N-grams are told apart by 64-bit hashes.
+
+A slab is cut into a bounded number of shards. If the corpus needs more, *teams* of slabs pool their
+rows of a shard and cut that again, as often as it takes, and the totals come back the same way. So
+rows stay large and the work for a slab does not grow with the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -31,7 +36,7 @@ from sproutline.llm.arrays import (
     text_batches,
 )
 from sproutline.llm.corpus import texts_of
-from sproutline.sources.storage import keeps_only_its_result, materialize_bucketed
+from sproutline.sources.storage import keeps_only_its_result, materialize, materialize_bucketed
 
 _WORDS_AT_ONCE = 30_000
 
@@ -48,6 +53,22 @@ class _CountTable(NamedTuple):
     totals: np.ndarray
 
 
+class _Shards(NamedTuple):
+    """At each of so many ``levels``, every range of hashes is cut into ``fan_out`` equal ones."""
+
+    fan_out: int
+    levels: int
+
+    @classmethod
+    def for_at_least(cls, count: int, most_fan_out: int) -> _Shards:
+        levels = max(math.ceil(math.log(count, most_fan_out)), 1)
+        return cls(math.ceil(count ** (1 / levels)), levels)
+
+    def of(self, hashes: np.ndarray, level: int) -> np.ndarray:
+        width = (2**64 - 1) // self.fan_out**self.levels * self.fan_out ** (self.levels - level)
+        return np.minimum(hashes // np.uint64(width), self.fan_out**level - 1).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class _Model:
     order: int
@@ -88,45 +109,84 @@ def _words(slab: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds_of(_unpack(slab["lengths"][0]))
 
 
+def _cut(
+    slab: int, size: int, hashes: np.ndarray, counts: np.ndarray, shard: np.ndarray
+) -> pa.Table:
+    """Sorted n-grams with their counts, as a row for each ``shard`` that they lie in."""
+    rows = [
+        {
+            "slab": slab,
+            "size": size,
+            "shard": shard[start],
+            "hashes": _pack(np.diff(hashes[start:end], prepend=np.uint64(0))),
+            "counts": _pack(counts[start:end]),
+        }
+        for start, end in pairwise([*np.flatnonzero(np.diff(shard, prepend=-1)), len(hashes)])
+    ]
+    return pa.Table.from_pylist(rows)
+
+
 def _explode(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int
+    batches: Iterator[pa.RecordBatch], order: int, shards: _Shards
 ) -> Iterator[pa.RecordBatch]:
     """Each slab's distinct n-grams with their counts, by size and by range of hashes."""
-    lowest = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
     for slab in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         for size, ngrams in enumerate(ngram_hashes(*_words(slab), order), 1):
             hashes, counts = np.unique(ngrams, return_counts=True)
-            cuts = np.append(np.searchsorted(hashes, lowest), len(hashes))
-            rows = [
-                {
-                    "slab": slab["slab"][0].as_py(),
-                    "size": size,
-                    "shard": shard,
-                    "hashes": _pack(np.diff(hashes[start:end], prepend=np.uint64(0))),
-                    "counts": _pack(counts[start:end]),
-                }
-                for shard in np.flatnonzero(np.diff(cuts))
-                for start, end in [cuts[shard : shard + 2]]
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-
-def _join_counts(rows: pa.Table) -> pa.Table:
-    """Add up the count table of one hash partition, and join the n-grams of each slab to it.
+            rows = _cut(slab["slab"][0].as_py(), size, hashes, counts, shards.of(hashes, 1))
+            yield from rows.to_batches()
+
+
+class _Pool:
+    """The count table of some rows of one shard.
 
     A row without ``counts`` only asks, and a row without a ``slab`` is only counted.
     """
-    hashes = [np.cumsum(_unpack(cell, "<u8")) for cell in rows["hashes"]]
-    counts = [
-        _unpack(cell) if cell.is_valid else np.zeros(len(own))
-        for cell, own in zip(rows["counts"], hashes)
-    ]
-    _, entry = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.bincount(entry, np.concatenate(counts))[entry]
-    per_slab = np.split(totals, np.cumsum([len(own) for own in hashes])[:-1])
-    joined = rows.select(["slab", "size", "shard"])
-    return joined.append_column("totals", pa.array(map(_pack, per_slab))).drop_null()
+
+    def __init__(self, rows: pa.Table):
+        hashes = [np.cumsum(_unpack(cell, "<u8")) for cell in rows["hashes"]]
+        counts = [
+            _unpack(cell) if cell.is_valid else np.zeros(len(own))
+            for cell, own in zip(rows["counts"], hashes)
+        ]
+        self.hashes, self.entry = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.counts = np.bincount(self.entry, np.concatenate(counts))
+        self.askers = rows.select(["slab", "size", "shard"])
+        self.ends = np.cumsum([len(own) for own in hashes])
+
+    def joined(self, totals: np.ndarray) -> pa.Table:
+        """Each asking row with the totals of its own n-grams, given those of the whole table."""
+        per_row = np.split(totals[self.entry], self.ends[:-1])
+        return self.askers.append_column("totals", pa.array(map(_pack, per_row))).drop_null()
+
+
+def _totals(ngrams: DataFrame, shards: _Shards, senders: int, level: int = 1) -> DataFrame:
+    """The counts over the whole corpus for rows of a ``level``, which so many ``senders`` made."""
+
+    def join_counts(rows: pa.Table) -> pa.Table:
+        return (pool := _Pool(rows)).joined(pool.counts)
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        pool, team, size = _Pool(rows), rows["team"][0].as_py(), rows["size"][0].as_py()
+        return _cut(team, size, pool.hashes, pool.counts, shards.of(pool.hashes, level + 1))
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = map(_unpack, answers.sort_by("part")["totals"])
+        return _Pool(rows).joined(np.concatenate(list(totals)))
+
+    ngrams = ngrams.withColumn("shard", F.col("shard").cast("int"))
+    if level == shards.levels:
+        # One task per shard, so that what a task reads does not depend on the size of the corpus.
+        ngrams = ngrams.repartitionById(shards.fan_out**level, "shard")
+        return ngrams.groupBy("size", "shard").applyInArrow(join_counts, _TOTALS)
+
+    teams, keys = math.ceil(senders / shards.fan_out), ["team", "size", "shard"]
+    teamed = ngrams.withColumn("team", F.pmod(F.xxhash64("slab", "hashes"), F.lit(teams)))
+    pools = materialize(teamed).groupBy(keys)
+    answers = _totals(pools.applyInArrow(pass_on, _NGRAMS), shards, teams, level + 1).selectExpr(
+        "slab team", "size", f"int(shard DIV {shards.fan_out}) shard", "shard part", "totals"
+    )
+    return pools.cogroup(materialize(answers).groupBy(keys)).applyInArrow(hand_back, _TOTALS)
 
 
 def _corpus_counts(
@@ -192,6 +252,7 @@ def backoff_scores(
     backoff: float = 0.4,
     slab_bytes: int = 16 << 20,
     words_per_shard: int = 2_000_000,
+    most_fan_out: int = 512,
 ) -> DataFrame:
     """``(doc_id, n_words, n_backoffs, log10_score, perplexity)`` under the counts of ``corpus``.
 
@@ -200,7 +261,7 @@ def backoff_scores(
     a text begins with start marks. A word scores the count of its n-gram over that of its
     context. If the n-gram is unseen, it scores ``backoff`` times what it would with a word less
     of context, and an unseen word counts as seen once. ``n_backoffs`` counts the words whose
-    longest n-gram is unseen. The last two parameters bound a task's memory, and change no result.
+    longest n-gram is unseen. The last three parameters bound a task's work, and change no result.
 
     A null or empty text scores 0 and has no perplexity. Rows without an id are left out, rows
     that share one count once, and other columns are ignored.
@@ -215,15 +276,14 @@ def backoff_scores(
     model = _Model(order, backoff, *_sizes(counted), leaves_one_out=corpus is None)
 
     all_words = model.n_words + (0 if corpus is None else _sizes(scored)[0])
-    shards = all_words // words_per_shard + 1
+    shards = _Shards.for_at_least(all_words // words_per_shard + 1, most_fan_out)
+    senders = scored.count() + (0 if corpus is None else counted.count())
     explode = partial(_explode, order=order, shards=shards)
     ngrams = scored.mapInArrow(explode, _NGRAMS)
     if corpus is not None:
         known = counted.mapInArrow(explode, _NGRAMS).drop("slab")
         ngrams = ngrams.drop("counts").unionByName(known, allowMissingColumns=True)
-    # One task per shard, so that what a task reads does not depend on the size of the corpus.
-    ngrams = ngrams.withColumn("shard", F.col("shard").cast("int")).repartitionById(shards, "shard")
-    totals = ngrams.groupBy("size", "shard").applyInArrow(_join_counts, _TOTALS)
+    totals = _totals(ngrams, shards, senders)
     scores = scored.groupBy("slab").cogroup(totals.groupBy("slab"))
     scores = scores.applyInArrow(lambda slab, own: _score_slab(slab, own, model), _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))

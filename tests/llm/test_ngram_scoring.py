@@ -58,6 +58,15 @@ def test_a_document_is_scored_by_all_the_others(spark, order, slab_bytes):
     assert_same_rows(scores.collect(), expected)
 
 
+def test_counts_that_pass_through_teams_of_slabs_score_the_same(spark):
+    rng = random.Random(0)
+    texts = [prose(rng, rng.randint(1, 60), "a b") for _ in range(60)]
+    limits = {"slab_bytes": 300, "words_per_shard": 100, "most_fan_out": 3}
+    scores = backoff_scores(documents(spark, texts[:20]), documents(spark, texts[20:]), **limits)
+    expected = [(at, *plain_score(text, texts[20:], 3)) for at, text in enumerate(texts[:20])]
+    assert_same_rows(scores.collect(), expected)
+
+
 def test_empty_tables(spark):
     nothing, one = documents(spark, []), documents(spark, ["a"])
     assert backoff_scores(nothing).isEmpty() and backoff_scores(nothing, one).isEmpty()
