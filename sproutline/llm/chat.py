@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.llm.corpus import word_count
+from sproutline.operators.columns import with_evaluated
+from sproutline.operators.joins import look_up
+from sproutline.operators.numbering import number_rows
+from sproutline.sources.storage import materialize
 
 PART = """struct<
-    kind: string, text: string, uri: string,
+    kind: string, text: string, tokens: int, uri: string,
     width: int, height: int, seconds: double, pages: int>"""
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -60,8 +64,9 @@ def _fragment(kind: str, text: Column, tokens: Column, uri: Column | None = None
 class PartVisitor:
     """Renders each kind of part, and tells how many tokens it expands to in the model.
 
-    Text is counted in words. An attachment takes at least one token, also if its size is null or
-    absurd. A null part, or one of an unknown kind, is taken as its text.
+    A text takes the ``tokens`` that its part carries, say from ``count_tokens``, and else one for
+    each word. An attachment takes at least one token, also if its size is null or absurd. A null
+    part, or one of an unknown kind, is taken as its text.
     """
 
     patch_pixels: int = 28
@@ -77,7 +82,8 @@ class PartVisitor:
         )
 
     def text(self, part: Column) -> Column:
-        return _fragment("text", escape(part["text"]), word_count(part["text"]))
+        tokens = F.coalesce(part["tokens"], word_count(part["text"]))
+        return _fragment("text", escape(part["text"]), tokens)
 
     def image(self, part: Column) -> Column:
         across, down = (
@@ -110,50 +116,80 @@ def _in_order(condition: Column, *fields: str) -> Column:
     return F.array_sort(F.collect_list(F.when(condition, F.struct("start", *fields))))
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "parts"]
+
+
+def _in_runs(turns: DataFrame, length: int) -> DataFrame:
+    """Add the ``run`` of so many turns that each lies in; null if its conversation has no more.
+
+    The turns of longer conversations are ranked by a sort across all tasks, ties and copies too.
+    """
+    # Inside an array, a null id joins like any other.
+    turns = turns.withColumn("chat", F.array("conv_id"))
+    long = turns.groupBy("chat").count().where(F.col("count") > length).select("chat")
+    if (long := materialize(long)).isEmpty():
+        return turns.withColumn("run", F.lit(None).cast("bigint"))
+    ranked = turns.join(long, "chat", "semi").withColumn("row", F.monotonically_increasing_id())
+    ranked = number_rows(ranked, ["chat", *_turn_order(), "row"], "rank")
+    firsts = ranked.groupBy("chat").agg(F.min("rank").alias("first"))
+    cut = look_up(ranked, firsts, "chat").withColumn("run", F.expr(f"(rank - first) DIV {length}"))
+    short = turns.join(long, "chat", "anti")
+    return short.unionByName(cut.drop("row", "rank", "first"), allowMissingColumns=True)
+
+
 def format_chats(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
     turns_per_segment: int = 256,
+    segment_bytes: int = 128 << 10,
 ) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, parts)``, where ``parts`` is an array of ``PART``.
 
-    Returns a row per ``conv_id`` and ``segment``. A segment covers ``turns_per_segment`` turn
-    numbers, so an endless conversation is neither one row nor one task; its segments, in order,
-    add up to it. A row has ``n_turns``, the ``formatted`` text, the ``loss_spans`` over the texts
-    of ``trained_role``, the ``attachments`` in order, and ``expanded_tokens``. Spans and
-    attachments have a ``start`` in code points from 0.
+    Returns a row per ``conv_id`` and ``segment``, which is the number of turns before it. A segment
+    has at most ``turns_per_segment`` turns, all beginning within ``segment_bytes`` of text, so an
+    endless conversation is neither one row nor one task. Its segments, in order, add up to it,
+    and one that needs no other ``is_whole``. A row has ``n_turns``, the ``formatted`` text, the
+    ``loss_spans`` over the texts of ``trained_role``, the ``attachments`` in order, and
+    ``expanded_tokens``. Spans and attachments have a ``start`` in code points from 0.
 
-    Every row is a turn, repeats included. Ties go by role and then by content, and null turn
-    numbers come last. A null role, text or list of parts is empty, and a null ``conv_id`` is a
-    conversation like any other. Other columns are ignored, and no rows give no rows.
+    Every row is a turn, repeats included, and is never cut. Ties go by role and then by content,
+    and null turn numbers come last. A null role, text or list of parts is empty, and a null
+    ``conv_id`` is a conversation like any other. Other columns are ignored; no rows give no rows.
     """
-    segment = ["conv_id", "segment"]
-    turns = turns.select(
-        "conv_id",
-        F.expr(f"turn DIV {turns_per_segment}").alias("segment"),
-        "turn",
-        "role",
-        _fragments(visitor).alias("fragments"),
+    turns = _in_runs(turns.select("conv_id", "turn", "role", "parts"), turns_per_segment)
+    run = Window.partitionBy("conv_id", "run")
+    earlier = run.orderBy(_turn_order()).rowsBetween(Window.unboundedPreceding, -1)
+    size = F.sum(F.octet_length(F.concat_ws("", "parts.text"))).over(earlier)
+    placed = turns.withColumns(
+        {
+            "place": F.count("*").over(earlier),
+            "cut": F.floor(F.coalesce(size, F.lit(0)) / segment_bytes),
+            "run_turns": F.count("*").over(run),
+        }
     )
-    by_turn = Window.partitionBy(segment).orderBy(F.asc_nulls_last("turn"), "role", "fragments")
+    segment = ["conv_id", "run", "cut"]
     so_far = Window.partitionBy(segment).orderBy("place", "pos")
+    carried = [*segment, "run_turns", "role", "place"]
     fragments = (
-        turns.withColumn("place", F.row_number().over(by_turn))
-        .select(*segment, "role", "place", F.posexplode("fragments"))
-        .select(*segment, "role", "place", "pos", "col.*", F.length("col.text").alias("length"))
+        placed.select(*carried, F.posexplode(_fragments(visitor)))
+        .select(*carried, "pos", "col.*", F.length("col.text").alias("length"))
         .withColumn("start", F.sum("length").over(so_far) - F.col("length"))
         .where("length > 0")
     )
     kind = F.col("kind")
-    is_trained = (kind == "text") & (F.col("role") == trained_role)
-    return fragments.groupBy(segment).agg(
+    is_trained, n_turns = (kind == "text") & (F.col("role") == trained_role), F.col("n_turns")
+    segments = fragments.groupBy(*segment, "run_turns").agg(
+        F.expr(f"coalesce(run, 0) * {turns_per_segment} + min(place) AS segment"),
         F.count_if(kind == "start").alias("n_turns"),
         F.array_join(_in_order(F.lit(True), "text")["text"], "").alias("formatted"),
         _in_order(is_trained, "length").alias("loss_spans"),
         _in_order(~kind.isin("start", "text", "end"), "kind", "uri", "tokens").alias("attachments"),
         F.sum("tokens").alias("expanded_tokens"),
     )
+    is_whole = F.col("run").isNull() & (n_turns == F.col("run_turns"))
+    return segments.withColumn("is_whole", is_whole).drop("run", "cut", "run_turns")
 
 
 def parse_turns(formatted: Column | str) -> Column:
@@ -170,3 +206,35 @@ def text_under_mask(formatted: Column | str, spans: Column | str) -> Column:
     """All that the ``loss_spans`` cover, unescaped and with nothing between."""
     covered = F.transform(spans, lambda one: F.substr(formatted, one["start"] + 1, one["length"]))
     return unescape(F.array_join(covered, ""))
+
+
+def read_back(segments: DataFrame) -> DataFrame:
+    """Digests of each conversation as it parses out of its formatted segments, to audit them.
+
+    ``turns_sha256`` covers each role and text followed by a line break, and ``loss_sha256`` all
+    text under the mask. A conversation of one segment is digested where it lies. SHA-256 cannot
+    be computed in parts, so the texts of a longer one are gathered, and must be under 2 GB.
+    """
+    lines = F.transform(
+        parse_turns("formatted"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
+    )
+    texts = {"said": F.array_join(lines, ""), "trained": text_under_mask("formatted", "loss_spans")}
+    parsed = with_evaluated(segments, **texts).selectExpr(
+        *("conv_id", "segment", "is_whole", "n_turns", "attachments", "expanded_tokens"),
+        *("length(trained) AS loss_chars", "length(formatted) AS formatted_chars"),
+        *[f"if(is_whole, sha2({name}, 256), {name}) AS {name}" for name in texts],
+    )
+
+    def digest(name: str) -> Column:
+        joined = f"array_join(sort_array(collect_list((segment, {name}))).{name}, '')"
+        return F.expr(f"if(is_whole, {joined}, sha2({joined}, 256))")
+
+    return parsed.groupBy("conv_id", "is_whole").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("said").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("trained").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sum(F.size("attachments")).alias("n_attachments"),
+        F.sum("expanded_tokens").alias("expanded_tokens"),
+    ).drop("is_whole")

@@ -7,50 +7,48 @@ as source, language and topic. The documents that agree in all margins make up a
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.llm.corpus import one_row_per_id, uniform_draw, word_count
-from sproutline.operators.joins import look_up
+from sproutline.functions.numbers import constant_array
+from sproutline.llm.corpus import constant_table, one_row_per_id, uniform_draw
+from sproutline.llm.token_estimates import estimated_tokens
+from sproutline.llm.topics import Topics, learned_topics
 from sproutline.sources.storage import keeps_only_its_result, materialize
 
 # The relative weights of a margin's values, as a mapping or as a table of ``(value, weight)``.
 Weights = Mapping[str, float] | DataFrame
 Targets = Mapping[str, Weights]
 
-# Phrases that mark the topic of a text, for corpora that come without topics.
-TOPIC_PHRASES = {
-    "legal": ("License", "Copyright", "rights reserved"),
-    "web": ("http://", "https://", "www."),
-    "contact": ("@",),
-}
-
 # Topics keep their shares, while small languages and, even more, small sources gain weight.
 POWERS = {"topic": 1.0, "lang": 0.7, "source": 0.5}
 
-_SWEEPS_PER_PASS = 4
-_CELLS_PER_TASK = 50_000
-_PROBABILITY = "least(weight, 1D)"
-
+_CELLS_PER_TASK = 200_000
+# Margins that contradict each other push their factors apart for ever; this keeps them finite.
+_MOST_FACTOR = 1e30
 
-def topic_of(text: Column, phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES) -> Column:
-    """The first topic with a phrase in the text, and else ``general``."""
-    found = [
-        F.when(reduce(or_, map(text.contains, marks)), topic) for topic, marks in phrases.items()
-    ]
-    return F.coalesce(*found, F.lit("general"))
 
+def profile_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, topics: Topics = Topics()
+) -> DataFrame:
+    """A saved profile of documents by ``source``, ``lang`` and ``topic``.
 
-def profile_documents(docs: DataFrame) -> DataFrame:
-    """A saved profile by ``source``, ``lang`` and ``topic_of`` the text, with words for tokens."""
-    text = F.col("text")
-    measures = topic_of(text).alias("topic"), word_count(text).alias("n_tokens")
-    docs = one_row_per_id(docs, "doc_id", "text", "source", "lang")
-    return materialize(docs.select("doc_id", "source", "lang", *measures))
+    A text column ``topic`` and a whole-number column ``n_tokens`` are used as they are. Without
+    them there are ``learned_topics``, and ``estimated_tokens`` of the given tokenizer. Then a null
+    or empty text has no topic and no tokens; texts of any length are read whole. Rows without an
+    id are left out, rows that share one count once, and other columns are ignored.
+    """
+    usable = {("topic", "string"), ("n_tokens", "int"), ("n_tokens", "bigint")}
+    given = [name for name, kind in docs.dtypes if (name, kind) in usable]
+    docs = one_row_per_id(docs, "doc_id", "text", "source", "lang", *given)
+    profile, texts = docs.drop("text"), docs.select("doc_id", "text", "lang")
+    if "topic" not in given:
+        profile = profile.join(learned_topics(texts, topics), "doc_id", "left")
+    if "n_tokens" not in given:
+        profile = profile.join(estimated_tokens(texts, tokenizer_path), "doc_id")
+    return materialize(profile.select("doc_id", "source", "lang", "topic", "n_tokens"))
 
 
 def tempered_weights(profile: DataFrame, margin: str, power: float) -> DataFrame:
@@ -63,79 +61,101 @@ def tempered_weights(profile: DataFrame, margin: str, power: float) -> DataFrame
 def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
     if isinstance(weights, DataFrame):
         return weights.selectExpr("string(value) AS value", "double(weight) AS weight")
-    listed = F.lit(list(weights)).cast("array<string>")
-    shares = F.lit(list(weights.values())).cast("array<double>")
-    return spark.range(1).select(F.inline(F.arrays_zip(listed, shares))).toDF("value", "weight")
+    listed = [(value, float(weight)) for value, weight in weights.items()]
+    return constant_table(spark, listed, "value string, weight double")
 
 
-def _classes(
-    cells: DataFrame, margin: int, weights: Weights, total: float, fraction: float
-) -> DataFrame:
-    """For each value of a margin, its class and the tokens that the class should have in the mix.
+def _classes(cells: DataFrame, targets: Targets, total: float, fraction: float) -> DataFrame:
+    """For each ``margin`` and ``value``, its ``class`` and that class's ``goal`` in tokens.
 
-    Values and classes are wrapped in arrays, inside which a null joins like any other key.
+    Values are wrapped in arrays, inside which a null joins like any other key.
     """
-    values = (
-        cells.select(F.col("cell")[margin].alias("value"), "tokens")
-        .unionByName(_weight_table(cells.sparkSession, weights).dropna(), allowMissingColumns=True)
-        .groupBy("value")
-        .agg(*map(F.expr, ["sum(tokens) tokens", "sum(weight) weight", "min(weight) lowest"]))
-    )
-    values = materialize(values)
+    values = cells.selectExpr("posexplode(cell) (margin, value)", "tokens", "double(NULL) weight")
+    for margin, weights in enumerate(targets.values()):
+        listed = _weight_table(cells.sparkSession, weights).dropna()
+        values = values.unionByName(listed.withColumn("margin", F.lit(margin)), True)
+    sums = "sum(tokens) AS tokens", "sum(weight) AS weight", "min(weight) AS lowest"
+    values = materialize(values.groupBy("margin", "value").agg(*map(F.expr, sums)))
+
     sums = "sum(if(weight IS NULL, tokens, 0))", "sum(if(tokens > 0, weight, 0))", "min(lowest)"
-    rest, present, lowest = (float(one or 0) for one in values.selectExpr(*sums).first())
-    if lowest < 0:
+    margins = sorted(values.groupBy("margin").agg(*map(F.expr, sums)).fillna(0).collect())
+    if any(row[3] < 0 for row in margins):
         raise ValueError("No weight may be negative.")
-    share = F.coalesce((total - rest) * F.col("weight") / (present or 1), F.lit(rest))
-    return values.select(
+    rest, present = (
+        F.get(constant_array((row[at] for row in margins), "double"), "margin") for at in (1, 2)
+    )
+    share = F.coalesce(F.try_divide((total - rest) * F.col("weight"), present), "weight", rest)
+    return values.where("tokens > 0").select(
+        "margin",
         F.array("value").alias("value"),
-        F.expr("array(if(weight IS NULL, NULL, value))").alias(f"class_{margin}"),
-        (fraction * share).alias(f"goal_{margin}"),
+        F.expr("xxhash64(margin, if(weight IS NULL, NULL, value))").alias("class"),
+        (fraction * share).alias("goal"),
     )
 
 
-def _with_reached(cells: DataFrame, key: str, tasks: int) -> DataFrame:
-    """Add the tokens that each cell's class has ``reached``. A single task needs no shuffle."""
-    reached = F.sum(F.col("tokens") * F.expr(_PROBABILITY))
-    if tasks == 1:
-        return cells.withColumn("reached", reached.over(Window.partitionBy(key)))
-    return materialize(look_up(cells, cells.groupBy(key).agg(reached.alias("reached")), key))
+def _with_probability(cells: DataFrame, factors: DataFrame, margins: int) -> DataFrame:
+    """Add each cell's ``probability``: its ``weight`` times the factors of its classes, up to 1."""
+    for margin in range(margins):
+        key = f"class_{margin}"
+        cells = cells.join(factors.selectExpr(f"class AS {key}", "factor"), key)
+        cells = cells.withColumn("weight", F.expr("weight * factor")).drop("factor")
+    return cells.withColumn("probability", F.expr("least(weight, 1D)"))
 
 
-@keeps_only_its_result
-def _raking_pass(cells: DataFrame, margins: int, tasks: int) -> DataFrame:
-    """Scale the weights to meet each margin in turn, a few times over."""
-    cells = cells.coalesce(tasks)
-    for margin in list(range(margins)) * _SWEEPS_PER_PASS:
-        cells = _with_reached(cells, f"class_{margin}", tasks)
-        factor = F.coalesce(F.try_divide(f"goal_{margin}", "reached"), F.lit(0.0))
-        cells = cells.withColumn("weight", F.col("weight") * factor).drop("reached")
-    return cells
+def _refitted(weighted: DataFrame, factors: DataFrame, margin: int, tasks: int) -> DataFrame:
+    """The factors, with those of one margin scaled to meet its goals.
+
+    Cells that are taken whole cannot give more, so the others of their class make up for them,
+    within twice the plain step. ``moved`` is the change in a class's tokens since its last turn.
+    """
+    shares = weighted.selectExpr(
+        f"class_{margin} AS class",
+        "tokens * probability AS drawn",
+        "if(probability = 1, tokens, 0) AS whole",
+    )
+    known = [F.max(name).alias(name) for name in factors.columns if name != "class"]
+    both = shares.unionByName(factors, allowMissingColumns=True).coalesce(tasks).groupBy("class")
+    classes = both.agg(*known, *[F.sum(name).alias(name) for name in ("drawn", "whole")])
+    plain = "coalesce(try_divide(goal, drawn), 0D)"
+    making_up = f"if(drawn > whole, (goal - whole) / (drawn - whole), {plain})"
+    step = f"least(greatest({making_up}, {plain} / 2), {plain} * 2)"
+    updated = {
+        "factor": F.expr(f"if(drawn IS NULL, factor, least(factor * {step}, {_MOST_FACTOR}))"),
+        "reached": F.coalesce("drawn", "reached"),
+        "moved": F.expr("coalesce(abs(drawn - reached), moved)"),
+    }
+    return materialize(classes.withColumns(updated).select(factors.columns))
 
 
 def rake(
-    cells: DataFrame, targets: Targets, fraction: float, tolerance: float, most_passes: int = 250
+    cells: DataFrame, targets: Targets, fraction: float, tolerance: float, most_sweeps: int = 1_000
 ) -> DataFrame:
     """``(cell, probability)`` from ``(cell, tokens)``, by iterative proportional fitting.
 
-    A ``cell`` lists its value in each margin. Each step sums the cells by one margin and scales
-    their weights to meet it, so a margin may have any number of values. It ends when a pass moves
-    less than ``tolerance`` of the tokens, and raises RuntimeError if none does.
+    A ``cell`` lists its value in each margin. The cells stay as they are, beside a table with a
+    factor for each class, so a margin may have any number of values. A step joins the factors to
+    the cells, sums by one margin and rescales its factors. It ends when a sweep over the margins
+    moves less than ``tolerance`` of the tokens in each, and raises RuntimeError if none does.
     """
-    cells = materialize(cells.where("tokens > 0"))
+    cells, margins = materialize(cells.where("tokens > 0")), len(targets)
     count, total = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
     tasks = math.ceil((count + 1) / _CELLS_PER_TASK)
-    margins = [_classes(cells, *target, total, fraction) for target in enumerate(targets.values())]
-    for margin, classes in enumerate(margins):
-        cells = cells.withColumn("value", F.array(F.col("cell")[margin])).join(classes, "value")
-    cells = materialize(cells.drop("value").withColumn("weight", F.lit(float(fraction))))
-    probability = F.expr(_PROBABILITY)
-    for _ in range(most_passes):
-        cells = _raking_pass(cells.withColumn("before", probability), len(targets), tasks)
-        moved = cells.agg(F.sum(F.col("tokens") * F.abs(probability - F.col("before")))).first()[0]
-        if (moved or 0) <= tolerance * total:
-            return cells.select("cell", probability.alias("probability"))
-    raise RuntimeError(f"The weights did not settle in {most_passes} passes.")
+    classes = materialize(_classes(cells, targets, total, fraction).coalesce(tasks))
+    for margin in range(margins):
+        own = classes.where(F.col("margin") == margin).selectExpr("value", f"class class_{margin}")
+        cells = cells.withColumn("value", F.array(F.col("cell")[margin])).join(own, "value")
+    cells = cells.drop("value").withColumn("weight", F.lit(float(fraction))).coalesce(tasks)
+    cells = materialize(cells).coalesce(tasks)
+    factors = classes.coalesce(tasks).select("margin", "class", "goal").distinct()
+    factors = materialize(factors.selectExpr("*", "1D AS factor", "0D AS reached", "0D AS moved"))
+
+    for _ in range(most_sweeps):
+        for margin in range(margins):
+            factors = _refitted(_with_probability(cells, factors, margins), factors, margin, tasks)
+        moved = factors.coalesce(tasks).groupBy("margin").sum("moved").collect()
+        if all(tokens <= tolerance * total for _, tokens in moved):
+            return _with_probability(cells, factors, margins).select("cell", "probability")
+    raise RuntimeError(f"The weights did not settle in {most_sweeps} sweeps.")
 
 
 @keeps_only_its_result
@@ -165,11 +185,20 @@ def mix(
     )
 
 
+@keeps_only_its_result
 def tempered_mix(
-    docs: DataFrame, powers: Mapping[str, float] = POWERS, fraction: float = 0.6, seed: int = 0
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    powers: Mapping[str, float] = POWERS,
+    fraction: float = 0.6,
+    seed: int = 0,
 ) -> DataFrame:
-    """The ``mix`` of documents whose targets are their own ``tempered_weights``."""
-    profile = profile_documents(docs)
+    """The ``mix`` of ``profile_documents`` whose targets are their own ``tempered_weights``.
+
+    A null source, language or topic keeps its share of the tokens, a document without tokens is
+    never drawn, and no documents give no rows.
+    """
+    profile = profile_documents(docs, tokenizer_path)
     targets = {margin: tempered_weights(profile, margin, power) for margin, power in powers.items()}
     return mix(profile, targets, fraction, seed)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.functions.numbers import constant_array
+from sproutline.llm.chat import format_chats, read_back, text_parts
 from sproutline.llm.corpus import is_held_out, read_table, table_path
 from sproutline.llm.embedding_dedup import near_duplicate_vectors
 from sproutline.llm.exact_dedup import DuplicateStream
@@ -44,6 +45,16 @@ def packed_pieces(
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def digests_of_turns(turns: DataFrame) -> DataFrame:
+    """Format plain turns of ``(conv_id, turn, role, text)``, and read each conversation back."""
+    return read_back(format_chats(turns.withColumn("parts", text_parts("text"))))
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every conversation's turns and trained text, parsed from its formatted text."""
+    return digests_of_turns(read_table(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
@@ -80,9 +91,12 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     return backoff_scores(read_table(spark, data_dir, "documents"))
 
 
-def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's chance and draw in a mix that evens out sources and languages."""
-    return tempered_mix(read_table(spark, data_dir, "documents"))
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return tempered_mix(read_table(spark, data_dir, "documents"), tokenizer)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

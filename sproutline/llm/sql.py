@@ -66,3 +66,21 @@ DOCUMENT_PERPLEXITIES = f"""
     SELECT doc_id, count(score) AS n_words, count(*) FILTER (n_abc = 0) AS n_backoffs,
         coalesce(sum(score), 0) AS log10_score, pow(10, -avg(score)) AS perplexity
     FROM worded LEFT JOIN scored USING (doc_id) GROUP BY doc_id"""
+
+CHAT_DIGESTS = r"""
+    WITH turns AS (
+        SELECT conv_id, coalesce(role, '') AS role, coalesce(text, '') AS text,
+            row_number() OVER (ORDER BY turn NULLS LAST, role NULLS FIRST, text NULLS FIRST) place
+        FROM conversations),
+    whole AS (
+        SELECT conv_id, count(*) AS n_turns,
+            string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS said,
+            string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS trained,
+            sum(24 + length(role) + length(text)
+                + len(regexp_extract_all(text, '␛|<\||^\|'))) AS chars,
+            sum(5 + len(regexp_extract_all(text, '[^\x20\x09-\x0D]+'))) AS tokens
+        FROM turns GROUP BY conv_id)
+    SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars,
+        sha256(trained) AS loss_sha256, chars::BIGINT AS formatted_chars,
+        0::BIGINT AS n_attachments, tokens::BIGINT AS expanded_tokens
+    FROM whole"""

@@ -7,6 +7,7 @@ from sproutline.llm import queries, sql
 from tests.support import assert_same_rows
 
 STATED = [
+    (queries.chat_digests, sql.CHAT_DIGESTS),
     (queries.exact_copies, sql.EXACT_COPIES),
     (queries.near_copies, sql.NEAR_COPIES),
     (queries.document_perplexities, sql.DOCUMENT_PERPLEXITIES),
@@ -16,7 +17,8 @@ STATED = [
 @pytest.mark.parametrize(("query", "statement"), STATED, ids=[one.__name__ for one, _ in STATED])
 def test_the_query_equals_its_statement(spark, medium_dir, query, statement):
     with duckdb.connect() as database:
-        database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "conversations"):
+            database.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
         expected, found = database.sql(statement), query(spark, medium_dir)
         assert found.columns == expected.columns
         assert_same_rows(found.collect(), expected.fetchall())

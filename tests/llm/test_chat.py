@@ -1,9 +1,11 @@
 """Chat formatting. All turns and attachments are made up for the tests."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
+from sproutline.llm import queries
 from sproutline.llm.chat import PART, format_chats, parse_turns, text_parts, text_under_mask
 from sproutline.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, with_clashes
@@ -82,8 +84,37 @@ def test_ties_repeats_and_null_turn_numbers(spark):
     rows = [(1, None, "a", "last"), (1, 2, "b", "x"), (1, 2, "a", "z"), (1, 2, "a", "y")]
     chats = format_chats(plain_turns(spark, [*rows, rows[1]]))
     texts = F.array_join(parse_turns("formatted")["text"], " ")
-    assert rows_of(chats.select("segment", texts)) == [
-        (None, "last"), (0, "y z x x"),
+    assert rows_of(chats.select("segment", texts, "is_whole")) == [(0, "y z x x last", True)]
+
+
+def test_segments_are_cut_by_bytes_and_a_part_may_bring_its_tokens(spark):
+    rows = [(1, turn, "user", [say("é" * 30) | {"tokens": 60}]) for turn in range(5)]
+    chats = format_chats(small_table(spark, rows, TYPED), segment_bytes=100)
+    assert rows_of(chats, "segment", "n_turns", "expanded_tokens", "is_whole") == [
+        (0, 2, 130, False), (2, 2, 130, False), (4, 1, 65, False),
+    ]
+
+
+def test_many_tied_and_null_turns_stay_in_small_segments_and_digest_as_one(spark, tmp_path):
+    spark.range(100_003).selectExpr(
+        "if(id < 100000, NULL, 7L) AS conv_id",
+        "if(id % 2 = 0, NULL, 3L) AS turn",
+        "if(id % 3 = 0, 'user', 'assistant') AS role",
+        "'<|' || id % 50 AS text",
+    ).write.parquet(str(tmp_path / "turns"))
+    turns = spark.read.parquet(str(tmp_path / "turns"))
+    chats = format_chats(turns.withColumn("parts", text_parts("text")))
+    assert chats.agg(F.max("n_turns")).first()[0] == 256
+
+    def digests(ids):
+        rows = [(n % 2 == 0, "assistant" if n % 3 else "user", f"<|{n % 50}") for n in ids]
+        said = "".join(f"{role}\n{text}\n" for _, role, text in sorted(rows))
+        trained = "".join(text for _, role, text in sorted(rows) if role == "assistant")
+        said, loss = (hashlib.sha256(text.encode()).hexdigest() for text in (said, trained))
+        return len(rows), said, len(trained), loss
+
+    assert [row[:5] for row in rows_of(queries.digests_of_turns(turns))] == [
+        (None, *digests(range(100_000))), (7, *digests(range(100_000, 100_003))),
     ]
 
 

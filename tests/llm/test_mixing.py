@@ -1,13 +1,18 @@
 """Raking against plain proportional fitting, and the draws against their probabilities."""
 
+import random
+
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from sproutline.llm import mixing, queries
 from sproutline.llm.mixing import mix, mix_report, profile_documents, tempered_mix, tempered_weights
+from sproutline.llm.tokenizing import tokenizer_file
+from sproutline.llm.topics import Topics, learned_topics
 from sproutline.sources.tables import small_table
-from tests.llm.samples import ODD_TEXTS, documents, roughened
-from tests.support import rows_of
+from tests.llm.samples import ODD_TEXTS, documents, prose, roughened
+from tests.support import read_rows, rows_of
 
 PROFILE = "doc_id bigint, source string, n_tokens bigint"
 
@@ -54,10 +59,10 @@ def test_tempering_lists_every_value(spark):
 
 @pytest.mark.parametrize("cells_per_task", [50_000, 300])
 def test_a_thousand_sources_are_all_tempered(spark, monkeypatch, cells_per_task):
-    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", cells_per_task, raising=False)
-    # A made-up corpus: one source has a third of the words, and 999 others have two words each.
-    rows = [(at, "word " * (2 if at else 999), f"source {at}", "en") for at in range(1000)]
-    docs = small_table(spark, rows, "doc_id bigint, text string, source string, lang string")
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", cells_per_task)
+    # A made-up corpus: one source has a third of the tokens, and 999 others have two tokens each.
+    rows = [(at, f"source {at}", 2 if at else 999) for at in range(1000)]
+    docs = small_table(spark, rows, PROFILE).selectExpr("*", "'' text", "'en' lang", "'a' topic")
     tokens = np.array([999, *[2] * 999])
     wanted = 0.6 * tokens.sum() * tokens**0.5 / (tokens**0.5).sum() / tokens
     chances = [row[1] for row in rows_of(tempered_mix(docs), "doc_id", "probability")]
@@ -66,12 +71,27 @@ def test_a_thousand_sources_are_all_tempered(spark, monkeypatch, cells_per_task)
 
 
 def test_the_profile_of_odd_texts(spark):
-    texts = [*ODD_TEXTS, "Copyright, see www.example.org", "write to a@example.org"]
-    docs = documents(spark, texts).selectExpr("*", "string(NULL) AS source", "string(NULL) AS lang")
+    docs = documents(spark, ODD_TEXTS).selectExpr("*", "string(NULL) source", "string(NULL) lang")
     profile = rows_of(profile_documents(roughened(docs)), "doc_id", "n_tokens", "topic")
-    assert [row[1] for row in profile] == [len((text or "").encode().split()) for text in texts]
-    assert [row[2] for row in profile[-3:]] == ["general", "legal", "contact"]
-    assert tempered_mix(docs.limit(0)).isEmpty()
+    assert [row[1] for row in profile] == [-(-len((one or "").encode()) // 4) for one in ODD_TEXTS]
+    assert [row[0] for row in profile if row[2]] == [6, 8, 9, 10, 11, 12, 13, 14]
+    assert tempered_mix(docs.limit(0), tokenizer_file("byte_bpe_50k.json")).isEmpty()
+    given = docs.selectExpr("*", "if(doc_id = 0, 'math', 'code') AS topic", "7 AS n_tokens")
+    assert set(rows_of(profile_documents(given), "topic", "n_tokens")) == {("math", 7), ("code", 7)}
+
+
+def test_topics_are_learned_across_languages(spark):
+    rng = random.Random(0)
+    subjects = [prose(rng, 60, letters).split() for letters in ("alg bra", "cel lum", "vio lin")]
+    grammar = {"aa": prose(rng, 40, "bako mitu").split(), None: prose(rng, 40, "zéqu phør").split()}
+    rows = [
+        (at, " ".join(rng.choices(subjects[at % 3], k=15) + rng.choices(grammar[lang], k=99)), lang)
+        for at, lang in enumerate(rng.choices(list(grammar), k=600))
+    ]
+    docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    found = rows_of(learned_topics(docs, Topics(count=3, sample_rows=200)))
+    assert len(found) == 600 and len({(at % 3, topic) for at, topic in found}) == 3
+    assert len({topic for _, topic in found}) == 3
 
 
 def test_the_query_evens_out_languages_and_draws_alike_each_time(spark, medium_dir):
@@ -79,5 +99,11 @@ def test_the_query_evens_out_languages_and_draws_alike_each_time(spark, medium_d
     _, available, expected, _ = map(np.array, zip(*rows_of(mix_report(mixed, "lang"))))
     tempered = available**0.7 / (available**0.7).sum()
     assert expected == pytest.approx(0.6 * available.sum() * tempered, rel=0.01)
-    again = tempered_mix(spark.read.parquet(f"{medium_dir}/documents.parquet").repartition(5))
+    path = tokenizer_file(queries.PACKING_TOKENIZER)
+    again = tempered_mix(spark.read.parquet(f"{medium_dir}/documents.parquet").repartition(5), path)
     assert rows_of(again, "doc_id", "sampled") == rows_of(mixed, "doc_id", "sampled")
+
+    docs = read_rows(medium_dir, "documents")
+    counts = map(len, Tokenizer.from_file(path).encode_batch_fast([row["text"] for row in docs]))
+    _, langs = np.unique([row["lang"] for row in docs], return_inverse=True)
+    assert available == pytest.approx(np.bincount(langs, list(counts)), rel=0.03)
