@@ -185,13 +185,14 @@ class _Reranker:
     def finds(self) -> pa.Table:
         self._settle()
         asker, row, score = self.found[0]
-        return pa.table([self.query_ids[asker], self.ids[row], score], ["query_id", "vec_id", "score"])
+        ids = {"query_id": self.query_ids[asker], "vec_id": self.ids[row]}
+        return pa.table(ids | {"score": score})
 
 
 def _nearest(finds: DataFrame, count: int) -> DataFrame:
     """The best distinct finds of each query. Every task cuts its own down before the shuffle."""
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = finds.select("query_id", F.dense_rank().over(by_score).alias("rank"), "vec_id", "score")
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = finds.select("query_id", rank.alias("rank"), "vec_id", "score")
     return materialize(ranked.where(F.col("rank") <= count).distinct())
 
 

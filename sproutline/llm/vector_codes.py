@@ -151,7 +151,8 @@ def compress(vectors: Vectors, quantiser: Quantiser = Quantiser()) -> Compressed
     rows = vectors.rows.select("vec_id", "embedding")
     if not vectors.size:
         return Compressed(rows.limit(0).selectExpr("vec_id", "X'' AS code", "0L AS error"), [])
-    codebooks = quantiser.cut(rows.orderBy("vec_id").limit(quantiser.entries).toArrow()["embedding"])
+    firsts = rows.orderBy("vec_id").limit(quantiser.entries).toArrow()
+    codebooks = quantiser.cut(firsts["embedding"])
     forest = _forest(rows, quantiser, max(quantiser.block_values // vectors.dimensions, 1))
     for _ in range(quantiser.rounds):
         codebooks = _moved(forest, codebooks)

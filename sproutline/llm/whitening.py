@@ -110,8 +110,8 @@ class Feast:
         centre, radius = (band.high + band.low) / 2, (band.high - band.low) / 2
         spokes = radius * np.exp(1j * np.pi * (np.arange(self.nodes) + 0.5) / self.nodes)
         identity = np.eye(len(matrix))
-        solves = (one * np.linalg.solve((centre + one) * identity - matrix, block) for one in spokes)
-        return sum(solves).real / self.nodes
+        terms = (one * np.linalg.solve((centre + one) * identity - matrix, block) for one in spokes)
+        return sum(terms).real / self.nodes
 
     def solve(self, matrix: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray]:
         """A band's eigenvalues, and its eigenvectors as rows, by projection and Rayleigh-Ritz.
@@ -130,7 +130,7 @@ class Feast:
                 return values[found], block.T[found]
             if done % 5 == 0:
                 block = np.hstack([block, random.standard_normal(block.shape)])[:, : len(matrix)]
-        raise RuntimeError(f"Only {found.sum()} of the {band.size} eigenvalues of a band were found.")
+        raise RuntimeError(f"Found {found.sum()} of the {band.size} eigenvalues of a band.")
 
     def largest(
         self, spark: SparkSession, matrix: np.ndarray, wanted: int

@@ -15,6 +15,8 @@ from sproutline.llm.vectors import usable_vectors
 from tests.llm.samples import broken_vectors, embeddings, roughened
 from tests.support import read_rows, rows_of
 
+SPREADS = st.sampled_from([1, 3, 500, 2**28])
+
 
 def all_distances(points, entries):
     return ((points[:, None] - entries) ** 2).sum(axis=2)
@@ -48,7 +50,7 @@ def plain_rows(ids, vectors, labels):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.integers(1, 300), st.integers(0, 4), st.sampled_from([1, 3, 500, 2**28]), st.integers(1, 9))
+@given(st.integers(1, 300), st.integers(0, 4), SPREADS, st.integers(1, 9))
 def test_a_tree_finds_the_first_nearest_entry_of_every_point(size, width, spread, leaf_size):
     rng = np.random.default_rng(size)
     points, entries = (rng.integers(-spread, spread + 1, (rows, width)) for rows in (size, 12))
@@ -70,7 +72,9 @@ def test_clusters_become_anchors_and_are_owned_as_whole_balls():
     assert sorted(owners) == list(range(20))
 
 
-@pytest.mark.parametrize(("length", "block_values", "tasks"), [(8, 2**19, 1), (10, 700, 5), (3, 3, 2)])
+@pytest.mark.parametrize(
+    ("length", "block_values", "tasks"), [(8, 2**19, 1), (10, 700, 5), (3, 3, 2)]
+)
 def test_blocks_and_tasks_change_nothing_and_codes_decode(spark, length, block_values, tasks):
     grid = np.random.default_rng(length).integers(-4, 5, (400, length))
     rows = embeddings(spark, grid, kind="bigint").repartition(tasks)

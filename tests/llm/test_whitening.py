@@ -33,7 +33,8 @@ def assert_whitened(found, vectors, components=8):
         np.array(column).reshape(size, components) for column in zip(*rows_of(found))
     )
     expected = gaps / size @ axes / np.sqrt(values)
-    assert whitened * np.sign((whitened * expected).sum(axis=0)) == pytest.approx(expected, abs=1e-9)
+    signs = np.sign((whitened * expected).sum(axis=0))
+    assert whitened * signs == pytest.approx(expected, abs=1e-9)
     assert (numbers == np.arange(components) + 1).all() and (sizes == size).all()
     assert (deviations.T == (gaps**2).sum(axis=1)).all()
     assert np.abs(explained / (values / trace) - 1).max() < 1e-10
