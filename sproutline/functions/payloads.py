@@ -28,8 +28,8 @@ def csv_fields(line: Column, separator: str = ",") -> Column:
     ``from_csv`` pads or cuts a line to its schema, which hides the field count that tells a
     whole record from a cut-off one.
     """
-    field = _CSV_FIELD.format(separator=separator)
-    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"[{separator}]({field})"))
+    field, opened = _CSV_FIELD.format(separator=separator), F.concat(F.lit(separator), line)
+    fields = F.regexp_extract_all(opened, F.lit(f"[{separator}]({field})"))
     return F.transform(fields, lambda written: _unquoted(written, field))
 
 

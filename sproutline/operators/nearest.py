@@ -44,7 +44,7 @@ def _apart(one: str, other: str, sign: int = -1) -> Column:
 
 
 def _on_grid(points: DataFrame) -> DataFrame:
-    """The distinct locations with their ``position``, and their ``row`` and ``column`` among all."""
+    """The distinct locations, each with its ``position`` and its ``row`` and ``column``."""
     points = materialize(points.select(LOCATION).where(is_on_earth()).distinct())
     ends = points.agg(*[end(name) for name in LOCATION for end in (F.min, F.max)]).fillna(0).first()
     steps = [

@@ -67,13 +67,16 @@ def _touching(left: DataFrame, right: DataFrame) -> DataFrame:
     # Sides are powers of GRID_STEP, so there are only a few grids, however many polygons.
     grids = constant_array([side for (side,) in used.collect()], "double")
 
+    def cells(low: str, high: str) -> Column:
+        return F.expr(f"explode(sequence(floor(box.{low} / grid), floor(box.{high} / grid)))")
+
     def listed(polygons: DataFrame, name: str, hosts: Column) -> DataFrame:
         return (
             polygons.withColumn("grid", F.explode(grids))
             .where(F.col("grid") >= own)
             .withColumn("host", F.explode(hosts))
-            .selectExpr("*", "explode(sequence(floor(box.west / grid), floor(box.east / grid))) x")
-            .selectExpr("*", "explode(sequence(floor(box.south / grid), floor(box.north / grid))) y")
+            .withColumn("x", cells("west", "east"))
+            .withColumn("y", cells("south", "north"))
             .selectExpr("grid", "host", "x", "y", f"struct(shape, part, box) AS {name}")
         )
 

@@ -74,8 +74,9 @@ def candidates_within(
         .selectExpr("*", "explode(col) AS own")
         .selectExpr("xxhash64(field, own) AS signature", "text_hash", "count", "pos = 0 AS leads")
     )
+    rank = F.shiftleft("count", 32) + F.shiftrightunsigned("text_hash", 32)
     hubs = signed.groupBy("signature").agg(
-        F.expr("max_by(text_hash, shiftleft(count, 32) + shiftrightunsigned(text_hash, 32)) AS hub"),
+        F.max_by("text_hash", rank).alias("hub"),
         F.expr("min(text_hash) < max(text_hash) AND any(leads) AS is_shared"),
     )
     spokes = materialize(

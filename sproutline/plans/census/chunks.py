@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sproutline.functions.payloads import is_json, parse_json
 from sproutline.functions.text import to_number
 from sproutline.operators.columns import with_evaluated
-from sproutline.operators.joins import look_up
 from sproutline.operators.latest import latest_per_key
 from sproutline.operators.numbering import number_rows
 from sproutline.operators.wide_tables import Variables, label_pages
@@ -94,7 +93,8 @@ def merge_chunks(parsed: DataFrame) -> Merged:
         .where((is_code | (F.col("code") == NAME)) & F.col("geo_name").isNotNull())
     )
     cells = latest_per_key(cells, ["geo_name", "code"], [*ARRIVAL, "row_no", "col_no"])
-    cells = materialize(cells.select("geo_name", "code", to_number(F.col("cell")).alias("estimate")))
+    estimate = to_number(F.col("cell")).alias("estimate")
+    cells = materialize(cells.select("geo_name", "code", estimate))
 
     codes = number_rows(headed, ["code"], "code_no")
     codes = codes.withColumn("sheet", F.expr(f"code_no DIV {CODES_PER_SHEET}"))

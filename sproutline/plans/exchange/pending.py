@@ -81,7 +81,8 @@ def _geocodes(replied: DataFrame) -> DataFrame:
 
 
 def _address_entries(replied: DataFrame) -> DataFrame:
-    return replied.where(is_json(F.col("payload"))).select("place", "request.request_key", "payload")
+    well_formed = replied.where(is_json(F.col("payload")))
+    return well_formed.select("place", "request.request_key", "payload")
 
 
 def _legislator_entries(replied: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def _read_raw_files(spark: SparkSession, folder: str) -> Decoded:
     halves = [f"bit_xor(xxhash64({half}, place, entry_key, payload))" for half in range(2)]
     contents = pieces.groupBy("path").agg(
         F.concat_ws(" ", *[F.expr(f"{one} FILTER (WHERE payload IS NOT NULL)") for one in halves]),
-        F.expr("min_by('record ' || place || ': ' || error, place) FILTER (WHERE error IS NOT NULL)"),
+        F.expr("min_by('record ' || place || ': ' || error, place) FILTER (WHERE error != '')"),
     )
     error = """CASE WHEN NOT is_known THEN 'not in the folder of a known feed'
         WHEN digest IS NULL THEN 'the file is empty' ELSE error END"""

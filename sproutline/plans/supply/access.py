@@ -43,7 +43,7 @@ def _homes(tables: Tables) -> DataFrame:
 
 
 def _offers(tables: Tables) -> DataFrame:
-    """The location of each surveyed site, once for every ``kind`` of care that it has spaces for."""
+    """The location of each surveyed site, once for every ``kind`` of care that it offers."""
     kinds = [F.when(to_whole_number(F.col(count)) > 0, kind) for kind, count in CARE_TYPES.items()]
     sites = named_sites(tables["survey_rows"], tables["feed_records"])
     return sites.select(*LOCATION, F.explode(F.array_compact(F.array(kinds))).alias("kind"))

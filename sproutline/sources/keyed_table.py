@@ -73,7 +73,7 @@ class KeyedTable:
         return self._rows_where("true")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys``, which is read twice, in ``found_by``."""
+        """The stored rows that are ``found_by`` one of the ``keys``, which are read twice."""
         hashes = keys.select(self._key_hash())
         ranges = hashes.groupBy(F.shiftright("key_hash", 64 - _RANGE_BITS))
         ranges = [row[1:] for row in ranges.agg(F.min("key_hash"), F.max("key_hash")).collect()]

@@ -14,6 +14,7 @@ breaks, and JSON that is not one value per line, in one task per file. Here it t
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -33,7 +34,6 @@ BLOCK_BYTES = 1 << 18
 # A longer record is taken for the rest of a file with an unclosed quote, and is not gathered.
 MOST_RECORD_BYTES = 1 << 28
 
-_BYTE_ORDER_MARK = "﻿".encode()
 _GLOB_MARKS = re.compile(r"[][{}*?\\]")
 _BLOCK = ["file", "split", "block"]
 _BLOCK_SCHEMA = "file bigint, split bigint, block bigint"
@@ -67,7 +67,7 @@ class Lines:
         return False, 0
 
     def opening(self, block: bytes, has_mark: bool) -> bytes:
-        return _BYTE_ORDER_MARK * has_mark + block
+        return BOM_UTF8 * has_mark + block
 
     def cut(self, block: bytes, is_quoted: bool, depth: int) -> list[bytes]:
         return re.split(rb"\r\n?|\n", block)
@@ -161,8 +161,8 @@ def _blocks(pieces: DataFrame, syntax: Syntax, block_bytes: int) -> DataFrame:
 
 def _before(aggregate: str, default: str = "0") -> str:
     """An aggregate over the earlier blocks of a block's file."""
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"coalesce({aggregate} OVER (PARTITION BY file ORDER BY split, block {frame}), {default})"
+    earlier = "ORDER BY split, block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"coalesce({aggregate} OVER (PARTITION BY file {earlier}), {default})"
 
 
 def _starting_states(blocks: DataFrame, files: DataFrame) -> DataFrame:

@@ -137,7 +137,8 @@ def test_shared_areas_equal_those_of_exact_clipping(spark):
         x, y = chance.uniform(-3, 3), chance.uniform(-3, 3)
         reach = [(size * chance.uniform(0.4, 1), n * math.pi / 3) for n in range(6)]
         outline = ring(*[(x + r * math.cos(turn), y + r * math.sin(turn)) for r, turn in reach])
-        return [[outline[:: chance.choice([1, -1])], square(x, y, size / 9)], [square(50, 50, size)]]
+        lake, island = square(x, y, size / 9), square(50, 50, size)
+        return [[outline[:: chance.choice([1, -1])], lake], [island]]
 
     left = [star(size) for size in (0.3, 2, 3, 20)] + [[[square(0, 0, 1)]]]
     right = [star(size) for size in (0.2, 3, 9)] + [left[1], [[square(1, 0, 1)]]]

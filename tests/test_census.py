@@ -202,8 +202,8 @@ def test_areas_grow_from_replies_alone_and_survive_a_stop(spark, tmp_path, monke
 def test_the_long_form_of_many_codes_is_built_without_fetching_any(spark, tmp_path, monkeypatch):
     codes = [f"C{n:03}" for n in range(300)]
     records = chunks([["NAME", *codes], ["Ash", *map(str, range(300))]], [["NAME"], ["Bay"]])
-    parsed = parse_chunks(Tables(spark, write_tables(tmp_path, feed_records=records))["feed_records"])
-    merged = merge_chunks(parsed)
+    tables = Tables(spark, write_tables(tmp_path, feed_records=records))
+    merged = merge_chunks(parse_chunks(tables["feed_records"]))
     assert "C299" not in final_plan(merged.long())
     assert rows_of(merged.long()) == [
         (area, code, n if area == "Ash" else None)

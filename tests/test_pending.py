@@ -67,8 +67,8 @@ def test_refusals_faults_and_timeouts_are_retried_and_a_stop_changes_nothing(spa
         (number, name, *((key, None, None) if isinstance(key, str) else (None, 41.0, key)), *reply)
         for number, (name, key, *reply) in enumerate(REPLIES)
     ]
-    small_table(spark, replies[::-1], REPLY_SCHEMA).write.parquet(f"{folder}/service_replies.parquet")
     tables, personal = Tables(spark, folder), Outputs(spark, str(tmp_path)).personal
+    small_table(spark, replies[::-1], REPLY_SCHEMA).write.parquet(tables.path("service_replies"))
     limits = pending.LIMITS | {"geocode_batch": RateLimit(per_minute=1, batch_size=2)}
     services, asked = pending.recorded_services(tables), []
 

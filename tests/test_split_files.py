@@ -42,7 +42,7 @@ def test_csv_records_keep_their_text_and_place_wherever_the_blocks_fall(spark, t
     chance = random.Random(0)
     records = [line_of([made_up_text(chance) for _ in range(3)]) for _ in range(200)]
     records[50:50] = ['5" Oak,6" Elm', line_of(["a,b\n" * 900, ""]), '"x"y",z'] * 2 + ["last,"]
-    contents = {"a b%.csv": "﻿" + "\r\n\n".join(records), "c.csv": "\n".join(records[:57])}
+    contents = {"a b%.csv": "\N{BOM}" + "\r\n\n".join(records), "c.csv": "\n".join(records[:57])}
     with settings(spark, SMALL_RANGES):
         found = split_records(spark, delivered(spark, tmp_path, contents), Delimited(), 40)
     assert by_name(found, "place", F.col("record").cast("string")) == [
@@ -82,7 +82,7 @@ def test_one_json_object_is_read_by_many_tasks_and_no_task_holds_it(spark, tmp_p
 
 
 def test_only_a_whole_json_object_is_readable(spark, tmp_path):
-    good = ["{}", ' \n{ "a" : [ ] , "b":{"c":1,"d":2}}\n', '﻿{"a":"\\\\","b":"\\""}']
+    good = ["{}", ' \n{ "a" : [ ] , "b":{"c":1,"d":2}}\n', '\N{BOM}{"a":"\\\\","b":"\\""}']
     # Deliberately damaged.
     bad = ['{"a":1,}', '{,"a":1}', "[1,2]", '{"a":1},{"b":2}', '{"a":1,', '{"a":"x,"b":2}', "{1:2}"]
     contents = {f"{n:02}": text for n, text in enumerate(good + bad)}
