@@ -25,7 +25,7 @@ _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_IS_MARK = np.isin(np.arange(256), list(b'.,;:!?"()/=+&'))
+_IS_MARK = np.isin(np.arange(256), list(b'.,;:!?"()/=+&')).tobytes()
 # The comma and full stop of Chinese and Japanese, and the first bytes of their common ideographs.
 _WIDE_MARKS = [int.from_bytes(mark.encode()) for mark in "、。，"]
 _IDEOGRAPH_LEADS = range(0xE5, 0xEA)
@@ -69,7 +69,7 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     after_wide = 2 + np.flatnonzero(is_cut[2:] & (data[1:] >= 0x80))
     last_two = data[after_wide - 2].astype(np.uint16) << 8 | data[after_wide - 1]
     is_cut[after_wide[np.isin(last_two, _WIDE_SPACE_ENDS)]] = False
-    marks = 1 + np.flatnonzero(_IS_MARK[data[1:]])
+    marks = 1 + np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_MARK), bool))
     is_cut[marks] = _IS_LETTER[data[marks - 1]]
     wide = 3 + np.flatnonzero(data[3:-2] >= 0xE3)
     three = data[wide].astype(int) << 16 | data[wide + 1].astype(int) << 8 | data[wide + 2]

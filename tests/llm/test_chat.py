@@ -75,7 +75,8 @@ def test_hostile_roles_and_texts_read_back_exactly(spark):
     chats = format_chats(turns, turns_per_segment=100).orderBy("segment")
     masked = text_under_mask("formatted", "loss_spans")
     read = chats.select(parse_turns("formatted"), masked).collect()
-    assert len(read) == 5
+    # Five by the number of turns, and one more after the longest text.
+    assert len(read) == 6
     assert [tuple(turn) for row in read for turn in row[0]] == [(r, text or "") for r, text in said]
     assert "".join(row[1] for row in read) == "".join(t or "" for r, t in said if r == "assistant")
 
