@@ -112,8 +112,8 @@ def test_keys_are_replaced_and_cleared_across_compactions(spark, tmp_path):
 
 def test_a_lookup_of_thirty_keys_reads_a_small_share_of_the_stored_bytes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, payload string", ["key"])
-    rows = spark.range(600_000).selectExpr("nullif('k' || id, 'k0') key", "md5(string(id)) payload")
-    table.upsert(rows)
+    columns = "nullif('k' || id, 'k0') AS key", "sha2(string(id), 512) AS payload"
+    table.upsert(spark.range(600_000).selectExpr(*columns))
     table.upsert(small_table(spark, [("k20000", "new")], "key string, payload string"))
     wanted = [(f"k{n}" if n else None,) for n in range(0, 600_000, 20_000)]
 
