@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from sproutline.sources.batch_log import BatchLog
 from sproutline.sources.storage import read_marker, write_marker
 from sproutline.sources.tables import as_struct
 
-# A lookup names its keys by up to two to the power of this many ranges of their hashes.
-_RANGE_BITS = 9
+# The hashes of a lookup's keys are gathered by so many leading bits, and then into so many ranges.
+_RANGE_BITS = 12
+_MOST_RANGES = 48
 # Small row groups and pages, since they are what a lookup skips or reads as a whole.
 _LAYOUT = {
     "parquet.block.size": str(32 << 20),
@@ -24,6 +27,14 @@ _LAYOUT = {
 }
 
 
+def _merged(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Few enough ranges for one filter, which cover the given ones and skip their widest gaps."""
+    ranges = sorted(ranges)
+    gaps = [(before[1], after[0]) for before, after in pairwise(ranges)]
+    widest = sorted(nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([ranges[0][0], *chain(*widest), ranges[-1][1]], 2)) if ranges else []
+
+
 def _within(ranges: Sequence[tuple[int, int]]) -> str:
     """Whether the key's hash is in one of the ranges, as a balanced tree that Parquet can test."""
     if len(ranges) > 1:
@@ -77,7 +88,7 @@ class KeyedTable:
         hashes = keys.select(self._key_hash())
         ranges = hashes.groupBy(F.shiftright("key_hash", 64 - _RANGE_BITS))
         ranges = [row[1:] for row in ranges.agg(F.min("key_hash"), F.max("key_hash")).collect()]
-        nearby = self._rows_where(f"key_hash IS NULL OR {_within(ranges)}")
+        nearby = self._rows_where(f"key_hash IS NULL OR {_within(_merged(ranges))}")
         return self._by_key(nearby, keys, "left_semi", self.found_by)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:

@@ -97,9 +97,10 @@ def test_links_are_read_as_a_browser_would(spark, tmp_path):
 
 def test_a_broken_declaration_hides_no_later_link(spark, tmp_path):
     page = '<a href="/files/1.xlsx"><![foo]><a href="/files/2.xlsx"><![ ><a href="/files/3.xlsx">'
+    page += '<!--><a href="/files/4.xlsx"><!-- a comment -->'
     folder = write_tables(tmp_path, feed_records=landed(("report_index", "p", page)))
     found = rows_of(jobs.report_links(spark, folder), "file_name")
-    assert found == [("1.xlsx",), ("2.xlsx",), ("3.xlsx",)]
+    assert found == [("1.xlsx",), ("2.xlsx",), ("3.xlsx",), ("4.xlsx",)]
 
 
 def test_old_files_are_dated_by_name_and_new_ones_by_their_summary(spark, tmp_path):

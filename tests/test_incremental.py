@@ -65,6 +65,10 @@ def test_hostile_tables_are_refreshed_forwards_and_backwards(spark, odd_dir, tmp
         assert_current(store, as_they_stood(tables, moment) if moment else tables)
 
 
+def test_empty_tables_give_no_changes(spark, empty_dir):
+    assert refresh.student_refresh(spark, empty_dir, moments=[APRIL]).isEmpty()
+
+
 def test_changes_that_no_time_tells_of_are_found_by_the_checksums(spark, small_dir, tmp_path):
     store = refresh.StudentStore(spark, str(tmp_path / "store"))
     everything = store.refresh(Tables(spark, small_dir))

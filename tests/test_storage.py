@@ -130,6 +130,7 @@ def test_a_lookup_of_thirty_keys_reads_a_small_share_of_the_stored_bytes(spark,
         for_all = bytes_read() - before - for_lookup
     assert {row[:1] for row in found} == set(wanted) and ("k20000", "new") in found
     assert len(found) == 30 and for_lookup < for_all / 8
+    assert table.rows_for(spark.range(0, 600_000, 60).selectExpr(*columns)).count() == 10_000
 
 
 def test_a_write_that_is_killed_before_its_marker_is_whole_does_not_count(
