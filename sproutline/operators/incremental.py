@@ -7,18 +7,18 @@ them. Every step is a semi-join with a saved set of ids, so a small change shuff
 
 Times do not tell of rows that were edited in place, removed, or delivered long after they were
 entered. So each table is also summed up in a fixed number of checksums, by *bucket* of ids. Where
-the past no longer adds up to the checksums that were saved for it, the whole bucket counts as
-changed.
+the past no longer adds up to the checksums that were saved for it, a *ledger* tells which ids of
+the bucket are the cause. An id's entries in the ledger add up to its own checksum, so the ledger
+is only ever appended to, by as many entries as there are changes.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from sproutline.sources.tables import Tables
 
 BUCKETS = 1 << 12
 CHECKSUM_SCHEMA = "source string, bucket int, checksum bigint, size bigint, latest bigint"
+LEDGER_SCHEMA = "source string, bucket int, key string, checksum bigint, size bigint"
 
 _STAMPS = ("entered_at", "deleted_at")
 # Times are microseconds since 1970, between these two.
@@ -48,10 +49,6 @@ class Source:
             yield from source.walk()
 
 
-def _bucket(key: str) -> str:
-    return f"int(pmod(xxhash64({key}), {BUCKETS}))"
-
-
 def _stamps(rows: DataFrame) -> dict[str, str]:
     return {name: f"unix_micros({name})" for name in _STAMPS if name in rows.columns}
 
@@ -66,14 +63,33 @@ def _fingerprint(rows: DataFrame, time: int) -> Column:
     return F.when(is_entered, F.expr(f"xxhash64({', '.join(parts)})"))
 
 
+def _entries(marks: DataFrame, before: str, after: str) -> DataFrame:
+    """The ledger entries that take each row from one fingerprint to another; null is no row."""
+    return marks.selectExpr(
+        "source",
+        "bucket",
+        "key",
+        f"coalesce({before}, 0L) ^ coalesce({after}, 0L) AS checksum",
+        f"bigint(isnull({before})) - bigint(isnull({after})) AS size",
+    )
+
+
 class Delta:
     """How the tables at a ``moment``, by default with all they hold, differ from an earlier state.
 
-    ``earlier`` is the ``checksums`` that were saved with that state. Without any, nothing is known
-    of the past, ``has_past`` is false, and the whole join has to be built.
+    ``earlier`` is the ``checksums`` that were saved with that state, and ``ledger`` is all the
+    ``ledger_entries`` that were saved up to it. Without checksums, nothing is known of the past,
+    ``has_past`` is false, and the whole join has to be built.
     """
 
-    def __init__(self, tables: Tables, root: Source, earlier: DataFrame, moment: datetime | None):
+    def __init__(
+        self,
+        tables: Tables,
+        root: Source,
+        earlier: DataFrame,
+        ledger: DataFrame,
+        moment: datetime | None,
+    ):
         self.tables, self.root = tables, root
         latest, self.has_past = earlier.agg(F.max("latest"), F.count("*") > 0).first()
         self._since = _DAWN if latest is None else latest
@@ -82,8 +98,7 @@ class Delta:
             since_1970 = moment.astimezone(UTC) - datetime.fromtimestamp(0, UTC)
             self._until = since_1970 // timedelta(microseconds=1)
 
-        marks = reduce(DataFrame.union, map(self._marks, root.walk()))
-        sums = marks.groupBy("source", "bucket").agg(
+        sums = self._marks().groupBy("source", "bucket").agg(
             F.bit_xor("now").alias("checksum"),
             F.count("now").alias("size"),
             F.max("latest").alias("latest"),
@@ -99,42 +114,66 @@ class Delta:
             agree = "checksum <=> past_checksum AND coalesce(size, 0) = coalesce(past_size, 0)"
             for row in compared.where(f"NOT ({agree})").select("source", "bucket").collect():
                 self._suspect[row.source].append(row.bucket)
+        self._corrections = self._reconciled(ledger) if self._suspect else ledger.limit(0)
 
-    def _marks(self, source: Source) -> DataFrame:
-        rows = self.tables[source.name]
-        past = [f"if({stamp} <= {self._until}, {stamp}, NULL)" for stamp in _stamps(rows).values()]
-        return rows.select(
-            F.lit(source.name).alias("source"),
-            F.expr(_bucket(source.key)).alias("bucket"),
-            _fingerprint(rows, self._since).alias("past"),
-            _fingerprint(rows, self._until).alias("now"),
-            F.expr(f"bigint(array_max(array({', '.join(past)}))) AS latest"),
-        )
+    def affected(self) -> DataFrame:
+        """The saved keys of all root rows, also of removed ones, whose joined rows may change."""
+        return materialize(self._changed(self.root))
 
-    def _is_suspect(self, source: Source) -> Column:
-        listed = ", ".join(map(str, self._suspect[source.name]))
-        return F.expr(f"{_bucket(source.key)} IN ({listed})" if listed else "false")
+    def ledger_entries(self) -> DataFrame:
+        """What to append to the ledger, sorted so that reading a bucket skips the others' pages."""
+        if self.has_past:
+            entries = _entries(self._marks(self._is_dated), "past", "now").union(self._corrections)
+        else:
+            entries = _entries(self._marks(), "NULL", "now")
+        return entries.where("checksum != 0 OR size != 0").sortWithinPartitions("source", "bucket")
+
+    def _marks(self, chosen: Callable[[Source], Column] = lambda _: F.lit(True)) -> DataFrame:
+        """The ``past`` fingerprint of the ``chosen`` rows of all tables, and the one ``now``."""
+
+        def marks(source: Source) -> DataFrame:
+            rows = self.tables[source.name].where(chosen(source))
+            known = [f"if({at} <= {self._until}, {at}, NULL)" for at in _stamps(rows).values()]
+            return rows.select(
+                F.lit(source.name).alias("source"),
+                F.expr(f"int(pmod(xxhash64({source.key}), {BUCKETS})) AS bucket"),
+                F.col(source.key).cast("string").alias("key"),
+                _fingerprint(rows, self._since).alias("past"),
+                _fingerprint(rows, self._until).alias("now"),
+                F.expr(f"bigint(array_max(array({', '.join(known)}))) AS latest"),
+            )
+
+        return reduce(DataFrame.union, map(marks, self.root.walk()))
+
+    def _is_dated(self, source: Source) -> Column:
+        """Whether a row was entered or deleted between the two states."""
+        early, late = sorted((self._since, self._until))
+        stamps = _stamps(self.tables[source.name]).values()
+        return F.expr(" OR ".join(f"{at} > {early} AND {at} <= {late}" for at in stamps) or "false")
+
+    def _reconciled(self, ledger: DataFrame) -> DataFrame:
+        """The saved entries that the ledger lacks to agree with the past as the tables tell it."""
+        is_suspect = " OR ".join(
+            f"source = '{name}' AND bucket IN ({', '.join(map(str, buckets))})"
+            for name, buckets in self._suspect.items()
+        )
+        told = _entries(self._marks().where(is_suspect), "NULL", "past")
+        undone = ledger.where(is_suspect).withColumn("size", -F.col("size"))
+        by_key = told.unionByName(undone).groupBy("source", "bucket", "key")
+        balances = by_key.agg(F.bit_xor("checksum").alias("checksum"), F.sum("size").alias("size"))
+        return materialize(balances.where("checksum != 0 OR size != 0"))
 
     def _changed(self, source: Source) -> DataFrame:
         """The keys of the rows that changed, or that refer to anything that did."""
         rows = self.tables[source.name]
-        early, late = sorted((self._since, self._until))
-        signs = [F.expr(f"{at} > {early} AND {at} <= {late}") for at in _stamps(rows).values()]
-        signs += map(self._is_suspect, (source, *source.refers_to))
-        parts = [rows.where(reduce(or_, signs))]
+        key = F.col("key").try_cast(rows.schema[source.key].dataType).alias(source.key)
+        corrected = self._corrections.where(F.col("source") == source.name).select(key)
+        parts = [rows.where(self._is_dated(source)), corrected]
         for other in source.refers_to:
-            if other.refers_to or _stamps(self.tables[other.name]):
+            if other.refers_to or _stamps(self.tables[other.name]) or other.name in self._suspect:
                 parts.append(rows.join(materialize(self._changed(other)), other.key, "left_semi"))
         return reduce(DataFrame.union, [part.select(source.key) for part in parts]).distinct()
 
-    def affected(self, stored: DataFrame) -> DataFrame:
-        """The saved keys of all root rows whose ``stored`` joined rows may have to change."""
-        keys = self._changed(self.root)
-        if self._suspect[self.root.name]:
-            maybe_gone = stored.where(self._is_suspect(self.root)).select(self.root.key)
-            keys = keys.union(maybe_gone).distinct()
-        return materialize(keys)
-
 
 def narrowed(tables: Tables, source: Source, keys: DataFrame) -> Tables:
     """The tables with only the rows that have one of the ``keys``, and what those refer to."""

@@ -8,9 +8,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.operators.incremental import CHECKSUM_SCHEMA, Delta, Source, narrowed
+from sproutline.operators.incremental import CHECKSUM_SCHEMA, LEDGER_SCHEMA, Delta, Source, narrowed
 from sproutline.plans.enrollment.jobs import STUDENT_SCHEMA
 from sproutline.plans.enrollment.students import STUDENT_COLUMNS, as_they_stood, student_months
+from sproutline.session import run_together
 from sproutline.sources.batch_log import BatchLog
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.outputs import Outputs
@@ -43,6 +44,7 @@ class StudentStore:
         self.folder = folder
         self.table = KeyedTable(spark, folder, STUDENT_SCHEMA, KEYS, found_by=[FUNDINGS.key])
         self.checksums = BatchLog(spark, f"{folder}/checksums", CHECKSUM_SCHEMA)
+        self.ledger = BatchLog(spark, f"{folder}/ledger", LEDGER_SCHEMA)
         self.changes = BatchLog(spark, f"{folder}/changes", f"change string, {STUDENT_SCHEMA}")
 
     def finished(self) -> int:
@@ -69,15 +71,20 @@ class StudentStore:
         number, time = self.finished(), moment or datetime.now(UTC)
         known = as_they_stood(tables, moment) if moment else tables
         earlier = self.checksums.read_batch(number - 1).drop("batch")
+        ledger = self.ledger.read().where(F.col("batch") < number).drop("batch")
         with scratch_scope(self.spark):
-            delta, stored = Delta(tables, FUNDINGS, earlier, moment), self.table.read()
+            delta, stored = Delta(tables, FUNDINGS, earlier, ledger, moment), self.table.read()
             rebuilt = known[FUNDINGS.name]
             if delta.has_past:
-                rebuilt = delta.affected(stored)
+                rebuilt = delta.affected()
                 known, stored = narrowed(known, FUNDINGS, rebuilt), self.table.rows_for(rebuilt)
-            self.changes.put(_differences(stored, student_months(known)), number)
-            self.checksums.put(delta.checksums, number)
-            count = rebuilt.count()
+            count, *_ = run_together(
+                self.spark,
+                rebuilt.count,
+                lambda: self.changes.put(_differences(stored, student_months(known)), number),
+                lambda: self.checksums.put(delta.checksums, number),
+                lambda: self.ledger.put(delta.ledger_entries(), number),
+            )
         write_marker(self.spark, f"{self.folder}/planned/{number}", f"{time.isoformat()}\n")
         self._apply(number)
         return count

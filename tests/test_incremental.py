@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from sproutline.operators import incremental
 from sproutline.plans.dedup import matching, updates
 from sproutline.plans.enrollment import refresh
 from sproutline.plans.enrollment.students import (
@@ -15,7 +16,7 @@ from sproutline.plans.enrollment.students import (
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.tables import Tables
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, rows_of, write_tables
+from tests.support import Stopped, assert_same_rows, read_rows, rows_of, write_tables
 
 SOURCES = [source.name for source in refresh.FUNDINGS.walk()]
 APRIL, MAY = (datetime(2021, month, 1, tzinfo=UTC) for month in (4, 5))
@@ -92,6 +93,36 @@ def test_changes_that_no_time_tells_of_are_found_by_the_checksums(spark, small_d
     assert_current(store, edited)
 
 
+def test_an_edit_in_place_spares_the_rest_of_its_bucket_even_after_a_stop(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    # With two buckets each holds hundreds of ids, as those of a large table do.
+    monkeypatch.setattr(incremental, "BUCKETS", 2)
+    given, store = Tables(spark, small_dir), refresh.StudentStore(spark, str(tmp_path / "store"))
+    store.refresh(given, APRIL)
+    store.refresh(given)
+    students = rows_of(store.table.read(), "funding_id", "enrollment_id")
+    (removed, _), (_, shortened) = min(students), max(students)
+
+    rows = {name: read_rows(small_dir, name) for name in SOURCES}
+    rows["fundings"] = [row for row in rows["fundings"] if row["funding_id"] != removed]
+    enrollment = next(row for row in rows["enrollments"] if row["enrollment_id"] == shortened)
+    enrollment["exit_date"] = date(2020, 8, 15)
+    edited = Tables(spark, write_tables(tmp_path / "edited", **rows))
+    reached = 1 + sum(row["enrollment_id"] == shortened for row in rows["fundings"])
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(refresh, "write_marker", stop)
+        store.refresh(edited)
+    for tables in (edited, given):
+        assert store.refresh(tables) == reached
+        assert store.ledger.read_batch(store.finished() - 1).count() == 2
+        assert_current(store, tables)
+
+
 def plain_mapping(children):
     days = sorted({child["birthdate"] for child in children} - {None})
     dated = [child for child in children if child["birthdate"]]
