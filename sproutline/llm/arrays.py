@@ -52,6 +52,11 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def as_binary(data: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(byte_bounds) - 1, buffers)
+
+
 def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of an Arrow column of lists."""
     return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())

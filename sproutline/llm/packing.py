@@ -5,7 +5,6 @@ Token ids travel as a binary column of little-endian unsigned 32-bit integers, a
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.arrays import bounds_of, owners, text_batches, utf8_bytes
+from sproutline.llm.arrays import as_binary, bounds_of, owners, text_batches, utf8_bytes
 from sproutline.llm.corpus import texts_of
 from sproutline.llm.packing_plan import plan_sequences, slot_runs
-from sproutline.llm.tokenizing import encode_each, load_tokenizer, pre_tokens, ship_tokenizer
+from sproutline.llm.tokenizing import PartEncoder, pre_tokens, ship_tokenizer
 from sproutline.operators.numbering import number_rows
 from sproutline.sources.storage import materialize
 from sproutline.sources.tables import small_table
@@ -37,7 +36,7 @@ class _Encoder:
     """Encodes texts, and each short pre-token only the first time that it sees it."""
 
     def __init__(self, definition: str):
-        self.tokenizer = load_tokenizer(definition)
+        self.parts = PartEncoder(definition)
         self.known = self.ids = pa.array([], pa.large_binary())
 
     def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,9 +44,7 @@ class _Encoder:
         place = pc.index_in(parts.dictionary, self.known).fill_null(-1).to_numpy().copy()
         new = parts.dictionary.filter(place < 0)
         place[place < 0] = len(self.known) + np.arange(len(new))
-        encodings = encode_each(self.tokenizer, new)
-        packed = (struct.pack(f"<{len(one)}I", *one.ids) for one in encodings)
-        new_ids = pa.array(packed, pa.large_binary())
+        new_ids = self.parts.ids_of(new)
         ids = pa.concat_arrays([self.ids, new_ids])
         self._remember(new, new_ids)
         data, byte_bounds = utf8_bytes(ids.take(place[parts.indices.to_numpy()]))
@@ -66,14 +63,13 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
     doc = owners(piece_bounds)
     pieces_after = piece_bounds[doc + 1] - 1 - np.arange(len(doc))
     cuts = np.concatenate([[0], bounds[doc + 1] - pieces_after * capacity])
-    buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": (np.arange(len(doc)) - piece_bounds[doc]).astype(np.int32),
             "start": cuts[:-1] - bounds[doc],
             "length": np.diff(cuts),
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary()),
+            "ids": as_binary(ids, 4 * cuts).cast(pa.binary()),
         }
     )
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import string
+import struct
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
-from sproutline.llm.arrays import bounds_of, decoded, utf8_bytes
+from sproutline.llm.arrays import as_binary, bounds_of, decoded, utf8_bytes
 
 _ENCODED_AT_ONCE = 256
 # An encoding takes about a hundred times the memory of its text.
 _BYTES_AT_ONCE = 64 << 10
+# One space and a few letters, of ASCII or, as UTF-8 bytes, of Latin-1.
+_PLAIN_WORD = r"^ (?:[A-Za-z]|\xC3[\x80-\xBF]){1,64}$"
+_JOINED_WORDS = 128
 # The last two UTF-8 bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
@@ -54,6 +58,46 @@ def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoding]:
         yield from tokenizer.encode_batch_fast(decoded(texts[start:end]), add_special_tokens=False)
 
 
+class PartEncoder:
+    """Gives the ids of each pre-token, as little-endian unsigned 32-bit integers.
+
+    A call of the tokenizer costs more than a short word does, so plain words are encoded as one
+    text. Their ids are parted again at the ``openers``, the tokens that begin with a space. Unless
+    there is one of those for each word, the words are encoded singly like all other parts.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
+        probe = "".join(self.tokenizer.encode(" a b", add_special_tokens=False).tokens)
+        space, self.openers = probe[:1], np.zeros(0, int)
+        if probe == f"{space}a{space}b":
+            tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+            self.openers = np.flatnonzero([(token or "")[:1] == space for token in tokens])
+
+    def ids_of(self, parts: pa.Array) -> pa.Array:
+        if not len(self.openers):
+            return self._singly(parts)
+        is_plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        both = [self._singly(parts.filter(~is_plain)), self._joined(parts.filter(is_plain))]
+        places = np.where(is_plain, len(both[0]) + is_plain.cumsum(), (~is_plain).cumsum())
+        return pa.concat_arrays(both).take(places - 1)
+
+    def _singly(self, parts: pa.Array) -> pa.Array:
+        encodings = encode_each(self.tokenizer, parts)
+        packed = (struct.pack(f"<{len(one)}I", *one.ids) for one in encodings)
+        return pa.array(packed, pa.large_binary())
+
+    def _joined(self, words: pa.Array) -> pa.Array:
+        data, bounds = utf8_bytes(words)
+        runs = as_binary(data, np.append(bounds[:-1:_JOINED_WORDS], len(data)))
+        encodings = encode_each(self.tokenizer, runs)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encodings), "<u4")
+        starts = np.flatnonzero(np.isin(ids, self.openers))
+        if len(starts) != len(words):
+            return self._singly(words)
+        return as_binary(ids, 4 * np.append(starts, len(ids)))
+
+
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts into words that keep the white space before them, and code equal parts alike.
 
@@ -76,9 +120,7 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut[wide] = np.isin(three, _WIDE_MARKS) & np.isin(data[wide - 3], _IDEOGRAPH_LEADS)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return parts.dictionary_encode(), np.searchsorted(cuts, bounds)
+    return as_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:

@@ -1,9 +1,11 @@
 """Token counts and pre-tokens, against the tokenizers applied to whole texts."""
 
+from itertools import permutations
+
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import AddedToken, Tokenizer, models
 
 from sproutline.llm import queries
 from sproutline.llm.packing import _Encoder
@@ -32,6 +34,30 @@ def test_the_ids_of_pre_tokens_add_up_to_those_of_the_text(texts):
             assert sum(encoded[start:end], []) == ids_of(text, path)
 
 
+@pytest.mark.parametrize("path", TOKENIZERS)
+def test_words_that_are_encoded_together_keep_their_own_ids(path):
+    encoder = _Encoder(TOKENIZERS[path].to_str())
+    words = st.text("aestZQéß×", min_size=1, max_size=70).map(" ".__add__)
+
+    @settings(deadline=None, max_examples=150)
+    @given(st.lists(st.lists(words | TRICKY).map("".join), max_size=3))
+    @example(["".join(f" {a}{b}é{c}" for a, b, c in permutations("abcdefghi", 3))])
+    def check(texts):
+        ids, bounds = encoder.token_ids(arrow_texts(texts))
+        for text, start, end in zip(texts, bounds, bounds[1:]):
+            assert ids[start:end].tolist() == ids_of(text, path)
+
+    check()
+
+
+def test_words_are_encoded_singly_if_a_token_hides_its_space():
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    tokenizer.add_tokens([AddedToken("qqq", lstrip=True)])
+    text = "one two qqq three"
+    ids, _ = _Encoder(tokenizer.to_str()).token_ids(arrow_texts([text]))
+    assert ids.tolist() == tokenizer.encode(text).ids
+
+
 @pytest.mark.parametrize(("path", "bound"), [(WORD_BPE, 0), (WORD_BPE, 10**6), (BYTE_BPE, 9_010)])
 def test_odd_texts_count_alike_whichever_way_they_are_joined(spark, path, bound):
     counts = count_tokens(roughened(documents(spark, ODD_TEXTS)), path, bound)
