@@ -63,6 +63,16 @@ def _fingerprint(rows: DataFrame, time: int) -> Column:
     return F.when(is_entered, F.expr(f"xxhash64({', '.join(parts)})"))
 
 
+def dated_within(rows: DataFrame, after: int, until: int) -> Column:
+    """Whether a row was entered or deleted in a span of time, as a test that Parquet knows."""
+    ends = {">": after, "<=": until}
+    tests = [f"{sign} timestamp_micros({at})" for sign, at in ends.items() if _DAWN < at < _END]
+    spans = [
+        " AND ".join(f"{name} {test}" for test in ["IS NOT NULL", *tests]) for name in _stamps(rows)
+    ]
+    return F.expr(" OR ".join(spans) or "false")
+
+
 def _entries(marks: DataFrame, before: str, after: str) -> DataFrame:
     """The ledger entries that take each row from one fingerprint to another; null is no row."""
     return marks.selectExpr(
@@ -146,10 +156,7 @@ class Delta:
         return reduce(DataFrame.union, map(marks, self.root.walk()))
 
     def _is_dated(self, source: Source) -> Column:
-        """Whether a row was entered or deleted between the two states."""
-        early, late = sorted((self._since, self._until))
-        stamps = _stamps(self.tables[source.name]).values()
-        return F.expr(" OR ".join(f"{at} > {early} AND {at} <= {late}" for at in stamps) or "false")
+        return dated_within(self.tables[source.name], *sorted((self._since, self._until)))
 
     def _reconciled(self, ledger: DataFrame) -> DataFrame:
         """The saved entries that the ledger lacks to agree with the past as the tables tell it."""

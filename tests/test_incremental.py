@@ -58,6 +58,16 @@ def test_a_day_rebuilds_just_the_fundings_that_it_reaches(spark, medium_dir, tmp
     assert store.refresh(tables, next_day) == 0
 
 
+def test_the_span_of_a_refresh_reaches_the_scan(spark, small_dir, capsys):
+    fundings = Tables(spark, small_dir)["fundings"].drop("deleted_at")
+    span = [int(moment.timestamp()) * 10**6 for moment in (APRIL, MAY)]
+    dated = fundings.where(incremental.dated_within(fundings, *span))
+    dated.explain("formatted")
+    assert "GreaterThan(entered_at," in capsys.readouterr().out.partition("PushedFilters")[2]
+    entered = [row["entered_at"] for row in read_rows(small_dir, "fundings")]
+    assert 0 < dated.count() == sum(APRIL < moment <= MAY for moment in entered)
+
+
 def test_hostile_tables_are_refreshed_forwards_and_backwards(spark, odd_dir, tmp_path):
     tables, store = Tables(spark, odd_dir), refresh.StudentStore(spark, str(tmp_path))
     store.refresh(tables, APRIL)
