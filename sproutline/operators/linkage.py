@@ -185,6 +185,23 @@ def link_cells(members: DataFrame) -> DataFrame:
     )
 
 
+def counted_links(records: DataFrame, fields: Sequence[str], traits: Sequence[str]) -> DataFrame:
+    """The links of the records' ``memberships``, with no ``first`` id, for counting pairs.
+
+    Memberships are shuffled once, by key and without ids, and none is saved. They are summed up
+    by cell as they arrive, and the few cells of a key are linked in the same task.
+    """
+    filed = _all_memberships(records, fields, traits).select("key", "subset", "cell")
+    cells = filed.repartition("key").groupBy(filed.columns).agg(F.count("*").alias("size"))
+    ends = cells.groupBy("key", "subset").agg(F.expr("collect_list((cell, size)) AS ends"))
+    return (
+        ends.selectExpr("key", "subset", "bit_count(subset) AS width", "ends", "explode(ends) AS a")
+        .selectExpr("* EXCEPT (ends)", "explode(ends) AS b")
+        .where("a.cell.roles & b.cell.roles = 0")
+        .where("a.cell < b.cell OR (a.cell = b.cell AND a.size > 1)")
+    )
+
+
 def pair_count() -> Column:
     """How many pairs of records a link stands for."""
     return F.expr("if(a.cell = b.cell, a.size * (a.size - 1) DIV 2, a.size * b.size)")

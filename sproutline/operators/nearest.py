@@ -71,11 +71,15 @@ def _cells(points: DataFrame, level: int) -> DataFrame:
 
 
 def _inherited(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    offered = look_up(candidates.withColumnRenamed("cell", "parent"), cells, "parent", "inner")
-    offered = offered.withColumn("apart", _apart("target", "centre"))
-    nearest = offered.groupBy("kind", "cell").agg(F.min("apart").alias("least"))
-    kept = look_up(offered, nearest, ["kind", "cell"], "inner")
-    kept = kept.where(F.col("apart") <= F.col("least") + F.col("diameter") + _ROUNDING)
+    """The candidates of its parent that each cell keeps.
+
+    A candidate is offered to up to sixteen cells. The offers are made twice, first to find each
+    cell's ``least`` distance and then to be judged by it, so that they are never shuffled.
+    """
+    offered, apart = candidates.withColumnRenamed("cell", "parent"), _apart("target", "centre")
+    nearest = offered.join(cells, "parent").groupBy("kind", "cell").agg(F.min(apart).alias("least"))
+    kept = look_up(offered, nearest.join(cells, "cell"), ["kind", "parent"], "inner")
+    kept = kept.where(apart <= F.col("least") + F.col("diameter") + _ROUNDING)
     return materialize(kept.select(*candidates.columns, "points"))
 
 

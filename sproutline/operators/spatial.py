@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sproutline.functions.geometry import INSIDE, OUTSIDE, edges, is_finite, side_of_ring
 from sproutline.functions.numbers import constant_array
 from sproutline.operators.columns import with_evaluated
-from sproutline.operators.joins import look_up
 from sproutline.sources.storage import materialize
 
 # Cell sides are powers of this, which keeps the number of grids small.
@@ -114,7 +113,8 @@ class ShapeIndex:
         in_hole = F.exists("holes", lambda hole: side_of_ring(x, y, hole) == INSIDE)
         covered = (side_of_ring(x, y, F.col("outer")) != OUTSIDE) & ~in_hole
         located = (
-            look_up(self.probes(points), self._listed(), ["cell", "band"], "inner")
+            self.probes(points)
+            .join(self._listed(), ["cell", "band"])
             .where(x.between(F.col("west"), F.col("east")) & covered)
             .select("x", "y", *self._keys)
         )

@@ -33,6 +33,8 @@ TEXT_FIELDS = {
 IDENTITY_FIELDS = TEXT_FIELDS | {"birthdate": WORDING}
 MATCH_SCORE, TOP_SCORE = 3, len(IDENTITY_FIELDS)
 
+_NEIGHBOUR_TRAITS = ("next_birthdate", "is_visiting")
+
 
 def comparable(name: str) -> Column:
     """A field as it is compared: never null, and in one case."""
@@ -102,10 +104,8 @@ def with_score(links: DataFrame) -> DataFrame:
     return links.withColumn("score", F.col("width") + same_day.cast("int"))
 
 
-def candidate_links(
-    people: DataFrame, scores: Collection[int], blocks: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The memberships of candidates, and their links with exactly one of the given scores.
+def _placed(people: DataFrame, scores: Collection[int], blocks: DataFrame | None) -> DataFrame:
+    """Each record in every ``place`` where it meets others, with the ``widths`` for the scores.
 
     Records meet by ten-day stretch. Those born on a stretch's last date also visit the stretch of
     the next date. Dates within a stretch differ in one digit and so agree; only where two
@@ -124,11 +124,29 @@ def candidate_links(
         .withColumn("is_visiting", F.col("place") != home)
         .withColumn("widths", at_edge.otherwise(constant_array(narrow, "int")))
     )
-    members = filed(people.join(places, "birthdate"), "next_birthdate", "is_visiting")
-    links = linkage.link_cells(members).where(
+    return people.join(places, "birthdate")
+
+
+def _of_candidates(links: DataFrame, scores: Collection[int]) -> DataFrame:
+    links = links.where(
         "b.cell.birthdate IN (a.cell.birthdate, a.cell.next_birthdate) AND NOT b.cell.is_visiting"
     )
-    return members, with_score(links).where(F.col("score").isin(*scores))
+    return with_score(links).where(F.col("score").isin(*scores))
+
+
+def candidate_links(
+    people: DataFrame, scores: Collection[int], blocks: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The memberships of candidates, and their links with exactly one of the given scores."""
+    members = filed(_placed(people, scores, blocks), *_NEIGHBOUR_TRAITS)
+    return members, _of_candidates(linkage.link_cells(members), scores)
+
+
+def counted_candidates(people: DataFrame, scores: Collection[int]) -> DataFrame:
+    """The links of ``candidate_links`` with just the sizes of their ends, for counting pairs."""
+    spelled = linkage.with_spellings(_placed(people, scores, None), TEXT_FIELDS, within="place")
+    links = linkage.counted_links(spelled, list(TEXT_FIELDS), ["birthdate", *_NEIGHBOUR_TRAITS])
+    return _of_candidates(links, scores)
 
 
 def matches(

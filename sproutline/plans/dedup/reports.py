@@ -49,7 +49,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     number of pairs that agree on exactly ``k``.
     """
     people = prepare(identities(Tables(spark, data_dir)))
-    _, links = matching.candidate_links(people, range(TOP_SCORE + 1))
+    links = matching.counted_candidates(people, range(TOP_SCORE + 1))
     pairs = F.sum(linkage.pair_count().cast("decimal(20)")).alias("pairs")
     at_least = links.groupBy("width", "score").agg(pairs)
     weight = "int(pow(-1, width - k) * factorial(width) / factorial(k) / factorial(width - k))"

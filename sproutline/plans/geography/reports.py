@@ -74,23 +74,47 @@ def children_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count funded children each month by the town, districts and block where they live."""
     tables = Tables(spark, data_dir)
     areas = geocoding.child_areas(tables, geocoding.saved_replies(tables))
-    levels = ", ".join(f"'{level}', {ids}" for level, ids in geocoding.GEOID_COLUMNS.items())
-    # Months ride along as a set, which the calendar bounds, until just before the last count.
+    # Months ride along as a set, which the calendar bounds, until after the last shuffle.
     stays = (
         student_months(tables)
         .groupBy(F.col("source_child_id").alias("child_id"), "site_id")
         .agg(F.collect_set("reporting_period").alias("months"))
     )
-    return (
+    places = " || ".join(
+        f"""transform(if(size({ids}) > 0, {ids}, array(string(NULL))),
+            geo_id -> ('{level}' AS geo_level, geo_id AS geo_id))"""
+        for level, ids in geocoding.GEOID_COLUMNS.items()
+    )
+    # With one row per child, children can be counted without their ids.
+    children = materialize(
         stays.join(areas, "child_id", "left")
-        .selectExpr("*", f"explode(map({levels})) AS (geo_level, geo_ids)")
-        .withColumn("geo_id", F.explode_outer("geo_ids"))
-        .withColumn("reporting_period", F.explode("months"))
-        .groupBy(*BOUNDARY_KEY, "reporting_period")
+        .groupBy("child_id")
         .agg(
-            F.count_distinct("child_id").alias("children"),
-            F.count_distinct("site_id").alias("sites"),
+            F.expr(f"array_distinct(flatten(collect_set({places}))) AS places"),
+            F.expr("collect_set((site_id, months)) AS stays"),
         )
+        .drop("child_id")
+    )
+    placed = children.selectExpr("inline(places)", "stays")
+    any_month = "sort_array(array_distinct(flatten({}))) AS months".format
+    of_children = placed.selectExpr(
+        *BOUNDARY_KEY, any_month("stays.months"), "1L AS children", "0L AS sites"
+    )
+    of_sites = (
+        placed.selectExpr(*BOUNDARY_KEY, "inline(stays)")
+        .groupBy(*BOUNDARY_KEY, "site_id")
+        .agg(F.expr(any_month("collect_set(months)")))
+        .selectExpr(*BOUNDARY_KEY, "months", "0L AS children", "1L AS sites")
+    )
+    sums = [F.sum(name).alias(name) for name in ("children", "sites")]
+    return (
+        of_children.union(of_sites)
+        .groupBy(*BOUNDARY_KEY, "months")
+        .agg(*sums)
+        .repartition(*BOUNDARY_KEY)
+        .withColumn("reporting_period", F.explode("months"))
+        .groupBy(*BOUNDARY_KEY, "reporting_period")
+        .agg(*sums)
     )
 
 

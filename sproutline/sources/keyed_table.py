@@ -56,6 +56,7 @@ class KeyedTable:
 
     Rows are stored in the order of a hash of the keys that they are ``found_by``, by default all.
     Parquet's statistics then let a lookup skip the files, row groups and pages of other keys.
+    A table that ``is_wide`` is ordered within each file only, which spares its rows a shuffle.
     """
 
     def __init__(
@@ -67,6 +68,7 @@ class KeyedTable:
         order: Sequence[str] = (),
         most_changes: int = 50,
         found_by: Sequence[str] = (),
+        is_wide: bool = False,
     ):
         self.spark = spark
         self.folder = folder
@@ -75,6 +77,7 @@ class KeyedTable:
         self.order = list(order)
         self.most_changes = most_changes
         self.found_by = list(found_by or keys)
+        self.is_wide = is_wide
 
     def exists(self) -> bool:
         return max(self._markers()) != ()
@@ -83,12 +86,15 @@ class KeyedTable:
         """The stored rows. The frame stays good while the next change is written."""
         return self._rows_where("true")
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that are ``found_by`` one of the ``keys``, which are read twice."""
+    def rows_for(self, keys: DataFrame, **derived: Column) -> DataFrame:
+        """The stored rows that are ``found_by`` one of the ``keys``, which are read twice.
+
+        ``derived`` columns are added as rows are read, so what they stand for need not be shuffled.
+        """
         hashes = keys.select(self._key_hash())
         ranges = hashes.groupBy(F.shiftright("key_hash", 64 - _RANGE_BITS))
         ranges = [row[1:] for row in ranges.agg(F.min("key_hash"), F.max("key_hash")).collect()]
-        nearby = self._rows_where(f"key_hash IS NULL OR {_within(_merged(ranges))}")
+        nearby = self._rows_where(f"key_hash IS NULL OR {_within(_merged(ranges))}", **derived)
         return self._by_key(nearby, keys, "left_semi", self.found_by)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
@@ -105,16 +111,20 @@ class KeyedTable:
             batch = last + 1
             changes = changes.select("*", self._key_hash()).sortWithinPartitions("key_hash")
         else:
-            whole = self._applied(self.read(), changes.withColumn("batch", F.lit(1)))
+            if turn < 0 and not self.order:
+                whole = changes.where("is_row").drop("is_row")
+            else:
+                whole = self._applied(self.read(), changes.withColumn("batch", F.lit(1)))
             turn, batch = turn + 1, 0
-            changes = whole.select("*", self._key_hash()).orderBy("key_hash")
+            whole = whole.select("*", self._key_hash())
+            changes = (whole.sortWithinPartitions if self.is_wide else whole.orderBy)("key_hash")
         self._log(turn).put(changes, batch, **_LAYOUT)
         write_marker(self.spark, self._marker(markers.index(min(markers))), f"{turn} {batch}\n")
 
-    def _rows_where(self, condition: str) -> DataFrame:
+    def _rows_where(self, condition: str, **derived: Column) -> DataFrame:
         turn, last = max(self._markers()) or (0, -1)
-        log = self._log(turn).read().where(condition)
-        whole = log.where(F.col("batch") == min(last, 0)).select(self.schema.names)
+        log = self._log(turn).read().where(condition).withColumns(derived)
+        whole = log.where(F.col("batch") == min(last, 0)).select(*self.schema.names, *derived)
         return self._applied(whole, log.where(f"batch BETWEEN 1 AND {last}")) if last > 0 else whole
 
     def _key_hash(self) -> Column:

@@ -107,3 +107,13 @@ def test_the_query_evens_out_languages_and_draws_alike_each_time(spark, medium_d
     counts = map(len, Tokenizer.from_file(path).encode_batch_fast([row["text"] for row in docs]))
     _, langs = np.unique([row["lang"] for row in docs], return_inverse=True)
     assert available == pytest.approx(np.bincount(langs, list(counts)), rel=0.03)
+
+
+def test_the_profile_has_the_tokenizers_own_count_of_every_text(spark):
+    # Made-up texts of one language and script, with very different numbers of tokens per byte.
+    texts = ["the people " * 300, "q7#z" * 800, "the " * 600 + "x9$k" * 600, "", None]
+    docs = documents(spark, texts).selectExpr("*", "'a' source", "'en' lang", "'a' topic")
+    path = tokenizer_file(queries.PACKING_TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    counts = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    assert rows_of(profile_documents(docs, path), "doc_id", "n_tokens") == list(enumerate(counts))
