@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import csv
+import io
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,6 +95,15 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle of the plan, if no table is small enough to send."""
+    with settings(result.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with redirect_stdout(io.StringIO()) as plan:
+            result.select("*").explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     return _ordered(map(tuple, result.select(*columns or "*").collect()))

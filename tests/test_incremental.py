@@ -16,7 +16,14 @@ from sproutline.plans.enrollment.students import (
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.tables import Tables
 from tests import brute_force
-from tests.support import Stopped, assert_same_rows, read_rows, rows_of, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    read_rows,
+    rows_of,
+    shuffled_columns,
+    write_tables,
+)
 
 SOURCES = [source.name for source in refresh.FUNDINGS.walk()]
 APRIL, MAY = (datetime(2021, month, 1, tzinfo=UTC) for month in (4, 5))
@@ -181,3 +188,13 @@ def test_a_mapping_follows_arrivals_edits_and_removals_by_relinking_few(spark, t
             children[6] = children[6] | {"birthdate": None}
             children += [child(2 * chance.randrange(150) + odd) for odd in (0, 1, 1)]
     assert linked[0] == 500 and max(linked[1:]) < 200
+
+
+def test_stored_rows_are_compared_without_shuffling_their_values(spark, small_dir, tmp_path):
+    tables, store = Tables(spark, small_dir), refresh.StudentStore(spark, str(tmp_path))
+    store.table.upsert(student_months(tables))
+    stored = store.table.rows_for(tables["fundings"], digest=refresh._digest())
+    wanted = store.table.read()
+    assert refresh._differences(stored, wanted).isEmpty()
+    shuffles = shuffled_columns(refresh._differences(stored, wanted))
+    assert sum("site_name" in columns for columns in shuffles) == 1
