@@ -80,3 +80,12 @@ def test_a_command_runs_its_job_and_prints_no_rows_unasked(
     assert capsys.readouterr().out == f"{len(records)} rows\n"
     cli.main([*command, "--save", str(tmp_path / "saved")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "saved")), small_dir, TRUSTED_SPACES)
+
+
+def test_a_large_student_export_is_gzipped_and_counted_whole(spark, odd_dir, tmp_path, monkeypatch):
+    step = build.STEPS["job_student_backfill"]
+    monkeypatch.setattr(build, "STEPS", {"job_student_backfill": step})
+    monkeypatch.setattr(build.enrollment, "GZIP_FROM_FUNDINGS", 1)
+    (built,) = build.build_all(spark, odd_dir, str(tmp_path)).collect()
+    assert built.row_count == len(run_sql(odd_dir, STUDENT_MONTHS)[1])
+    assert {path.suffix for path in (tmp_path / "pii" / step.export).glob("part-*")} == {".gz"}
