@@ -16,6 +16,7 @@ from sproutline.plans.supply import access
 from sproutline.plans.supply.sql import TOWN_SUPPLY_GAP
 from sproutline.plans.survey.cleaning import SITE_MARKER
 from sproutline.plans.survey.sql import SURVEY_SITES
+from sproutline.sources.storage import materialize
 from sproutline.sources.tables import Tables, small_table
 from tests.brute_force import area_and_centre, ring, square
 from tests.support import (
@@ -24,6 +25,7 @@ from tests.support import (
     read_csv_output,
     rows_of,
     run_sql,
+    shuffled_columns,
     write_tables,
 )
 
@@ -181,3 +183,18 @@ def test_every_seat_has_one_row_whatever_the_shapes(spark, request, kind):
     folder = request.getfixturevalue(f"{kind}_dir")
     seats = [(*row[:2], *row[3:]) for row in run_sql(folder, DISTRICT_LEGISLATORS)[1]]
     assert_same_rows([row[:4] for row in access.district_needs(spark, folder).collect()], seats)
+
+
+def test_candidates_are_not_shuffled_once_for_each_cell(spark, monkeypatch):
+    shuffles = []
+
+    def watched(rows):
+        shuffles.extend(shuffled_columns(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("sproutline.operators.nearest.materialize", watched)
+    points = spark.range(20).selectExpr("41 + id / 20 AS latitude", "-72 - id / 30 AS longitude")
+    distances = nearest_distances(points, points.selectExpr("*", "'infant' AS kind"))
+    assert rows_of(distances, "distance_m") == [(0.0,)] * 20
+    with_targets = [columns for columns in shuffles if "target" in columns]
+    assert with_targets and not any("diameter" in columns for columns in with_targets)
