@@ -14,7 +14,7 @@ from sproutline.session import changed_settings, run_together
 from sproutline.sources import keyed_table, storage
 from sproutline.sources.batch_log import ShardedLog
 from sproutline.sources.keyed_table import KeyedTable
-from sproutline.sources.outputs import Outputs
+from sproutline.sources.outputs import Outputs, replace_partitions
 from sproutline.sources.tables import SchemaError, Tables, small_table
 from tests.odd_tables import ODD_TEXTS
 from tests.support import Stopped, assert_same_rows, rows_of, write_tables
@@ -162,3 +162,10 @@ def test_a_lookup_in_a_sharded_log_opens_only_the_shards_of_its_keys(spark, tmp_
         if path.parent.name != needed.name:
             path.write_text("deliberately damaged")
     assert rows_of(log.sharing_keys_with(1)) == [("k007", 2, 0), ("k007", 3, 1)]
+
+
+def test_partitions_are_written_by_the_tasks_that_hold_their_rows(spark, tmp_path):
+    rows = spark.range(60, numPartitions=3).selectExpr("id", "int(id % 2) AS month")
+    replace_partitions(rows, str(tmp_path), "month")
+    assert len([*tmp_path.glob("month=0/*.parquet")]) == 3
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(rows)
