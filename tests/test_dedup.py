@@ -16,7 +16,7 @@ from sproutline.plans.survey.reports import child_links
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.tables import Tables, small_table
 from tests import brute_force
-from tests.support import read_csv_output, rows_of, write_tables
+from tests.support import read_csv_output, rows_of, shuffled_columns, write_tables
 
 PERCENTS = {name: rule.percent for name, rule in matching.IDENTITY_FIELDS.items()}
 DAY = date(2016, 5, 5)
@@ -270,3 +270,9 @@ def test_an_update_joins_and_parts_groups_and_can_be_repeated(spark, tmp_path):
     jobs.mapping_update(spark, write_tables(tmp_path / "fewer", children=children[:2]), out)
     remaining = KeyedTable(spark, str(stored), jobs.MAPPING_SCHEMA, ["child_id"]).read()
     assert rows_of(remaining, "child_id", "original_id") == [("a", "a"), ("b", "a")]
+
+
+def test_scores_are_counted_without_shuffling_any_record_id(spark, crowd_dir):
+    shuffles = shuffled_columns(reports.score_distribution(spark, crowd_dir))
+    by_key = [columns for columns in shuffles if "key" in columns]
+    assert by_key == [{"key", "subset", "cell"}]
