@@ -198,3 +198,13 @@ def test_income_quantiles_stand_near_their_ranks(spark, request, kind):
             slack = 0.002 * count + 1
             first, last = bisect_left(incomes, value) + 1, bisect_right(incomes, value)
             assert first - slack <= share * count <= last + slack
+
+
+def test_a_gzipped_export_is_loaded_with_every_value(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "GZIP_FROM_FUNDINGS", 1)
+    folder, personal = one_funded_child(tmp_path / "in"), tmp_path / "pii"
+    outcomes = jobs.load_student_table(spark, folder, str(tmp_path))
+    assert rows_of(outcomes) == [(month, "loaded", 1) for month in (JAN, FEB, MAR)]
+    assert {path.suffix for path in (personal / jobs.STUDENT_EXPORT).glob("part-*")} == {".gz"}
+    loaded = spark.read.parquet(str(personal / jobs.DASHBOARD_TABLE))
+    assert_same_rows(loaded.collect(), run_sql(folder, STUDENT_MONTHS)[1])
