@@ -1,6 +1,8 @@
 """What the wide joins and counts move between tasks, once no table is small enough to send."""
 
+from sproutline.plans.enrollment.students import student_months
 from sproutline.plans.geography.reports import children_by_area
+from sproutline.sources.tables import Tables
 from tests.support import shuffled_columns
 
 
@@ -8,3 +10,9 @@ def test_children_are_counted_by_area_without_their_ids(spark, small_dir):
     shuffles = shuffled_columns(children_by_area(spark, small_dir))
     by_area = [columns for columns in shuffles if "geo_id" in columns]
     assert by_area and not any("child_id" in columns for columns in by_area)
+
+
+def test_fundings_are_not_shuffled_once_they_are_joined_to_their_stays(spark, small_dir):
+    shuffles = shuffled_columns(student_months(Tables(spark, small_dir)))
+    of_fundings = [columns for columns in shuffles if "funding_id" in columns]
+    assert of_fundings and not any("site_name" in columns for columns in of_fundings)
