@@ -6,6 +6,8 @@ from zipfile import ZipFile
 import pytest
 
 from sproutline.plans.exchange import files, raw_files
+from sproutline.session import changed_settings
+from sproutline.sources.binary_files import decode_files, list_files
 from sproutline.sources.keyed_table import KeyedTable
 from sproutline.sources.services import Service
 from sproutline.sources.survey_sheet import read_sheet
@@ -250,3 +252,13 @@ def test_a_file_lands_once_in_order_despite_stops_and_again_when_it_changes(
         raw_files.land_raw_files(spark, folder, str(tmp_path))
     stored = Tables(spark, str(tmp_path))["feed_records"]
     assert rows_of(stored, "record_id", "payload") == [(1, "b"), (2, "a"), (3, "c")]
+
+
+def test_one_task_decodes_many_small_files(spark, tmp_path):
+    for number in range(100):
+        (tmp_path / f"{number}.txt").write_text(str(number))
+    with changed_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        listed = list_files(spark, str(tmp_path))
+        decoded = decode_files(listed, lambda content: [{"number": int(content)}], "number int")
+    assert rows_of(decoded.rows, "number") == [(number,) for number in range(100)]
+    assert len(decoded.rows.inputFiles()) == 1
